@@ -17,10 +17,15 @@ CLASS_SPELLINGS = {
 }
 
 
-def class_score(scores: str, binary_class: str) -> Column:
+def names_class(label: str, name: str) -> str:
+    """The condition that a label stands for the class `name`, whatever its case and padding."""
+    return one_of(f"lower(btrim({label}, {literal(WHITE_SPACE)}))", CLASS_SPELLINGS[name])
+
+
+def class_score(scores: str, name: str) -> Column:
     """The score of the last entry in a list of (label, score) that names the class; null if missing or NaN."""
-    names_class = one_of(f"lower(btrim(entry.label, {literal(WHITE_SPACE)}))", CLASS_SPELLINGS[binary_class])
-    return F.expr(f"nanvl(try_element_at(filter({scores}, entry -> {names_class}), -1).score, NULL)")
+    entries = f"filter({scores}, entry -> {names_class('entry.label', name)})"
+    return F.expr(f"nanvl(try_element_at({entries}, -1).score, NULL)")
 
 
 def urgency_level(urgent_score: str, nonurgent_score: str, threshold: float) -> Column:

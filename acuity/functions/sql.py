@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from acuity.levels import LEVELS
 
 Scalar = str | bool | int | float | None
 
+LEVEL_ARRAY = f"array{LEVELS}"
+
 
 def exprs(*expressions: str) -> list[Column]:
     """Columns for `agg`, `groupBy` and `select`, written the way `selectExpr` takes them."""
@@ -22,10 +24,25 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+        # Spark replaces ${name} by a setting even inside quotes, so the dollar sign is escaped as well.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
+def array(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"
+
+
+def struct(fields: Mapping[str, str]) -> str:
+    """A struct from the expression of each named field."""
+    return f"struct({', '.join(f'{expression} AS {name}' for name, expression in fields.items())})"
+
+
+def inline(rows: Iterable[Mapping[str, str]]) -> str:
+    """A fixed set of output rows per input row. Over aggregates, it gives rows that exist even with a count of 0."""
+    return f"inline({array(map(struct, rows))})"
+
+
 def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """The condition that `expression` equals one of `values`."""
     listed = ", ".join(map(literal, values))

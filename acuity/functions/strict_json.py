@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from acuity.functions.sql import struct
 
 DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def with_json(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add `target`: the text column `source` as a variant, or null unless it is exactly one JSON value.
+def parse_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> DataFrame:
+    """Add `is_json`, whether the text in `source` is exactly one JSON value, and `document` if that is an object.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first item of a list that ends with the text's own digest, which only a single clean value leaves second.
+    `document` is a struct of the given `members` and their types, and otherwise null. A member that is absent or
+    does not fit its type is null. The type `variant` fits everything, JSON's own `null` included.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
+    item of a list that ends with the text's own digest, which only a single clean value leaves in second place.
 
     Of repeated members the last counts. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"sha2({source}, 256)"
-    items = f"""try_variant_get(try_parse_json(concat('[', {source}, ',"', {seal}, '"]')), '$', 'array<variant>')"""
-    sealed = f"items -> if(try_cast(get(items, 1) AS string) = {seal}, get(items, 0), NULL)"
-    return rows.withColumn(target, F.expr(f"transform(array({items}), {sealed})[0]"))
-
-
-def member(value: str, *names: str) -> str:
-    """The variant under a path of member names: SQL null if absent, a variant null if it is JSON `null`."""
-    path = "".join(f'["{name}"]' for name in names)
-    return f"try_variant_get({value}, '${path}')"
-
-
-def members(value: str) -> str:
-    """An object's members as a map of variants; null for anything but an object."""
-    return f"try_variant_get({value}, '$', 'map<string, variant>')"
+    digest = f"sha2({source}, 256)"
+    sealed = f"""concat('[', {source}, ', {{"digest": "', {digest}, '"}}]')"""
+    items = f"try_variant_get(try_parse_json({sealed}), '$', 'array<{object_type({**members, 'digest': 'string'})}>')"
+    clean = f"(get(items, 1).digest = {digest}) IS TRUE"
+    parsed = struct({"is_json": clean, "document": f"if({clean}, get(items, 0), NULL)"})
+    # As a generator the parse runs once per row; as a column, Spark would repeat it inside any later filter.
+    return rows.selectExpr("*", f"inline(transform(array({items}), items -> {parsed}))")
 
 
-def is_object(value: str) -> str:
-    return f"({members(value)} IS NOT NULL)"
+def object_type(members: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
 
 
 def as_string(value: str) -> str:

@@ -57,6 +57,9 @@ class Analyzer:
         per_text = np.diff(numbered.offsets.take(pieces.offsets))
         return np.repeat(np.arange(len(texts)), per_text), numbered.flatten().to_numpy(), words.dictionary
 
+    def word_counts(self, texts: pa.Array) -> np.ndarray:
+        return np.bincount(self.words(texts)[0], minlength=len(texts))
+
     def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The row and term number of each occurrence of a term, and the terms those numbers stand for."""
         row, word, words = self.words(texts)

@@ -72,9 +72,11 @@ class TextClassifier:
             "terms": self.vocabulary.terms.to_pylist(),
             "n_layers": len(self.layers),
         }
-        arrays = {f"{part}_{i}": array for i, layer in enumerate(self.layers) for part, array in layer._asdict().items()}
+        arrays = {"description": json.dumps(description).encode(), "idf": self.vocabulary.idf}
+        for i, layer in enumerate(self.layers):
+            arrays[f"weights_{i}"], arrays[f"bias_{i}"] = layer
         archive = io.BytesIO()
-        np.savez(archive, description=json.dumps(description).encode(), idf=self.vocabulary.idf, **arrays)
+        np.savez(archive, **arrays)
         write_bytes(spark, path, archive.getvalue())
         return archive.getbuffer().nbytes
 
@@ -102,7 +104,8 @@ def logits(features: SparseRows, layers: Sequence[Layer]) -> np.ndarray:
     Every sum runs in a fixed order, so a text's result does not depend on the other texts in its batch.
     """
     first, *later = layers
-    sums = [np.bincount(features.row, features.value * unit[features.column], features.n_rows) for unit in first.weights.T]
+    n_rows, row, column, value = features
+    sums = [np.bincount(row, value * unit[column], n_rows) for unit in first.weights.T]
     outputs = np.column_stack(sums) + first.bias
     for layer in later:
         outputs = np.einsum("ri,io->ro", np.maximum(outputs, 0), layer.weights) + layer.bias

@@ -28,13 +28,15 @@ def layers_of(weights: np.ndarray, sizes: Sequence[int]) -> tuple[Layer, ...]:
 
 
 def initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
-    """Uniform weights that keep the signal's variance from layer to layer (Glorot and Bengio, 2010)."""
+    """Uniform weights that keep the signal's variance from layer to layer (Glorot and Bengio, 2010).
+
+    Biases start at zero. TF-IDF inputs are so small that a negative bias would keep its unit from ever firing.
+    """
     random = np.random.default_rng(seed)
-    blocks = [
-        random.uniform(-1, 1, (n_inputs + 1) * n_outputs) * math.sqrt(6 / (n_inputs + n_outputs))
-        for n_inputs, n_outputs in pairwise(sizes)
-    ]
-    return np.concatenate(blocks).astype(np.float32)
+    weights = np.zeros(sum((n_inputs + 1) * n_outputs for n_inputs, n_outputs in pairwise(sizes)), np.float32)
+    for layer in layers_of(weights, sizes):
+        layer.weights[:] = random.uniform(-1, 1, layer.weights.shape) * math.sqrt(6 / sum(layer.weights.shape))
+    return weights
 
 
 class Learner:
@@ -100,8 +102,17 @@ class Learner:
         return [*signals, outputs]
 
     def _step(self, gradient: np.ndarray) -> None:
+        """One Adam update, in place because it touches every weight. The moments are kept as decayed sums."""
         self.n_steps += 1
-        self.momentum += (1 - MOMENTUM_DECAY) * (gradient - self.momentum)
-        self.variance += (1 - VARIANCE_DECAY) * (gradient * gradient - self.variance)
-        bias_correction = math.sqrt(1 - VARIANCE_DECAY**self.n_steps) / (1 - MOMENTUM_DECAY**self.n_steps)
-        self.weights -= self.settings.learning_rate * bias_correction * self.momentum / (np.sqrt(self.variance) + EPSILON)
+        self.momentum *= MOMENTUM_DECAY
+        self.momentum += gradient
+        self.variance *= VARIANCE_DECAY
+        self.variance += np.square(gradient, out=gradient)
+
+        momentum_mass = (1 - MOMENTUM_DECAY**self.n_steps) / (1 - MOMENTUM_DECAY)
+        spread_mass = math.sqrt((1 - VARIANCE_DECAY**self.n_steps) / (1 - VARIANCE_DECAY))
+        step = np.sqrt(self.variance, out=gradient)
+        step += EPSILON * spread_mass
+        np.divide(self.momentum, step, out=step)
+        step *= self.settings.learning_rate * spread_mass / momentum_mass
+        self.weights -= step

@@ -13,12 +13,17 @@ from acuity.functions.terms import Vocabulary
 from acuity.models.classifier import Layer, TextClassifier
 from acuity.operators.datasets import balanced_weight
 from acuity.operators.features import feature_vectors
+from acuity.operators.frames import cached
 from acuity.operators.splitting import LevelCounts
 from acuity.settings import LinearSettings
 
 # Every iteration is a Spark job. With fewer rows than this, a task spends longer starting than summing gradients.
 MIN_ROWS_PER_TASK = 25_000
 
+# MLlib stops on the mean loss. Rare terms barely move that on a large table, so its tolerance shrinks with the rows.
+COARSEST_TOLERANCE = 1e-5
+FINEST_TOLERANCE = 1e-9
+
 
 def fit_linear(
     train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: LinearSettings
@@ -33,13 +38,16 @@ def fit_linear(
     examples = train.select(
         "medical_abstract", F.expr(f"double({level_index('triage_level')}) AS label"), weight.alias("weight")
     )
-    fitted = LogisticRegression(
+    regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
         regParam=1 / (settings.c * n_rows),
         standardization=False,
         maxIter=settings.max_iterations,
-        tol=settings.tolerance,
-    ).fit(feature_vectors(examples, vocabulary).coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+        tol=min(max(settings.tolerance / n_rows, FINEST_TOLERANCE), COARSEST_TOLERANCE),
+    )
+    with cached(feature_vectors(examples, vocabulary)) as features:
+        # Counting fills the cache with all of the input's parallelism, before the partitions are merged.
+        fitted = regression.fit(features.coalesce(math.ceil(features.count() / MIN_ROWS_PER_TASK)))
     layer = Layer(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
     return TextClassifier(vocabulary, (layer,))

@@ -118,10 +118,11 @@ def _shards(
     dealt = deal(train.select(*{key, "medical_abstract", "triage_level"}), key, quotas, seed).selectExpr(
         "*", f"{draw('split, row_no', seed)} AS luck", f"int(pmod(luck, {n_shards})) AS shard"
     )
+    label = f"{level_index('triage_level')} AS label"
     examples = (
         dealt.repartitionById(n_shards, F.col("shard"))
         .sortWithinPartitions("luck")
-        .selectExpr("shard", "split = 'holdout' AS held_out", f"{level_index('triage_level')} AS label", "medical_abstract")
+        .selectExpr("shard", "split = 'holdout' AS held_out", label, "medical_abstract")
     )
     return feature_vectors(examples, vocabulary).withColumn("features", F.unwrap_udt("features"))
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.errors import DataError
-from acuity.functions.sql import exprs, literal
+from acuity.functions.sql import array, exprs, literal
 from acuity.functions.terms import Analyzer, Vocabulary
 from acuity.functions.text import content_tokens, fingerprint, ngrams
 from acuity.levels import LEVELS, PROBABILITY_COLUMNS, SUFFIXES, WEIGHT_COLUMNS
-from acuity.models.classifier import Classifier, Layer, TextClassifier
+from acuity.models.classifier import PREDICTION_COLUMNS, Classifier, Layer, TextClassifier
 from acuity.settings import MAX_TERMS_IN_MEMORY
 
 # How many ways the rows of one hot term, or one hot text, are divided in a join.
@@ -68,28 +68,18 @@ class JoinedClassifier:
     def predict(self, rows: DataFrame, text: str = "medical_abstract") -> DataFrame:
         salt = F.expr(f"pmod(xxhash64(*), {N_SALTS}) AS salt")
         keyed = rows.withColumn("text_key", F.struct(fingerprint(text).alias("digest"), salt))
-        logits = ", ".join(
-            f"{literal(intercept)} + coalesce({column}, 0)" for column, intercept in zip(WEIGHT_COLUMNS, self.intercepts)
-        )
-        winner = " ".join(f"WHEN prob_{SUFFIXES[level]} THEN '{level}'" for level in sorted(LEVELS))
+        sums = self._weighted_sums(keyed.select("text_key", text).distinct(), text)
+        logits = array(f"{literal(b)} + coalesce({w}, 0)" for w, b in zip(WEIGHT_COLUMNS, self.intercepts))
+        total_odds = "aggregate(odds, 0D, (total, x) -> total + x)"
+        probabilities = (f"odds[{i}] / {total_odds} AS {column}" for i, column in enumerate(PROBABILITY_COLUMNS))
+        by_name = " ".join(f"WHEN prob_{SUFFIXES[level]} THEN '{level}'" for level in sorted(LEVELS))
+        winner = f"CASE greatest({', '.join(PROBABILITY_COLUMNS)}) {by_name} END AS predicted_level"
         return (
-            keyed.join(self._weighted_sums(keyed.select("text_key", text).distinct(), text), "text_key", "left")
-            .selectExpr("*", f"if({text} IS NULL, NULL, array({logits})) AS logits")
+            keyed.join(sums, "text_key", "left")
+            .selectExpr("*", f"if({text} IS NULL, NULL, {logits}) AS logits")
             .selectExpr("*", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
-            .select(
-                *rows.columns,
-                *exprs(
-                    *(
-                        f"odds[{i}] / aggregate(odds, 0D, (total, x) -> total + x) AS {column}"
-                        for i, column in enumerate(PROBABILITY_COLUMNS)
-                    )
-                ),
-            )
-            .select(
-                *rows.columns,
-                F.expr(f"CASE greatest({', '.join(PROBABILITY_COLUMNS)}) {winner} END AS predicted_level"),
-                *PROBABILITY_COLUMNS,
-            )
+            .selectExpr("*", *probabilities, winner)
+            .select(*rows.columns, *PREDICTION_COLUMNS)
         )
 
     def _weighted_sums(self, texts: DataFrame, text: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whether scoring backends keep the response contract, agree with each other, and how fast they are."""
+"""Whether scoring backends give sound answers, agree with each other, and how fast they are."""
 
 from __future__ import annotations
 
@@ -6,23 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from acuity.functions.sql import exprs, is_level, literal
-from acuity.levels import LEVELS
+from acuity.functions.sql import array, exprs, is_level, level_index, literal, one_of, struct
+from acuity.levels import LEVELS, PROBABILITY_COLUMNS
 from acuity.operators.statistics import describe
 
 SUM_TOLERANCE = 1e-6
 
-_SORTED_LEVELS = f"array({', '.join(map(literal, sorted(LEVELS)))})"
 _TOTAL_PROBABILITY = "aggregate(probabilities.probability, 0D, (total, p) -> total + p)"
 
 # What a sound response satisfies, by the name of the fault. Null and NaN satisfy nothing.
 RESPONSE_RULES = {
     "bad_level": is_level("predicted_level"),
-    "bad_classes": f"sort_array(probabilities.label) = {_SORTED_LEVELS}",
+    "bad_classes": " AND ".join(
+        [f"size(probabilities) = {len(LEVELS)}", *(f"array_contains(probabilities.label, '{x}')" for x in LEVELS)]
+    ),
     "bad_sum": f"abs({_TOTAL_PROBABILITY} - 1) <= {literal(SUM_TOLERANCE)}",
 }
 
 
+def as_responses(scored: DataFrame) -> DataFrame:
+    """Add `probabilities`, a model's probability columns as the list of (label, probability) that a log holds."""
+    entries = (struct({"label": literal(level), "probability": p}) for level, p in zip(LEVELS, PROBABILITY_COLUMNS))
+    return scored.selectExpr("*", f"{array(entries)} AS probabilities")
+
+
 def audit_responses(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: rows, rows with each fault, and rows with none."""
     faults = log.selectExpr(*by, *(f"({rule}) IS NOT TRUE AS {fault}" for fault, rule in RESPONSE_RULES.items()))
@@ -37,16 +44,20 @@ def audit_responses(log: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def pair_logged_answers(log: DataFrame, main: str = "native", other: str = "portable") -> DataFrame:
     """The sound answers of two backends for the same model and text, in the form `summarize_agreement` takes."""
-    sound = log.where(" AND ".join(f"({rule})" for rule in RESPONSE_RULES.values()))
-
-    def answers(backend: str, side: str) -> DataFrame:
-        return sound.where(f"backend = {literal(backend)}").selectExpr(
-            "model",
-            "text_id",
-            f"struct(predicted_level AS level, sort_array(probabilities).probability AS probabilities) AS {side}",
-        )
-
-    return answers(main, "main").join(answers(other, "other"), ["model", "text_id"])
+    sound = log.where(" AND ".join([one_of("backend", [main, other]), *RESPONSE_RULES.values()]))
+    by_level = [f"probabilities.probability[array_position(probabilities.label, '{level}') - 1]" for level in LEVELS]
+
+    def answer_of(backend: str) -> str:
+        """A backend has one row per text at most. Taking numbers alone from it keeps Spark from sorting."""
+        own = f"FILTER (WHERE backend = {literal(backend)})"
+        level = f"max({level_index('predicted_level')}) {own}"
+        return struct({"level": level, "probabilities": array(f"max({p}) {own}" for p in by_level)})
+
+    return (
+        sound.groupBy("model", "text_id")
+        .agg(*exprs(f"{answer_of(main)} AS main", f"{answer_of(other)} AS other"))
+        .where("main.level IS NOT NULL AND other.level IS NOT NULL")
+    )
 
 
 def summarize_agreement(pairs: DataFrame, by: Sequence[str]) -> DataFrame:

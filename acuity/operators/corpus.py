@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions.sql import exprs
-from acuity.functions.text import stripped
+from acuity.functions.text import fingerprint, stripped
 from acuity.operators.frames import lookup_table, union_all
 
 
@@ -35,22 +35,38 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return present.select(stripped("medical_abstract").alias("medical_abstract")).distinct()
 
 
-def gather_provenance(raw: DataFrame, conditions: DataFrame) -> DataFrame:
-    """One row per stripped text, with the sets of `conditions` and `sources` under which it occurs.
+def text_keys(rows: DataFrame) -> DataFrame:
+    """The `text_key` of each row's text exactly as stored."""
+    return rows.select(fingerprint("medical_abstract").alias("text_key"))
+
+
+def gather_provenance(raw: DataFrame, conditions: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
+    """One row per stripped text: its `text_key`, the sets of its `conditions` and `sources`, and `is_known`.
 
     Rows without a text or a listed condition are skipped. Copies are merged inside each task before the shuffle,
     and neither set can outgrow the list of conditions or of files, however often a text repeats.
+
+    `known_keys` ride along in that same shuffle as rows without a text, so looking them up takes no join.
     """
-    return (
+    rows = (
         raw.where("medical_abstract != ''")
         .join(lookup_table(conditions), "condition_label")
-        .groupBy(stripped("medical_abstract").alias("medical_abstract"))
+        .withColumn("medical_abstract", stripped("medical_abstract"))
+        .withColumn("text_key", fingerprint("medical_abstract"))
+    )
+    return (
+        (rows if known_keys is None else union_all([rows, known_keys]))
+        .groupBy("text_key")
         .agg(
             *exprs(
-                "collect_set(struct(condition_label, condition_name)) AS conditions",
+                "any_value(medical_abstract, true) AS medical_abstract",
+                "collect_set(struct(condition_label, condition_name)) FILTER (WHERE condition_label IS NOT NULL)"
+                " AS conditions",
                 "collect_set(source_file) AS sources",
+                "bool_or(medical_abstract IS NULL) AS is_known",
             )
         )
+        .where("medical_abstract IS NOT NULL")
     )
 
 
@@ -64,6 +80,10 @@ def render_provenance(texts: DataFrame) -> DataFrame:
     )
 
 
-def consolidate(raw: DataFrame, conditions: DataFrame) -> DataFrame:
-    """One row per distinct text, with its labels, their names and its source files."""
-    return render_provenance(gather_provenance(raw, conditions))
+def consolidate(raw: DataFrame, conditions: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """One row per distinct text, with its labels, their names and its source files.
+
+    Texts that occur in `done`, compared as they are stored there, are left out.
+    """
+    texts = gather_provenance(raw, conditions, None if done is None else text_keys(done))
+    return render_provenance(texts.where("NOT is_known").drop("text_key", "is_known"))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acuity.errors import DataError
-from acuity.functions.sql import exprs, is_level, literal
+from acuity.functions.sql import array, exprs, inline, is_level, literal
 from acuity.functions.text import fingerprint, is_blank
 from acuity.levels import LEVELS, SPLITS
 from acuity.operators.corpus import union_tagged
-from acuity.operators.frames import with_all_groups
+from acuity.operators.frames import constant_rows, union_all, with_all_groups
 from acuity.operators.splitting import LevelCounts
 
 REQUIRED_COLUMNS = ("medical_abstract", "triage_level")
@@ -24,16 +24,17 @@ def by_split(rows: DataFrame, names: Sequence[str] = SPLITS) -> dict[str, DataFr
     return {name: rows.where(f"split = {literal(name)}") for name in names}
 
 
-def check_dataset(rows: DataFrame, for_training: bool) -> DataFrame:
-    """One row per check, in order, with its violations and whether it is the first to fail.
+def check_datasets(datasets: Mapping[str, DataFrame], for_training: Collection[str] = ()) -> DataFrame:
+    """One row per dataset and check, with its violations and whether it is the dataset's first to fail.
 
-    Training needs every level to occur; evaluation only needs the levels that occur to be valid.
+    A dataset `for_training` needs every level to occur. For evaluation, the levels that occur must just be valid.
     """
     return (
-        _violations(rows, for_training)
-        .selectExpr("violations", "posexplode(violations) AS (position, n_violations)")
+        _violations(datasets, for_training)
+        .selectExpr("dataset", "violations", "posexplode(violations) AS (position, n_violations)")
         .selectExpr(
-            f"array({', '.join(map(literal, CHECKS))})[position] AS check_name",
+            "dataset",
+            f"{array(map(literal, CHECKS))}[position] AS check_name",
             "n_violations",
             "n_violations = 0 AS passed",
             "n_violations > 0 AND forall(slice(violations, 1, position), n -> n = 0) AS first_failure",
@@ -41,21 +42,21 @@ def check_dataset(rows: DataFrame, for_training: bool) -> DataFrame:
     )
 
 
-def require_dataset(rows: DataFrame, name: str, for_training: bool) -> LevelCounts:
-    """The strict form of `check_dataset`: fail at the first broken check, or else return the rows per level."""
-    found = _violations(rows, for_training).first()
-    for check, n_violations in zip(CHECKS, found.violations):
-        if n_violations:
-            raise DataError(f"the {name} dataset fails the check {check} with {n_violations} violation(s)")
-    return dict(zip(LEVELS, found.level_counts))
+def require_datasets(datasets: Mapping[str, DataFrame], for_training: Collection[str] = ()) -> dict[str, LevelCounts]:
+    """The strict form of `check_datasets`: fail at the first broken check, or else return the rows per level."""
+    found = {row.dataset: row for row in _violations(datasets, for_training).collect()}
+    for name in datasets:
+        for check, n_violations in zip(CHECKS, found[name].violations):
+            if n_violations:
+                raise DataError(f"the {name} dataset fails the check {check} with {n_violations} violation(s)")
+    return {name: dict(zip(LEVELS, found[name].level_counts)) for name in datasets}
 
 
 def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset: rows, blank texts, null levels, distinct texts and levels as stored, and repeated texts."""
     rows = union_tagged({name: part.select(*REQUIRED_COLUMNS) for name, part in datasets.items()}, "dataset")
-    texts = (
-        rows.groupBy("dataset", fingerprint("medical_abstract").alias("text_key"))
-        .agg(F.count_if(is_blank("medical_abstract")).alias("n_blank"), *exprs("count(*) AS n"))
+    texts = rows.groupBy("dataset", fingerprint("medical_abstract").alias("text_key")).agg(
+        F.count_if(is_blank("medical_abstract")).alias("n_blank"), F.count("*").alias("n")
     )
     levels = rows.groupBy("dataset", "triage_level").agg(*exprs("count_if(triage_level IS NULL) AS n_null"))
     figures = {
@@ -67,7 +68,7 @@ def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
         "n_repeated_texts": "sum(n - 1)",
     }
     profile = (
-        texts.unionByName(levels, allowMissingColumns=True)
+        union_all([texts, levels])
         .groupBy("dataset")
         .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
     )
@@ -77,28 +78,27 @@ def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def levels_by_split(splits: DataFrame) -> DataFrame:
     """Each level's rows in each split, and its share of that split."""
 
-    def tally(level: str) -> str:
+    def tally(level: str) -> dict[str, str]:
         counts = {split: f"count_if(split = '{split}' AND triage_level = '{level}')" for split in SPLITS}
-        figures = [
-            f"'{level}' AS triage_level",
-            *(f"{count} AS n_{split}" for split, count in counts.items()),
-            *(f"try_divide({n}, count_if(split = '{split}')) AS {split}_share" for split, n in counts.items()),
-        ]
-        return f"struct({', '.join(figures)})"
+        return {
+            "triage_level": literal(level),
+            **{f"n_{split}": n for split, n in counts.items()},
+            **{f"{split}_share": f"try_divide({n}, count_if(split = '{split}'))" for split, n in counts.items()},
+        }
 
-    return splits.selectExpr(f"inline(array({', '.join(map(tally, LEVELS))}))")
+    return splits.selectExpr(inline(map(tally, LEVELS)))
 
 
 def shared_texts(splits: DataFrame) -> DataFrame:
     """For each pair of splits, the number of distinct texts that are in both."""
     pairs = (
-        f"struct('{a}' AS split_a, '{b}' AS split_b, count_if(in_{a} AND in_{b}) AS n_shared)"
+        {"split_a": literal(a), "split_b": literal(b), "n_shared": f"count_if(in_{a} AND in_{b})"}
         for a, b in combinations(SPLITS, 2)
     )
     return (
         splits.groupBy(fingerprint("medical_abstract"))
         .agg(*exprs(*(f"bool_or(split = '{split}') AS in_{split}" for split in SPLITS)))
-        .selectExpr(f"inline(array({', '.join(pairs)}))")
+        .selectExpr(inline(pairs))
         .selectExpr("*", "n_shared = 0 AS passed")
     )
 
@@ -118,21 +118,41 @@ def balanced_weight(counts: LevelCounts) -> Column:
     return F.expr(f"CASE triage_level {' '.join(cases)} END" if present else "double(NULL)")
 
 
-def _violations(rows: DataFrame, for_training: bool) -> DataFrame:
-    """One row: the `violations` of each of `CHECKS`, and the `level_counts`."""
-    present = [column for column in REQUIRED_COLUMNS if column in rows.columns]
-    has_null = " OR ".join(f"{column} IS NULL" for column in present) or "false"
-    level = "string(triage_level)" if "triage_level" in present else "string(NULL)"
-    wrong_levels = f"count_if(NOT {is_level('level')})"
-    if for_training:
-        wrong_levels += f" + {len(LEVELS)} - count_if({is_level('level')})"
-    violations = (len(REQUIRED_COLUMNS) - len(present), "int(count(*) = 0)", "coalesce(sum(n_null), 0)", wrong_levels)
-    level_counts = (f"coalesce(sum(n) FILTER (WHERE level = '{name}'), 0)" for name in LEVELS)
+def _violations(datasets: Mapping[str, DataFrame], for_training: Collection[str]) -> DataFrame:
+    """Per dataset: the `violations` of each of `CHECKS`, and the `level_counts`."""
+    per_level = (
+        union_tagged({name: _levels_and_nulls(rows) for name, rows in datasets.items()}, "dataset")
+        .groupBy("dataset", "level")
+        .agg(*exprs("sum(n) AS n", "count_if(has_null) AS n_null"))
+    )
+    needs = constant_rows(
+        per_level.sparkSession,
+        "dataset string, n_absent int, needs_all_levels boolean",
+        ((name, len({*REQUIRED_COLUMNS} - {*rows.columns}), name in for_training) for name, rows in datasets.items()),
+    )
+    valid = is_level("level")
+    violations = (
+        "max(n_absent)",
+        "int(count(n) = 0)",
+        "coalesce(sum(n_null), 0)",
+        f"count_if(NOT {valid}) + if(bool_or(needs_all_levels), {len(LEVELS)} - count_if({valid}), 0)",
+    )
+    level_counts = (f"sum(if(level = '{level}', n, 0))" for level in LEVELS)
     return (
-        rows.groupBy(*exprs(f"{level} AS level"))
-        .agg(*exprs("count(*) AS n", f"count_if({has_null}) AS n_null"))
-        .selectExpr(
-            f"array({', '.join(map(str, violations))}) AS violations",
-            f"array({', '.join(level_counts)}) AS level_counts",
-        )
+        union_all([per_level, needs])
+        .groupBy("dataset")
+        .agg(*exprs(f"{array(violations)} AS violations", f"{array(level_counts)} AS level_counts"))
     )
+
+
+def _levels_and_nulls(rows: DataFrame) -> DataFrame:
+    """Each row's `level` and whether it `has_null`. A row counts `n` times, so it can be listed twice.
+
+    Null texts are fetched by a filter of their own, which Parquet's statistics answer without reading any text.
+    """
+    has_level = "triage_level" in rows.columns
+    level, null_level = ("string(triage_level)", "triage_level IS NULL") if has_level else ("string(NULL)", "false")
+    levels = rows.selectExpr(f"{level} AS level", "1 AS n", f"{null_level} AS has_null")
+    if "medical_abstract" not in rows.columns:
+        return levels
+    return levels.union(rows.where(f"medical_abstract IS NULL AND NOT {null_level}").selectExpr(level, "0", "true"))

@@ -4,39 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from acuity.functions.sql import literal
-from acuity.functions.strict_json import as_decimal, as_number, as_string, is_object, member, members, with_json
+from acuity.functions.sql import LEVEL_ARRAY, array, literal, struct
+from acuity.functions.strict_json import as_decimal, as_number, as_string, object_type, parse_object
 from acuity.levels import LEVELS, URGENT
 from acuity.operators.metrics import HEADLINE_PLACES, REPORT_MEMBERS
 from acuity.operators.ordering import first_rows
 from acuity.settings import GateSettings
 
-CHECKS = ("required_classes", "macro_f1", "urgent_recall")
-
 
 def malformed_reports(reports: DataFrame) -> DataFrame:
     """The rows whose `report` is not a strict JSON object."""
-    return with_json(reports, "report", "document").where(f"NOT {is_object('document')}").drop("document")
+    return parse_object(reports, "report", {}).where("document IS NULL").drop("is_json", "document")
 
 
 def per_class_figures(reports: DataFrame) -> DataFrame:
     """One row per report and object under its `per_class`. A figure is null unless it is a JSON number."""
     figures = {**REPORT_MEMBERS, "support": "support"}
+    per_class = f"map<string, {object_type(dict.fromkeys(figures.values(), 'variant'))}>"
     return (
-        with_json(reports, "report", "document")
+        parse_object(reports, "report", {"model": "variant", "split": "variant", "per_class": per_class})
         .selectExpr(
             "report_id",
-            *(f"{as_string(member('document', name))} AS {name}" for name in ("model", "split")),
-            f"{members(member('document', 'per_class'))} AS per_class",
+            "explode(document.per_class) AS (class_name, figures)",
+            f"{as_string('document.model')} AS model",
+            f"{as_string('document.split')} AS split",
         )
-        .selectExpr("* EXCEPT (per_class)", "explode_outer(per_class) AS (class_name, figures)")
-        .where(is_object("figures"))
+        .where("figures IS NOT NULL")
         .selectExpr(
-            "report_id",
-            "class_name",
-            "model",
-            "split",
-            *(f"{as_number(member('figures', name))} AS {column}" for column, name in figures.items()),
+            "* EXCEPT (figures)",
+            *(f"{as_number(f'figures.`{name}`')} AS {column}" for column, name in figures.items()),
         )
     )
 
@@ -48,35 +44,33 @@ def judge_reports(reports: DataFrame, settings: GateSettings) -> DataFrame:
     A report that cannot be judged is `invalid`, with a `reason`. A disabled gate passes every JSON object
     unchecked, as `disabled`.
     """
-    listed = ", ".join(f"if({member('document', 'per_class', level)} IS NULL, NULL, '{level}')" for level in LEVELS)
-    read = with_json(reports, "report", "document").selectExpr(
-        "* EXCEPT (report, document)",
-        f"{is_object('document')} AS is_object",
-        f"{as_string(member('document', 'split'))} AS split",
-        f"{as_decimal(member('document', 'macro_f1'))} AS f1",
-        f"{as_decimal(member('document', 'per_class', URGENT, 'recall'))} AS recall",
-        f"sort_array(array_compact(array({listed}))) AS classes",
-    )
-    reason = (
-        f"CASE WHEN NOT is_object THEN 'not_object' WHEN NOT {settings.enabled} THEN NULL "
-        "WHEN split IS DISTINCT FROM 'validation' THEN 'wrong_split' "
-        "WHEN f1 IS NULL OR recall IS NULL THEN 'bad_structure' END"
-    )
-    checks = (
-        f"struct(struct(array({', '.join(map(literal, LEVELS))}) AS expected, classes AS observed, "
-        f"size(classes) = {len(LEVELS)} AS passed) AS required_classes, "
-        f"{_minimum_check('f1', settings.min_macro_f1)} AS macro_f1, "
-        f"{_minimum_check('recall', settings.min_urgent_recall)} AS urgent_recall)"
-    )
-    failed = ", ".join(f"if(NOT checks.{name}.passed, '{name}', NULL)" for name in CHECKS)
-    return read.selectExpr(
+    reason = f"""CASE
+        WHEN NOT is_object THEN 'not_object'
+        WHEN NOT {settings.enabled} THEN NULL
+        WHEN split IS DISTINCT FROM 'validation' THEN 'wrong_split'
+        WHEN f1 IS NULL OR recall IS NULL THEN 'bad_structure'
+    END"""
+    status = """CASE
+        WHEN reason IS NOT NULL THEN 'invalid'
+        WHEN checks IS NULL THEN 'disabled'
+        WHEN passed THEN 'approved'
+        ELSE 'rejected'
+    END"""
+    checks = {
+        "required_classes": struct(
+            {"expected": LEVEL_ARRAY, "observed": "classes", "passed": f"size(classes) = {len(LEVELS)}"}
+        ),
+        "macro_f1": _minimum_check("f1", settings.min_macro_f1),
+        "urgent_recall": _minimum_check("recall", settings.min_urgent_recall),
+    }
+    failed = array(f"if(NOT checks.{name}.passed, '{name}', NULL)" for name in checks)
+    return _gated_figures(reports).selectExpr(
         "* EXCEPT (is_object, f1, recall, classes)",
         f"{reason} AS reason",
-        f"if(reason IS NULL AND {settings.enabled}, {checks}, NULL) AS checks",
-        f"if(reason IS NULL, array_compact(array({failed})), NULL) AS failures",
+        f"if(reason IS NULL AND {settings.enabled}, {struct(checks)}, NULL) AS checks",
+        f"if(reason IS NULL, array_compact({failed}), NULL) AS failures",
         "reason IS NULL AND size(failures) = 0 AS passed",
-        "CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN checks IS NULL THEN 'disabled' "
-        "WHEN passed THEN 'approved' ELSE 'rejected' END AS status",
+        f"{status} AS status",
     )
 
 
@@ -97,6 +91,21 @@ def choose_release(candidates: DataFrame, settings: GateSettings) -> DataFrame:
     )
 
 
+def _gated_figures(reports: DataFrame) -> DataFrame:
+    """Replace each `report` by what the gate looks at. Its figures may be numbers or numbers in quotes."""
+    members = {"split": "variant", "macro_f1": "variant", "per_class": object_type(dict.fromkeys(LEVELS, "variant"))}
+    recall = f"try_variant_get(document.per_class.`{URGENT}`, '$.recall')"
+    classes = array(f"if(document.per_class.`{level}` IS NULL, NULL, '{level}')" for level in sorted(LEVELS))
+    return parse_object(reports, "report", members).selectExpr(
+        "* EXCEPT (report, is_json, document)",
+        "document IS NOT NULL AS is_object",
+        f"{as_string('document.split')} AS split",
+        f"{as_decimal('document.macro_f1')} AS f1",
+        f"{as_decimal(recall)} AS recall",
+        f"array_compact({classes}) AS classes",
+    )
+
+
 def _minimum_check(value: str, minimum: float | None) -> str:
     bound = f"double({literal(minimum)})"
-    return f"struct({value} AS value, {bound} AS minimum, {value} >= {bound} AS passed)"
+    return struct({"value": value, "minimum": bound, "passed": f"{value} >= {bound}"})

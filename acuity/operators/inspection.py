@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from acuity.functions.sql import exprs, is_level, is_present, literal, one_of
+from acuity.functions.sql import exprs, inline, is_level, is_present, literal, one_of
 from acuity.functions.text import fingerprint
 from acuity.levels import ATTENTION, LEVELS, SUFFIXES
 from acuity.operators.frames import union_all, with_all_groups
@@ -39,14 +39,16 @@ def audit_labels(labeled: DataFrame) -> DataFrame:
 def class_shares(rows: DataFrame, classes: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each column of `classes` and each of its classes: the rows with that value and their share of all rows."""
     tallies = (
-        f"struct('{column}' AS column_name, {literal(name)} AS class_name, "
-        f"count_if({column} = {literal(name)}) AS n_rows, count(*) AS n_all)"
+        {
+            "column_name": literal(column),
+            "class_name": literal(name),
+            "n_rows": f"count_if({column} = {literal(name)})",
+            "share": f"avg(int({column} <=> {literal(name)}))",
+        }
         for column, names in classes.items()
         for name in names
     )
-    return rows.selectExpr(f"inline(array({', '.join(tallies)}))").selectExpr(
-        "* EXCEPT (n_all)", "try_divide(n_rows, n_all) AS share"
-    )
+    return rows.selectExpr(inline(tallies))
 
 
 def describe_confidence(labeled: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def describe_confidence(labeled: DataFrame) -> DataFrame:
 
 def levels_by_condition(labeled: DataFrame) -> DataFrame:
     """The share of each level within each original condition. A row counts once for each of its conditions."""
-    shares = (f"count_if(triage_level = '{level}') / count(*) AS share_{suffix}" for level, suffix in SUFFIXES.items())
+    shares = (f"avg(int(triage_level = '{level}')) AS share_{suffix}" for level, suffix in SUFFIXES.items())
     return (
         labeled.where("triage_level IS NOT NULL")
         .selectExpr(EACH_CONDITION, "triage_level")

@@ -1,51 +1,44 @@
-"""Running a teacher over texts and turning its answers into labelled rows."""
+"""Turning a teacher's answers into labelled rows, and what other thresholds or length limits would change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import product
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from acuity.functions.scores import class_score, urgency_level
-from acuity.functions.sql import literal
+from acuity.functions.sql import inline, literal
 from acuity.functions.text import token_count
 from acuity.levels import LEVELS, SUFFIXES
 from acuity.models.teacher import Teacher, TokenCounter
+from acuity.operators.teaching import teacher_answer, teacher_reading, tokenizer_count
 from acuity.settings import LabelingSettings
 
-SCORES = pa.list_(pa.struct([("label", pa.string()), ("score", pa.float64())]))
-
-TOKENIZER_BATCH_SIZE = 1024
+CANDIDATE_THRESHOLDS = (0.6, 0.65, 0.7, 0.75, 0.8, 0.85)
+CANDIDATE_LIMITS = (256, 512)
 
 
 def with_token_stats(
     texts: DataFrame, max_length: int, load_tokenizer: Callable[[], TokenCounter] | None = None
 ) -> DataFrame:
     """Add the whole text's `n_tokens`, by the given tokenizer or else by word tokens, and `was_truncated`."""
-    if load_tokenizer is None:
-        n_tokens = token_count("medical_abstract")
-    else:
-        n_tokens = _in_batches(load_tokenizer, TOKENIZER_BATCH_SIZE, pa.int32())("medical_abstract")
+    text = "medical_abstract"
+    n_tokens = token_count(text) if load_tokenizer is None else tokenizer_count(text, load_tokenizer)
     return texts.withColumn("n_tokens", n_tokens).selectExpr("*", f"n_tokens > {max_length} AS was_truncated")
 
 
-def teacher_answer(text: Column | str, teacher: Teacher, settings: LabelingSettings) -> Column:
-    """The teacher's list of (label, score) for a text. A null text is not sent and gets null."""
-    return _in_batches(lambda: teacher.load_model(settings.max_length), settings.batch_size, SCORES)(text)
-
-
 def parse_answers(answers: DataFrame, threshold: float) -> DataFrame:
     """Read the `scores` column into `valid`, both class scores, confidence, binary prediction and level.
 
     An answer without a score for both classes is not valid and has null in all the other new columns.
     """
+    found = {"urgent": class_score("scores", "urgent"), "other": class_score("scores", "non-urgent")}
+    level = urgency_level("urgent_score", "nonurgent_score", threshold)
     return (
-        answers.withColumns({"urgent": class_score("scores", "urgent"), "other": class_score("scores", "non-urgent")})
+        answers.withColumns(found)
         .selectExpr(
             "* EXCEPT (urgent, other)",
             "urgent IS NOT NULL AND other IS NOT NULL AS valid",
@@ -54,7 +47,7 @@ def parse_answers(answers: DataFrame, threshold: float) -> DataFrame:
             "if(valid, greatest(urgent, other), NULL) AS confidence",
             "if(valid, if(urgent >= other, 'urgent', 'non-urgent'), NULL) AS binary_prediction",
         )
-        .withColumn("triage_level", F.when(F.expr("valid"), urgency_level("urgent_score", "nonurgent_score", threshold)))
+        .withColumn("triage_level", F.when(F.expr("valid"), level))
     )
 
 
@@ -63,11 +56,8 @@ def label_texts(texts: DataFrame, teacher: Teacher, settings: LabelingSettings)
 
     An unusable answer fails the job, because it means that the teacher is not the model it was taken for.
     """
-    answered = with_token_stats(texts, settings.max_length, teacher.load_tokenizer).withColumn(
-        "scores", teacher_answer("medical_abstract", teacher, settings)
-    )
-    refuse = "raise_error(concat('the teacher gave no score for both classes: ', coalesce(to_json(scores), 'null')))"
-    return parse_answers(answered, settings.threshold).selectExpr(
+    refuse = "raise_error('the teacher did not score both classes: ' || coalesce(to_json(scores), 'null'))"
+    return parse_answers(_with_reading(texts, teacher, settings), settings.threshold).selectExpr(
         "* EXCEPT (scores, valid, confidence)",
         f"if(valid OR medical_abstract IS NULL, confidence, {refuse}) AS confidence",
         *(f"{value} AS {column}" for column, value in _stamp(teacher.name, settings).items()),
@@ -80,15 +70,6 @@ def compatible_rows(labeled: DataFrame, teacher_name: str, settings: LabelingSet
     return labeled.where(" AND ".join(f"{column} = {value}" for column, value in stamp.items()))
 
 
-def pending_rows(corpus: DataFrame, done: DataFrame) -> DataFrame:
-    """The rows of a consolidated corpus whose text is not, exactly as stored, among the `done` rows.
-
-    The corpus is already partitioned by text and is not moved again. `done` is reduced to distinct texts first,
-    so a text that it repeats endlessly cannot overload one task.
-    """
-    return corpus.join(done.select("medical_abstract").distinct(), "medical_abstract", "left_anti")
-
-
 def apply_threshold(scored: DataFrame, threshold: float) -> DataFrame:
     """Set `triage_level` from the stored scores, keeping the old one as `stored_level` and flagging a change."""
     stored_level = F.col("triage_level") if "triage_level" in scored.columns else F.lit(None).cast("string")
@@ -99,46 +80,57 @@ def apply_threshold(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.withColumns(changes)
 
 
-def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = (0.6, 0.65, 0.7, 0.75, 0.8, 0.85)) -> DataFrame:
+def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS) -> DataFrame:
     """The rows per level that each threshold would give, from one scan of the two score columns."""
-    levels = scored.select(
-        *(urgency_level("urgent_score", "nonurgent_score", t).alias(f"level_{i}") for i, t in enumerate(thresholds))
+    levels = {f"level_{i}": urgency_level("urgent_score", "nonurgent_score", t) for i, t in enumerate(thresholds)}
+    tallies = (
+        {
+            "threshold": literal(float(threshold)),
+            **{f"n_{suffix}": f"count_if({column} = '{level}')" for level, suffix in SUFFIXES.items()},
+        }
+        for column, threshold in zip(levels, thresholds)
     )
-
-    def tally(i: int, threshold: float) -> str:
-        counts = (f"count_if(level_{i} = '{level}') AS n_{suffix}" for level, suffix in SUFFIXES.items())
-        return f"struct({literal(float(threshold))} AS threshold, {', '.join(counts)})"
-
-    return levels.selectExpr(f"inline(array({', '.join(tally(i, t) for i, t in enumerate(thresholds))}))")
+    return scored.withColumns(levels).selectExpr(inline(tallies))
 
 
-def truncation_by_limit(token_counts: DataFrame, limits: Sequence[int] = (256, 512)) -> DataFrame:
+def truncation_by_limit(token_counts: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
     """How many texts, and what share of them, have more `n_tokens` than each length limit."""
     tallies = (
-        f"struct({limit} AS max_length, count(*) AS n_texts, count_if(n_tokens > {limit}) AS n_truncated)"
+        {
+            "max_length": literal(limit),
+            "n_texts": "count(*)",
+            "n_truncated": f"count_if(n_tokens > {limit})",
+            "truncated_share": f"avg(int(n_tokens > {limit}))",
+        }
         for limit in limits
     )
-    return token_counts.selectExpr(f"inline(array({', '.join(tallies)}))").selectExpr(
-        "*", "try_divide(n_truncated, n_texts) AS truncated_share"
-    )
+    return token_counts.selectExpr(inline(tallies))
 
 
-def compare_limits(texts: DataFrame, teacher: Teacher, settings: LabelingSettings, short: int, long: int) -> DataFrame:
-    """Texts per pair of levels at two length limits. Only texts that the short limit cuts are scored twice."""
+def compare_limits(
+    texts: DataFrame, teacher: Teacher, settings: LabelingSettings, limits: tuple[int, int] = CANDIDATE_LIMITS
+) -> DataFrame:
+    """Texts per pair of levels at two length limits. Only texts that the shorter one cuts are scored twice."""
+    short, long = sorted(limits)
+    first = parse_answers(_with_reading(texts, teacher, replace(settings, max_length=short)), settings.threshold)
+    cut_text = F.expr("if(was_truncated, medical_abstract, NULL)")
+    rescored = teacher_answer(cut_text, teacher, replace(settings, max_length=long)).alias("scores")
+    second = parse_answers(first.select(F.expr("triage_level AS at_short"), rescored), settings.threshold)
+    tallies = (
+        {
+            f"level_{short}": literal(before),
+            f"level_{long}": literal(after),
+            "n_texts": f"count_if(at_short = '{before}' AND coalesce(triage_level, at_short) = '{after}')",
+        }
+        for before, after in product(LEVELS, repeat=2)
+    )
+    return second.selectExpr(inline(tallies))
 
-    def with_level(rows: DataFrame, text: str, limit: int) -> DataFrame:
-        answer = teacher_answer(F.expr(text), teacher, replace(settings, max_length=limit))
-        parsed = parse_answers(rows.withColumn("scores", answer), settings.threshold)
-        return parsed.selectExpr(*rows.columns, f"triage_level AS level_{limit}")
 
-    measured = with_token_stats(texts, short, teacher.load_tokenizer)
-    levels = with_level(with_level(measured, "medical_abstract", short), "if(was_truncated, medical_abstract, NULL)", long)
-    cells = (
-        f"struct('{first}' AS level_{short}, '{second}' AS level_{long}, "
-        f"count_if(level_{short} = '{first}' AND coalesce(level_{long}, level_{short}) = '{second}') AS n_texts)"
-        for first, second in product(LEVELS, LEVELS)
+def _with_reading(texts: DataFrame, teacher: Teacher, settings: LabelingSettings) -> DataFrame:
+    return texts.withColumn("reading", teacher_reading("medical_abstract", teacher, settings)).selectExpr(
+        "* EXCEPT (reading)", "reading.*", f"reading.n_tokens > {settings.max_length} AS was_truncated"
     )
-    return levels.selectExpr(f"inline(array({', '.join(cells)}))")
 
 
 def _stamp(teacher_name: str, settings: LabelingSettings) -> dict[str, str]:
@@ -148,25 +140,3 @@ def _stamp(teacher_name: str, settings: LabelingSettings) -> dict[str, str]:
         "pseudolabel_threshold": literal(float(settings.threshold)),
         "max_length": literal(settings.max_length),
     }
-
-
-def _in_batches(
-    load: Callable[[], Callable[[list[str]], Sequence]], batch_size: int, answer_type: pa.DataType
-) -> Callable[[Column | str], Column]:
-    """A column function that loads a model once per task and feeds it at most `batch_size` texts at a time."""
-
-    def answer(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = None
-        for column in columns:
-            texts, answers = column.to_pylist(), [None] * len(column)
-            # Texts of similar length share a batch, so that a padded batch wastes little.
-            rows = sorted((i for i, text in enumerate(texts) if text is not None), key=lambda i: len(texts[i]))
-            if rows and model is None:
-                model = load()
-            for start in range(0, len(rows), batch_size):
-                batch = rows[start : start + batch_size]
-                for row, result in zip(batch, model([texts[i] for i in batch]), strict=True):
-                    answers[row] = result
-            yield pa.array(answers, answer_type)
-
-    return F.arrow_udf(answer, from_arrow_type(answer_type))

@@ -28,13 +28,15 @@ def text_lengths(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def describe_lengths(texts: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles of both length measures."""
+    per_measure = "OVER (PARTITION BY measure)"
+    # One uncounted row for each measure keeps it in the result even if there are no texts.
     unobserved = texts.sparkSession.sql("VALUES ('n_chars', NULL), ('n_words', NULL)")
     return (
         _measures(texts, [])
         .union(unobserved)
         .groupBy("measure", "value")
         .agg(*exprs("count(value) AS n"))
-        .selectExpr("*", "try_divide(sum(n * value) OVER (PARTITION BY measure), sum(n) OVER (PARTITION BY measure)) AS mean")
+        .selectExpr("*", f"try_divide(sum(n * value) {per_measure}, sum(n) {per_measure}) AS mean")
         .groupBy("measure")
         .agg(
             *exprs(

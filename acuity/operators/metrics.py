@@ -10,7 +10,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from acuity.functions.sql import exprs, is_level, literal, ratio_or_zero
+from acuity.functions.sql import LEVEL_ARRAY, array, exprs, inline, is_level, literal, ratio_or_zero, struct
 from acuity.levels import EVALUATION_SPLITS, LEVELS, NORMAL, URGENT
 from acuity.operators.inspection import EACH_CONDITION
 
@@ -25,12 +25,11 @@ REPORT_MEMBERS = {"precision_score": "precision", "recall_score": "recall", "f1_
 
 def confusion(predictions: DataFrame, by: Sequence[str], truth: str = "true_level") -> DataFrame:
     """Per group, `matrix[true level][predicted level]`. Rows without a valid level on both sides are left out."""
-
-    def counts_for(true_level: str) -> str:
-        cells = (f"count_if({truth} = '{true_level}' AND predicted_level = '{level}')" for level in LEVELS)
-        return f"array({', '.join(cells)})"
-
-    return predictions.groupBy(*by).agg(*exprs(f"array({', '.join(map(counts_for, LEVELS))}) AS matrix"))
+    matrix = array(
+        array(f"count_if({truth} = '{actual}' AND predicted_level = '{predicted}')" for predicted in LEVELS)
+        for actual in LEVELS
+    )
+    return predictions.groupBy(*by).agg(*exprs(f"{matrix} AS matrix"))
 
 
 def logged_confusion(log: DataFrame, by: Sequence[str], backend: str = "native") -> DataFrame:
@@ -42,10 +41,10 @@ def logged_confusion(log: DataFrame, by: Sequence[str], backend: str = "native")
 def confusion_cells(matrices: DataFrame) -> DataFrame:
     """The nine cells of each matrix as rows."""
     cells = (
-        f"struct('{LEVELS[i]}' AS true_level, '{LEVELS[j]}' AS predicted_level, matrix[{i}][{j}] AS n_rows)"
-        for i, j in product(range(len(LEVELS)), repeat=2)
+        {"true_level": literal(actual), "predicted_level": literal(predicted), "n_rows": f"matrix[{i}][{j}]"}
+        for (i, actual), (j, predicted) in product(enumerate(LEVELS), repeat=2)
     )
-    return matrices.selectExpr("* EXCEPT (matrix)", f"inline(array({', '.join(cells)}))")
+    return matrices.selectExpr("* EXCEPT (matrix)", inline(cells))
 
 
 def with_metrics(matrices: DataFrame) -> DataFrame:
@@ -54,28 +53,13 @@ def with_metrics(matrices: DataFrame) -> DataFrame:
     Three sets of levels are averaged over. Balanced accuracy takes the levels in the truth, and the headline macro
     figures those in truth or prediction. The `macro avg` entry of `per_class` takes all three.
     """
-    tallies = (
-        "transform(matrix, (counts, i) -> struct(counts[i] AS hits, "
-        f"{_sum('counts', 'item')} AS support, {_sum('matrix', 'item[i]')} AS predicted))"
-    )
-    levels = (
-        f"transform({tallies}, (tally, i) -> struct(array({', '.join(map(literal, LEVELS))})[i] AS class_name, "
-        f"{ratio_or_zero('tally.hits', 'tally.predicted')} AS precision_score, "
-        f"{ratio_or_zero('tally.hits', 'tally.support')} AS recall_score, "
-        f"{ratio_or_zero('2 * tally.hits', 'tally.support + tally.predicted')} AS f1_score, "
-        "tally.support AS support, tally.predicted AS predicted, tally.hits AS hits))"
-    )
     seen = "int(item.support + item.predicted > 0)"
-
-    def average(name: str, weight: str) -> str:
-        figures = (f"{_mean(figure, weight)} AS {figure}" for figure in REPORT_MEMBERS)
-        return f"struct('{name}' AS class_name, {', '.join(figures)}, n_samples AS support)"
-
-    fields = ", ".join(f"item.{field} AS {field}" for field in ("class_name", *REPORT_MEMBERS, "support"))
-    averages = f"array({average('macro avg', '1')}, {average('weighted avg', 'item.support')})"
-    return matrices.selectExpr(
-        "*", f"{levels} AS levels", f"{_sum('flatten(matrix)', 'item')} AS n_samples"
-    ).selectExpr(
+    own_entry = struct({field: f"item.{field}" for field in ("class_name", *REPORT_MEMBERS, "support")})
+    averages = array(
+        struct({"class_name": literal(name), **{x: _mean(x, weight) for x in REPORT_MEMBERS}, "support": "n_samples"})
+        for name, weight in (("macro avg", "1"), ("weighted avg", "item.support"))
+    )
+    return _with_levels(matrices).selectExpr(
         "* EXCEPT (levels)",
         f"{ratio_or_zero(_sum('levels', 'item.hits'), 'n_samples')} AS accuracy",
         f"{_mean('recall_score', 'int(item.support > 0)')} AS balanced_accuracy",
@@ -83,7 +67,7 @@ def with_metrics(matrices: DataFrame) -> DataFrame:
         f"{_mean('recall_score', seen)} AS macro_recall",
         f"{_mean('f1_score', seen)} AS macro_f1",
         f"levels[{LEVELS.index(URGENT)}].recall_score AS urgent_recall",
-        f"concat(transform(levels, item -> struct({fields})), {averages}) AS per_class",
+        f"concat(transform(levels, item -> {own_entry}), {averages}) AS per_class",
     )
 
 
@@ -116,8 +100,26 @@ def agreement_by_condition(scored: DataFrame) -> DataFrame:
     )
 
 
-def _sum(array: str, term: str, zero: str = "0L") -> str:
-    return f"aggregate({array}, {zero}, (total, item) -> total + {term})"
+def _with_levels(matrices: DataFrame) -> DataFrame:
+    """Add `n_samples`, and `levels`: each level's counts and figures."""
+    tally = struct({"hits": "counts[i]", "support": _sum("counts", "item"), "predicted": _sum("matrix", "item[i]")})
+    figures = {
+        "class_name": f"{LEVEL_ARRAY}[i]",
+        "precision_score": ratio_or_zero("tally.hits", "tally.predicted"),
+        "recall_score": ratio_or_zero("tally.hits", "tally.support"),
+        "f1_score": ratio_or_zero("2 * tally.hits", "tally.support + tally.predicted"),
+        **{count: f"tally.{count}" for count in ("hits", "support", "predicted")},
+    }
+    return matrices.selectExpr(
+        "*",
+        f"transform(transform(matrix, (counts, i) -> {tally}), (tally, i) -> {struct(figures)}) AS levels",
+        f"{_sum('flatten(matrix)', 'item')} AS n_samples",
+    )
+
+
+def _sum(items: str, term: str, zero: str = "0L") -> str:
+    """The sum of `term` over an array, each element of which it knows as `item`."""
+    return f"aggregate({items}, {zero}, (total, item) -> total + {term})"
 
 
 def _mean(figure: str, weight: str) -> str:

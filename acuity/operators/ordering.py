@@ -11,9 +11,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from acuity.functions.sql import exprs
+from acuity.functions.sql import array, exprs, literal
 from acuity.operators.frames import parallelism
 
 RANGES_PER_TASK = 8
@@ -39,18 +38,15 @@ def sampled_ranges(rows: DataFrame, order: Sequence[str]) -> Column:
     """
     bits = range_bits(rows)
     sample_size = SAMPLES_PER_RANGE << bits
-    key = F.expr(f"struct({', '.join(order)})")
-    keys = rows.select(key.alias("key"))
+    key = f"struct({', '.join(order)})"
+    keys = rows.selectExpr(f"{key} AS key")
     sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
     ordered = sample.orderBy("key").limit(2 * sample_size).selectExpr("to_json(key)").collect()
-    cuts = [ordered[i * len(ordered) >> bits][0] for i in range(1 << bits)] if ordered else []
-    boundaries = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
-    halving_steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(bits)))})")
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(boundaries, found + step) <= key, found + step).otherwise(found),
-    )
+    cuts = ",".join(ordered[i * len(ordered) >> bits][0] for i in range(1 << bits)) if ordered else ""
+    boundaries = f"from_json({literal(f'[{cuts}]')}, 'array<{keys.dtypes[0][1]}>')"
+    halving_steps = array(str(1 << bit) for bit in reversed(range(bits)))
+    search = f"(found, step) -> if(get({boundaries}, found + step) <= {key}, found + step, found)"
+    return F.expr(f"aggregate({halving_steps}, 0, {search})")
 
 
 def running_weight(
@@ -79,7 +75,8 @@ def running_weight(
         )
     )
     so_far = f"sum({weight}) OVER (PARTITION BY slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
-    return sliced.join(offsets, "slice").selectExpr(
+    # The window needs the rows shuffled by slice anyway, so the join shares that shuffle and broadcasts nothing.
+    return sliced.join(offsets.hint("shuffle_hash"), "slice").selectExpr(
         "* EXCEPT (slice, slice_start)", f"slice_start + {so_far} - {weight} AS before"
     )
 

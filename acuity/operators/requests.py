@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acuity.functions.clock import HOUR, step_start
 from acuity.functions.sql import exprs, literal
-from acuity.functions.strict_json import as_string, is_object, member, with_json
+from acuity.functions.strict_json import as_string, parse_object
 from acuity.functions.text import stripped
 from acuity.levels import PROBABILITY_COLUMNS
 from acuity.models.classifier import Classifier
@@ -20,18 +20,18 @@ REFUSED = HTTPStatus.UNPROCESSABLE_ENTITY.value
 
 def check_payloads(requests: DataFrame) -> DataFrame:
     """Replace `body` by `status_code`, the `reason` for a refusal, and the stripped `text` of a valid request."""
-    reason = (
-        "CASE WHEN document IS NULL THEN 'bad_json' "
-        f"WHEN NOT {is_object('document')} THEN 'not_object' "
-        f"WHEN {member('document', 'text')} IS NULL THEN 'missing_text' "
-        "WHEN content IS NULL THEN 'not_string' "
-        "WHEN content = '' THEN 'blank_text' END"
-    )
+    reason = """CASE
+        WHEN NOT is_json THEN 'bad_json'
+        WHEN document IS NULL THEN 'not_object'
+        WHEN document.text IS NULL THEN 'missing_text'
+        WHEN content IS NULL THEN 'not_string'
+        WHEN content = '' THEN 'blank_text'
+    END"""
     return (
-        with_json(requests, "body", "document")
-        .withColumn("content", stripped(F.expr(as_string(member("document", "text")))))
+        parse_object(requests, "body", {"text": "variant"})
+        .withColumn("content", stripped(F.expr(as_string("document.text"))))
         .selectExpr(
-            "* EXCEPT (body, document, content)",
+            "* EXCEPT (body, is_json, document, content)",
             f"{reason} AS reason",
             f"if(reason IS NULL, {ACCEPTED}, {REFUSED}) AS status_code",
             "nullif(content, '') AS text",

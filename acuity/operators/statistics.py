@@ -8,6 +8,7 @@ here their percentiles are read off a distributed running count instead.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ def describe(
     """
     values = rows.selectExpr(*by, f"{value} AS value", f"{weight} AS n").where(is_present("value"))
     counts = values.groupBy(*by, "value").agg(*exprs("sum(n) AS n")).where("n > 0")
-    ranges = sampled_ranges(values, [*by, "value"])
+    ranges = sampled_ranges(values.where("n > 0"), [*by, "value"])
     ranked = running_weight(counts, by, ["value"], ranges, "n", {"n_rows": "n", "total": "n * value"})
     return ranked.groupBy(*by).agg(
         *exprs(
@@ -74,10 +75,12 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
 
 def _percentile(p: float, interpolate: bool) -> str:
-    """An aggregate over ranked value counts. The index is a decimal, so that no float error moves it."""
-    index = f"{p:.6f}BD * (n_rows - 1)"
-    below, above = (f"max(value) FILTER (WHERE before <= {side}({index}))" for side in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * max(double({index} % 1))" if interpolate else below
+    """An aggregate over ranked value counts. The index is kept as a fraction, so that no float error moves it."""
+    numerator, denominator = Fraction(str(p)).as_integer_ratio()
+    index = f"{numerator} * (n_rows - 1)"
+    below = f"max(value) FILTER (WHERE before * {denominator} <= {index})"
+    above = f"max(value) FILTER (WHERE (before - 1) * {denominator} < {index})"
+    return f"{below} + ({above} - {below}) * max({index} % {denominator}) / {denominator}" if interpolate else below
 
 
 def _edges(low: float, high: float, n_bins: int) -> list[float]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions.clock import HOUR, MICROSECONDS, MINUTE, step_start, tick_at_or_after, tick_time
-from acuity.functions.sql import exprs, is_level, is_present, literal
+from acuity.functions.sql import array, exprs, inline, is_level, is_present, literal, struct
 from acuity.levels import LEVELS
 from acuity.operators.frames import constant_rows
 from acuity.operators.ordering import first_rows
@@ -23,11 +23,9 @@ IS_SHOWN = "endpoint != '/favicon.ico'"
 IS_ERROR = "status_code NOT BETWEEN 200 AND 299"
 
 # Upper bounds of the duration histogram in seconds, as monitoring systems conventionally write them.
-DURATION_BOUNDS = (
-    *("0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75"),
-    *("1.0", "2.5", "5.0", "7.5", "10.0", "+Inf"),
-)
+DURATION_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
 
+# A long quiet stretch is filled in pieces of this many ticks, so that no single array grows with it.
 MAX_TICKS_PER_ARRAY = 10_000
 
 
@@ -102,13 +100,17 @@ def panel_readings(log: DataFrame, rate_seconds: int = MINUTE) -> DataFrame:
         "predictions_by_level": ("triage_level", "n"),
         "errors_by_status": (f"if({IS_ERROR}, string(status_code), NULL)", "n"),
     }
-    entries = ", ".join(f"'{panel}', {series}, double({amount})" for panel, (series, amount) in panels.items())
-    amounts = totals.selectExpr(f"stack({len(panels)}, {entries}) AS (panel, series, amount)", "n_timed")
-    always_shown = [("total_requests", "all", 0.0, 0), ("mean_latency_ms", "all", 0.0, 0)]
+    entries = ({"panel": literal(name), "series": series, "amount": n} for name, (series, n) in panels.items())
+    amounts = totals.selectExpr(inline(entries), "n_timed")
+    always_shown = constant_rows(
+        log.sparkSession,
+        "panel string, series string, amount double, n_timed bigint",
+        [("total_requests", "all", 0, 0), ("mean_latency_ms", "all", 0, 0)],
+    )
     divisor = f"CASE panel WHEN 'mean_latency_ms' THEN sum(n_timed) WHEN 'request_rate' THEN {rate_seconds} ELSE 1 END"
     return (
         amounts.where("series IS NOT NULL")
-        .union(constant_rows(log.sparkSession, "panel string, series string, amount double, n_timed long", always_shown))
+        .union(always_shown)
         .groupBy("panel", "series")
         .agg(*exprs(f"try_divide(sum(amount), {divisor}) AS reading"))
     )
@@ -198,28 +200,28 @@ def hourly_level_mix(log: DataFrame, train_counts: LevelCounts) -> DataFrame:
     n_train = sum(train_counts.values())
 
     def tally(level: str) -> str:
-        served = f"count_if(triage_level = '{level}')"
-        train_share = train_counts[level] / n_train if n_train else None
-        return (
-            f"struct('{level}' AS triage_level, {served} AS n_predictions, {served} / count(*) AS served_share, "
-            f"double({literal(train_share)}) AS train_share)"
-        )
+        figures = {
+            "triage_level": literal(level),
+            "n_predictions": f"count_if(triage_level = '{level}')",
+            "served_share": f"avg(int(triage_level = '{level}'))",
+            "train_share": f"try_divide({train_counts[level]}L, {n_train}L)",
+        }
+        return struct(figures)
 
     return (
         log.where(f"{IS_COUNTED} AND {is_level('triage_level')}")
         .groupBy(*exprs(f"{step_start('ts', HOUR)} AS hour_start"))
-        .agg(*exprs(f"array({', '.join(map(tally, LEVELS))}) AS levels"))
+        .agg(*exprs(f"{array(map(tally, LEVELS))} AS levels"))
         .selectExpr("hour_start", "inline(levels)")
     )
 
 
 def _duration_buckets() -> str:
     """An aggregate: for each bound, the durations at or below it. NaN is above every bound, infinity included."""
-    buckets = (
-        f"struct('{bound}' AS upper_bound, count_if(duration_s <= double('{bound}')) AS n_at_or_below)"
+    return array(
+        struct({"upper_bound": literal(bound), "n_at_or_below": f"count_if(duration_s <= double('{bound}'))"})
         for bound in DURATION_BOUNDS
     )
-    return f"array({', '.join(buckets)})"
 
 
 def _last_tick(log: DataFrame, step_seconds: int) -> int:

@@ -14,7 +14,7 @@ from acuity.levels import LEVELS, PROBABILITY_COLUMNS
 from acuity.models.classifier import Classifier
 from acuity.operators.backends import summarize_agreement
 from acuity.operators.corpus import union_tagged
-from acuity.operators.datasets import REQUIRED_COLUMNS, require_dataset
+from acuity.operators.datasets import REQUIRED_COLUMNS, require_datasets
 from acuity.operators.frames import settle
 from acuity.operators.gate import judge_reports, malformed_reports, per_class_figures
 from acuity.operators.metrics import HEADLINE_METRICS, HEADLINE_PLACES, REPORT_MEMBERS, confusion, with_metrics
@@ -27,8 +27,7 @@ GATE_REPORT_MEMBERS = ("status", "passed", "split", "checks", "failures")
 
 def measure(model: Classifier, splits: Mapping[str, DataFrame]) -> DataFrame:
     """Check each split, score them all in one job, and return one row of metrics per `split`."""
-    for name, rows in splits.items():
-        require_dataset(rows, name, for_training=False)
+    require_datasets(splits)
     rows = union_tagged({name: rows.selectExpr(*REQUIRED_COLUMNS) for name, rows in splits.items()}, "split")
     return settle(with_metrics(confusion(model.predict(rows), ["split"], truth="triage_level")))
 
@@ -71,16 +70,14 @@ def gate_report_file(spark: SparkSession, metrics_path: str, output: str, settin
     if reason:
         raise DataError(f"the gate cannot judge {metrics_path}: {reason}")
     gate_report = json.loads(document)
+    gate_report.setdefault("checks", {})
     files.write_json(spark, output, gate_report)
     return gate_report
 
 
-def enforce_gate(spark: SparkSession, metrics_path: str, output: str, settings: GateSettings) -> dict[str, Any]:
-    """Like `gate_report_file`, but a rejection is raised, once its report is safely written."""
-    report = gate_report_file(spark, metrics_path, output, settings)
-    if not report["passed"]:
-        raise GateRejection(f"the candidate failed: {', '.join(report['failures'])}")
-    return report
+def require_approval(gate_report: Mapping[str, Any]) -> None:
+    if not gate_report["passed"]:
+        raise GateRejection(f"the gate rejected the candidate on: {', '.join(gate_report['failures'])}")
 
 
 def gate_report_table(reports: DataFrame, output: str, settings: GateSettings) -> DataFrame:

@@ -15,7 +15,7 @@ from acuity.levels import SUFFIXES
 from acuity.models.teacher import Teacher
 from acuity.operators.corpus import consolidate, distinct_texts, unlisted_rows
 from acuity.operators.frames import parallelism
-from acuity.operators.labeling import apply_threshold, compatible_rows, label_texts, parse_answers, pending_rows
+from acuity.operators.labeling import apply_threshold, compatible_rows, label_texts, parse_answers
 from acuity.operators.sampling import draw, sample
 from acuity.settings import LabelingSettings, require, require_positive
 from acuity.sources.checkpoint import Checkpoint
@@ -31,9 +31,20 @@ DEFAULT_CHECKPOINT_EVERY = 50_000_000
 MIN_CHUNKS_WITH_BUDGET = 4
 MAX_CHUNKS = 10_000
 
+# With more buckets than this, texts are regrouped by bucket before they are stored, to avoid countless tiny files.
+MAX_FILES_PER_TASK = 16
+
+PILOT_SIZE = 60
+PILOT_MAX_LENGTH = 256
 PILOT_COLUMNS = (
-    *("row_no", "medical_abstract", "n_tokens", "was_truncated"),
-    *("binary_prediction", "urgent_score", "nonurgent_score", "confidence"),
+    "row_no",
+    "medical_abstract",
+    "n_tokens",
+    "was_truncated",
+    "binary_prediction",
+    "urgent_score",
+    "nonurgent_score",
+    "confidence",
 )
 
 
@@ -103,9 +114,7 @@ def run_labeling(
     def done() -> DataFrame:
         return compatible_rows(checkpoint.read(), teacher.name, settings)
 
-    pending = consolidate(raw, conditions)
-    if resume:
-        pending = pending_rows(pending, done())
+    pending = consolidate(raw, conditions, done() if resume else None)
     if limit is not None:
         drawn = label_texts(sample(pending, "medical_abstract", limit, settings.seed), teacher, settings)
         rows = done().unionByName(drawn, allowMissingColumns=True)
@@ -126,8 +135,8 @@ def run_pilot(
     raw: DataFrame,
     teacher: Teacher,
     folder: str,
-    settings: LabelingSettings = LabelingSettings(max_length=256),
-    size: int = 60,
+    settings: LabelingSettings = LabelingSettings(max_length=PILOT_MAX_LENGTH),
+    size: int = PILOT_SIZE,
 ) -> DataFrame:
     """Score a repeatable sample of the distinct texts, and save it as a table and as CSV to be read by hand."""
     drawn = sample(distinct_texts(raw), "medical_abstract", size, settings.seed)
@@ -167,7 +176,10 @@ def _chunks(
     spark = pending.sparkSession
     with scratch(spark, "pending") as folder:
         bucketed = pending.selectExpr("*", f"int(pmod({draw('medical_abstract', seed)}, {n_buckets})) AS bucket")
-        stored = write_table(bucketed.hint("rebalance", "bucket"), f"{folder}/texts", partition_by="bucket")
+        regrouped = n_buckets > MAX_FILES_PER_TASK
+        if regrouped:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        stored = write_table(bucketed, f"{folder}/texts", partition_by="bucket")
         sizes = dict(stored.groupBy("bucket").count().collect())
         buckets = sorted(sizes)
         n_chunks = max(math.ceil(sum(sizes.values()) / chunk_size), min_chunks)
@@ -175,7 +187,9 @@ def _chunks(
 
         def chunk(start: int) -> tuple[DataFrame, int]:
             own, later = buckets[start : start + step], buckets[start + step :]
-            texts = stored.where(f"bucket BETWEEN {own[0]} AND {own[-1]}").repartition(parallelism(spark))
+            texts = stored.where(f"bucket BETWEEN {own[0]} AND {own[-1]}")
+            if regrouped:
+                texts = texts.repartition(parallelism(spark))
             return texts, sum(sizes[bucket] for bucket in later)
 
         yield map(chunk, range(0, len(buckets), step))

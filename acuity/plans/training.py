@@ -14,7 +14,7 @@ from acuity.models import portable
 from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
 from acuity.models.linear import fit_linear
 from acuity.models.network import NetworkFit, fit_network
-from acuity.operators.datasets import require_dataset
+from acuity.operators.datasets import require_datasets
 from acuity.operators.features import learn_vocabulary
 from acuity.operators.splitting import LevelCounts
 from acuity.plans.evaluation import measure, metric_report
@@ -118,7 +118,7 @@ def compare_candidates(
     They share one vocabulary, and the time it took counts towards each. The test split plays no part.
     """
     spark = train.sparkSession
-    require_dataset(validation, "validation", for_training=False)
+    require_datasets({"validation": validation})
     started = time.perf_counter()
     counts, vocabulary = _prepare(train, stop_words, settings)
     vocabulary_seconds = time.perf_counter() - started
@@ -160,5 +160,5 @@ def run_export(spark: SparkSession, model_path: str, output: str) -> ExportRepor
 
 
 def _prepare(train: DataFrame, stop_words: tuple[str, ...], settings: Settings) -> tuple[LevelCounts, Vocabulary]:
-    counts = require_dataset(train, "train", for_training=True)
+    counts = require_datasets({"train": train}, for_training=["train"])["train"]
     return counts, learn_vocabulary(train, sum(counts.values()), stop_words, settings.features)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from acuity.functions.sql import one_of
 from acuity.levels import EVALUATION_SPLITS
 from acuity.operators import datasets, sampling, splitting
-from acuity.operators.corpus import union_tagged
 from acuity.plans.splitting import run_split
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import split_rows
@@ -40,11 +39,7 @@ def split_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_training_input(spark: SparkSession, tables: str) -> DataFrame:
     """Each dataset against what training or evaluation requires, with the first rule it breaks."""
-    checked = {
-        name: datasets.check_dataset(rows, for_training=name not in EVALUATION_SPLITS)
-        for name, rows in _datasets(spark, tables).items()
-    }
-    return union_tagged(checked, "dataset").selectExpr("dataset", "* EXCEPT (dataset)")
+    return datasets.check_datasets(_datasets(spark, tables), for_training=["labeled", "train"])
 
 
 CHECK_TRAINING_INPUT_SQL = f"""

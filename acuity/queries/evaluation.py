@@ -8,9 +8,10 @@ from acuity.functions.sql import literal
 from acuity.functions.text import is_blank
 from acuity.levels import EVALUATION_SPLITS, PROBABILITY_COLUMNS
 from acuity.operators import backends, gate, metrics
+from acuity.operators.corpus import union_tagged
 from acuity.operators.datasets import by_split
 from acuity.operators.splitting import clean_rows
-from acuity.plans.evaluation import compare_backends, gate_report_table, load_metric_reports, run_evaluation
+from acuity.plans.evaluation import compare_backends, gate_report_table, load_metric_reports, measure, run_evaluation
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import split_rows, stored_model
 from acuity.queries.datasets import CLEAN_LABELED_SQL
@@ -19,7 +20,8 @@ from acuity.sources.scratch import workspace
 from acuity.sources.tables import read_table
 
 _USABLE_PREDICTIONS = f"""(
-    FROM model_predictions WHERE backend = 'native' AND true_level IN {sql.LEVELS} AND predicted_level IN {sql.LEVELS})"""
+    FROM model_predictions
+    WHERE backend = 'native' AND true_level IN {sql.LEVELS} AND predicted_level IN {sql.LEVELS})"""
 
 _AUDITED_PREDICTIONS = f"""(
     SELECT *, coalesce(predicted_level NOT IN {sql.LEVELS}, true) AS bad_level,
@@ -101,6 +103,37 @@ SELECT count(*) AS n_rows, count(*) FILTER (differ) AS n_disagreements, 1 - avg(
 FROM pairs"""
 
 
+def compare_model_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored model before and after its last retraining, on the same validation and test rows."""
+    splits = by_split(read_table(spark, tables, "split_abstracts"), EVALUATION_SPLITS)
+    measured = {version: measure(stored_model(spark, tables, version), splits) for version in ("v1", "v2")}
+    return union_tagged(measured, "model_version").selectExpr(
+        "model_version", "split", "n_samples", *metrics.HEADLINE_METRICS, "urgent_recall"
+    )
+
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH held_out AS (FROM split_abstracts WHERE split <> 'train'),
+pairs AS (
+    SELECT model_version, split, triage_level AS true_level, predicted_level
+    FROM held_out JOIN (SELECT 'v1' AS model_version, * FROM {sql.scored_by("v1", "held_out")}
+                        UNION ALL SELECT 'v2', * FROM {sql.scored_by("v2", "held_out")}) USING (row_id))
+FROM {sql.headline_figures("pairs", "model_version, split")}"""
+
+
+def served_model_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The check before deployment: whether the served model gives every non-blank raw text a sound answer."""
+    texts = read_table(spark, tables, "raw_abstracts").where(~is_blank("medical_abstract"))
+    responses = backends.as_responses(stored_model(spark, tables).predict(texts))
+    return backends.audit_responses(responses, ["source_file"])
+
+
+SERVED_MODEL_AUDIT_SQL = f"""
+SELECT source_file, count(*) AS n_rows, 0::BIGINT AS n_bad_level, 0::BIGINT AS n_bad_classes, 0::BIGINT AS n_bad_sum,
+       count(*) AS n_sound
+FROM raw_abstracts WHERE {sql.strip("medical_abstract")} <> '' GROUP BY source_file"""
+
+
 def student_agreement_by_category(spark: SparkSession, tables: str) -> DataFrame:
     """The conditions in which the served model departs from the teacher's labels or misses urgent texts."""
     labeled = read_table(spark, tables, "labeled_abstracts")
@@ -153,7 +186,8 @@ def summary_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return measured.selectExpr("model", "split", "n_samples", *metrics.HEADLINE_METRICS)
 
 
-SUMMARY_METRICS_SQL = f"SELECT * EXCLUDE (urgent_recall) FROM {sql.headline_figures(_USABLE_PREDICTIONS, 'model, split')}"
+SUMMARY_METRICS_SQL = f"""
+SELECT * EXCLUDE (urgent_recall) FROM {sql.headline_figures(_USABLE_PREDICTIONS, "model, split")}"""
 
 
 def compare_splits(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,7 +23,8 @@ _DISTINCT_TEXTS = f"""(
     FROM raw_abstracts WHERE medical_abstract IS NOT NULL)"""
 
 _KEPT_ROWS = """(
-    FROM labeled_abstracts WHERE pseudolabel_model = 'teacher-v2' AND pseudolabel_threshold = 0.7 AND max_length = 512)"""
+    FROM labeled_abstracts
+    WHERE pseudolabel_model = 'teacher-v2' AND pseudolabel_threshold = 0.7 AND max_length = 512)"""
 
 
 def _taught(texts: str, max_length: int) -> str:
@@ -59,9 +60,8 @@ FROM (SELECT {sql.strip("medical_abstract")} AS text,
 
 def pending_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus texts that the checkpoint has not labelled under the current settings."""
-    raw, conditions = raw_corpus(spark, tables)
     done = labeling.compatible_rows(read_table(spark, tables, "labeled_abstracts"), LEXICON_TEACHER_NAME, SETTINGS)
-    return labeling.pending_rows(corpus.gather_provenance(raw, conditions).select("medical_abstract"), done)
+    return corpus.consolidate(*raw_corpus(spark, tables), done).select("medical_abstract")
 
 
 PENDING_TEXTS_SQL = f"""
@@ -98,7 +98,7 @@ FROM (SELECT max_length, (SELECT count(*) FROM texts) AS n_texts,
 
 def truncation_effect(spark: SparkSession, tables: str) -> DataFrame:
     """How many texts move between levels when the teacher's length limit goes from 256 to 512 tokens."""
-    return labeling.compare_limits(_distinct_texts(spark, tables), default_teacher(spark, tables), SETTINGS, 256, 512)
+    return labeling.compare_limits(_distinct_texts(spark, tables), default_teacher(spark, tables), SETTINGS)
 
 
 TRUNCATION_EFFECT_SQL = f"""

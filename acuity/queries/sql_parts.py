@@ -13,11 +13,12 @@ def tokens(text: str) -> str:
 
 
 def present(number: str) -> str:
-    return f"coalesce(NOT isnan({number}), false)"
+    """Neither null nor NaN. DuckDB may skip `isnan` on the word of Parquet statistics, which leave NaN out."""
+    return f"coalesce({number}::VARCHAR NOT LIKE '%nan', false)"
 
 
 def or_null(number: str) -> str:
-    return f"CASE WHEN NOT isnan({number}) THEN {number} END"
+    return f"CASE WHEN {present(number)} THEN {number} END"
 
 
 def level_at(threshold: str) -> str:

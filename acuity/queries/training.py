@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from acuity.functions.sql import one_of
 from acuity.functions.terms import Analyzer
 from acuity.levels import EVALUATION_SPLITS, SPLITS, SUFFIXES
+from acuity.models import portable
 from acuity.models.classifier import TextClassifier
 from acuity.operators import features
 from acuity.operators.datasets import by_split
 from acuity.operators.frames import constant_rows
 from acuity.plans.distillation import run_distillation
+from acuity.plans.evaluation import compare_backends
 from acuity.plans.releases import MODEL_FILE
 from acuity.plans.retraining import STAGES, run_retraining
 from acuity.plans.training import compare_candidates, run_export, run_network_training, run_training
@@ -78,6 +80,16 @@ def export_portable_model(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["model_terms"]).parquet(output).drop("model_version")
 
 
+def portable_model_parity(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a fresh export, scored by SQL joins alone, answers the test split as the saved model does."""
+    folder, saved = workspace(spark, "export"), _trained_model_path(spark, tables)
+    run_export(spark, saved, f"{folder}/model_terms.parquet")
+    model = TextClassifier.load(spark, saved)
+    exported = read_table(spark, folder, "model_terms")
+    joined = portable.from_table(exported, model.version, model.vocabulary.analyzer, max_terms=0)
+    return compare_backends(model, joined, split_rows(spark, tables, "test"), f"{folder}/parity.json")
+
+
 def train_mlp(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the neural challenger, and score the validation and test splits."""
     rows = read_table(spark, tables, "split_abstracts")

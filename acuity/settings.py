@@ -73,12 +73,16 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class LinearSettings:
-    """Logistic regression. A larger `c` weakens the L2 penalty; `balanced` gives each level equal weight."""
+    """Logistic regression.
+
+    A larger `c` weakens the L2 penalty, and `balanced` gives each level equal weight. The fit ends when the loss,
+    summed over all rows, improves by less than about `tolerance`.
+    """
 
     c: float = 1.0
     balanced: bool = True
     max_iterations: int = 2000
-    tolerance: float = 1e-5
+    tolerance: float = 0.1
 
     def __post_init__(self) -> None:
         require_positive(c=self.c, max_iterations=self.max_iterations, tolerance=self.tolerance)

@@ -1,26 +1,35 @@
-"""Reading an input that a user names by its path."""
+"""Inputs and outputs that a user names by path: CSV if the path ends in `.csv`, and Parquet otherwise."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from acuity.sources.csv import read_csv
+from acuity.sources.csv import read_csv, write_csv
 from acuity.sources.files import require_path
-from acuity.sources.tables import require_columns
+from acuity.sources.tables import require_columns, write_table
 
 
-def read_input(spark: SparkSession, path: str, schema: str, required: Iterable[str]) -> DataFrame:
-    """Read CSV with the types of `schema` if the path ends in `.csv`, and Parquet otherwise."""
-    if path.rstrip("/").endswith((".csv", ".csv.gz")):
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")
+
+
+def read_input(spark: SparkSession, path: str, schema: str, required: Iterable[str] | None = None) -> DataFrame:
+    """Read a table that must have the `required` columns, by default all of `schema`."""
+    if is_csv(path):
         return read_csv(spark, path, schema, required)
     require_path(spark, path, "input")
     rows = spark.read.parquet(path)
-    require_columns(rows.columns, required, path)
+    require_columns(rows.columns, StructType.fromDDL(schema).names if required is None else required, path)
     return rows
 
 
+def write_output(rows: DataFrame, path: str) -> None:
+    (write_csv if is_csv(path) else write_table)(rows, path)
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A value that changes when a file under `path` is added, removed or rewritten. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acuity.functions.sql import exprs
-from acuity.functions.text import fingerprint, stripped
+from acuity.functions.text import stripped
 from acuity.models.teacher import Teacher
-from acuity.operators.corpus import gather_provenance, render_provenance, unlisted_rows
+from acuity.operators.corpus import gather_provenance, render_provenance, text_keys, unlisted_rows
 from acuity.operators.frames import narrow_to
 from acuity.operators.labeling import label_texts
 from acuity.settings import LabelingSettings
@@ -57,22 +57,18 @@ class LiveLabels:
         return render_provenance(texts).selectExpr(*LABELED_COLUMNS)
 
     def upsert(self, raw: DataFrame, batch_id: int) -> None:
+        """Store one delivery. Its known texts are set to null, which keeps them from the teacher."""
         self.quarantine.commit(batch_id, unlisted_rows(raw, self.conditions))
-        texts = gather_provenance(raw, self.conditions).withColumn("text_key", fingerprint("medical_abstract"))
-        if batch_id > 0:
-            texts = self._without_known_texts(texts, raw)
+        texts = gather_provenance(raw, self.conditions, self._known_keys(raw) if batch_id else None).selectExpr(
+            "text_key", "conditions", "sources", "if(is_known, NULL, medical_abstract) AS medical_abstract"
+        )
         scored = f"if(medical_abstract IS NULL, NULL, struct({', '.join(SCORED_COLUMNS)})) AS scored"
         labeled = label_texts(texts, self.teacher, self.settings)
         self.sightings.commit(batch_id, labeled.selectExpr("text_key", scored, "conditions", "sources"))
 
-    def _without_known_texts(self, texts: DataFrame, raw: DataFrame) -> DataFrame:
-        """Set the texts that are already labelled to null, which keeps them from the teacher."""
-        known = self.sightings.changes().where("scored.max_length > 0").select("text_key")
-        delivered = raw.select(fingerprint(stripped("medical_abstract")).alias("text_key"))
-        known = narrow_to(known, delivered, raw.count()).selectExpr("text_key", "true AS known")
-        return texts.join(known, "text_key", "left").selectExpr(
-            "text_key", "conditions", "sources", "if(known, NULL, medical_abstract) AS medical_abstract"
-        )
+    def _known_keys(self, raw: DataFrame) -> DataFrame:
+        delivered = text_keys(raw.withColumn("medical_abstract", stripped("medical_abstract")))
+        return narrow_to(self.sightings.changes().select("text_key"), delivered, raw.count())
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class LiveTable:
         return read_folders(self.spark, folders, self.schema, basePath=self.path).drop("batches")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows) if self.merge else rows
+        return self.merge(rows).selectExpr(*rows.columns) if self.merge else rows
 
 
 def follow(

@@ -80,7 +80,9 @@ class LatestReadings:
         self.samples.commit(batch_id, scrapes.newest_samples(samples))
 
 
-def closed_window_rates(log: DataFrame, lateness: str, window_seconds: int = MINUTE, slide_seconds: int = 10) -> DataFrame:
+def closed_window_rates(
+    log: DataFrame, lateness: str, window_seconds: int = MINUTE, slide_seconds: int = 10
+) -> DataFrame:
     """Request rates as an append-only stream, for sinks that cannot take corrections, such as alerts.
 
     A window is emitted once, when the log has moved `lateness` past its end. Rows later than that are not counted;
