@@ -2,9 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from acuity.session import build_session
+from acuity.sources.tables import SCHEMAS
+from tests.awkward_rows import FIXED_TABLES, ROWS
+from tests.support import arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +42,19 @@ def small_tables(data_dir):
 @pytest.fixture(scope="session")
 def tables(data_dir):
     return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("awkward"), ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return _write_tables(tmp_path_factory.mktemp("empty"), {name: ROWS[name] for name in FIXED_TABLES})
+
+
+def _write_tables(folder, rows):
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)

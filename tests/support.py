@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results."""
 
 import datetime
+import json
 import math
+import uuid
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from acuity.models.teacher import Teacher, lexicon_teacher
 from acuity.sources.tables import SCHEMAS
 
 START = datetime.datetime(2025, 3, 3, tzinfo=datetime.UTC)
@@ -30,6 +34,49 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def records(result):
+    """The rows as dicts."""
+    return as_table(result).to_pylist()
+
+
+class TeacherSpy:
+    """A lexicon teacher that notes every load and every batch in a folder, and can be made to fail on a text."""
+
+    def __init__(self, folder, fail_on=None):
+        self.folder = Path(folder)
+        self.folder.mkdir()
+        notes, real = str(folder), lexicon_teacher({"severe": 20, "mild": -20})
+
+        def load_model(max_length):
+            path, score = Path(notes, uuid.uuid4().hex), real.load_model(max_length)
+            path.touch()
+
+            def noted(texts):
+                if fail_on in texts:
+                    raise RuntimeError("the teacher broke down")
+                with path.open("a") as lines:
+                    print(json.dumps(texts), file=lines)
+                return score(texts)
+
+            return noted
+
+        self.teacher = Teacher(real.name, load_model)
+
+    def n_loads(self):
+        return len(list(self.folder.iterdir()))
+
+    def batches(self):
+        return [json.loads(line) for path in self.folder.iterdir() for line in path.read_text().splitlines()]
+
+    def texts(self):
+        return sorted(text for batch in self.batches() for text in batch)
+
+
+def snapshot(folder):
+    """Every file under a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(tables, statement):
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:

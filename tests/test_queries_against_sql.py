@@ -1,18 +1,38 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from acuity.queries import corpus, datasets, evaluation, inspection, labeling, monitoring, streams, training
+from acuity.errors import DataError
+from acuity.queries.catalog import all_queries, statement_of
 from tests.support import assert_same, run_sql
 
-STATED_QUERIES = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
-    for module in (corpus, labeling, inspection, datasets, training, evaluation, monitoring, streams)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
-]
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
+NEED_ROWS = {"fit_vocabulary", "tfidf_weights", "evaluate_model", "compare_model_versions"}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results, computed a few at a time because small queries mostly wait on scheduling."""
+
+    def compute(name, folder):
+        return STATED[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compute, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_on_the_sample_tables(spark, tables, query, statement):
-    assert_same(query(spark, tables), run_sql(tables, statement))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("data", ["tables", "awkward_tables", "empty_tables"])
+def test_query_equals_its_statement(request, results, data, name):
+    if data == "empty_tables" and name in NEED_ROWS:
+        with pytest.raises(DataError):
+            results[name, data].result()
+    else:
+        assert_same(results[name, data].result(), run_sql(request.getfixturevalue(data), statement_of(STATED[name])))
