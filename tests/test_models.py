@@ -109,7 +109,8 @@ def test_training_needs_all_levels_and_some_terms(spark, separable, tmp_path):
 
 def test_the_networks_gradient_matches_finite_differences():
     sizes, settings = (6, 4, 3, 3), NetworkSettings(l2_penalty=0.1)
-    weights = initial_weights(sizes, 0).astype(np.float64)
+    # Random biases keep every unit off the rectifier's corner, where there is no derivative to compare with.
+    weights = np.random.default_rng(0).normal(size=initial_weights(sizes, 0).shape)
     batch = (np.random.default_rng(0).random((5, 4)), np.array([5, 0, 2, 3]), np.array([0, 1, 2, 2, 0]))
 
     def objective(at):
