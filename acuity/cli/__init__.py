@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import sys
+from argparse import Namespace
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -12,11 +14,13 @@ from acuity.cli.arguments import build_parser
 from acuity.cli.commands import Commands
 from acuity.errors import GateRejection
 from acuity.session import build_session
-from acuity.settings import Settings
+from acuity.settings import Settings, require
 
 EXIT_REJECTED = 1
 EXIT_BAD_INPUT = 2
 
+INPUT_OPTIONS = ("input", "corpus", "conditions", "lexicon", "train", "test", "labels", "model", "other", "metrics")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its report as JSON, and return the exit status."""
@@ -24,15 +28,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("acuity").setLevel(logging.INFO)
     try:
+        _require_separate_output(options)
         settings = Settings.from_toml(Path(options.settings).read_text("utf-8")) if options.settings else Settings()
         commands = Commands(build_session(options.local_cores), settings, options)
         report = getattr(commands, options.command.replace("-", "_"))()
     except GateRejection as rejection:
         print(rejection, file=sys.stderr)
         return EXIT_REJECTED
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return EXIT_BAD_INPUT
     if report is not None:
         print(json.dumps(report, indent=2, ensure_ascii=False))
     return 0
+
+
+def _require_separate_output(options: Namespace) -> None:
+    """Spark clears an output before it reads its inputs, so writing over one of them would lose it."""
+    paths = {name: posixpath.normpath(value) for name, value in vars(options).items() if isinstance(value, str)}
+    for name in INPUT_OPTIONS:
+        require(name not in paths or paths[name] != paths.get("output"), f"--output must differ from --{name}")

@@ -6,7 +6,7 @@ from argparse import ArgumentParser
 
 from acuity.levels import EVALUATION_SPLITS
 from acuity.models.classifier import DEFAULT_VERSION
-from acuity.plans.labeling import DEFAULT_CHECKPOINT_EVERY, PILOT_MAX_LENGTH, PILOT_SIZE
+from acuity.plans.labeling import PILOT_MAX_LENGTH, PILOT_SIZE
 from acuity.plans.retraining import STAGES
 from acuity.queries.catalog import all_queries
 
@@ -59,13 +59,7 @@ def build_parser() -> ArgumentParser:
     label = command("label", "label the whole corpus", teacher, corpus=CORPUS, conditions=CONDITIONS, output=FOLDER)
     label.add_argument("--resume", action="store_true", help="keep what the checkpoint has under the same settings")
     label.add_argument("--limit", type=int, metavar="N", help="make a trial on N pending texts")
-    label.add_argument(
-        "--checkpoint-every",
-        type=int,
-        default=DEFAULT_CHECKPOINT_EVERY,
-        metavar="N",
-        help="commit progress after about N texts (default: %(default)s)",
-    )
+    label.add_argument("--checkpoint-every", type=int, metavar="N", help="commit progress after about N texts")
     label.add_argument("--budget-seconds", type=float, metavar="S", help="stop between chunks after this long")
 
     relabel = command("relabel", "apply another threshold to stored scores", input=LABELED, output="a new table")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acuity.levels import LEVELS
 
-Scalar = str | bool | int | float | None
+Scalar = str | bytes | bool | int | float | None
 
 LEVEL_ARRAY = f"array{LEVELS}"
 
@@ -23,6 +23,8 @@ def literal(value: Scalar) -> str:
     """A Python value as a SQL literal. Floats become doubles, never decimals."""
     if value is None:
         return "NULL"
+    if isinstance(value, bytes | bytearray):
+        return f"X'{value.hex()}'"
     if isinstance(value, str):
         # Spark replaces ${name} by a setting even inside quotes, so the dollar sign is escaped as well.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

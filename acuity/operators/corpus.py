@@ -29,15 +29,19 @@ def unlisted_rows(raw: DataFrame, conditions: DataFrame) -> DataFrame:
     )
 
 
-def distinct_texts(rows: DataFrame) -> DataFrame:
-    """The distinct stripped texts. White space alone becomes the empty text."""
-    present = rows.where("medical_abstract IS NOT NULL")
-    return present.select(stripped("medical_abstract").alias("medical_abstract")).distinct()
+def with_text_key(rows: DataFrame) -> DataFrame:
+    """Strip each text and add its fingerprint as `text_key`.
 
+    Grouping by that key instead of by the text lets Spark drop the texts from any shuffle that does not need them.
+    """
+    rows = rows.withColumn("medical_abstract", stripped("medical_abstract"))
+    return rows.withColumn("text_key", fingerprint("medical_abstract"))
 
-def text_keys(rows: DataFrame) -> DataFrame:
-    """The `text_key` of each row's text exactly as stored."""
-    return rows.select(fingerprint("medical_abstract").alias("text_key"))
+
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """The distinct stripped texts, each with its `text_key`. White space alone becomes the empty text."""
+    keyed = with_text_key(rows.where("medical_abstract IS NOT NULL"))
+    return keyed.groupBy("text_key").agg(*exprs("any_value(medical_abstract) AS medical_abstract"))
 
 
 def gather_provenance(raw: DataFrame, conditions: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
@@ -48,12 +52,7 @@ def gather_provenance(raw: DataFrame, conditions: DataFrame, known_keys: DataFra
 
     `known_keys` ride along in that same shuffle as rows without a text, so looking them up takes no join.
     """
-    rows = (
-        raw.where("medical_abstract != ''")
-        .join(lookup_table(conditions), "condition_label")
-        .withColumn("medical_abstract", stripped("medical_abstract"))
-        .withColumn("text_key", fingerprint("medical_abstract"))
-    )
+    rows = with_text_key(raw.where("medical_abstract != ''").join(lookup_table(conditions), "condition_label"))
     return (
         (rows if known_keys is None else union_all([rows, known_keys]))
         .groupBy("text_key")
@@ -64,9 +63,11 @@ def gather_provenance(raw: DataFrame, conditions: DataFrame, known_keys: DataFra
                 " AS conditions",
                 "collect_set(source_file) AS sources",
                 "bool_or(medical_abstract IS NULL) AS is_known",
+                "bool_or(medical_abstract IS NOT NULL) AS in_corpus",
             )
         )
-        .where("medical_abstract IS NOT NULL")
+        .where("in_corpus")
+        .drop("in_corpus")
     )
 
 
@@ -81,9 +82,9 @@ def render_provenance(texts: DataFrame) -> DataFrame:
 
 
 def consolidate(raw: DataFrame, conditions: DataFrame, done: DataFrame | None = None) -> DataFrame:
-    """One row per distinct text, with its labels, their names and its source files.
+    """One row per distinct text, with its `text_key`, its labels, their names and its source files.
 
     Texts that occur in `done`, compared as they are stored there, are left out.
     """
-    texts = gather_provenance(raw, conditions, None if done is None else text_keys(done))
-    return render_provenance(texts.where("NOT is_known").drop("text_key", "is_known"))
+    known_keys = None if done is None else done.select(fingerprint("medical_abstract").alias("text_key"))
+    return render_provenance(gather_provenance(raw, conditions, known_keys).where("NOT is_known").drop("is_known"))

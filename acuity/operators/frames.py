@@ -61,6 +61,14 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def rejoin(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    """Give wide rows the `results` that were worked out on their unique keys alone.
+
+    Rows that were just grouped by `key` stay where they are, and only the results are shuffled to them.
+    """
+    return rows.join(results.hint("merge"), key)
+
+
 def narrow_to(stored: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     """Cut a large table down to the rows that can match `keys`, ahead of a join with them.
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from acuity.functions.sql import exprs, inline, is_level, is_present, literal, one_of
+from acuity.functions.sql import exprs, inline, is_level, is_present, literal
 from acuity.functions.text import fingerprint
 from acuity.levels import ATTENTION, LEVELS, SUFFIXES
 from acuity.operators.frames import union_all, with_all_groups
-from acuity.operators.ordering import first_rows, running_weight, sampled_ranges
+from acuity.operators.ordering import first_rows, pick_late, running_weight, sampled_ranges
 from acuity.operators.statistics import describe
 
 EACH_CONDITION = "explode(split(original_condition_names, '[|]')) AS condition_name"
@@ -80,25 +80,25 @@ def extreme_rows(labeled: DataFrame, k: int = 10) -> DataFrame:
             for side, score in (("highest", "-urgent_score"), ("lowest", "urgent_score"))
         )
 
-    return _shortlist(labeled.where(is_present("urgent_score")), pick)
+    return pick_late(labeled.where(is_present("urgent_score")), "row_id", pick)
 
 
 def least_confident_rows(labeled: DataFrame, k: int = 15) -> DataFrame:
     scored = labeled.where(is_present("confidence"))
-    return _shortlist(scored, lambda rows: first_rows(rows, ["confidence", "row_id"], k))
+    return pick_late(scored, "row_id", lambda rows: first_rows(rows, ["confidence", "row_id"], k))
 
 
 def borderline_rows(labeled: DataFrame, k: int = 15) -> DataFrame:
     """The `k` middle-level rows with the least `distance` between their urgent score and one half."""
     undecided = labeled.where(f"triage_level = '{ATTENTION}' AND {is_present('urgent_score')}")
     measured = undecided.selectExpr("*", "abs(urgent_score - 0.5D) AS distance")
-    return _shortlist(measured, lambda rows: first_rows(rows, ["distance", "row_id"], k))
+    return pick_late(measured, "row_id", lambda rows: first_rows(rows, ["distance", "row_id"], k))
 
 
 def most_confident_rows(labeled: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most confident rows of each level."""
     scored = labeled.where(f"{is_level('triage_level')} AND {is_present('confidence')}")
-    return _shortlist(scored, lambda rows: first_rows(rows, ["-confidence", "row_id"], k, ["triage_level"]))
+    return pick_late(scored, "row_id", lambda rows: first_rows(rows, ["-confidence", "row_id"], k, ["triage_level"]))
 
 
 def rank_by_score(labeled: DataFrame) -> DataFrame:
@@ -112,13 +112,3 @@ def rank_by_score(labeled: DataFrame) -> DataFrame:
     order = ["unscored", "urgent_score", "row_id"]
     ranked = running_weight(scored, [], order, sampled_ranges(scored, order))
     return ranked.selectExpr("row_id", "before AS row_no", "urgent_score", "triage_level")
-
-
-def _shortlist(rows: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a top-k selection in two steps, so that the texts of the rows it passes over are never read.
-
-    The first step scans only the ranking columns. The second fetches the few winners by `row_id`, a filter that
-    reaches the Parquet reader.
-    """
-    winners = [row.row_id for row in pick(rows).select("row_id").collect()]
-    return pick(rows.where(one_of("row_id", winners)))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from acuity.functions.scores import class_score, urgency_level
 from acuity.functions.sql import inline, literal
-from acuity.functions.text import token_count
+from acuity.functions.text import SPECIAL_TOKENS, token_count
 from acuity.levels import LEVELS, SUFFIXES
 from acuity.models.teacher import Teacher, TokenCounter
+from acuity.operators.corpus import with_text_key
 from acuity.operators.teaching import teacher_answer, teacher_reading, tokenizer_count
 from acuity.settings import LabelingSettings
 
@@ -93,8 +94,12 @@ def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float] = CANDIDATE_
     return scored.withColumns(levels).selectExpr(inline(tallies))
 
 
-def truncation_by_limit(token_counts: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
-    """How many texts, and what share of them, have more `n_tokens` than each length limit."""
+def truncation_by_limit(rows: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+    """How many distinct texts, and what share of them, have more word tokens than each length limit allows."""
+    # A token and its separator take at least three bytes, so a text this short fits every limit.
+    surely_fits = F.octet_length("medical_abstract") <= 3 * (min(limits) - SPECIAL_TOKENS)
+    n_tokens = F.when(surely_fits, 0).otherwise(token_count("medical_abstract")).alias("n_tokens")
+    token_counts = with_text_key(rows.where("medical_abstract IS NOT NULL")).select("text_key", n_tokens).distinct()
     tallies = (
         {
             "max_length": literal(limit),

@@ -7,17 +7,18 @@ says how much lies before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acuity.functions.sql import array, exprs, literal
+from acuity.functions.sql import array, exprs, literal, one_of
 from acuity.operators.frames import parallelism
 
 RANGES_PER_TASK = 8
 SAMPLES_PER_RANGE = 16
 MAX_RANGE_BITS = 16
+MAX_SHORTLIST = 10_000
 
 
 def range_bits(rows: DataFrame) -> int:
@@ -91,3 +92,13 @@ def first_rows(rows: DataFrame, order: Sequence[str], k: int, by: Sequence[str]
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     placed = rows.selectExpr(f"row_number() OVER ({group} ORDER BY {', '.join(order)}) AS place", "*")
     return placed.where(f"place <= {k}") if by else placed
+
+
+def pick_late(rows: DataFrame, key: str, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a top-k selection in two steps, so that it never sorts or moves the texts that it passes over.
+
+    The first step finds the winners' unique `key` from the ranking columns alone. The second picks again among just
+    those rows, by a filter that Spark pushes down to the scan.
+    """
+    winners = pick(rows).select(key).limit(MAX_SHORTLIST + 1).toArrow()[key].to_pylist()
+    return pick(rows.where(one_of(key, winners)) if len(winners) <= MAX_SHORTLIST else rows)

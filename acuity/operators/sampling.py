@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from acuity.operators.ordering import first_rows, hash_ranges, running_weight
+from acuity.operators.ordering import first_rows, hash_ranges, pick_late, running_weight
 
 # Spark cuts a ranking short before the shuffle only up to this many rows per group.
 MAX_TOP_K = 1000
@@ -32,5 +32,5 @@ def sample(rows: DataFrame, key: str, size: int, seed: int, by: Sequence[str] =
     """Exactly `size` rows of each group, or all if fewer: the first rows of `shuffle`, with their `row_no`."""
     if size > MAX_TOP_K:
         return shuffle(rows, key, seed, by).where(f"row_no < {size}")
-    drawn = first_rows(rows, [draw(key, seed), key], size, by)
+    drawn = pick_late(rows, key, lambda some: first_rows(some, [draw(key, seed), key], size, by))
     return drawn.selectExpr("* EXCEPT (place)", "place - 1L AS row_no")

@@ -8,12 +8,11 @@ from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from acuity.errors import DataError
-from acuity.functions.sql import is_level
-from acuity.functions.text import stripped
+from acuity.functions.sql import exprs, is_level
 from acuity.levels import LEVELS
+from acuity.operators.corpus import with_text_key
 from acuity.operators.sampling import shuffle
 from acuity.settings import SplitSettings
 
@@ -22,20 +21,15 @@ LevelCounts = dict[str, int]
 
 
 def clean_rows(labeled: DataFrame) -> DataFrame:
-    """One row per stripped text, among the rows with a text and a valid level.
+    """One row per stripped text, with its `text_key`, among the rows with a text and a valid level.
 
-    The lowest `row_id` wins. A table without one is reduced by its other values, which is just as repeatable.
+    The lowest `row_id` wins. In a table without one the lowest other values do, which is just as repeatable.
     """
-    others = [column for column in labeled.columns if column != "medical_abstract"]
-    values = F.struct(*others)
-    first = F.min_by(values, "row_id") if "row_id" in others else F.min(values)
-    return (
-        labeled.where(is_level("triage_level"))
-        .groupBy(stripped("medical_abstract").alias("medical_abstract"))
-        .agg(first.alias("kept"))
-        .where("medical_abstract != ''")
-        .selectExpr(*(f"kept.`{column}`" if column in others else column for column in labeled.columns))
-    )
+    others = [f"`{column}`" for column in labeled.columns if column not in ("medical_abstract", "text_key")]
+    precedence = "row_id" if "row_id" in labeled.columns else f"struct({', '.join(others)})"
+    kept = (f"min_by(`{column}`, {precedence}) AS `{column}`" for column in labeled.columns if column != "text_key")
+    usable = with_text_key(labeled.where(is_level("triage_level"))).where("medical_abstract != ''")
+    return usable.groupBy("text_key").agg(*exprs(*kept))
 
 
 def count_levels(rows: DataFrame) -> LevelCounts:

@@ -83,7 +83,7 @@ def require_approval(gate_report: Mapping[str, Any]) -> None:
 def gate_report_table(reports: DataFrame, output: str, settings: GateSettings) -> DataFrame:
     """Judge a table of metric reports, write a line of JSON for each that can be judged, and return all verdicts."""
     verdicts = judge_reports(reports, settings)
-    verdicts.where("reason IS NULL").drop("reason").write.json(output, mode="overwrite")
+    verdicts.where("reason IS NULL").drop("reason").write.json(output)
     return verdicts
 
 

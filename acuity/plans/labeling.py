@@ -18,6 +18,7 @@ from acuity.operators.frames import parallelism
 from acuity.operators.labeling import apply_threshold, compatible_rows, label_texts, parse_answers
 from acuity.operators.sampling import draw, sample
 from acuity.settings import LabelingSettings, require, require_positive
+from acuity.sources import files
 from acuity.sources.checkpoint import Checkpoint
 from acuity.sources.csv import write_csv
 from acuity.sources.scratch import scratch
@@ -25,7 +26,8 @@ from acuity.sources.tables import LABELED_COLUMNS, require_columns, write_measur
 
 log = logging.getLogger(__name__)
 
-DEFAULT_CHECKPOINT_EVERY = 50_000_000
+# Unless told otherwise, a run commits after this many texts for each task that it runs at a time.
+TEXTS_PER_TASK_AND_CHUNK = 500_000
 
 # A run with a time budget needs places to stop, however small the corpus is.
 MIN_CHUNKS_WITH_BUDGET = 4
@@ -92,7 +94,7 @@ def run_labeling(
     *,
     resume: bool = False,
     limit: int | None = None,
-    checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
+    checkpoint_every: int | None = None,
     budget_seconds: float | None = None,
 ) -> LabelingReport:
     """Merge the raw rows into distinct texts, have the teacher score each once, and write the labelled table.
@@ -104,6 +106,8 @@ def run_labeling(
     `limit` makes the run a trial: it scores that many pending texts, drawn at random, and writes them with the
     kept rows to the trial output, where only they have a `row_no`. Nothing else is touched.
     """
+    if checkpoint_every is None:
+        checkpoint_every = TEXTS_PER_TASK_AND_CHUNK * parallelism(raw.sparkSession)
     require_positive(checkpoint_every=checkpoint_every)
     require(limit is None or limit > 0, f"limit must be positive, got {limit}")
     require(budget_seconds is None or budget_seconds >= 0, f"the time budget is negative: {budget_seconds}")
@@ -116,7 +120,7 @@ def run_labeling(
 
     pending = consolidate(raw, conditions, done() if resume else None)
     if limit is not None:
-        drawn = label_texts(sample(pending, "medical_abstract", limit, settings.seed), teacher, settings)
+        drawn = label_texts(sample(pending, "text_key", limit, settings.seed), teacher, settings)
         rows = done().unionByName(drawn, allowMissingColumns=True)
         return _finish(rows, "row_no IS NOT NULL", [*LABELED_COLUMNS, "row_no"], folder.trial)
 
@@ -139,7 +143,7 @@ def run_pilot(
     size: int = PILOT_SIZE,
 ) -> DataFrame:
     """Score a repeatable sample of the distinct texts, and save it as a table and as CSV to be read by hand."""
-    drawn = sample(distinct_texts(raw), "medical_abstract", size, settings.seed)
+    drawn = sample(distinct_texts(raw), "text_key", size, settings.seed)
     pilot = write_table(label_texts(drawn, teacher, settings).selectExpr(*PILOT_COLUMNS), f"{folder}/pilot")
     write_csv(pilot, f"{folder}/pilot.csv")
     return pilot
@@ -148,7 +152,7 @@ def run_pilot(
 def run_relabeling(scored: DataFrame, threshold: float, output: str) -> DataFrame:
     """Apply a new threshold to stored scores. `output` must be a new place, so the input is never overwritten."""
     require_columns(scored.columns, ["medical_abstract", "urgent_score", "nonurgent_score", "confidence"], "the table")
-    return write_table(apply_threshold(scored, threshold), output, mode="errorifexists")
+    return write_table(apply_threshold(scored, threshold), output, replace=False)
 
 
 def read_answers(outputs: DataFrame, threshold: float, quarantine: str) -> DataFrame:
@@ -175,7 +179,7 @@ def _chunks(
 
     spark = pending.sparkSession
     with scratch(spark, "pending") as folder:
-        bucketed = pending.selectExpr("*", f"int(pmod({draw('medical_abstract', seed)}, {n_buckets})) AS bucket")
+        bucketed = pending.selectExpr("*", f"int(pmod({draw('text_key', seed)}, {n_buckets})) AS bucket")
         regrouped = n_buckets > MAX_FILES_PER_TASK
         if regrouped:
             bucketed = bucketed.hint("rebalance", "bucket")
@@ -205,6 +209,7 @@ def _finish(rows: DataFrame, is_new: str, columns: list[str], output: str) -> La
         "avg(int(was_truncated)) AS truncated_share",
         *(f"count_if(triage_level = '{level}') AS {suffix}" for level, suffix in SUFFIXES.items()),
     )
+    files.commit(rows.sparkSession, output)
     report = LabelingReport(
         n_done=figures["n_done"],
         n_remaining=0,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.operators.datasets import REQUIRED_COLUMNS, require_no_leakage
-from acuity.operators.frames import cached
+from acuity.operators.frames import cached, rejoin
 from acuity.operators.splitting import LevelCounts, clean_rows, count_levels, deal, split_quotas
 from acuity.plans.labeling import LabelingFolder
 from acuity.settings import SplitSettings
@@ -31,7 +31,7 @@ class SplitResult:
 def find_labeled(spark: SparkSession, named: str | None = None, folder: LabelingFolder | None = None) -> DataFrame:
     """The named input, else the labelling job's final table, else what its checkpoint holds so far."""
     if named is None and folder is not None:
-        if files.exists(spark, folder.final):
+        if files.is_committed(spark, folder.final):
             named = folder.final
         elif (checkpoint := Checkpoint.open(spark, folder.checkpoint)).chunks():
             return checkpoint.read().drop("run_no")
@@ -41,11 +41,16 @@ def find_labeled(spark: SparkSession, named: str | None = None, folder: Labeling
 
 
 def run_split(labeled: DataFrame, output: str, settings: SplitSettings = SplitSettings()) -> SplitResult:
-    """Clean the table and write each split, with all input columns, to `output/split=NAME`."""
+    """Clean the table and write each split, with all input columns, to `output/split=NAME`.
+
+    Seats are dealt to the texts' keys, so the texts themselves are shuffled only once, to merge their copies.
+    """
     require_columns(labeled.columns, REQUIRED_COLUMNS, "the labelled table")
-    with cached(clean_rows(labeled.drop("split", "row_no"))) as clean:
-        quotas = split_quotas(count_levels(clean), settings)
-        stored = write_table(deal(clean, "medical_abstract", quotas, settings.seed), output, partition_by="split")
+    clean = clean_rows(labeled.drop("split", "row_no"))
+    with cached(clean.select("text_key", "triage_level")) as keys:
+        quotas = split_quotas(count_levels(keys), settings)
+        seats = deal(keys, "text_key", quotas, settings.seed).drop("triage_level")
+        stored = write_table(rejoin(clean, seats, "text_key").drop("text_key"), output, partition_by="split")
     require_no_leakage(stored)
     log.info("rows per split and level: %s", quotas)
     return SplitResult(stored, quotas)

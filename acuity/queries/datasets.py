@@ -21,8 +21,8 @@ _DATASETS = """(
 
 def clean_labeled(spark: SparkSession, tables: str) -> DataFrame:
     """The usable rows of the labelled table, one per text."""
-    labeled = read_table(spark, tables, "labeled_abstracts")
-    return splitting.clean_rows(labeled.selectExpr("row_id", "medical_abstract", "triage_level"))
+    clean = splitting.clean_rows(read_table(spark, tables, "labeled_abstracts"))
+    return clean.selectExpr("row_id", "medical_abstract", "triage_level")
 
 
 CLEAN_LABELED_SQL = f"""

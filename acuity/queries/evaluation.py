@@ -136,9 +136,9 @@ FROM raw_abstracts WHERE {sql.strip("medical_abstract")} <> '' GROUP BY source_f
 
 def student_agreement_by_category(spark: SparkSession, tables: str) -> DataFrame:
     """The conditions in which the served model departs from the teacher's labels or misses urgent texts."""
-    labeled = read_table(spark, tables, "labeled_abstracts")
-    clean = clean_rows(labeled.selectExpr("row_id", "medical_abstract", "triage_level", "original_condition_names"))
-    return metrics.agreement_by_condition(stored_model(spark, tables).predict(clean))
+    # Scoring comes first so that cleaning shuffles the answers and not the texts.
+    scored = stored_model(spark, tables).predict(read_table(spark, tables, "labeled_abstracts"))
+    return metrics.agreement_by_condition(clean_rows(scored))
 
 
 STUDENT_AGREEMENT_BY_CATEGORY_SQL = f"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from acuity.models.teacher import LEXICON_TEACHER_NAME
 from acuity.operators import corpus, labeling, sampling
+from acuity.operators.frames import rejoin
+from acuity.operators.teaching import teacher_answer
 from acuity.plans.labeling import LabelingFolder, read_answers, run_labeling, run_pilot, run_relabeling
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import default_teacher, raw_corpus
@@ -45,7 +47,7 @@ def consolidate_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct text with its labels and origins. Rows without a listed label are quarantined."""
     raw, conditions = raw_corpus(spark, tables)
     write_table(corpus.unlisted_rows(raw, conditions), f"{workspace(spark, 'consolidation')}/quarantine")
-    return corpus.consolidate(raw, conditions)
+    return corpus.consolidate(raw, conditions).drop("text_key")
 
 
 CONSOLIDATE_CORPUS_SQL = f"""
@@ -70,12 +72,14 @@ SELECT medical_abstract FROM ({CONSOLIDATE_CORPUS_SQL}) ANTI JOIN {_KEPT_ROWS} U
 
 def seeded_shuffle(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct texts in a repeatable random order, so that any leading part is a fair share of the corpus."""
-    return sampling.shuffle(_distinct_texts(spark, tables), "medical_abstract", SETTINGS.seed)
+    texts = _distinct_texts(spark, tables)
+    positions = sampling.shuffle(texts.select("text_key"), "text_key", SETTINGS.seed)
+    return rejoin(texts, positions, "text_key").drop("text_key")
 
 
 def token_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct text's length in tokens, and whether the teacher will cut it."""
-    return labeling.with_token_stats(_distinct_texts(spark, tables), SETTINGS.max_length)
+    return labeling.with_token_stats(_distinct_texts(spark, tables), SETTINGS.max_length).drop("text_key")
 
 
 TOKEN_STATS_SQL = f"""
@@ -85,7 +89,7 @@ FROM {_DISTINCT_TEXTS}"""
 
 def truncation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the corpus is cut at length limits of 256 and 512 tokens."""
-    return labeling.truncation_by_limit(token_stats(spark, tables))
+    return labeling.truncation_by_limit(read_table(spark, tables, "raw_abstracts"))
 
 
 TRUNCATION_SUMMARY_SQL = f"""
@@ -113,7 +117,7 @@ LEFT JOIN levels USING (level_256, level_512) GROUP BY ALL"""
 
 def teacher_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The teacher's score for every class of every distinct text."""
-    answer = labeling.teacher_answer("medical_abstract", default_teacher(spark, tables), SETTINGS)
+    answer = teacher_answer("medical_abstract", default_teacher(spark, tables), SETTINGS)
     return _distinct_texts(spark, tables).select("medical_abstract", F.inline(answer))
 
 

@@ -7,13 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from acuity.sources.files import require_path
+from acuity.sources.files import require_path, require_replaceable
 from acuity.sources.tables import require_columns
 
-# Spark's defaults escape with backslashes and trim values on writing, and both would change texts.
+# Spark's defaults escape with backslashes, trim values on writing and drop NUL characters inside quotes.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,6 +25,7 @@ ROWS_PER_FILE = 200_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a CSV dataset in place of an earlier one. Null and NaN become empty fields."""
+    require_replaceable(rows.sparkSession, path)
     columns = (f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
     rows.selectExpr(*columns).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, mode="overwrite", **DIALECT)
 

@@ -6,12 +6,16 @@ Tables go through Spark's readers and writers. This is for what has a fixed size
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
+# What Spark puts in a table's folder: data files, markers, checksums and partition folders.
+TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The file system that holds `path`, and the path in that file system's terms."""
@@ -66,6 +70,10 @@ def commit(spark: SparkSession, folder: str) -> None:
     write_bytes(spark, f"{folder}/{COMMIT_MARKER}", b"")
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
 def committed(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the complete folders directly under `parent`."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/{COMMIT_MARKER}")
@@ -78,6 +86,15 @@ def children(spark: SparkSession, parent: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.globStatus(pattern) or ())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier table, since writing there would wipe it out."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return
+    if file_system.getFileStatus(location).isFile() or not all(map(TABLE_ENTRY.match, children(spark, path))):
+        raise FileExistsError(f"{path} holds something other than an earlier table")
+
+
 def next_numbered(spark: SparkSession, parent: str) -> str:
     """A new folder name under `parent` that sorts after every numbered one there, abandoned ones included."""
     taken = [int(name) for name in children(spark, parent) if name.isdecimal()]

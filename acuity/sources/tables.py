@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from acuity.errors import DataError
 from acuity.functions.sql import exprs
+from acuity.sources.files import require_replaceable
 
 LABELED_TYPES = {
     "medical_abstract": "string",
@@ -78,16 +79,17 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str, **optio
     return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = True) -> DataFrame:
     """Store rows as a Parquet table, by default in place of an earlier one, and return the stored table."""
-    rows.write.parquet(path, mode=mode, partitionBy=partition_by)
+    require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite" if replace else "errorifexists", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_measured(rows: DataFrame, columns: Sequence[str], path: str, *aggregates: str) -> dict[str, Any]:
     """Store `columns` of the rows as a table, and return aggregates that are gathered during that same pass."""
     observation = Observation()
-    rows.observe(observation, *exprs(*aggregates)).selectExpr(*columns).write.parquet(path, mode="overwrite")
+    write_table(rows.observe(observation, *exprs(*aggregates)).selectExpr(*columns), path)
     return observation.get
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acuity.functions.sql import exprs
-from acuity.functions.text import stripped
 from acuity.models.teacher import Teacher
-from acuity.operators.corpus import gather_provenance, render_provenance, text_keys, unlisted_rows
+from acuity.operators.corpus import gather_provenance, render_provenance, unlisted_rows, with_text_key
 from acuity.operators.frames import narrow_to
 from acuity.operators.labeling import label_texts
 from acuity.settings import LabelingSettings
@@ -67,7 +66,7 @@ class LiveLabels:
         self.sightings.commit(batch_id, labeled.selectExpr("text_key", scored, "conditions", "sources"))
 
     def _known_keys(self, raw: DataFrame) -> DataFrame:
-        delivered = text_keys(raw.withColumn("medical_abstract", stripped("medical_abstract")))
+        delivered = with_text_key(raw).select("text_key")
         return narrow_to(self.sightings.changes().select("text_key"), delivered, raw.count())
 
 

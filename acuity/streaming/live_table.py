@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from acuity.errors import DataError
 from acuity.sources import files
 from acuity.sources.tables import read_folders
 
@@ -41,10 +42,14 @@ class LiveTable:
 
     def latest(self) -> DataFrame:
         """The segment that holds the last committed batch, along with any earlier batches folded into it."""
-        return self._rows(self._segments()[:1])
+        return self._rows(self._segments()[-1:])
 
     def has(self, batch_id: int) -> bool:
-        return any(segment[-1] == batch_id for segment in self._committed())
+        """Whether a batch is a replay of the last one stored. Any other batch must be the next in line."""
+        n_stored = sum(map(len, self._segments()))
+        if batch_id not in (n_stored - 1, n_stored):
+            raise DataError(f"{self.path} holds {n_stored} batches, so batch {batch_id} is from another stream")
+        return batch_id < n_stored
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's changes, which must be merged among themselves, unless they are already stored."""
@@ -60,20 +65,21 @@ class LiveTable:
 
     def superseded(self) -> list[str]:
         """Folders that were folded into later ones. They are left in place for readers that are still at work."""
-        needed = self._segments()
-        return [self._folder(segment) for segment in self._committed() if segment not in needed]
-
-    def _committed(self) -> list[range]:
-        spans = (name.removeprefix("batches=").split("-") for name in files.committed(self.spark, self.path))
-        return [range(int(first), int(last) + 1) for first, last in spans]
+        stored = [f"{self.path}/{name}" for name in files.committed(self.spark, self.path)]
+        needed = set(map(self._folder, self._segments()))
+        return [folder for folder in stored if folder not in needed]
 
     def _segments(self) -> list[range]:
-        """The fewest segments that hold every batch once, newest first."""
-        cover = []
-        for segment in sorted(self._committed(), key=lambda segment: segment.stop, reverse=True):
-            if not cover or segment.stop <= cover[-1].start:
-                cover.append(segment)
-        return cover
+        """The fewest segments that hold every batch once, oldest first.
+
+        Their names follow from the folding rule, so they are probed for and the ever longer folder is never listed.
+        """
+        segments, start = [], 0
+        for span in reversed(FOLD_SPANS):
+            while files.is_committed(self.spark, self._folder(range(start, start + span))):
+                segments.append(range(start, start + span))
+                start += span
+        return segments
 
     def _folder(self, segment: range) -> str:
         return f"{self.path}/batches={segment.start:09d}-{segment[-1]:09d}"

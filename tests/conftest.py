@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=4,
         overrides={
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -85,6 +85,7 @@ def test_the_exit_status_tells_a_rejection_from_a_bad_input(run, tmp_path):
     run(line, cli.EXIT_BAD_INPUT)
     assert not (tmp_path / "gate.json").exists()
     (tmp_path / "metrics.json").write_text(report(macro_f1=0.1))
+    run(f"gate --metrics {tmp_path}/metrics.json --output {tmp_path}/./metrics.json", cli.EXIT_BAD_INPUT)
     run(line, cli.EXIT_REJECTED)
     assert json.loads((tmp_path / "gate.json").read_text("utf-8"))["failures"] == ["macro_f1"]
 

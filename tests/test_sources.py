@@ -12,6 +12,7 @@ from acuity.plans.ingest import CorpusFiles, ingest_corpus
 from acuity.sources import files
 from acuity.sources.csv import read_csv, write_csv
 from acuity.sources.scratch import scratch, shared_root
+from acuity.sources.tables import write_table
 from tests.support import frame, rows_of
 
 SCHEMA = "text string, id int, score double"
@@ -19,7 +20,7 @@ SCHEMA = "text string, id int, score double"
 
 def garbled_rows():
     rng = random.Random(0)
-    alphabet = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "📎", "\x1f", "\x85", "﻿", "NA"]
+    alphabet = [*"\"\\,\n\r \t#'aé📎\x00\x01\x1f\x85\ufeff", "\r\n", "NA"]
     texts = ("".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3000))
     return [(text, i, rng.random() * 10.0 ** (i % 40 - 20)) for i, text in enumerate(texts)]
 
@@ -72,6 +73,15 @@ def test_ingest_needs_every_file_and_column_but_no_row_ids(spark, tmp_path):
     assert rows_of(ingest()) == [("train", 1, "one", "first"), ("train", 9, None, "second")]
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_an_output_replaces_an_earlier_table_and_nothing_else(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_only_committed_folders_are_listed_and_no_number_is_used_twice(spark, tmp_path):
     assert files.committed(spark, f"{tmp_path}/absent") == []
     files.commit(spark, f"{tmp_path}/000001")

@@ -93,7 +93,8 @@ def test_there_must_be_something_to_split(spark, tmp_path):
 def test_an_invalid_earlier_row_does_not_hide_a_valid_one(spark):
     rows = [(1, "a", "Normal"), (3, " a", NORMAL), (2, "a\n", URGENT), (4, "A", NORMAL), (5, "\xa0", NORMAL)]
     clean = clean_rows(frame(spark, f"row_id int, {SCHEMA}", rows))
-    assert rows_of(clean) == rows_of(clean_rows(clean)) == [(2, "a", URGENT), (4, "A", NORMAL)]
+    assert rows_of(clean_rows(clean)) == rows_of(clean)
+    assert rows_of(clean.drop("text_key")) == [(2, "a", URGENT), (4, "A", NORMAL)]
 
 
 def test_each_dataset_names_its_first_broken_rule(spark):

@@ -1,11 +1,13 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from acuity.errors import DataError
 from acuity.operators.corpus import unlisted_rows
 from acuity.queries import streams as queries
 from acuity.queries.common import default_teacher, raw_corpus, stored_model
@@ -97,7 +99,12 @@ def test_segments_are_folded_and_unfinished_or_repeated_batches_ignored(spark, t
     assert (len(table.superseded()), table.changes().count()) == (7, 3)
 
     table.commit(9, frame(spark, schema, [(1, 1)]))
+    for folder in table.superseded():
+        shutil.rmtree(folder)
     assert rows_of(table.read()) == [(4, 1), (5, 0)]
+    for out_of_turn in (0, 11):
+        with pytest.raises(DataError, match="another stream"):
+            table.commit(out_of_turn, frame(spark, schema, []))
 
 
 def test_a_replay_delivers_every_row_in_at_least_three_batches(spark, awkward_tables, tmp_path):
