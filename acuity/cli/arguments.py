@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 
+from acuity.cli.commands import INSPECTIONS, MONITORS
 from acuity.levels import EVALUATION_SPLITS
 from acuity.models.classifier import DEFAULT_VERSION
 from acuity.plans.labeling import PILOT_MAX_LENGTH, PILOT_SIZE
@@ -52,6 +53,11 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--train", required=True, metavar="PATH", help="the train file")
     ingest.add_argument("--test", required=True, metavar="PATH", help="the test file")
 
+    command("explore", "report on the raw corpus", words, corpus=CORPUS, conditions=CONDITIONS, output=FOLDER)
+    inspect = command("inspect", "report on labels, splits or a request log", input="the table", output=FOLDER)
+    inspect.add_argument("subject", choices=INSPECTIONS)
+    command("convert", "copy a labelled table between Parquet and CSV", input=LABELED, output=TABLE)
+
     pilot = command("pilot", "try the teacher on a sample", teacher, corpus=CORPUS, output=FOLDER)
     pilot.add_argument("--size", type=int, default=PILOT_SIZE, help="texts to draw (default: %(default)s)")
     pilot.add_argument("--max-length", type=int, default=PILOT_MAX_LENGTH, help="in tokens (default: %(default)s)")
@@ -96,7 +102,7 @@ def build_parser() -> ArgumentParser:
     command("serve", "answer a stream of requests", versioned, live, model=MODEL, input=inbox, output=FOLDER)
     command("label-stream", "label arriving texts", teacher, live, input=inbox, conditions=CONDITIONS, output=FOLDER)
     monitor = command("monitor", "keep a monitoring table current", live, input=inbox, output=FOLDER)
-    monitor.add_argument("table", choices=("counters", "rates", "scrapes"))
+    monitor.add_argument("table", choices=MONITORS)
 
     query = command("query", "run a ready-made report or job", tables="the folder of NAME.parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

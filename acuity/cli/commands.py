@@ -18,18 +18,28 @@ from acuity.models.classifier import Classifier, TextClassifier
 from acuity.models.pretrained import onnx_teacher, transformers_teacher
 from acuity.models.teacher import Teacher, lexicon_teacher
 from acuity.operators.datasets import REQUIRED_COLUMNS, by_split
-from acuity.plans import evaluation, ingest, labeling, retraining, splitting, training
+from acuity.plans import evaluation, ingest, labeling, reports, retraining, splitting, training
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.queries.catalog import all_queries
 from acuity.settings import Settings
 from acuity.sources import files
 from acuity.sources.inputs import read_input, write_output
 from acuity.sources.lexicon import Lexicon, load_lexicon
-from acuity.sources.tables import SCHEMAS, stream_files
+from acuity.sources.tables import LABELED_COLUMNS, SCHEMAS, require_columns, stream_files
 from acuity.streaming.labeling import LiveLabels
 from acuity.streaming.monitoring import LatestReadings, RequestRates, ServiceCounters
 from acuity.streaming.serving import PredictionService
 
+Report = dict[str, Any] | list[Any]
+
+# For each subject: its reports, the kind of table they read, and the columns they need of it (None for all).
+INSPECTIONS = {
+    "labels": (reports.label_reports, "labeled_abstracts", LABELED_COLUMNS),
+    "splits": (reports.split_reports, "split_abstracts", ("split", *REQUIRED_COLUMNS)),
+    "service": (reports.service_reports, "request_log", None),
+}
+
+# For each live table: its job, and the kind of table that arrives.
 MONITORS = {
     "counters": (ServiceCounters, "request_log"),
     "rates": (RequestRates, "request_log"),
@@ -45,15 +55,27 @@ class Commands:
     settings: Settings
     options: Namespace
 
-    def ingest(self) -> Any:
+    def ingest(self) -> Report:
         sources = ingest.CorpusFiles({"train": self.options.train, "test": self.options.test}, self.options.labels)
         return {"n_rows": ingest.ingest_corpus(self.spark, sources, self.options.output).count()}
 
+    def explore(self) -> Report:
+        conditions = self._read(self.options.conditions, "condition_names")
+        found = reports.corpus_reports(self._corpus(), conditions, self._stop_words())
+        return reports.write_reports(found, self.options.output)
+
+    def inspect(self) -> Report:
+        make_reports, table, required = INSPECTIONS[self.options.subject]
+        return reports.write_reports(make_reports(self._read(self.options.input, table, required)), self.options.output)
+
+    def convert(self) -> None:
+        write_output(self._read(self.options.input, "labeled_abstracts", required=()), self.options.output)
+
     def pilot(self) -> None:
         settings = replace(self.settings.labeling, max_length=self.options.max_length)
         labeling.run_pilot(self._corpus(), self._teacher(), self.options.output, settings, self.options.size).show()
 
-    def label(self) -> Any:
+    def label(self) -> Report:
         report = labeling.run_labeling(
             self._corpus(),
             self._read(self.options.conditions, "condition_names"),
@@ -67,43 +89,43 @@ class Commands:
         )
         return asdict(report)
 
-    def relabel(self) -> Any:
+    def relabel(self) -> Report:
         scored = self._read(self.options.input, "labeled_abstracts", required=())
         relabeled = labeling.run_relabeling(scored, self.options.threshold, self.options.output)
         return relabeled.selectExpr("count(*) AS n_rows", "count_if(changed) AS n_changed").first().asDict()
 
-    def split(self) -> Any:
+    def split(self) -> Report:
         folder = labeling.LabelingFolder(self.options.labeling) if self.options.labeling else None
         labeled = splitting.find_labeled(self.spark, self.options.input, folder)
         return splitting.run_split(labeled, self.options.output, self.settings.split).counts
 
-    def train(self) -> Any:
+    def train(self) -> Report:
         arguments = (self._stop_words(), self.options.output, self.settings, self.options.version)
         return asdict(training.run_training(self._one_split("train"), *arguments))
 
-    def train_network(self) -> Any:
+    def train_network(self) -> Report:
         splits = self._all_splits()
         held_out = {name: splits[name] for name in EVALUATION_SPLITS}
         arguments = (self._stop_words(), self.options.output, self.settings)
         fit = training.run_network_training(splits["train"], held_out, *arguments)
         return {"n_passes": len(fit.passes), "best_pass": fit.best_pass, **fit.passes[fit.best_pass - 1]._asdict()}
 
-    def compare_models(self) -> Any:
+    def compare_models(self) -> Report:
         splits = self._all_splits()
         arguments = (self._stop_words(), self.options.output, self.settings, self.options.version)
         return list(map(asdict, training.compare_candidates(splits["train"], splits["validation"], *arguments)))
 
-    def evaluate(self) -> Any:
+    def evaluate(self) -> Report:
         split, folder = self.options.split, self.options.output
         evaluation.run_evaluation(self._model(self.options.model), {split: self._one_split(split)}, folder)
         return files.read_json(self.spark, evaluation.metric_report_path(folder, split))
 
-    def gate(self) -> Any:
+    def gate(self) -> Report:
         report = evaluation.gate_report_file(self.spark, self.options.metrics, self.options.output, self.settings.gate)
         evaluation.require_approval(report)
         return report
 
-    def retrain(self) -> Any:
+    def retrain(self) -> Report:
         result = retraining.run_retraining(
             self.spark,
             self.options.input,
@@ -117,13 +139,13 @@ class Commands:
             evaluation.require_approval(result.stages["quality_gate"].summary)
         return asdict(result)
 
-    def restore(self) -> Any:
+    def restore(self) -> Report:
         return {"release": Releases(self.spark, self.options.releases).restore(self.options.number)}
 
-    def export(self) -> Any:
+    def export(self) -> Report:
         return asdict(training.run_export(self.spark, self.options.model, self.options.output))
 
-    def compare_backends(self) -> Any:
+    def compare_backends(self) -> Report:
         main, other = self._model(self.options.model), self._model(self.options.other, self.options.other_version)
         return evaluation.compare_backends(main, other, self._one_split("test"), self.options.output).first().asDict()
 
@@ -162,7 +184,9 @@ class Commands:
     def _corpus(self) -> DataFrame:
         """Raw abstracts, whether as delivered or as the ingest command stores them."""
         rows = self._read(self.options.corpus, "raw_abstracts", required=["condition_label", "medical_abstract"])
-        return rows.withColumnRenamed("original_split", "source_file").drop("condition_name")
+        rows = rows.withColumnRenamed("original_split", "source_file").drop("condition_name")
+        require_columns(rows.columns, ["source_file"], self.options.corpus)
+        return rows
 
     def _all_splits(self) -> dict[str, DataFrame]:
         return by_split(self._read(self.options.input, "split_abstracts", required=["split", *REQUIRED_COLUMNS]))

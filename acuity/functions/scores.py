@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from acuity.functions.sql import is_present, literal, one_of
+from acuity.functions.sql import is_present, literal
 from acuity.functions.text import WHITE_SPACE
 from acuity.levels import ATTENTION, NORMAL, URGENT
 from acuity.settings import require_threshold
@@ -19,7 +19,8 @@ CLASS_SPELLINGS = {
 
 def names_class(label: str, name: str) -> str:
     """The condition that a label stands for the class `name`, whatever its case and padding."""
-    return one_of(f"lower(btrim({label}, {literal(WHITE_SPACE)}))", CLASS_SPELLINGS[name])
+    pattern = rf"(?i)\A[{WHITE_SPACE}]*({'|'.join(CLASS_SPELLINGS[name])})[{WHITE_SPACE}]*\z"
+    return f"{label} RLIKE {literal(pattern)}"
 
 
 def class_score(scores: str, name: str) -> Column:

@@ -48,8 +48,11 @@ def tokens(text: Column | str) -> Column:
 
 
 def token_count(text: Column | str) -> Column:
-    """The whole text's length as a teacher sees it, special tokens included."""
-    return F.array_size(tokens(text)) + SPECIAL_TOKENS
+    """The whole text's length as a teacher sees it, special tokens included.
+
+    Lowercasing is skipped. It changes the count only for İ, whose lower case ends in a mark that ends a token.
+    """
+    return F.regexp_count(F.replace(text, F.lit("İ"), F.lit("İ".lower())), F.lit(TOKEN_PATTERN)) + SPECIAL_TOKENS
 
 
 def content_tokens(text: Column | str, stop_words: Iterable[str]) -> Column:

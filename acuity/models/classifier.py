@@ -55,9 +55,10 @@ class TextClassifier:
 
         @F.arrow_udf(", ".join(["predicted_level string", *(f"{name} double" for name in PROBABILITY_COLUMNS)]))
         def classify(texts: pa.Array) -> pa.Array:
-            probabilities = softmax(logits(vocabulary.weigh(texts), layers))
+            distinct = texts.dictionary_encode()
+            probabilities = softmax(logits(vocabulary.weigh(distinct.dictionary), layers))
             levels = pa.array(LEVELS).take(by_name[probabilities[:, by_name].argmax(axis=1)])
-            return pa.StructArray.from_arrays([levels, *probabilities.T], PREDICTION_COLUMNS, mask=texts.is_null())
+            return pa.StructArray.from_arrays([levels, *probabilities.T], PREDICTION_COLUMNS).take(distinct.indices)
 
         return rows.withColumn("prediction", classify(text)).selectExpr("* EXCEPT (prediction)", "prediction.*")
 

@@ -35,7 +35,7 @@ from acuity.operators.splitting import LevelCounts, deal, hold_out
 from acuity.settings import NetworkSettings
 
 # Shard results are summed in a tree, so that no step takes in more than this.
-MAX_MERGE_BYTES = 128 * 1024**2
+MAX_MERGE_BYTES = 32 * 1024**2
 
 # What a shard reports. Every column but the first is a sum over rows, `weights` included.
 SHARD_SUMS = pa.schema(

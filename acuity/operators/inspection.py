@@ -6,12 +6,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from acuity.functions.scores import CLASS_SPELLINGS
 from acuity.functions.sql import exprs, inline, is_level, is_present, literal
 from acuity.functions.text import fingerprint
 from acuity.levels import ATTENTION, LEVELS, SUFFIXES
 from acuity.operators.frames import union_all, with_all_groups
 from acuity.operators.ordering import first_rows, pick_late, running_weight, sampled_ranges
-from acuity.operators.statistics import describe
+from acuity.operators.statistics import describe, histograms
+
+CLASSES = {"triage_level": LEVELS, "binary_prediction": tuple(CLASS_SPELLINGS)}
+HISTOGRAM_BINS = {"urgent_score": 40, "confidence": 20}
 
 EACH_CONDITION = "explode(split(original_condition_names, '[|]')) AS condition_name"
 
@@ -36,7 +40,7 @@ def audit_labels(labeled: DataFrame) -> DataFrame:
     )
 
 
-def class_shares(rows: DataFrame, classes: Mapping[str, Sequence[str]]) -> DataFrame:
+def class_shares(rows: DataFrame, classes: Mapping[str, Sequence[str]] = CLASSES) -> DataFrame:
     """For each column of `classes` and each of its classes: the rows with that value and their share of all rows."""
     tallies = (
         {
@@ -60,6 +64,10 @@ def describe_confidence(labeled: DataFrame) -> DataFrame:
     return with_all_groups(summary, "triage_level", [*LEVELS, "all"], ["n_rows"])
 
 
+def score_histograms(labeled: DataFrame) -> DataFrame:
+    return histograms(labeled, HISTOGRAM_BINS)
+
+
 def levels_by_condition(labeled: DataFrame) -> DataFrame:
     """The share of each level within each original condition. A row counts once for each of its conditions."""
     shares = (f"avg(int(triage_level = '{level}')) AS share_{suffix}" for level, suffix in SUFFIXES.items())

@@ -74,8 +74,8 @@ def imbalance(raw: DataFrame, conditions: DataFrame) -> DataFrame:
 def label_multiplicity(raw: DataFrame) -> DataFrame:
     """How many stored texts carry no, one, two or more distinct condition labels."""
     return (
-        _keyed(raw)
-        .groupBy("text_key")
+        raw.where("medical_abstract IS NOT NULL")
+        .groupBy(fingerprint("medical_abstract"))
         .agg(*exprs("count(DISTINCT condition_label) AS n_labels"))
         .groupBy("n_labels")
         .agg(*exprs("count(*) AS n_texts"))
@@ -101,11 +101,8 @@ def corpus_summary(raw: DataFrame, conditions: DataFrame) -> DataFrame:
         "count(text_key) FILTER (WHERE least_label < greatest_label) AS n_multi_label",
         "count(text_key) FILTER (WHERE n_train > 0 AND n_test > 0) AS n_shared",
     )
-    typical_length = median_words(raw.where("source_file = 'train'"))
-    return side_by_side(texts, imbalance(raw, conditions), typical_length).selectExpr(
-        *("n_train", "n_test", "n_conditions", "largest_condition", "smallest_condition", "imbalance_ratio"),
-        *("median_words", "n_texts", "n_single_label", "n_multi_label", "n_shared"),
-    )
+    summary = side_by_side(imbalance(raw, conditions), median_words(raw.where("source_file = 'train'")), texts)
+    return summary.selectExpr("n_train", "n_test", "* EXCEPT (n_train, n_test)")
 
 
 def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -131,10 +128,6 @@ def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14) -> DataFra
     return with_all_groups(estimates, "source_file", [*SOURCE_FILES, "all"], ["n_rows", "approx_texts"])
 
 
-def _keyed(raw: DataFrame) -> DataFrame:
-    return raw.where("medical_abstract IS NOT NULL").withColumn("text_key", fingerprint("medical_abstract"))
-
-
 def _per_text(raw: DataFrame) -> DataFrame:
     return raw.groupBy(fingerprint("medical_abstract").alias("text_key")).agg(
         *exprs(

@@ -49,9 +49,6 @@ def apportion(seats: int, counts: LevelCounts) -> LevelCounts:
 
 def hold_out(counts: LevelCounts, share: Fraction) -> tuple[LevelCounts, LevelCounts]:
     """Rows per level that are kept, and that are held out, when `share` of all rows (rounded up) is set aside."""
-    lonely = sorted(level for level, count in counts.items() if count == 1)
-    if lonely:
-        raise DataError(f"a level needs at least two rows to be divided, but these have one: {lonely}")
     total = sum(counts.values())
     kept = apportion(total - math.ceil(share * total), counts)
     return kept, {level: counts[level] - kept[level] for level in counts}
@@ -61,6 +58,9 @@ def split_quotas(counts: LevelCounts, settings: SplitSettings) -> dict[str, Leve
     """Rows per split and level. Shares are taken as exact decimals, so 30% of 10 rows is 3 and never 4."""
     validation_share, test_share = Fraction(str(settings.validation)), Fraction(str(settings.test))
     train, rest = hold_out(counts, validation_share + test_share)
+    lonely = [level for level in counts if 1 in (counts[level], rest[level])]
+    if lonely:
+        raise DataError(f"these levels have too few rows to be divided among the splits: {lonely}")
     validation, test = hold_out(rest, test_share / (validation_share + test_share))
     return {"train": train, "validation": validation, "test": test}
 

@@ -31,6 +31,10 @@ class RetrainingResult:
     stages: dict[str, StageOutput]
     release: str | None = None
 
+    def summary(self, stage: str) -> dict[str, Any]:
+        """What a stage reported; nothing if it was not reached."""
+        return self.stages[stage].summary if stage in self.stages else {}
+
 
 def run_retraining(
     spark: SparkSession,

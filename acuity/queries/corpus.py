@@ -10,7 +10,7 @@ from acuity.plans.ingest import export_corpus, ingest_corpus
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import raw_corpus, stop_words
 from acuity.sources.scratch import workspace
-from acuity.sources.tables import read_table
+from acuity.sources.tables import read_as_stored, read_table
 
 _LENGTHS = r"""(
     SELECT *, length(coalesce(medical_abstract, ''))::INT AS n_chars,
@@ -31,7 +31,8 @@ _TOP_PHRASES = f"""(
 def ingest_corpus_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Hand the corpus out as CSV datasets and store it again as one table, with every text unchanged."""
     folder = workspace(spark, "ingest")
-    return ingest_corpus(spark, export_corpus(*raw_corpus(spark, tables), f"{folder}/csv"), f"{folder}/corpus")
+    raw, conditions = (read_as_stored(spark, tables, name) for name in ("raw_abstracts", "condition_names"))
+    return ingest_corpus(spark, export_corpus(raw, conditions, f"{folder}/csv"), f"{folder}/corpus")
 
 
 INGEST_CORPUS_CSV_SQL = """

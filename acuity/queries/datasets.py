@@ -11,7 +11,7 @@ from acuity.plans.splitting import run_split
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import split_rows
 from acuity.sources.scratch import workspace
-from acuity.sources.tables import read_table
+from acuity.sources.tables import read_as_stored, read_table
 
 _DATASETS = """(
     FROM (SELECT unnest(['labeled', 'train', 'validation', 'test']) AS dataset)
@@ -119,5 +119,5 @@ FROM split_abstracts WHERE split = 'train'"""
 
 
 def _datasets(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    splits = datasets.by_split(read_table(spark, tables, "split_abstracts"))
-    return {"labeled": read_table(spark, tables, "labeled_abstracts"), **splits}
+    splits = datasets.by_split(read_as_stored(spark, tables, "split_abstracts"))
+    return {"labeled": read_as_stored(spark, tables, "labeled_abstracts"), **splits}

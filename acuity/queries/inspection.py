@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acuity.functions.scores import CLASS_SPELLINGS
-from acuity.levels import LEVELS
-from acuity.operators import inspection, statistics
+from acuity.operators import inspection
 from acuity.queries import sql_parts as sql
 from acuity.sources.tables import read_table
 
@@ -29,8 +27,7 @@ FROM labeled_abstracts"""
 
 def level_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and shares of the three levels and of the teacher's two binary predictions."""
-    classes = {"triage_level": LEVELS, "binary_prediction": tuple(CLASS_SPELLINGS)}
-    return inspection.class_shares(_labeled(spark, tables), classes)
+    return inspection.class_shares(_labeled(spark, tables))
 
 
 LEVEL_DISTRIBUTION_SQL = f"""
@@ -61,7 +58,7 @@ GROUP BY triage_level"""
 
 def score_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """Histograms of the teacher's urgent score, in 40 bins, and of its confidence, in 20."""
-    return statistics.histograms(_labeled(spark, tables), {"urgent_score": 40, "confidence": 20})
+    return inspection.score_histograms(_labeled(spark, tables))
 
 
 SCORE_HISTOGRAMS_SQL = f"""

@@ -16,7 +16,7 @@ from acuity.settings import LabelingSettings
 from acuity.sources.checkpoint import Checkpoint
 from acuity.sources.csv import read_csv, write_csv
 from acuity.sources.scratch import workspace
-from acuity.sources.tables import LABELED_COLUMNS, LABELED_SCHEMA, SCHEMAS, read_table, write_table
+from acuity.sources.tables import LABELED_COLUMNS, LABELED_SCHEMA, SCHEMAS, read_as_stored, read_table, write_table
 
 SETTINGS = LabelingSettings()
 
@@ -205,7 +205,7 @@ FROM teacher_outputs LEFT JOIN usable USING (output_id)"""
 def relabel_scored_file(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored row's level at a threshold of 0.8, without running the teacher again."""
     output = f"{workspace(spark, 'relabeling')}/labeled"
-    relabeled = run_relabeling(read_table(spark, tables, "labeled_abstracts"), 0.8, output)
+    relabeled = run_relabeling(read_as_stored(spark, tables, "labeled_abstracts"), 0.8, output)
     return relabeled.selectExpr("row_id", "stored_level", "triage_level", "changed")
 
 

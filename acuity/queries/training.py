@@ -24,7 +24,7 @@ from acuity.queries import sql_parts as sql
 from acuity.queries.common import default_teacher, raw_corpus, split_rows, stop_words
 from acuity.settings import FeatureSettings, GateSettings, Settings
 from acuity.sources.scratch import workspace
-from acuity.sources.tables import SCHEMAS, read_table
+from acuity.sources.tables import SCHEMAS, read_table, table_path
 
 
 def analyze_terms(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,21 +123,18 @@ def compare_models(spark: SparkSession, tables: str) -> DataFrame:
 def retrain_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """One retrained candidate before a default gate and a strict one. Only an approval leads to test and release."""
     folder, words = workspace(spark, "retraining"), stop_words(spark, tables)
+    labeled, candidate = table_path(tables, "labeled_abstracts"), f"{folder}/candidate"
     rows = []
     for gate, minimum in (("default", 0.7), ("strict", 1.0)):
         settings = Settings(gate=GateSettings(min_macro_f1=minimum, min_urgent_recall=minimum))
-        result = run_retraining(
-            spark, _labeled_path(tables), words, f"{folder}/candidate", settings, release_folder=f"{folder}/{gate}"
-        )
-        summaries = {stage: output.summary for stage, output in result.stages.items()}
-        validation, test = summaries["evaluate_validation"], summaries.get("evaluate_test", {})
-        rows.append(
-            (
-                *(gate, minimum, *(summaries["split"]["sizes"][split] for split in SPLITS)),
-                *(validation["macro_f1"], validation["urgent_recall"], summaries["quality_gate"]["status"]),
-                *(test.get("macro_f1"), test.get("urgent_recall"), result.release is not None),
-            )
+        result = run_retraining(spark, labeled, words, candidate, settings, release_folder=f"{folder}/{gate}")
+        sizes = [result.summary("split")["sizes"][split] for split in SPLITS]
+        validation, test = (
+            [result.summary(stage).get(figure) for figure in ("macro_f1", "urgent_recall")]
+            for stage in ("evaluate_validation", "evaluate_test")
         )
+        status = result.summary("quality_gate")["status"]
+        rows.append((gate, minimum, *sizes, *validation, status, *test, result.release is not None))
     schema = (
         "gate string, minimum double, n_train bigint, n_validation bigint, n_test bigint, validation_macro_f1 double, "
         "validation_urgent_recall double, status string, test_macro_f1 double, test_urgent_recall double, "
@@ -160,7 +157,7 @@ def retrain_restart(spark: SparkSession, tables: str) -> DataFrame:
     )
     rows = []
     for run_no, options in enumerate(runs, 1):
-        reached = run_retraining(spark, _labeled_path(tables), words, folder, **options).stages
+        reached = run_retraining(spark, table_path(tables, "labeled_abstracts"), words, folder, **options).stages
         for stage in STAGES:
             if stage not in reached:
                 rows.append((run_no, stage, "not_reached", None))
@@ -183,7 +180,3 @@ def _trained_model_path(spark: SparkSession, tables: str) -> str:
     path = f"{workspace(spark, 'training')}/{MODEL_FILE}"
     run_training(split_rows(spark, tables, "train"), stop_words(spark, tables), path)
     return path
-
-
-def _labeled_path(tables: str) -> str:
-    return f"{tables}/labeled_abstracts.parquet"

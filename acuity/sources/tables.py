@@ -68,8 +68,18 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
         raise DataError(f"{what} lacks the columns {absent}")
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read a table with its declared schema, which opens no file in advance. An absent column reads as null."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with the columns it really has, for jobs that check for absent ones."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
@@ -103,7 +113,7 @@ def stream_files(spark: SparkSession, path: str, name: str, files_per_delivery:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_delivery: int | None = None) -> DataFrame:
     """Read a stored table as a stream. The path is given as a pattern, so it may be one file or a folder."""
-    return stream_files(spark, f"{folder}/{{{name}}}.parquet", name, files_per_delivery)
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), name, files_per_delivery)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, deliveries: int, inbox: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The commands, chained the way a user goes from raw files to a served model."""
 
+import csv
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +43,14 @@ def test_from_raw_files_to_scored_texts(spark, run, small_tables, tmp_path):
     assert relabeled["n_rows"] == labeled["n_done"] > relabeled["n_changed"] > 0
 
     splits = run(f"split --labeling {out}/labeling --output {out}/splits")
+    explored = run(f"explore --corpus {out}/all {conditions} --output {out}/corpus-reports")
+    assert first_row(explored[0])["n_train"] == "192"
+    run(f"convert --input {labeled['output']} --output {out}/labeled.csv")
+    run(f"inspect labels --input {out}/labeled.csv --output {out}/label-reports")
+    assert first_row(f"{out}/label-reports/borderline.csv")["triage_level"] == "atenção"
+    run(f"inspect splits --input {out}/splits --output {out}/split-reports")
+    assert first_row(f"{out}/split-reports/leakage.csv")["passed"] == "true"
+
     trained = run(f"train --input {out}/splits --output {out}/model.npz")
     assert trained["n_rows"] == sum(splits["train"].values())
     measured = run(f"evaluate --split validation --model {out}/model.npz --input {out}/splits --output {out}")
@@ -51,7 +61,7 @@ def test_from_raw_files_to_scored_texts(spark, run, small_tables, tmp_path):
     models = f"--model {out}/model.npz --other {out}/portable"
     assert run(f"compare-backends {models} --input {out}/splits --output {out}/parity.json")["agreement"] == 1
     run(f"score --model {out}/portable --input {out}/pilot/pilot.csv --output {out}/scored.csv")
-    assert "prob_urgente" in next(out.glob("scored.csv/*.csv")).read_text("utf-8")
+    assert "prob_urgente" in first_row(f"{out}/scored.csv")
 
 
 def test_from_a_labelled_table_to_served_requests(run, small_tables, tmp_path):
@@ -75,6 +85,9 @@ def test_the_other_streams_and_ready_made_queries(spark, run, small_tables, tmp_
     run(f"query request_rate --tables {small_tables} --output {tmp_path}/backfill")
     assert RequestRates(spark, f"{tmp_path}/rates").read().count() == spark.read.parquet(f"{tmp_path}/backfill").count()
 
+    run(f"inspect service --input {small_tables}/request_log.parquet --output {tmp_path}/reports")
+    assert float(first_row(f"{tmp_path}/reports/warm_latency.csv")["p95_ms"]) > 0
+
     fixed = f"--conditions {small_tables}/condition_names.parquet --lexicon {small_tables}/lexicon.parquet"
     inbox = inbox_with(small_tables, "raw_abstracts", tmp_path)
     assert "teacher-v2" in run(f"label-stream --input {inbox} {fixed} --output {tmp_path}/live")
@@ -90,6 +103,11 @@ def test_the_exit_status_tells_a_rejection_from_a_bad_input(run, tmp_path):
     assert json.loads((tmp_path / "gate.json").read_text("utf-8"))["failures"] == ["macro_f1"]
 
 
+def first_row(dataset):
+    parts = (part.read_text("utf-8").splitlines(keepends=True) for part in sorted(Path(dataset).glob("*.csv")))
+    return next(row for lines in parts for row in csv.DictReader(lines))
+
+
 def inbox_with(tables, name, parent):
     inbox = parent / f"{name}-inbox"
     inbox.mkdir()

@@ -47,6 +47,8 @@ def test_spark_expressions_agree_with_plain_python(spark):
         assert stripped == sample.strip()
         assert tokens == plain_tokens(sample)
         assert Counter(terms) == plain_terms(sample, (1, 3))
+    for sample, n_tokens in rows.select("sample", text.token_count("sample")).collect():
+        assert n_tokens == len(plain_tokens(sample)) + 2
 
 
 @settings(deadline=None, database=None)
