@@ -68,6 +68,8 @@ def build_parser() -> ArgumentParser:
     label.add_argument("--checkpoint-every", type=int, metavar="N", help="commit progress after about N texts")
     label.add_argument("--budget-seconds", type=float, metavar="S", help="stop between chunks after this long")
 
+    command("import-checkpoint", "start a labelling folder from rows labelled elsewhere", input=LABELED, output=FOLDER)
+
     relabel = command("relabel", "apply another threshold to stored scores", input=LABELED, output="a new table")
     relabel.add_argument("--threshold", type=float, required=True, help="above 0.5 and at most 1")
 
@@ -84,7 +86,7 @@ def build_parser() -> ArgumentParser:
 
     command("gate", "approve or reject a validation report", metrics="the JSON report to judge", output=REPORT)
 
-    retrain = command("retrain", "split, train, gate and publish", words, input=LABELED, output=FOLDER)
+    retrain = command("retrain", "split, train, gate and publish", versioned, input=LABELED, output=FOLDER)
     retrain.add_argument("--force", action="store_true", help="redo every stage, changed or not")
     retrain.add_argument("--stop-after", choices=STAGES, help="end the run early")
 

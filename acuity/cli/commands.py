@@ -89,6 +89,10 @@ class Commands:
         )
         return asdict(report)
 
+    def import_checkpoint(self) -> None:
+        labeled = self._read(self.options.input, "labeled_abstracts", required=LABELED_COLUMNS)
+        labeling.import_checkpoint(labeled, labeling.LabelingFolder(self.options.output))
+
     def relabel(self) -> Report:
         scored = self._read(self.options.input, "labeled_abstracts", required=())
         relabeled = labeling.run_relabeling(scored, self.options.threshold, self.options.output)
@@ -132,6 +136,7 @@ class Commands:
             self._stop_words(),
             self.options.output,
             self.settings,
+            version=self.options.version,
             force=self.options.force,
             stop_after=self.options.stop_after,
         )

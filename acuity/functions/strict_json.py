@@ -33,6 +33,7 @@ def parse_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> Da
 
 
 def object_type(members: Mapping[str, str]) -> str:
+    """The struct type that reads a JSON object with these members and types."""
     return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
 
 

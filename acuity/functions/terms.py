@@ -58,6 +58,7 @@ class Analyzer:
         return np.repeat(np.arange(len(texts)), per_text), numbered.flatten().to_numpy(), words.dictionary
 
     def word_counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
         return np.bincount(self.words(texts)[0], minlength=len(texts))
 
     def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

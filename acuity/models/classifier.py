@@ -25,6 +25,8 @@ PREDICTION_COLUMNS = ("predicted_level", *PROBABILITY_COLUMNS)
 
 
 class Classifier(Protocol):
+    """What evaluation and serving need from a model."""
+
     version: str
 
     def predict(self, rows: DataFrame, text: str = "medical_abstract") -> DataFrame:

@@ -52,6 +52,7 @@ class Learner:
         self.n_steps = 0
 
     def count_right(self, examples: pa.RecordBatch) -> int:
+        """How many of the examples the current weights classify correctly."""
         return sum(
             int((self._forward(inputs, terms)[-1].argmax(axis=1) == labels).sum())
             for inputs, terms, labels in self._mini_batches(examples)

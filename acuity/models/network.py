@@ -49,6 +49,8 @@ SHARD_SUMS = pa.schema(
 
 
 class Pass(NamedTuple):
+    """The mean log loss met during a pass, and the accuracy on the held-out rows after it."""
+
     loss: float
     holdout_accuracy: float | None
 
@@ -67,6 +69,7 @@ class NetworkFit:
 def fit_network(
     train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings
 ) -> NetworkFit:
+    """Train pass by pass until the stopping rule of `settings` applies, and keep the best pass."""
     quotas = {"fit": counts}
     if settings.early_stopping:
         quotas["fit"], quotas["holdout"] = hold_out(counts, Fraction(str(settings.holdout_share)))

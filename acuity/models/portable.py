@@ -26,6 +26,7 @@ N_SALTS = 32
 
 
 def to_table(spark: SparkSession, model: TextClassifier) -> DataFrame:
+    """A linear model's rows under its version. Its stop words and n-gram range are not part of them."""
     if len(model.layers) != 1 or not model.vocabulary.sublinear_tf:
         raise DataError("only a linear model on sublinear term frequencies has a portable form")
     (layer,) = model.layers

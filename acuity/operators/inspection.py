@@ -65,6 +65,7 @@ def describe_confidence(labeled: DataFrame) -> DataFrame:
 
 
 def score_histograms(labeled: DataFrame) -> DataFrame:
+    """Histograms of the teacher's urgent score and of its confidence."""
     return histograms(labeled, HISTOGRAM_BINS)
 
 
@@ -92,6 +93,7 @@ def extreme_rows(labeled: DataFrame, k: int = 10) -> DataFrame:
 
 
 def least_confident_rows(labeled: DataFrame, k: int = 15) -> DataFrame:
+    """The `k` rows that the teacher was least sure about."""
     scored = labeled.where(is_present("confidence"))
     return pick_late(scored, "row_id", lambda rows: first_rows(rows, ["confidence", "row_id"], k))
 

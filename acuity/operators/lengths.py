@@ -51,23 +51,20 @@ def describe_lengths(texts: DataFrame) -> DataFrame:
     )
 
 
-def estimate_lengths(texts: DataFrame, by: Sequence[str], accuracy: int = 2000) -> DataFrame:
-    """Per group and measure: exact count and extremes, and percentiles whose rank is off by n / `accuracy` at most."""
-    fractions = ", ".join(map(str, PERCENTILES.values()))
+def estimate_lengths(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and measure: count, extremes, and each percentile as the observed length of nearest rank.
+
+    The counts per length serve as the sketch. Unlike a quantile summary they merge in parallel and lose nothing.
+    """
+    group = f"PARTITION BY {', '.join([*by, 'measure'])}"
+    nearest = (f"min(value) FILTER (WHERE so_far >= {p} * total) AS {name}" for name, p in PERCENTILES.items())
     return (
         _measures(texts, by)
+        .groupBy(*exprs(*by, "measure", "double(value) AS value"))
+        .agg(*exprs("count(*) AS n"))
+        .selectExpr("*", f"sum(n) OVER ({group} ORDER BY value) AS so_far", f"sum(n) OVER ({group}) AS total")
         .groupBy(*by, "measure")
-        .agg(
-            *exprs(
-                "count(*) AS n_rows",
-                "double(min(value)) AS min_value",
-                *(
-                    f"double(percentile_approx(value, array({fractions}), {accuracy})[{i}]) AS {name}"
-                    for i, name in enumerate(PERCENTILES)
-                ),
-                "double(max(value)) AS max_value",
-            )
-        )
+        .agg(*exprs("sum(n) AS n_rows", "min(value) AS min_value", *nearest, "max(value) AS max_value"))
     )
 
 

@@ -105,16 +105,18 @@ def corpus_summary(raw: DataFrame, conditions: DataFrame) -> DataFrame:
     return summary.selectExpr("n_train", "n_test", "* EXCEPT (n_train, n_test)")
 
 
-def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14) -> DataFrame:
+def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14, lanes: int = 1024) -> DataFrame:
     """Rows and estimated distinct stripped texts, per source file and for `all`.
 
     A theta sketch keeps the smallest hashes it has seen, so its estimate does not depend on the order of rows.
     The default keeps 16,384 of them: exact up to that many texts, with a standard error of 0.8% beyond.
+    The tasks' sketches are merged in `lanes` first, so that no one task has to read them all.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(stripped("medical_abstract")), precision_bits)
     estimates = (
         raw.where("medical_abstract IS NOT NULL")
-        .groupBy("source_file")
+        .selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+        .groupBy("source_file", "lane")
         .agg(sketch.alias("sketch"), *exprs("count(*) AS n"))
         .selectExpr("explode(array(source_file, 'all')) AS source_file", "sketch", "n")
         .groupBy("source_file")

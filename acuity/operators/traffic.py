@@ -30,6 +30,7 @@ MAX_TICKS_PER_ARRAY = 10_000
 
 
 def count_requests(log: DataFrame) -> DataFrame:
+    """Requests per method, endpoint and status."""
     return log.where(IS_COUNTED).groupBy("method", "endpoint", "status_code").agg(*exprs("count(*) AS n_requests"))
 
 
@@ -158,8 +159,8 @@ def error_series(log: DataFrame, step_seconds: int = MINUTE) -> DataFrame:
 def warm_latency(log: DataFrame, n_warm_up: int = 10) -> DataFrame:
     """Latency of each instance's successful predictions, once its first `n_warm_up` are set aside.
 
-    The warm-up requests are found as a top-k and taken back out of the counts, so no instance's requests are ever
-    sorted by time. The 95th percentile is a measured value, not an interpolation.
+    The warm-up requests are found as a top-k and taken back out of the counts, so no task ever gets all of an
+    instance's requests. The 95th percentile is a measured value, not an interpolation.
     """
     served = log.where(
         f"method = 'POST' AND endpoint = '/predict' AND status_code = 200 AND {is_present('duration_s')}"
@@ -168,7 +169,8 @@ def warm_latency(log: DataFrame, n_warm_up: int = 10) -> DataFrame:
     signed = served.selectExpr("instance", "duration_s", "1L AS sign").union(
         warm_up.selectExpr("instance", "duration_s", "-1L")
     )
-    return describe(signed, ["instance"], "1000 * duration_s", {"p95_ms": 0.95}, "sign", interpolate=False).selectExpr(
+    summary = describe(signed, ["instance"], "1000 * duration_s", {"p95_ms": 0.95}, weight="sign", interpolate=False)
+    return summary.selectExpr(
         "instance",
         "n_rows AS n_requests",
         "mean_value AS mean_ms",
@@ -197,21 +199,19 @@ def estimate_hourly_latency(log: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def hourly_level_mix(log: DataFrame, train_counts: LevelCounts) -> DataFrame:
     """Each level's share of the predictions served per hour, beside its share of the training rows."""
-    n_train = sum(train_counts.values())
-
-    def tally(level: str) -> str:
-        figures = {
+    tallies = (
+        {
             "triage_level": literal(level),
             "n_predictions": f"count_if(triage_level = '{level}')",
             "served_share": f"avg(int(triage_level = '{level}'))",
-            "train_share": f"try_divide({train_counts[level]}L, {n_train}L)",
+            "train_share": f"try_divide({train_counts[level]}L, {sum(train_counts.values())}L)",
         }
-        return struct(figures)
-
+        for level in LEVELS
+    )
     return (
         log.where(f"{IS_COUNTED} AND {is_level('triage_level')}")
         .groupBy(*exprs(f"{step_start('ts', HOUR)} AS hour_start"))
-        .agg(*exprs(f"{array(map(tally, LEVELS))} AS levels"))
+        .agg(*exprs(f"{array(map(struct, tallies))} AS levels"))
         .selectExpr("hour_start", "inline(levels)")
     )
 

@@ -76,6 +76,7 @@ def gate_report_file(spark: SparkSession, metrics_path: str, output: str, settin
 
 
 def require_approval(gate_report: Mapping[str, Any]) -> None:
+    """Raise a rejection. This is separate from judging, so that the gate's report is always written first."""
     if not gate_report["passed"]:
         raise GateRejection(f"the gate rejected the candidate on: {', '.join(gate_report['failures'])}")
 

@@ -135,6 +135,14 @@ def run_labeling(
     return _finish(done(), f"run_no = {checkpoint.next_chunk.run_no}", LABELED_COLUMNS, folder.final)
 
 
+def import_checkpoint(labeled: DataFrame, folder: LabelingFolder) -> None:
+    """Copy rows that were labelled elsewhere into a new checkpoint, as its first run, for a later run to resume."""
+    checkpoint = Checkpoint.open(labeled.sparkSession, folder.checkpoint)
+    if checkpoint.chunks():
+        raise FileExistsError(f"there already is a checkpoint in {folder.checkpoint}")
+    checkpoint.commit(labeled)
+
+
 def run_pilot(
     raw: DataFrame,
     teacher: Teacher,

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity import __version__
-from acuity.models.classifier import TextClassifier
+from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
 from acuity.plans.evaluation import gate_report_file, metric_report_path, run_evaluation
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.plans.splitting import find_labeled, run_split
@@ -43,6 +43,7 @@ def run_retraining(
     folder: str,
     settings: Settings = Settings(),
     *,
+    version: str = DEFAULT_VERSION,
     release_folder: str | None = None,
     force: bool = False,
     stop_after: str | None = None,
@@ -55,10 +56,10 @@ def run_retraining(
     require(stop_after is None or stop_after in STAGES, f"stop_after must be one of {STAGES}, got {stop_after!r}")
     require_path(spark, labeled_path, "labelled table")
     release_folder = release_folder or folder
-    candidate_store, release_store = StageStore(spark, folder, force), StageStore(spark, release_folder, force)
+    run = _Run(spark, labeled_path, stop_words, settings, version)
 
     stages = {}
-    for output in _stages(spark, labeled_path, stop_words, settings, candidate_store, release_store):
+    for output in run.stages(StageStore(spark, folder, force), StageStore(spark, release_folder, force)):
         stages[output.stage] = output
         if output.stage == stop_after:
             return RetrainingResult(stages)
@@ -74,58 +75,74 @@ def run_retraining(
     return RetrainingResult(stages, Releases(spark, f"{release_folder}/releases").publish(contents))
 
 
-def _stages(
-    spark: SparkSession,
-    labeled_path: str,
-    stop_words: tuple[str, ...],
-    settings: Settings,
-    candidate_store: StageStore,
-    release_store: StageStore,
-) -> Iterator[StageOutput]:
-    """Each stage's output in turn. A stage is not started until the one before it has been taken."""
-
-    def split(path: str) -> dict[str, Any]:
-        counts = run_split(find_labeled(spark, labeled_path), f"{path}/rows", settings.split).counts
-        sizes = {name: sum(levels.values()) for name, levels in counts.items()}
-        return {"n_rows": sum(sizes.values()), "sizes": sizes, "levels": counts}
-
-    def rows_of(name: str) -> DataFrame:
-        reader = spark.read.schema("medical_abstract string, triage_level string, split string")
-        return reader.parquet(f"{splits.path}/rows").where(f"split = '{name}'")
-
-    def train(path: str) -> dict[str, Any]:
-        return asdict(run_training(rows_of("train"), stop_words, f"{path}/{MODEL_FILE}", settings))
-
-    def evaluate(path: str, name: str) -> dict[str, Any]:
-        model = TextClassifier.load(spark, f"{trained.path}/{MODEL_FILE}")
-        metrics = run_evaluation(model, {name: rows_of(name)}, path).first()
-        return {"n_rows": metrics.n_samples, "macro_f1": metrics.macro_f1, "urgent_recall": metrics.urgent_recall}
-
-    def gate(path: str) -> dict[str, Any]:
-        metrics_path = metric_report_path(validated.path, "validation")
-        return gate_report_file(spark, metrics_path, f"{path}/{GATE_FILE}", settings.gate)
-
-    source = {"labeled": labeled_path, "files": listing_digest(spark, labeled_path), "library": __version__}
-    splits = candidate_store.run("split", {**source, "settings": asdict(settings.split)}, split)
-    yield splits
-
-    recipe = {
-        "features": asdict(settings.features),
-        "linear": asdict(settings.linear),
-        "stop_words": hashlib.sha256("\n".join(sorted(stop_words)).encode()).hexdigest(),
-    }
-    trained = candidate_store.run("train", {"splits": splits.path, **recipe}, train)
-    yield trained
-
-    validated = candidate_store.run(
-        "evaluate_validation", {"model": trained.path}, lambda path: evaluate(path, "validation")
-    )
-    yield validated
-
-    verdict = release_store.run("quality_gate", {"metrics": validated.path, "settings": asdict(settings.gate)}, gate)
-    yield verdict
-
-    if verdict.summary["passed"]:
-        yield release_store.run(
-            "evaluate_test", {"model": trained.path, "gate": verdict.path}, lambda path: evaluate(path, "test")
-        )
+@dataclass(frozen=True)
+class _Run:
+    """The stages. Each states what its output depends on, and how to make that output in a given folder."""
+
+    spark: SparkSession
+    labeled_path: str
+    stop_words: tuple[str, ...]
+    settings: Settings
+    version: str
+
+    def stages(self, candidate_store: StageStore, release_store: StageStore) -> Iterator[StageOutput]:
+        """Each stage's output in turn. A stage is not started until the output before it has been taken."""
+        splits = self.split(candidate_store)
+        yield splits
+        trained = self.train(candidate_store, splits)
+        yield trained
+        validated = self.evaluate(candidate_store, "validation", splits, trained)
+        yield validated
+        verdict = self.gate(release_store, validated)
+        yield verdict
+        if verdict.summary["passed"]:
+            yield self.evaluate(release_store, "test", splits, trained, gate=verdict.path)
+
+    def split(self, store: StageStore) -> StageOutput:
+        def work(path: str) -> dict[str, Any]:
+            counts = run_split(find_labeled(self.spark, self.labeled_path), f"{path}/rows", self.settings.split).counts
+            sizes = {name: sum(levels.values()) for name, levels in counts.items()}
+            return {"n_rows": sum(sizes.values()), "sizes": sizes, "levels": counts}
+
+        inputs = {
+            "labeled": self.labeled_path,
+            "files": listing_digest(self.spark, self.labeled_path),
+            "library": __version__,
+            "settings": asdict(self.settings.split),
+        }
+        return store.run("split", inputs, work)
+
+    def train(self, store: StageStore, splits: StageOutput) -> StageOutput:
+        def work(path: str) -> dict[str, Any]:
+            rows = self._rows(splits, "train")
+            return asdict(run_training(rows, self.stop_words, f"{path}/{MODEL_FILE}", self.settings, self.version))
+
+        inputs = {
+            "splits": splits.path,
+            "version": self.version,
+            "stop_words": hashlib.sha256("\n".join(sorted(self.stop_words)).encode()).hexdigest(),
+            "features": asdict(self.settings.features),
+            "linear": asdict(self.settings.linear),
+        }
+        return store.run("train", inputs, work)
+
+    def evaluate(
+        self, store: StageStore, split: str, splits: StageOutput, trained: StageOutput, **other_inputs: str
+    ) -> StageOutput:
+        def work(path: str) -> dict[str, Any]:
+            model = TextClassifier.load(self.spark, f"{trained.path}/{MODEL_FILE}")
+            metrics = run_evaluation(model, {split: self._rows(splits, split)}, path).first()
+            return {"n_rows": metrics.n_samples, "macro_f1": metrics.macro_f1, "urgent_recall": metrics.urgent_recall}
+
+        return store.run(f"evaluate_{split}", {"splits": splits.path, "model": trained.path, **other_inputs}, work)
+
+    def gate(self, store: StageStore, validated: StageOutput) -> StageOutput:
+        def work(path: str) -> dict[str, Any]:
+            metrics_path = metric_report_path(validated.path, "validation")
+            return gate_report_file(self.spark, metrics_path, f"{path}/{GATE_FILE}", self.settings.gate)
+
+        return store.run("quality_gate", {"metrics": validated.path, "settings": asdict(self.settings.gate)}, work)
+
+    def _rows(self, splits: StageOutput, split: str) -> DataFrame:
+        reader = self.spark.read.schema("medical_abstract string, triage_level string, split string")
+        return reader.parquet(f"{splits.path}/rows").where(f"split = '{split}'")

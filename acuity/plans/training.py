@@ -31,6 +31,8 @@ MEGABYTE = 1024**2
 
 @dataclass(frozen=True)
 class TrainingReport:
+    """`train_seconds` covers checking the rows and fitting both vocabulary and classifier."""
+
     n_rows: int
     n_features: int
     train_seconds: float

@@ -9,7 +9,14 @@ from acuity.models.teacher import LEXICON_TEACHER_NAME
 from acuity.operators import corpus, labeling, sampling
 from acuity.operators.frames import rejoin
 from acuity.operators.teaching import teacher_answer
-from acuity.plans.labeling import LabelingFolder, read_answers, run_labeling, run_pilot, run_relabeling
+from acuity.plans.labeling import (
+    LabelingFolder,
+    import_checkpoint,
+    read_answers,
+    run_labeling,
+    run_pilot,
+    run_relabeling,
+)
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import default_teacher, raw_corpus
 from acuity.settings import LabelingSettings
@@ -253,5 +260,5 @@ def _distinct_texts(spark: SparkSession, tables: str) -> DataFrame:
 def _with_stored_checkpoint(spark: SparkSession, tables: str) -> LabelingFolder:
     """A new labelling folder whose checkpoint holds, as run 1, a copy of the stored labelled table."""
     folder = LabelingFolder(workspace(spark, "labeling"))
-    Checkpoint.open(spark, folder.checkpoint).commit(read_table(spark, tables, "labeled_abstracts"))
+    import_checkpoint(read_table(spark, tables, "labeled_abstracts"), folder)
     return folder

@@ -13,13 +13,20 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_DEFAULTS = {
+    # Compressed text is dense work, so files of a few megabytes are worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A job is many short queries. Small pages start their tasks sooner, and they share their generated code.
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(local_cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Join the cluster that `spark-submit` names or, given `local_cores`, run on this machine."""
     config = dict(DEFAULTS)
     if local_cores is not None:
-        config["spark.master"] = f"local[{local_cores}]"
-        config["spark.sql.shuffle.partitions"] = str(local_cores)
-        # Compressed text is dense work, so files of a few megabytes are worth splitting among the cores.
-        config["spark.sql.files.openCostInBytes"] = str(512 * 1024)
+        config |= LOCAL_DEFAULTS
+        config |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("acuity").config(map=config | dict(overrides or {})).getOrCreate()

@@ -54,6 +54,7 @@ class Checkpoint:
         return cls(spark, path, ChunkName(first_run, run_no, 1))
 
     def chunks(self) -> list[str]:
+        """The folders of the committed chunks that this run builds on, its own included."""
         names = files.committed(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if ChunkName.parse(name).first_run == self.next_chunk.first_run]
 
@@ -62,6 +63,7 @@ class Checkpoint:
         return read_folders(self.spark, self.chunks(), f"{LABELED_SCHEMA}, run_no int")
 
     def commit(self, labeled: DataFrame) -> None:
+        """Store labelled rows as this run's next chunk."""
         folder = f"{self.path}/{self.next_chunk}"
         rows = labeled.selectExpr(*STORED_COLUMNS, f"{self.next_chunk.run_no} AS run_no")
         rows.write.parquet(folder)

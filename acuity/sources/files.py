@@ -49,6 +49,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, and any folders above it, in place of an earlier one."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acuity.functions.clock import MINUTE
-from acuity.functions.sql import exprs
+from acuity.functions.sql import exprs, one_of
 from acuity.operators import scrapes, traffic
 from acuity.streaming.live_table import LiveTable, follow
 
@@ -16,17 +18,22 @@ class ServiceCounters:
     """The request counter, duration histogram and prediction counter.
 
     Spark's state store holds one running total per kind of request, and each batch stores the totals it changed.
+    Every stray path is a kind of its own, unless `known_endpoints` is given: then all others count as `other`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, known_endpoints: Collection[str] | None = None) -> None:
         schema = (
             "method string, endpoint string, status_code int, triage_level string, n_requests bigint, "
             "n_timed bigint, total_seconds double, buckets array<struct<upper_bound: string, n_at_or_below: bigint>>"
         )
         self.folder = folder
+        self.known_endpoints = known_endpoints
         self.totals = LiveTable(spark, f"{folder}/totals", schema, _newest_totals)
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if self.known_endpoints is not None:
+            endpoint = F.expr(f"if({one_of('endpoint', self.known_endpoints)}, endpoint, 'other')")
+            log = log.where(traffic.IS_COUNTED).withColumn("endpoint", endpoint)
         return follow(traffic.service_totals(log), self._store, self.folder, interval, output_mode="update")
 
     def read(self) -> DataFrame:

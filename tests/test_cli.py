@@ -46,6 +46,11 @@ def test_from_raw_files_to_scored_texts(spark, run, small_tables, tmp_path):
     explored = run(f"explore --corpus {out}/all {conditions} --output {out}/corpus-reports")
     assert first_row(explored[0])["n_train"] == "192"
     run(f"convert --input {labeled['output']} --output {out}/labeled.csv")
+    for status in (0, cli.EXIT_BAD_INPUT):
+        run(f"import-checkpoint --input {out}/labeled.csv --output {out}/elsewhere", status)
+    resumed = run(f"label --resume --corpus {out}/all {conditions} --output {out}/elsewhere {lexicon}")
+    # CSV cannot tell the empty text from null, so that text alone is not recognised.
+    assert resumed["n_scored"] == spark.read.parquet(labeled["output"]).where("medical_abstract = ''").count()
     run(f"inspect labels --input {out}/labeled.csv --output {out}/label-reports")
     assert first_row(f"{out}/label-reports/borderline.csv")["triage_level"] == "atenção"
     run(f"inspect splits --input {out}/splits --output {out}/split-reports")

@@ -26,11 +26,13 @@ from tests.support import TeacherSpy, arrow_table, assert_same, at, frame, rows_
 
 
 @pytest.fixture
-def run_roughly(spark, awkward_tables, tmp_path):
+def run_roughly(spark, awkward_tables, tmp_path, monkeypatch):
     """Feed a job a table in three shuffled deliveries, with a crash and restart after each of the first two.
 
     The crash comes after a batch's output is stored and before Spark notes that, so the batch is replayed.
+    The second batch also folds the first one's segment into its own.
     """
+    monkeypatch.setattr("acuity.streaming.live_table.FOLD_SPANS", (1, 2))
 
     def run(make_job, name, redeliver=False):
         table, inbox = pq.read_table(f"{awkward_tables}/{name}.parquet"), tmp_path / "inbox"
@@ -61,6 +63,14 @@ def test_monitoring_tables(spark, awkward_tables, run_roughly, job_type, table,
     assert_same(job.read(), run_sql(awkward_tables, statement))
 
 
+def test_stray_paths_can_share_one_counter(spark, tmp_path):
+    log = [(at(0), "a", "GET", endpoint, 404) for endpoint in ("/health", "/a", "/b", "/metrics")]
+    frame(spark, "request_log", log).write.parquet(f"{tmp_path}/inbox")
+    counters = ServiceCounters(spark, f"{tmp_path}/job", known_endpoints=["/health"])
+    counters.start(stream_files(spark, f"{tmp_path}/inbox", "request_log")).awaitTermination()
+    assert rows_of(counters.read().select("endpoint", "reading")) == [("/health", 1), ("other", 2)]
+
+
 def test_each_request_is_answered_and_counted_once(spark, awkward_tables, run_roughly):
     model = stored_model(spark, awkward_tables)
     service = run_roughly(lambda folder: PredictionService(spark, folder, model, True), "predict_requests", True)
