@@ -1,4 +1,4 @@
-"""Text expressions that treat all of Unicode alike, not just ASCII."""
+"""Text expressions that treat all of Unicode alike, not just ASCII. Each takes the name of a column."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from acuity.functions.sql import literal, one_of
+
 # Every Unicode white-space character; the ideographic space is the last. Spark's `trim` knows only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -17,47 +19,48 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 SPECIAL_TOKENS = 2
 
 
-def stripped(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def stripped(text: str) -> Column:
+    """The text without white space at either end.
+
+    Spark decodes a whole text to trim its end, so that is skipped when the last byte is a visible ASCII character.
+    """
+    ends_visibly = f"substr(binary({text}), -1) BETWEEN binary('!') AND binary('~')"
+    return F.expr(f"if({ends_visibly}, {_trim('LEADING', text)}, {_trim('BOTH', text)})")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """Whether the text is null, empty or white space alone."""
-    return F.coalesce(stripped(text) == "", F.lit(True))
+    return F.expr(f"coalesce({_trim('LEADING', text)}, '') = ''")
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The text's SHA-256 digest: equal exactly when texts are, and 32 bytes to shuffle whatever its length."""
-    return F.unhex(F.sha2(text, 256))
+def fingerprint(text: str) -> Column:
+    """The text's SHA-256 digest, which stands for it in comparisons and is 32 bytes to shuffle at any length."""
+    return F.expr(f"unhex(sha2({text}, 256))")
 
 
-def char_count(text: Column | str) -> Column:
+def char_count(text: str) -> Column:
     """Code points in the text; 0 for null."""
-    return F.coalesce(F.length(text), F.lit(0))
+    return F.expr(f"coalesce(length({text}), 0)")
 
 
-def word_count(text: Column | str) -> Column:
+def word_count(text: str) -> Column:
     """Runs of letters, numbers or underscores in the text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0))
-
+    return F.expr(f"coalesce(regexp_count({text}, {literal(WORD_PATTERN)}), 0)")
 
-def tokens(text: Column | str) -> Column:
-    """The words of two or more characters in the lowercased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
-
-def token_count(text: Column | str) -> Column:
+def token_count(text: str) -> Column:
     """The whole text's length as a teacher sees it, special tokens included.
 
-    Lowercasing is skipped. It changes the count only for İ, whose lower case ends in a mark that ends a token.
+    Only İ is lowercased. It alone changes the count that way, as its lower case has a mark that ends a token.
     """
-    return F.regexp_count(F.replace(text, F.lit("İ"), F.lit("İ".lower())), F.lit(TOKEN_PATTERN)) + SPECIAL_TOKENS
+    lowered = f"replace({text}, 'İ', {literal('İ'.lower())})"
+    return F.expr(f"regexp_count({lowered}, {literal(TOKEN_PATTERN)}) + {SPECIAL_TOKENS}")
 
 
-def content_tokens(text: Column | str, stop_words: Iterable[str]) -> Column:
-    """The tokens that are not stop words, in order and with repeats."""
-    return F.filter(tokens(text), lambda token: ~token.isin(sorted(stop_words)))
+def tokens(text: str, stop_words: Iterable[str] = ()) -> Column:
+    """The lowercased text's words of two or more characters that are not stop words, in order and with repeats."""
+    words = f"regexp_extract_all(lower({text}), {literal(TOKEN_PATTERN)}, 0)"
+    return F.expr(f"filter({words}, token -> NOT {one_of('token', stop_words)})")
 
 
 def ngrams(words: str, ngram_range: tuple[int, int]) -> Column:
@@ -68,3 +71,7 @@ def ngrams(words: str, ngram_range: tuple[int, int]) -> Column:
         for n in range(shortest, longest + 1)
     )
     return F.expr(f"concat({', '.join(runs)})")
+
+
+def _trim(side: str, text: str) -> str:
+    return f"trim({side} {literal(WHITE_SPACE)} FROM {text})"

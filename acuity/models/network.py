@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -34,8 +34,15 @@ from acuity.operators.sampling import draw
 from acuity.operators.splitting import LevelCounts, deal, hold_out
 from acuity.settings import NetworkSettings
 
+# 3,200 rows make 4 shards of 800, and 200 million make 1,000 shards of 200,000.
+ROWS_PER_SQUARED_SHARD = 200
+
 # Shard results are summed in a tree, so that no step takes in more than this.
-MAX_MERGE_BYTES = 32 * 1024**2
+MAX_MERGE_BYTES = 64 * 1024**2
+
+# A shard that takes fewer steps than this in a pass makes up for it with longer ones, up to a limit.
+FULL_PASS_STEPS = 400
+MAX_RATE_FACTOR = 8
 
 # What a shard reports. Every column but the first is a sum over rows, `weights` included.
 SHARD_SUMS = pa.schema(
@@ -66,9 +73,7 @@ class NetworkFit:
     n_holdout: int
 
 
-def fit_network(
-    train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings
-) -> NetworkFit:
+def fit_network(train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings) -> NetworkFit:
     """Train pass by pass until the stopping rule of `settings` applies, and keep the best pass."""
     quotas = {"fit": counts}
     if settings.early_stopping:
@@ -77,6 +82,7 @@ def fit_network(
     n_holdout = n_rows - n_fit
     sizes = (len(vocabulary), *settings.hidden_units, len(LEVELS))
     n_shards = shard_count(n_rows)
+    settings = replace(settings, learning_rate=shard_learning_rate(n_fit, n_shards, settings))
 
     with cached(_shards(train, quotas, vocabulary, n_shards, settings.seed)) as shards:
 
@@ -110,7 +116,16 @@ def stalled_passes(merits: Sequence[float], settings: NetworkSettings) -> int:
 
 def shard_count(n_rows: int) -> int:
     """More shards finish a pass sooner and longer ones learn more in it, so both grow with the root of the rows."""
-    return max(2, math.ceil(math.sqrt(n_rows / 1000)))
+    return max(2, math.ceil(math.sqrt(n_rows / ROWS_PER_SQUARED_SHARD)))
+
+
+def shard_learning_rate(n_fit: int, n_shards: int, settings: NetworkSettings) -> float:
+    """Averaging divides each shard's progress by their number, and a higher rate restores it (Goyal et al., 2017).
+
+    Only short shards get that. Long ones learn enough in a pass, and would drift too far apart to be averaged.
+    """
+    steps = math.ceil(n_fit / n_shards / settings.batch_size)
+    return settings.learning_rate * min(n_shards, MAX_RATE_FACTOR, max(1, FULL_PASS_STEPS / steps))
 
 
 def _shards(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from acuity.errors import DataError
 from acuity.functions.sql import array, exprs, literal
 from acuity.functions.terms import Analyzer, Vocabulary
-from acuity.functions.text import content_tokens, fingerprint, ngrams
+from acuity.functions.text import fingerprint, ngrams, tokens
 from acuity.levels import LEVELS, PROBABILITY_COLUMNS, SUFFIXES, WEIGHT_COLUMNS
 from acuity.models.classifier import PREDICTION_COLUMNS, Classifier, Layer, TextClassifier
 from acuity.settings import MAX_TERMS_IN_MEMORY
@@ -88,7 +88,7 @@ class JoinedClassifier:
         salted_table = self.table.selectExpr("*", f"explode(sequence(0L, {N_SALTS - 1})) AS salt")
         sums = (f"sum(value * {column}) / sqrt(sum(value * value)) AS {column}" for column in WEIGHT_COLUMNS)
         return (
-            texts.select("text_key", content_tokens(text, self.analyzer.stop_words).alias("words"))
+            texts.select("text_key", tokens(text, self.analyzer.stop_words).alias("words"))
             .select("text_key", F.explode(ngrams("words", self.analyzer.ngram_range)).alias("term"))
             .groupBy("text_key", "term")
             .count()

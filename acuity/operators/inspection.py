@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from acuity.functions.scores import CLASS_SPELLINGS
 from acuity.functions.sql import exprs, inline, is_level, is_present, literal
 from acuity.functions.text import fingerprint
 from acuity.levels import ATTENTION, LEVELS, SUFFIXES
-from acuity.operators.frames import union_all, with_all_groups
+from acuity.operators.frames import settle, union_all, with_all_groups
 from acuity.operators.ordering import first_rows, pick_late, running_weight, sampled_ranges
-from acuity.operators.statistics import describe, histograms
+from acuity.operators.statistics import WHISKER_REACH, describe, histograms
 
 CLASSES = {"triage_level": LEVELS, "binary_prediction": tuple(CLASS_SPELLINGS)}
 HISTOGRAM_BINS = {"urgent_score": 40, "confidence": 20}
@@ -64,6 +65,24 @@ def describe_confidence(labeled: DataFrame) -> DataFrame:
     return with_all_groups(summary, "triage_level", [*LEVELS, "all"], ["n_rows"])
 
 
+def confidence_boxes(labeled: DataFrame) -> DataFrame:
+    """Box-plot figures of the confidence per level: exact quartiles, and whiskers that end on a real value."""
+    scored = labeled.where(f"{is_level('triage_level')} AND {is_present('confidence')}")
+    quartiles = describe(scored, ["triage_level"], "confidence", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    one_per_level = quartiles.select("triage_level", "n_rows", "q1", "q2", "q3")
+    reach = f"{WHISKER_REACH}D * (q3 - q1)"
+    return (
+        scored.join(F.broadcast(settle(one_per_level)), "triage_level")
+        .groupBy(*one_per_level.columns)
+        .agg(
+            *exprs(
+                f"min(least(confidence, q1)) FILTER (WHERE confidence >= q1 - {reach}) AS whisker_low",
+                f"max(greatest(confidence, q3)) FILTER (WHERE confidence <= q3 + {reach}) AS whisker_high",
+            )
+        )
+    )
+
+
 def score_histograms(labeled: DataFrame) -> DataFrame:
     """Histograms of the teacher's urgent score and of its confidence."""
     return histograms(labeled, HISTOGRAM_BINS)

@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from acuity.functions.sql import exprs
-from acuity.functions.text import char_count, word_count
+from acuity.functions.text import char_count, token_count, word_count
+from acuity.operators.corpus import with_text_key
+from acuity.operators.statistics import WHISKER_REACH
 
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# A whisker reaches at most this many interquartile ranges beyond its quartile.
-WHISKER_REACH = 1.5
-
 
 def text_lengths(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns with `n_chars` and `n_words` of the text as stored; null counts as empty."""
@@ -72,18 +71,31 @@ def median_words(texts: DataFrame) -> DataFrame:
     return _rows_per_word_count(texts, []).selectExpr("percentile(n_words, 0.5, n) AS median_words")
 
 
-def word_count_histogram(texts: DataFrame, n_bins: int = 45, cap_percent: int = 99) -> DataFrame:
-    """An equal-width histogram of word counts, with the long tail capped at a percentile."""
+def word_count_histogram(texts: DataFrame) -> DataFrame:
+    """The `capped_histogram` of every row's word count."""
+    return capped_histogram(texts, word_count("medical_abstract"))
+
+
+def token_count_histogram(rows: DataFrame) -> DataFrame:
+    """The `capped_histogram` of each distinct text's length in tokens, which shows where a length limit would cut."""
+    keyed = with_text_key(rows.where("medical_abstract IS NOT NULL"))
+    per_text = keyed.select("text_key", token_count("medical_abstract").alias("n_tokens")).distinct()
+    return capped_histogram(per_text, per_text["n_tokens"])
+
+
+def capped_histogram(rows: DataFrame, length: Column, n_bins: int = 45, cap_percent: int = 99) -> DataFrame:
+    """An equal-width histogram of a length, empty bins included, with the long tail capped at a percentile."""
     # The percentile of whole numbers is a multiple of 0.01, so rounding to two places removes float error.
-    cap = f"floor(round(percentile(n_words, {cap_percent / 100}, n) OVER (), 2))"
+    cap = f"floor(round(percentile(length, {cap_percent / 100}, n) OVER (), 2))"
     return (
-        _rows_per_word_count(texts, [])
-        .selectExpr(f"least(n_words, {cap}) AS capped", "n")
-        .selectExpr("*", "min(capped) OVER () AS least", "max(capped) OVER () AS most")
+        rows.groupBy(length.alias("length"))
+        .agg(*exprs("count(*) AS n"))
+        .selectExpr(f"least(length, {cap}) AS capped", "n")
+        .selectExpr("*", "min(capped) OVER () AS shortest", "max(capped) OVER () AS longest")
         .selectExpr(
             "n",
-            "least - if(least = most, 0.5D, 0D) AS low",
-            "greatest(most - least, 1D) AS span",
+            "shortest - if(shortest = longest, 0.5D, 0D) AS low",
+            "greatest(longest - shortest, 1D) AS span",
             f"int(least(floor({n_bins} * (capped - low) / span), {n_bins - 1})) AS own_bin",
         )
         .selectExpr("*", f"explode(sequence(0, {n_bins - 1})) AS bin")

@@ -16,7 +16,8 @@ from acuity.functions.sql import array, exprs, literal, one_of
 from acuity.operators.frames import parallelism
 
 RANGES_PER_TASK = 8
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 64
+MAX_SAMPLE_SIZE = 500_000
 MAX_RANGE_BITS = 16
 MAX_SHORTLIST = 10_000
 
@@ -38,13 +39,13 @@ def sampled_ranges(rows: DataFrame, order: Sequence[str]) -> Column:
     They affect only how evenly the work is shared, never a result.
     """
     bits = range_bits(rows)
-    sample_size = SAMPLES_PER_RANGE << bits
+    sample_size = min(SAMPLES_PER_RANGE << bits, MAX_SAMPLE_SIZE)
     key = f"struct({', '.join(order)})"
     keys = rows.selectExpr(f"{key} AS key")
-    sample = keys.sample(min(1.0, sample_size / max(keys.count(), 1)), seed=0)
-    ordered = sample.orderBy("key").limit(2 * sample_size).selectExpr("to_json(key)").collect()
-    cuts = ",".join(ordered[i * len(ordered) >> bits][0] for i in range(1 << bits)) if ordered else ""
-    boundaries = f"from_json({literal(f'[{cuts}]')}, 'array<{keys.dtypes[0][1]}>')"
+    sample = keys.sample(fraction=min(1.0, sample_size / max(keys.count(), 1)), seed=0).limit(2 * sample_size)
+    evenly_spaced = f"transform(sequence(0L, {(1 << bits) - 1}), i -> get(keys, int(i * size(keys) div {1 << bits})))"
+    cuts = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"to_json({evenly_spaced})").first()[0]
+    boundaries = f"from_json({literal(cuts)}, 'array<{keys.dtypes[0][1]}>')"
     halving_steps = array(str(1 << bit) for bit in reversed(range(bits)))
     search = f"(found, step) -> if(get({boundaries}, found + step) <= {key}, found + step, found)"
     return F.expr(f"aggregate({halving_steps}, 0, {search})")

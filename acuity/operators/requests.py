@@ -5,7 +5,6 @@ from __future__ import annotations
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from acuity.functions.clock import HOUR, step_start
 from acuity.functions.sql import exprs, literal
@@ -29,7 +28,8 @@ def check_payloads(requests: DataFrame) -> DataFrame:
     END"""
     return (
         parse_object(requests, "body", {"text": "variant"})
-        .withColumn("content", stripped(F.expr(as_string("document.text"))))
+        .selectExpr("*", f"{as_string('document.text')} AS content")
+        .withColumn("content", stripped("content"))
         .selectExpr(
             "* EXCEPT (body, is_json, document, content)",
             f"{reason} AS reason",

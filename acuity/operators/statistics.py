@@ -17,6 +17,9 @@ from acuity.functions.sql import exprs, is_present, literal
 from acuity.operators.frames import constant_rows
 from acuity.operators.ordering import running_weight, sampled_ranges
 
+# A box plot's whisker reaches at most this many interquartile ranges beyond its quartile.
+WHISKER_REACH = 1.5
+
 
 def describe(
     rows: DataFrame,

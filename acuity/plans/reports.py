@@ -13,7 +13,7 @@ Reports = Mapping[str, DataFrame]
 
 
 def corpus_reports(raw: DataFrame, conditions: DataFrame, stop_words: tuple[str, ...]) -> Reports:
-    """What the raw corpus holds. Lengths and frequent words are those of the train file."""
+    """What the raw corpus holds. Word counts and frequent words are those of the train file."""
     train = raw.where("source_file = 'train'")
     return {
         "summary": profiling.corpus_summary(raw, conditions),
@@ -24,6 +24,7 @@ def corpus_reports(raw: DataFrame, conditions: DataFrame, stop_words: tuple[str,
         "lengths": lengths.describe_lengths(train),
         "length_histogram": lengths.word_count_histogram(train),
         "length_boxes": lengths.word_count_boxes(train, ["condition_label"]),
+        "token_histogram": lengths.token_count_histogram(raw),
         "truncation": labeling.truncation_by_limit(raw),
         "top_words": features.top_terms(train, stop_words, n_words=1),
         "top_phrases": features.top_terms(train, stop_words, n_words=2),
@@ -38,6 +39,7 @@ def label_reports(labeled: DataFrame) -> Reports:
         "audit": inspection.audit_labels(labeled),
         "levels": inspection.class_shares(labeled),
         "confidence": inspection.describe_confidence(labeled),
+        "confidence_boxes": inspection.confidence_boxes(labeled),
         "score_histograms": inspection.score_histograms(labeled),
         "thresholds": labeling.sweep_thresholds(labeled),
         "levels_by_condition": inspection.levels_by_condition(labeled),

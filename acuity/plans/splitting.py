@@ -46,6 +46,7 @@ def run_split(labeled: DataFrame, output: str, settings: SplitSettings = SplitSe
     Seats are dealt to the texts' keys, so the texts themselves are shuffled only once, to merge their copies.
     """
     require_columns(labeled.columns, REQUIRED_COLUMNS, "the labelled table")
+    files.require_replaceable(labeled.sparkSession, output)
     clean = clean_rows(labeled.drop("split", "row_no"))
     with cached(clean.select("text_key", "triage_level")) as keys:
         quotas = split_quotas(count_levels(keys), settings)

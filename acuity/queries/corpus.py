@@ -106,17 +106,7 @@ def word_count_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return lengths.word_count_histogram(_train_file(spark, tables))
 
 
-WORD_COUNT_HISTOGRAM_SQL = f"""
-WITH capped AS (
-    SELECT least(n_words, floor(quantile_cont(n_words::DOUBLE, 0.99) OVER () + 1e-7)) AS v
-    FROM {_LENGTHS} WHERE source_file = 'train'),
-bins AS (
-    SELECT unnest(range(45))::INT AS bin, min(v) - if(min(v) = max(v), 0.5, 0) AS lo,
-           max(v) + if(min(v) = max(v), 0.5, 0) AS hi
-    FROM capped HAVING count(*) > 0)
-SELECT bin, lo + bin * (hi - lo) / 45 AS lower_edge, lo + (bin + 1) * (hi - lo) / 45 AS upper_edge,
-       (SELECT count(*) FROM capped WHERE least(floor(45 * (v - lo) / (hi - lo)), 44) = bin) AS n_rows
-FROM bins"""
+WORD_COUNT_HISTOGRAM_SQL = sql.capped_histogram(f"SELECT n_words AS v FROM {_LENGTHS} WHERE source_file = 'train'")
 
 
 def word_count_box_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,15 +116,11 @@ def word_count_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     return lengths.word_count_boxes(listed, ["condition_label", "condition_name"])
 
 
-WORD_COUNT_BOX_STATS_SQL = f"""
-WITH counts AS (
-    SELECT condition_label, condition_name, n_words::DOUBLE AS v,
-           quantile_cont(n_words::DOUBLE, [0.25, 0.5, 0.75]) OVER (PARTITION BY condition_label) AS q
-    FROM {_LENGTHS} JOIN condition_names USING (condition_label) WHERE source_file = 'train')
-SELECT condition_label, condition_name, count(*) AS n_rows, q[1] AS q1, q[2] AS q2, q[3] AS q3,
-       least(q[1], min(v) FILTER (v >= q[1] - 1.5 * (q[3] - q[1]))) AS whisker_low,
-       greatest(q[3], max(v) FILTER (v <= q[3] + 1.5 * (q[3] - q[1]))) AS whisker_high
-FROM counts GROUP BY condition_label, condition_name, q"""
+WORD_COUNT_BOX_STATS_SQL = sql.box_figures(
+    f"""SELECT condition_label, condition_name, n_words::DOUBLE AS v
+        FROM {_LENGTHS} JOIN condition_names USING (condition_label) WHERE source_file = 'train'""",
+    by="condition_label, condition_name",
+)
 
 
 def condition_distribution(spark: SparkSession, tables: str) -> DataFrame:

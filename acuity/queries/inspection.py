@@ -56,6 +56,18 @@ LEFT JOIN (FROM scored WHERE triage_level <> 'all' UNION ALL SELECT 'all', v FRO
 GROUP BY triage_level"""
 
 
+def confidence_box_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Box-plot figures of the teacher's confidence within each level."""
+    return inspection.confidence_boxes(_labeled(spark, tables))
+
+
+CONFIDENCE_BOX_STATS_SQL = sql.box_figures(
+    f"""SELECT triage_level, confidence AS v FROM labeled_abstracts
+        WHERE triage_level IN {sql.LEVELS} AND {sql.present("confidence")}""",
+    by="triage_level",
+)
+
+
 def score_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """Histograms of the teacher's urgent score, in 40 bins, and of its confidence, in 20."""
     return inspection.score_histograms(_labeled(spark, tables))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.models.teacher import LEXICON_TEACHER_NAME
-from acuity.operators import corpus, labeling, sampling
+from acuity.operators import corpus, labeling, lengths, sampling
 from acuity.operators.frames import rejoin
 from acuity.operators.teaching import teacher_answer
 from acuity.plans.labeling import (
@@ -94,6 +94,14 @@ SELECT medical_abstract, (len({sql.tokens("medical_abstract")}) + 2)::INT AS n_t
 FROM {_DISTINCT_TEXTS}"""
 
 
+def token_count_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """A 45-bin histogram of the distinct texts' length in tokens, for choosing the teacher's length limit."""
+    return lengths.token_count_histogram(read_table(spark, tables, "raw_abstracts"))
+
+
+TOKEN_COUNT_HISTOGRAM_SQL = sql.capped_histogram(f"SELECT n_tokens AS v FROM ({TOKEN_STATS_SQL})")
+
+
 def truncation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the corpus is cut at length limits of 256 and 512 tokens."""
     return labeling.truncation_by_limit(read_table(spark, tables, "raw_abstracts"))

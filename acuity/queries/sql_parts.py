@@ -89,6 +89,29 @@ def headline_figures(pairs: str, by: str) -> str:
         FROM {class_figures(pairs, by)} GROUP BY {by})"""
 
 
+def capped_histogram(lengths: str) -> str:
+    """45 bins over the column `v` of `lengths`, capped at its 99th percentile."""
+    return f"""
+        WITH capped AS (SELECT least(v, floor(quantile_cont(v::DOUBLE, 0.99) OVER () + 1e-7)) AS v FROM ({lengths})),
+        bins AS (
+            SELECT unnest(range(45))::INT AS bin, min(v) - if(min(v) = max(v), 0.5, 0) AS lo,
+                   max(v) + if(min(v) = max(v), 0.5, 0) AS hi
+            FROM capped HAVING count(*) > 0)
+        SELECT bin, lo + bin * (hi - lo) / 45 AS lower_edge, lo + (bin + 1) * (hi - lo) / 45 AS upper_edge,
+               (SELECT count(*) FROM capped WHERE least(floor(45 * (v - lo) / (hi - lo)), 44) = bin) AS n_rows
+        FROM bins"""
+
+
+def box_figures(values: str, by: str) -> str:
+    """Quartiles and whiskers of the column `v` of `values`, per group."""
+    return f"""
+        SELECT {by}, count(*) AS n_rows, q[1] AS q1, q[2] AS q2, q[3] AS q3,
+               least(q[1], min(v) FILTER (v >= q[1] - 1.5 * (q[3] - q[1]))) AS whisker_low,
+               greatest(q[3], max(v) FILTER (v <= q[3] + 1.5 * (q[3] - q[1]))) AS whisker_high
+        FROM (SELECT *, quantile_cont(v, [0.25, 0.5, 0.75]) OVER (PARTITION BY {by}) AS q FROM ({values}))
+        GROUP BY {by}, q"""
+
+
 def last_member(document: str, name: str) -> str:
     """The JSON value of an object's last member with that name."""
     return f"list_last(list_where(json_extract({document}, '$.*'), [k = '{name}' FOR k IN json_keys({document})]))"

@@ -100,7 +100,7 @@ class NetworkSettings:
     hidden_units: tuple[int, ...] = (64,)
     l2_penalty: float = 0.0001
     learning_rate: float = 0.001
-    batch_size: int = 50
+    batch_size: int = 200
     max_passes: int = 200
     early_stopping: bool = True
     holdout_share: float = 0.15

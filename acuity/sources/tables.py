@@ -58,8 +58,8 @@ SCHEMAS = {
     ),
 }
 
-# The most input that one micro-batch takes on, so a long backlog is worked off in restartable steps.
-MAX_DELIVERY_BYTES = 256 * 1024**3
+# The most input per core that one micro-batch takes on, so a long backlog is worked off in restartable steps.
+DELIVERY_BYTES_PER_CORE = 1024**3
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
@@ -107,7 +107,8 @@ def stream_files(spark: SparkSession, path: str, name: str, files_per_delivery:
     """Follow the Parquet files that arrive under `path`, with the declared schema of table `name`."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_delivery is None:
-        return reader.option("maxBytesPerTrigger", MAX_DELIVERY_BYTES).parquet(path)
+        delivery_bytes = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", delivery_bytes).parquet(path)
     return reader.option("maxFilesPerTrigger", files_per_delivery).parquet(path)
 
 

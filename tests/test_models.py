@@ -143,6 +143,13 @@ def test_a_pass_stalls_unless_it_clearly_beats_the_best_so_far(merits, stalled):
     assert network.stalled_passes(merits, NetworkSettings()) == stalled
 
 
+@pytest.mark.parametrize(
+    ("n_fit", "n_shards", "factor"), [(1000, 3, 3), (300_000, 40, 8), (8_000_000, 200, 2), (10**9, 2000, 1)]
+)
+def test_only_short_shards_take_longer_steps(n_fit, n_shards, factor):
+    assert network.shard_learning_rate(n_fit, n_shards, NetworkSettings()) == pytest.approx(0.001 * factor)
+
+
 def test_network_training_is_the_same_for_any_layout_and_merge_tree(separable, monkeypatch):
     counts, vocabulary = count_levels(separable), learn_vocabulary(separable, 120, (), FeatureSettings())
     settings = replace(QUICK_NETWORK, early_stopping=False, max_passes=2)
@@ -164,6 +171,14 @@ def test_the_network_is_saved_with_a_report(spark, separable, tmp_path):
         portable.to_table(spark, fit.model)
 
 
+def test_the_weights_that_are_kept_are_those_of_the_best_pass(separable):
+    arguments = (separable, count_levels(separable), learn_vocabulary(separable, 120, (), FeatureSettings()))
+    full = network.fit_network(*arguments, QUICK_NETWORK)
+    stopped_there = network.fit_network(*arguments, replace(QUICK_NETWORK, max_passes=full.best_pass))
+    assert full.best_pass < len(full.passes)
+    assert (full.model.layers[0].weights == stopped_there.model.layers[0].weights).all()
+
+
 def test_early_stopping_ends_exactly_when_patience_runs_out(spark, awkward_tables):
     curve = records(queries.mlp_early_stopping(spark, awkward_tables))
     accuracies = [row["holdout_accuracy"] for row in curve]

@@ -41,7 +41,7 @@ def test_white_space_is_all_of_unicodes():
 
 def test_spark_expressions_agree_with_plain_python(spark):
     rows = frame(spark, "sample string", [(sample,) for sample in SAMPLES])
-    rows = rows.withColumn("words", text.content_tokens("sample", STOP_WORDS))
+    rows = rows.withColumn("words", text.tokens("sample", STOP_WORDS))
     found = rows.select("sample", text.stripped("sample"), text.tokens("sample"), text.ngrams("words", (1, 3)))
     for sample, stripped, tokens, terms in found.collect():
         assert stripped == sample.strip()
