@@ -9,15 +9,15 @@ from typing import Any
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acuity.functions.terms import Analyzer
 from acuity.functions.text import is_blank
-from acuity.levels import EVALUATION_SPLITS
 from acuity.models import portable
 from acuity.models.classifier import Classifier, TextClassifier
 from acuity.models.pretrained import onnx_teacher, transformers_teacher
 from acuity.models.teacher import Teacher, lexicon_teacher
-from acuity.operators.datasets import REQUIRED_COLUMNS, by_split
+from acuity.operators.datasets import REQUIRED_COLUMNS, in_splits
 from acuity.plans import evaluation, ingest, labeling, reports, retraining, splitting, training
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.queries.catalog import all_queries
@@ -104,24 +104,24 @@ class Commands:
         return splitting.run_split(labeled, self.options.output, self.settings.split).counts
 
     def train(self) -> Report:
-        arguments = (self._stop_words(), self.options.output, self.settings, self.options.version)
-        return asdict(training.run_training(self._one_split("train"), *arguments))
+        report = training.run_training(
+            self._one_split("train"), self._stop_words(), self.options.output, self.settings, self.options.version
+        )
+        return asdict(report)
 
     def train_network(self) -> Report:
-        splits = self._all_splits()
-        held_out = {name: splits[name] for name in EVALUATION_SPLITS}
-        arguments = (self._stop_words(), self.options.output, self.settings)
-        fit = training.run_network_training(splits["train"], held_out, *arguments)
+        fit = training.run_network_training(self._all_splits(), self._stop_words(), self.options.output, self.settings)
         return {"n_passes": len(fit.passes), "best_pass": fit.best_pass, **fit.passes[fit.best_pass - 1]._asdict()}
 
     def compare_models(self) -> Report:
-        splits = self._all_splits()
-        arguments = (self._stop_words(), self.options.output, self.settings, self.options.version)
-        return list(map(asdict, training.compare_candidates(splits["train"], splits["validation"], *arguments)))
+        candidates = training.compare_candidates(
+            self._all_splits(), self._stop_words(), self.options.output, self.settings, self.options.version
+        )
+        return [asdict(candidate) for candidate in candidates]
 
     def evaluate(self) -> Report:
         split, folder = self.options.split, self.options.output
-        evaluation.run_evaluation(self._model(self.options.model), {split: self._one_split(split)}, folder)
+        evaluation.run_evaluation(self._model(self.options.model), self._one_split(split), [split], folder)
         return files.read_json(self.spark, evaluation.metric_report_path(folder, split))
 
     def gate(self) -> Report:
@@ -193,12 +193,13 @@ class Commands:
         require_columns(rows.columns, ["source_file"], self.options.corpus)
         return rows
 
-    def _all_splits(self) -> dict[str, DataFrame]:
-        return by_split(self._read(self.options.input, "split_abstracts", required=["split", *REQUIRED_COLUMNS]))
+    def _all_splits(self) -> DataFrame:
+        return self._read(self.options.input, "split_abstracts", required=["split", *REQUIRED_COLUMNS])
 
     def _one_split(self, name: str) -> DataFrame:
+        """The named split of the input. An input without a `split` column is taken to be that split."""
         rows = self._read(self.options.input, "split_abstracts", required=REQUIRED_COLUMNS)
-        return by_split(rows, [name])[name] if "split" in rows.columns else rows
+        return in_splits(rows, [name]) if "split" in rows.columns else rows.withColumn("split", F.lit(name))
 
     def _lexicon(self) -> Lexicon:
         return load_lexicon(self._read(self.options.lexicon, "lexicon"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acuity.errors import DataError
-from acuity.functions.sql import array, exprs, inline, is_level, literal
+from acuity.functions.sql import array, exprs, inline, is_level, literal, one_of
 from acuity.functions.text import fingerprint, is_blank
 from acuity.levels import LEVELS, SPLITS
 from acuity.operators.corpus import union_tagged
@@ -21,7 +21,13 @@ CHECKS = ("columns_present", "not_empty", "no_nulls", "levels_valid")
 
 
 def by_split(rows: DataFrame, names: Sequence[str] = SPLITS) -> dict[str, DataFrame]:
-    return {name: rows.where(f"split = {literal(name)}") for name in names}
+    """The rows of each named split."""
+    return {name: in_splits(rows, [name]) for name in names}
+
+
+def in_splits(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of all the named splits together."""
+    return rows.where(one_of("split", names))
 
 
 def check_datasets(datasets: Mapping[str, DataFrame], for_training: Collection[str] = ()) -> DataFrame:
@@ -52,9 +58,8 @@ def require_datasets(datasets: Mapping[str, DataFrame], for_training: Collection
     return {name: dict(zip(LEVELS, found[name].level_counts)) for name in datasets}
 
 
-def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dataset: rows, blank texts, null levels, distinct texts and levels as stored, and repeated texts."""
-    rows = union_tagged({name: part.select(*REQUIRED_COLUMNS) for name, part in datasets.items()}, "dataset")
+def profile_datasets(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per named `dataset`: rows, blank texts, null levels, distinct texts and levels as stored, and repeated texts."""
     texts = rows.groupBy("dataset", fingerprint("medical_abstract").alias("text_key")).agg(
         F.count_if(is_blank("medical_abstract")).alias("n_blank"), F.count("*").alias("n")
     )
@@ -72,7 +77,7 @@ def profile_datasets(datasets: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("dataset")
         .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
     )
-    return with_all_groups(profile, "dataset", datasets, list(figures))
+    return with_all_groups(profile, "dataset", names, list(figures))
 
 
 def levels_by_split(splits: DataFrame) -> DataFrame:

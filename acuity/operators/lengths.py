@@ -67,10 +67,6 @@ def estimate_lengths(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def median_words(texts: DataFrame) -> DataFrame:
-    return _rows_per_word_count(texts, []).selectExpr("percentile(n_words, 0.5, n) AS median_words")
-
-
 def word_count_histogram(texts: DataFrame) -> DataFrame:
     """The `capped_histogram` of every row's word count."""
     return capped_histogram(texts, word_count("medical_abstract"))
@@ -113,7 +109,8 @@ def capped_histogram(rows: DataFrame, length: Column, n_bins: int = 45, cap_perc
 def word_count_boxes(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Box-plot figures of the word count per group: exact quartiles, and whiskers that end on a real count."""
     return (
-        _rows_per_word_count(texts, by)
+        texts.groupBy(*by, word_count("medical_abstract").alias("n_words"))
+        .agg(*exprs("count(*) AS n"))
         .selectExpr("*", f"percentile(n_words, array(0.25, 0.5, 0.75), n) OVER (PARTITION BY {', '.join(by)}) AS q")
         .selectExpr("*", f"{WHISKER_REACH}D * (q[2] - q[0]) AS reach")
         .groupBy(*by)
@@ -132,7 +129,3 @@ def word_count_boxes(texts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _measures(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     return text_lengths(texts, by).unpivot(list(by), ["n_chars", "n_words"], "measure", "value")
-
-
-def _rows_per_word_count(texts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return texts.groupBy(*by, word_count("medical_abstract").alias("n_words")).agg(*exprs("count(*) AS n"))

@@ -5,15 +5,14 @@ Reports that only count texts group by a fingerprint, so the texts themselves ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions.sql import exprs
-from acuity.functions.text import fingerprint, is_blank, stripped
+from acuity.functions.text import fingerprint, is_blank, stripped, word_count
 from acuity.levels import SOURCE_FILES
 from acuity.operators.corpus import attach_names
 from acuity.operators.frames import side_by_side, with_all_groups
-from acuity.operators.lengths import median_words
 
 
 def file_profile(raw: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -92,17 +91,29 @@ def file_overlap(raw: DataFrame) -> DataFrame:
 
 
 def corpus_summary(raw: DataFrame, conditions: DataFrame) -> DataFrame:
-    """One row on the corpus: its size, imbalance, typical length, multi-label texts and shared texts."""
-    texts = _per_text(raw).selectExpr(
-        "coalesce(sum(n_train), 0) AS n_train",
-        "coalesce(sum(n_test), 0) AS n_test",
-        "count(text_key) AS n_texts",
-        "count(text_key) FILTER (WHERE least_label = greatest_label) AS n_single_label",
-        "count(text_key) FILTER (WHERE least_label < greatest_label) AS n_multi_label",
-        "count(text_key) FILTER (WHERE n_train > 0 AND n_test > 0) AS n_shared",
+    """One row on the corpus: its size, imbalance, typical length, multi-label texts and shared texts.
+
+    The texts are read once. The counts per text are added up per word count, from which the median follows too.
+    """
+    train_words = F.when(F.expr("source_file = 'train'"), word_count("medical_abstract"))
+    counts = {
+        "n_train": "sum(n_train)",
+        "n_test": "sum(n_test)",
+        "n_texts": "count(text_key)",
+        "n_single_label": "count(text_key) FILTER (WHERE least_label = greatest_label)",
+        "n_multi_label": "count(text_key) FILTER (WHERE least_label < greatest_label)",
+        "n_shared": "count(text_key) FILTER (WHERE n_train > 0 AND n_test > 0)",
+    }
+    texts = (
+        _per_text(raw, F.max(train_words).alias("n_words"))
+        .groupBy("n_words")
+        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
+        .selectExpr(
+            "percentile(n_words, 0.5, n_train) AS median_words",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
+        )
     )
-    summary = side_by_side(imbalance(raw, conditions), median_words(raw.where("source_file = 'train'")), texts)
-    return summary.selectExpr("n_train", "n_test", "* EXCEPT (n_train, n_test)")
+    return side_by_side(imbalance(raw, conditions), texts).selectExpr("n_train", "n_test", "* EXCEPT (n_train, n_test)")
 
 
 def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14, lanes: int = 1024) -> DataFrame:
@@ -130,11 +141,13 @@ def estimate_distinct_texts(raw: DataFrame, precision_bits: int = 14, lanes: int
     return with_all_groups(estimates, "source_file", [*SOURCE_FILES, "all"], ["n_rows", "approx_texts"])
 
 
-def _per_text(raw: DataFrame) -> DataFrame:
+def _per_text(raw: DataFrame, *more: Column) -> DataFrame:
+    """Per stored text, null included: its rows in each file, the range of its labels, and `more` aggregates."""
     return raw.groupBy(fingerprint("medical_abstract").alias("text_key")).agg(
         *exprs(
             *(f"count_if(source_file = '{name}') AS n_{name}" for name in SOURCE_FILES),
             "min(condition_label) AS least_label",
             "max(condition_label) AS greatest_label",
-        )
+        ),
+        *more,
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from acuity.levels import SPLITS
 from acuity.models.classifier import TextClassifier
 from acuity.models.teacher import Teacher
-from acuity.operators.datasets import by_split
+from acuity.operators.datasets import in_splits
 from acuity.plans.evaluation import run_evaluation
 from acuity.plans.labeling import LabelingFolder, run_labeling
 from acuity.plans.releases import MODEL_FILE
@@ -27,6 +28,6 @@ def run_distillation(
     spark = raw.sparkSession
     labeling = LabelingFolder(folder)
     run_labeling(raw, conditions, teacher, labeling, settings.labeling)
-    splits = by_split(run_split(find_labeled(spark, folder=labeling), f"{folder}/splits", settings.split).rows)
-    run_training(splits["train"], stop_words, f"{folder}/{MODEL_FILE}", settings)
-    return run_evaluation(TextClassifier.load(spark, f"{folder}/{MODEL_FILE}"), splits, folder)
+    rows = run_split(find_labeled(spark, folder=labeling), f"{folder}/splits", settings.split).rows
+    run_training(in_splits(rows, ["train"]), stop_words, f"{folder}/{MODEL_FILE}", settings)
+    return run_evaluation(TextClassifier.load(spark, f"{folder}/{MODEL_FILE}"), rows, SPLITS, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,8 +13,7 @@ from acuity.errors import DataError, GateRejection
 from acuity.levels import LEVELS, PROBABILITY_COLUMNS
 from acuity.models.classifier import Classifier
 from acuity.operators.backends import summarize_agreement
-from acuity.operators.corpus import union_tagged
-from acuity.operators.datasets import REQUIRED_COLUMNS, require_datasets
+from acuity.operators.datasets import by_split, in_splits, require_datasets
 from acuity.operators.frames import settle
 from acuity.operators.gate import judge_reports, malformed_reports, per_class_figures
 from acuity.operators.metrics import HEADLINE_METRICS, HEADLINE_PLACES, REPORT_MEMBERS, confusion, with_metrics
@@ -25,11 +24,10 @@ from acuity.sources.tables import write_table
 GATE_REPORT_MEMBERS = ("status", "passed", "split", "checks", "failures")
 
 
-def measure(model: Classifier, splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Check each split, score them all in one job, and return one row of metrics per `split`."""
-    require_datasets(splits)
-    rows = union_tagged({name: rows.selectExpr(*REQUIRED_COLUMNS) for name, rows in splits.items()}, "split")
-    return settle(with_metrics(confusion(model.predict(rows), ["split"], truth="triage_level")))
+def measure(model: Classifier, rows: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """Check the named splits of `rows`, score them in one pass, and return one row of metrics per `split`."""
+    require_datasets(by_split(rows, splits))
+    return settle(with_metrics(confusion(model.predict(in_splits(rows, splits)), ["split"], truth="triage_level")))
 
 
 def metric_report(model_name: str, metrics: Row) -> dict[str, Any]:
@@ -53,9 +51,9 @@ def metric_report_path(folder: str, split: str) -> str:
     return f"{folder}/{split}_metrics.json"
 
 
-def run_evaluation(model: Classifier, splits: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def run_evaluation(model: Classifier, rows: DataFrame, splits: Sequence[str], folder: str) -> DataFrame:
     """Measure the model on each split, write a JSON report per split, and return the unrounded metrics."""
-    metrics = measure(model, splits)
+    metrics = measure(model, rows, splits)
     for row in metrics.collect():
         files.write_json(metrics.sparkSession, metric_report_path(folder, row.split), metric_report(model.version, row))
     return metrics

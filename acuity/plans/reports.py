@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from acuity.levels import SPLITS
 from acuity.operators import datasets, features, inspection, labeling, lengths, profiling, traffic
 from acuity.sources.csv import write_csv
 
@@ -52,10 +53,9 @@ def label_reports(labeled: DataFrame) -> Reports:
 
 def split_reports(splits: DataFrame) -> Reports:
     """Whether the splits are usable, stratified and free of leakage."""
-    parts = datasets.by_split(splits)
     return {
-        "checks": datasets.check_datasets(parts, for_training=["train"]),
-        "profile": datasets.profile_datasets(parts),
+        "checks": datasets.check_datasets(datasets.by_split(splits), for_training=["train"]),
+        "profile": datasets.profile_datasets(splits.withColumnRenamed("split", "dataset"), SPLITS),
         "levels": datasets.levels_by_split(splits),
         "leakage": datasets.shared_texts(splits),
     }

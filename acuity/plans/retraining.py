@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acuity import __version__
 from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
+from acuity.operators.datasets import in_splits
 from acuity.plans.evaluation import gate_report_file, metric_report_path, run_evaluation
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.plans.splitting import find_labeled, run_split
@@ -114,7 +115,7 @@ class _Run:
 
     def train(self, store: StageStore, splits: StageOutput) -> StageOutput:
         def work(path: str) -> dict[str, Any]:
-            rows = self._rows(splits, "train")
+            rows = in_splits(self._rows(splits), ["train"])
             return asdict(run_training(rows, self.stop_words, f"{path}/{MODEL_FILE}", self.settings, self.version))
 
         inputs = {
@@ -131,7 +132,7 @@ class _Run:
     ) -> StageOutput:
         def work(path: str) -> dict[str, Any]:
             model = TextClassifier.load(self.spark, f"{trained.path}/{MODEL_FILE}")
-            metrics = run_evaluation(model, {split: self._rows(splits, split)}, path).first()
+            metrics = run_evaluation(model, self._rows(splits), [split], path).first()
             return {"n_rows": metrics.n_samples, "macro_f1": metrics.macro_f1, "urgent_recall": metrics.urgent_recall}
 
         return store.run(f"evaluate_{split}", {"splits": splits.path, "model": trained.path, **other_inputs}, work)
@@ -143,6 +144,6 @@ class _Run:
 
         return store.run("quality_gate", {"metrics": validated.path, "settings": asdict(self.settings.gate)}, work)
 
-    def _rows(self, splits: StageOutput, split: str) -> DataFrame:
+    def _rows(self, splits: StageOutput) -> DataFrame:
         reader = self.spark.read.schema("medical_abstract string, triage_level string, split string")
-        return reader.parquet(f"{splits.path}/rows").where(f"split = '{split}'")
+        return reader.parquet(f"{splits.path}/rows")

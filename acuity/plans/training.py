@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.functions.terms import Vocabulary
+from acuity.levels import EVALUATION_SPLITS
 from acuity.models import portable
 from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
 from acuity.models.linear import fit_linear
 from acuity.models.network import NetworkFit, fit_network
-from acuity.operators.datasets import require_datasets
+from acuity.operators.datasets import by_split, in_splits, require_datasets
 from acuity.operators.features import learn_vocabulary
 from acuity.operators.splitting import LevelCounts
 from acuity.plans.evaluation import measure, metric_report
@@ -80,14 +81,17 @@ def run_training(
 
 
 def run_network_training(
-    train: DataFrame,
-    evaluation_splits: Mapping[str, DataFrame],
+    rows: DataFrame,
     stop_words: tuple[str, ...],
     folder: str,
     settings: Settings = Settings(),
+    measure_on: Sequence[str] = EVALUATION_SPLITS,
 ) -> NetworkFit:
-    """Fit and save the neural challenger, with a JSON report of its training and its figures on each given split."""
-    spark = train.sparkSession
+    """Fit the neural challenger on the train split of `rows`, and save it with a JSON report.
+
+    The report has the settings, every pass, and the model's figures on the splits it is to `measure_on`.
+    """
+    spark, train = rows.sparkSession, in_splits(rows, ["train"])
     started = time.perf_counter()
     fit = fit_network(train, *_prepare(train, stop_words, settings), settings.network)
     report = {
@@ -100,27 +104,26 @@ def run_network_training(
         "settings": {"features": asdict(settings.features), "network": asdict(settings.network)},
     }
     fit.model.save(spark, f"{folder}/{NETWORK_NAME}.npz")
-    if evaluation_splits:
-        measured = measure(fit.model, evaluation_splits).collect()
+    if measure_on:
+        measured = measure(fit.model, rows, measure_on).collect()
         report.update((row.split, metric_report(NETWORK_NAME, row)) for row in measured)
     files.write_json(spark, f"{folder}/{NETWORK_NAME}.json", report)
     return fit
 
 
 def compare_candidates(
-    train: DataFrame,
-    validation: DataFrame,
+    rows: DataFrame,
     stop_words: tuple[str, ...],
     folder: str,
     settings: Settings = Settings(),
     version: str = DEFAULT_VERSION,
 ) -> list[Candidate]:
-    """Fit both kinds of model, save each under its name and version, and write one report on them all.
+    """Fit both kinds of model on the train split, save each under its name and version, and report on validation.
 
     They share one vocabulary, and the time it took counts towards each. The test split plays no part.
     """
-    spark = train.sparkSession
-    require_datasets({"validation": validation})
+    spark, train = rows.sparkSession, in_splits(rows, ["train"])
+    require_datasets(by_split(rows, ["validation"]))
     started = time.perf_counter()
     counts, vocabulary = _prepare(train, stop_words, settings)
     vocabulary_seconds = time.perf_counter() - started
@@ -134,7 +137,7 @@ def compare_candidates(
         started = time.perf_counter()
         model = replace(fit(), version=version)
         seconds = vocabulary_seconds + time.perf_counter() - started
-        metrics = measure(model, {"validation": validation}).first()
+        metrics = measure(model, rows, ["validation"]).first()
         candidate = Candidate(
             model=name,
             version=version,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acuity.functions.sql import one_of
-from acuity.levels import EVALUATION_SPLITS
+from acuity.levels import EVALUATION_SPLITS, SPLITS
 from acuity.operators import datasets, sampling, splitting
+from acuity.operators.frames import union_all
 from acuity.plans.splitting import run_split
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import split_rows
@@ -39,7 +39,9 @@ def split_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_training_input(spark: SparkSession, tables: str) -> DataFrame:
     """Each dataset against what training or evaluation requires, with the first rule it breaks."""
-    return datasets.check_datasets(_datasets(spark, tables), for_training=["labeled", "train"])
+    labeled = read_as_stored(spark, tables, "labeled_abstracts")
+    splits = datasets.by_split(read_as_stored(spark, tables, "split_abstracts"))
+    return datasets.check_datasets({"labeled": labeled, **splits}, for_training=["labeled", "train"])
 
 
 CHECK_TRAINING_INPUT_SQL = f"""
@@ -58,7 +60,9 @@ FROM (SELECT dataset, unnest(['columns_present', 'not_empty', 'no_nulls', 'level
 
 def split_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Size and quality figures for the labelled table and for each split."""
-    return datasets.profile_datasets(_datasets(spark, tables))
+    labeled = read_table(spark, tables, "labeled_abstracts").selectExpr("*", "'labeled' AS dataset")
+    splits = read_table(spark, tables, "split_abstracts").withColumnRenamed("split", "dataset")
+    return datasets.profile_datasets(union_all([labeled, splits]), ["labeled", *SPLITS])
 
 
 SPLIT_PROFILE_SQL = f"""
@@ -100,7 +104,7 @@ FROM (SELECT *, (SELECT count(*) FROM (SELECT medical_abstract FROM split_abstra
 
 def seeded_sample(spark: SparkSession, tables: str) -> DataFrame:
     """The repeatable sample of 200 rows from each evaluation split that latency checks use."""
-    rows = read_table(spark, tables, "split_abstracts").where(one_of("split", EVALUATION_SPLITS))
+    rows = datasets.in_splits(read_table(spark, tables, "split_abstracts"), EVALUATION_SPLITS)
     drawn = sampling.sample(rows, "row_id", size=200, seed=0, by=["split"])
     return drawn.selectExpr("split", "row_no", "row_id", "medical_abstract", "triage_level")
 
@@ -116,8 +120,3 @@ BALANCED_WEIGHTS_SQL = """
 SELECT row_id, triage_level,
        count(*) OVER () / (count(DISTINCT triage_level) OVER () * count(*) OVER (PARTITION BY triage_level)) AS weight
 FROM split_abstracts WHERE split = 'train'"""
-
-
-def _datasets(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    splits = datasets.by_split(read_as_stored(spark, tables, "split_abstracts"))
-    return {"labeled": read_as_stored(spark, tables, "labeled_abstracts"), **splits}

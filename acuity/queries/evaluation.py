@@ -9,7 +9,6 @@ from acuity.functions.text import is_blank
 from acuity.levels import EVALUATION_SPLITS, PROBABILITY_COLUMNS
 from acuity.operators import backends, gate, metrics
 from acuity.operators.corpus import union_tagged
-from acuity.operators.datasets import by_split
 from acuity.operators.splitting import clean_rows
 from acuity.plans.evaluation import compare_backends, gate_report_table, load_metric_reports, measure, run_evaluation
 from acuity.queries import sql_parts as sql
@@ -64,8 +63,8 @@ FROM {sql.scored_by("v2", "texts")}"""
 
 def evaluate_model(spark: SparkSession, tables: str) -> DataFrame:
     """The evaluation job: the served model's figures on the validation and test splits."""
-    splits = by_split(read_table(spark, tables, "split_abstracts"), EVALUATION_SPLITS)
-    return run_evaluation(stored_model(spark, tables), splits, workspace(spark, "evaluation")).selectExpr(
+    model, rows = stored_model(spark, tables), read_table(spark, tables, "split_abstracts")
+    return run_evaluation(model, rows, EVALUATION_SPLITS, workspace(spark, "evaluation")).selectExpr(
         "split", "n_samples", *metrics.HEADLINE_METRICS, "urgent_recall", "to_json(matrix) AS confusion_matrix"
     )
 
@@ -105,8 +104,9 @@ FROM pairs"""
 
 def compare_model_versions(spark: SparkSession, tables: str) -> DataFrame:
     """The stored model before and after its last retraining, on the same validation and test rows."""
-    splits = by_split(read_table(spark, tables, "split_abstracts"), EVALUATION_SPLITS)
-    measured = {version: measure(stored_model(spark, tables, version), splits) for version in ("v1", "v2")}
+    rows = read_table(spark, tables, "split_abstracts")
+    models = (stored_model(spark, tables, version) for version in ("v1", "v2"))
+    measured = {model.version: measure(model, rows, EVALUATION_SPLITS) for model in models}
     return union_tagged(measured, "model_version").selectExpr(
         "model_version", "split", "n_samples", *metrics.HEADLINE_METRICS, "urgent_recall"
     )

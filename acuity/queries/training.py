@@ -7,13 +7,12 @@ from dataclasses import asdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from acuity.functions.sql import one_of
 from acuity.functions.terms import Analyzer
 from acuity.levels import EVALUATION_SPLITS, SPLITS, SUFFIXES
 from acuity.models import portable
 from acuity.models.classifier import TextClassifier
 from acuity.operators import features
-from acuity.operators.datasets import by_split
+from acuity.operators.datasets import in_splits
 from acuity.operators.frames import constant_rows
 from acuity.plans.distillation import run_distillation
 from acuity.plans.evaluation import compare_backends
@@ -93,19 +92,14 @@ def portable_model_parity(spark: SparkSession, tables: str) -> DataFrame:
 def train_mlp(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the neural challenger, and score the validation and test splits."""
     rows = read_table(spark, tables, "split_abstracts")
-    fit = run_network_training(
-        split_rows(spark, tables, "train"),
-        by_split(rows, EVALUATION_SPLITS),
-        stop_words(spark, tables),
-        workspace(spark, "network"),
-    )
-    return fit.model.predict(rows.where(one_of("split", EVALUATION_SPLITS))).drop("medical_abstract")
+    fit = run_network_training(rows, stop_words(spark, tables), workspace(spark, "network"))
+    return fit.model.predict(in_splits(rows, EVALUATION_SPLITS)).drop("medical_abstract")
 
 
 def mlp_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """The challenger's loss and held-out accuracy pass by pass, until that accuracy stalls."""
-    train = split_rows(spark, tables, "train")
-    fit = run_network_training(train, {}, stop_words(spark, tables), workspace(spark, "network"))
+    rows = read_table(spark, tables, "split_abstracts")
+    fit = run_network_training(rows, stop_words(spark, tables), workspace(spark, "network"), measure_on=())
     return constant_rows(
         spark,
         "epoch int, n_fit bigint, n_holdout bigint, loss double, holdout_accuracy double, is_best boolean",
@@ -115,8 +109,8 @@ def mlp_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
     """The linear model against the neural challenger: quality on validation, training time and size."""
-    train, validation = split_rows(spark, tables, "train"), split_rows(spark, tables, "validation")
-    candidates = compare_candidates(train, validation, stop_words(spark, tables), workspace(spark, "candidates"))
+    rows = read_table(spark, tables, "split_abstracts")
+    candidates = compare_candidates(rows, stop_words(spark, tables), workspace(spark, "candidates"))
     return spark.createDataFrame(pa.Table.from_pylist([asdict(candidate) for candidate in candidates]))
 
 

@@ -20,7 +20,7 @@ from acuity.sources.tables import read_table
 from tests.awkward_rows import report
 from tests.support import frame
 
-SCHEMA = "medical_abstract string, triage_level string"
+SCHEMA = "medical_abstract string, triage_level string, split string"
 DISABLED = GateSettings(enabled=False, min_macro_f1=None, min_urgent_recall=None)
 
 
@@ -34,7 +34,7 @@ class Parrot:
 
 
 def rows_with(spark, matrix):
-    cells = [((LEVELS[j], LEVELS[i]), n) for i, counts in enumerate(matrix) for j, n in enumerate(counts)]
+    cells = [((LEVELS[j], LEVELS[i], "validation"), n) for i, row in enumerate(matrix) for j, n in enumerate(row)]
     return frame(spark, SCHEMA, [row for row, n in cells for _ in range(n)])
 
 
@@ -48,7 +48,7 @@ def rows_with(spark, matrix):
     ],
 )
 def test_a_report_follows_from_the_confusion_matrix(spark, tmp_path, matrix, headline):
-    run_evaluation(Parrot(), {"validation": rows_with(spark, matrix)}, str(tmp_path))
+    run_evaluation(Parrot(), rows_with(spark, matrix), ["validation"], str(tmp_path))
     written = json.loads((tmp_path / "validation_metrics.json").read_text("utf-8"))
     recalls = [counts[i] / max(sum(counts), 1) for i, counts in enumerate(matrix)]
     assert [written[name] for name in HEADLINE_METRICS] == headline
@@ -60,10 +60,10 @@ def test_a_report_follows_from_the_confusion_matrix(spark, tmp_path, matrix, hea
     assert verdict["passed"] == (min(headline[-1], recalls[-1]) >= 0.7)
 
 
-@pytest.mark.parametrize("rows", [[], [(NORMAL, "unknown")], [(None, NORMAL)]])
+@pytest.mark.parametrize("rows", [[(NORMAL, NORMAL, "train")], [(NORMAL, "unknown", "test")], [(None, NORMAL, "test")]])
 def test_a_broken_split_gets_no_report(spark, tmp_path, rows):
     with pytest.raises(DataError):
-        run_evaluation(Parrot(), {"test": frame(spark, SCHEMA, rows)}, str(tmp_path))
+        run_evaluation(Parrot(), frame(spark, SCHEMA, rows), ["test"], str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 

@@ -162,7 +162,8 @@ def test_network_training_is_the_same_for_any_layout_and_merge_tree(separable, m
 
 
 def test_the_network_is_saved_with_a_report(spark, separable, tmp_path):
-    fit = run_network_training(separable, {"test": separable}, (), str(tmp_path), Settings(network=QUICK_NETWORK))
+    rows = separable.selectExpr("*", "explode(array('train', 'test')) AS split")
+    fit = run_network_training(rows, (), str(tmp_path), Settings(network=QUICK_NETWORK), measure_on=["test"])
     report = json.loads((tmp_path / "mlp_tfidf.json").read_text("utf-8"))
     assert (report["n_passes"], report["test"]["accuracy"], report["settings"]["network"]["seed"]) == (4, 1, 42)
     saved = TextClassifier.load(spark, f"{tmp_path}/mlp_tfidf.npz")

@@ -53,7 +53,7 @@ def test_spark_expressions_agree_with_plain_python(spark):
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.none() | st.sampled_from(SAMPLES) | st.text("aAbΣİé́_²-. \n\x1f\xa0", max_size=30), max_size=8),
+    st.lists(st.none() | st.sampled_from(SAMPLES) | st.text("aAbΣİé\u0301_²-. \n\x1f\xa0", max_size=30), max_size=8),
     st.sampled_from([(1, 1), (1, 2), (2, 2), (2, 4)]),
     st.integers(0, 2),
 )
