@@ -15,9 +15,11 @@ from acuity.cli.commands import Commands
 from acuity.errors import GateRejection
 from acuity.session import build_session
 from acuity.settings import Settings, require
+from acuity.sources.files import TABLE_ENTRY
 
-EXIT_REJECTED = 1
+# Python itself exits with 1 on a crash, which a scheduler may retry. These two are not worth retrying.
 EXIT_BAD_INPUT = 2
+EXIT_REJECTED = 3
 
 INPUT_OPTIONS = ("input", "corpus", "conditions", "lexicon", "train", "test", "labels", "model", "other", "metrics")
 
@@ -44,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _require_separate_output(options: Namespace) -> None:
-    """Spark clears an output before it reads its inputs, so writing over one of them would lose it."""
+    """Spark clears an output before it reads, so it must not be an input or the table that an input is part of."""
     paths = {name: posixpath.normpath(value) for name, value in vars(options).items() if isinstance(value, str)}
-    for name in INPUT_OPTIONS:
-        require(name not in paths or paths[name] != paths.get("output"), f"--output must differ from --{name}")
+    for name in paths.keys() & INPUT_OPTIONS:
+        table = paths[name]
+        while table != paths.get("output") and TABLE_ENTRY.match(posixpath.basename(table)):
+            table = posixpath.dirname(table)
+        require(table != paths.get("output"), f"--output would overwrite --{name}")

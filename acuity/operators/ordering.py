@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from acuity.functions.sql import array, exprs, literal, one_of
 from acuity.operators.frames import parallelism
 
+# Several ranges per task even out the sizes of tasks, and many samples per range even out the sizes of ranges.
 RANGES_PER_TASK = 8
+MAX_RANGE_BITS = 16
 SAMPLES_PER_RANGE = 64
 MAX_SAMPLE_SIZE = 500_000
-MAX_RANGE_BITS = 16
+
+# The most keys that `pick_late` puts into a filter. With more winners it picks in a single step.
 MAX_SHORTLIST = 10_000
 
 

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A shard's weights then come back with its task, without a detour through the block store.
+    "spark.task.maxDirectResultSize": "4m",
 }
 
 LOCAL_DEFAULTS = {

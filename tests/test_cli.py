@@ -12,6 +12,7 @@ from acuity.plans.ingest import export_corpus
 from acuity.queries.common import raw_corpus
 from acuity.streaming.monitoring import RequestRates
 from tests.awkward_rows import report
+from tests.support import snapshot
 
 
 @pytest.fixture
@@ -108,6 +109,13 @@ def test_the_exit_status_tells_a_rejection_from_a_bad_input(run, tmp_path):
     assert json.loads((tmp_path / "gate.json").read_text("utf-8"))["failures"] == ["macro_f1"]
 
 
+def test_an_output_may_not_replace_the_table_that_is_being_read(spark, run, small_tables, tmp_path):
+    spark.read.parquet(f"{small_tables}/split_abstracts.parquet").write.parquet(f"{tmp_path}/rows", partitionBy="split")
+    before = snapshot(tmp_path)
+    run(f"convert --input {tmp_path}/rows/split=test --output {tmp_path}/rows/", cli.EXIT_BAD_INPUT)
+    assert snapshot(tmp_path) == before
+
+
 def first_row(dataset):
     parts = (part.read_text("utf-8").splitlines(keepends=True) for part in sorted(Path(dataset).glob("*.csv")))
     return next(row for lines in parts for row in csv.DictReader(lines))

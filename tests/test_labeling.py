@@ -1,5 +1,7 @@
 """The teacher hook, the three-level rule, and the labelling job through trials, stops and restarts."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -13,9 +15,11 @@ from acuity.plans.splitting import find_labeled
 from acuity.queries import labeling as queries
 from acuity.settings import LabelingSettings
 from acuity.sources.checkpoint import Checkpoint
+from tests.awkward_rows import ROWS
 from tests.support import TeacherSpy, assert_same, frame, records, rows_of, run_sql, snapshot
 
 TEXTS = sorted(f"case {i} is {('severe', 'mild', 'unclear')[i % 3]}" for i in range(120))
+PENDING_ROWS = f"FROM ({queries.LABEL_CORPUS_SQL}) SEMI JOIN ({queries.PENDING_TEXTS_SQL}) USING (medical_abstract)"
 
 
 @pytest.fixture(scope="module")
@@ -154,10 +158,23 @@ def test_the_pilot_scores_sixty_distinct_texts_at_its_own_length_limit(spark, sm
         assert row["was_truncated"] or row["urgent_score"] == scores[row["medical_abstract"], "LABEL_1"]
 
 
+def test_the_pilot_of_a_tiny_corpus_has_every_text_scored_within_256_tokens(spark, awkward_tables):
+    cues = {word: cue for word, _, cue in ROWS["lexicon"]}
+    expected = {}
+    for text in {row[-1].strip() for row in ROWS["raw_abstracts"] if row[-1] is not None}:
+        pull = sum(cues.get(token, 0) for token in re.findall(r"\w\w+", text.lower())[:254])
+        expected[text] = (abs(pull) + pull + 20) / (2 * abs(pull) + 40)
+    pilot = queries.teacher_pilot(spark, awkward_tables)
+    assert sorted(pilot.select("medical_abstract", "urgent_score").collect()) == sorted(expected.items())
+
+
+def test_a_trial_with_few_pending_texts_labels_them_all(spark, awkward_tables):
+    assert_same(queries.label_corpus_trial(spark, awkward_tables).drop("row_no"), run_sql(awkward_tables, PENDING_ROWS))
+
+
 def test_the_trial_query_labels_a_hundred_pending_texts_like_the_full_job(spark, tables):
     trial = records(queries.label_corpus_trial(spark, tables))
-    statement = f"FROM ({queries.LABEL_CORPUS_SQL}) SEMI JOIN ({queries.PENDING_TEXTS_SQL}) USING (medical_abstract)"
-    pending = {row["medical_abstract"]: row for row in records(run_sql(tables, statement))}
+    pending = {row["medical_abstract"]: row for row in records(run_sql(tables, PENDING_ROWS))}
     assert sorted(row.pop("row_no") for row in trial) == list(range(100))
     assert all(row == pending.pop(row["medical_abstract"]) for row in trial)
 
