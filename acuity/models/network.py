@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,14 @@ from acuity.operators.features import feature_vectors
 from acuity.operators.frames import cached
 from acuity.operators.sampling import draw
 from acuity.operators.splitting import LevelCounts, deal, hold_out
-from acuity.settings import NetworkSettings
+from acuity.settings import NetworkSettings, require
 
 # 3,200 rows make 4 shards of 800, and 200 million make 1,000 shards of 200,000.
 ROWS_PER_SQUARED_SHARD = 200
 
+# Every task gets a copy of the network, whose size depends on the settings alone and never on the rows.
+MAX_WEIGHTS = 50_000_000
+
 # Shard results are summed in a tree, so that no step takes in more than this.
 MAX_MERGE_BYTES = 64 * 1024**2
 
@@ -81,6 +85,8 @@ def fit_network(train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, s
     n_rows, n_fit = sum(counts.values()), sum(quotas["fit"].values())
     n_holdout = n_rows - n_fit
     sizes = (len(vocabulary), *settings.hidden_units, len(LEVELS))
+    n_weights = sum(map(math.prod, pairwise(sizes)))
+    require(n_weights <= MAX_WEIGHTS, f"a network of {n_weights} weights is too large; lower max_features or the units")
     n_shards = shard_count(n_rows)
     settings = replace(settings, learning_rate=shard_learning_rate(n_fit, n_shards, settings))
 

@@ -8,15 +8,17 @@ from pyspark import TaskContext
 from acuity.levels import LEVELS
 from acuity.models import network
 from acuity.models.teacher import Teacher
-from acuity.operators import frames
+from acuity.operators import frames, ordering
 from acuity.operators.corpus import attach_names
 from acuity.operators.features import learn_vocabulary
 from acuity.plans.labeling import LabelingFolder, run_labeling
 from acuity.queries.catalog import all_queries
-from acuity.queries.common import default_teacher, raw_corpus
+from acuity.queries.common import default_teacher, raw_corpus, stored_model
+from acuity.queries.inspection import TOP_PER_LEVEL_SQL, top_per_level
 from acuity.queries.labeling import LABEL_CORPUS_SQL
 from acuity.settings import FeatureSettings, NetworkSettings
-from tests.support import assert_same, frame, run_sql
+from acuity.streaming.serving import PredictionService
+from tests.support import assert_same, at, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -74,6 +76,28 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, awkward_table
     assert_same(large, small)
 
 
+def test_a_delivery_too_large_to_broadcast_is_still_checked_for_redeliveries(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    service = PredictionService(spark, str(tmp_path), stored_model(spark, awkward_tables))
+    for batch_id, ids in enumerate([(1, 2), (2, 3, 3)]):
+        service.serve(frame(spark, "predict_requests", [(i, at(i), '{"text": "mild"}') for i in ids]), batch_id)
+    assert rows_of(service.read().select("request_id")) == [(1,), (2,), (3,)]
+
+
+def test_too_many_winners_for_a_filter_are_picked_in_one_step(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SHORTLIST", 3)
+    assert_same(top_per_level(spark, awkward_tables), run_sql(awkward_tables, TOP_PER_LEVEL_SQL))
+
+
+def test_a_network_too_large_to_broadcast_is_refused(spark):
+    train = frame(spark, "medical_abstract string, triage_level string", [("ab", level) for level in LEVELS])
+    vocabulary = learn_vocabulary(train, 3, (), FeatureSettings(max_df=1))
+    with pytest.raises(ValueError, match="too large"):
+        network.fit_network(train, dict.fromkeys(LEVELS, 1), vocabulary, NetworkSettings(hidden_units=(10**4, 10**4)))
+
+
 def test_labelling_survives_the_failure_of_every_first_task_attempt(spark, awkward_tables, tmp_path):
     real = default_teacher(spark, awkward_tables)
 
