@@ -153,7 +153,7 @@ def block_budgets(strata: DataFrame, share: float, level: float) -> DataFrame:
         .selectExpr("*", "exp(log_term - max(log_term) OVER (PARTITION BY group)) AS term")
         .selectExpr("*", f"sum(term) {rising} / sum(term) OVER (PARTITION BY group) AS tail")
         .groupBy("group", "n")
-        .agg(F.count_if(F.col("tail") <= level).alias("blocks"))
+        .agg(F.expr(f"min(k) FILTER (WHERE tail > {level}D) AS blocks"))
     )
 
 
