@@ -5,12 +5,14 @@ A ragged array is a flat array of values with `bounds`: item i is `values[bounds
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,6 +101,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, end - start)
 
 
+def sliced_udf(function: Callable[[pa.RecordBatch], pa.Array], result_type: str, **columns: Column) -> Column:
+    """A column that `function` computes from slices of the named columns, of which one is `text`.
+
+    The table's other columns stay in the JVM.
+    """
+
+    def by_slice(rows: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch) for batch in slices([pa.RecordBatch.from_struct_array(rows)])])
+
+    return F.arrow_udf(by_slice, result_type)(F.struct(*(column.alias(name) for name, column in columns.items())))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by `keys` so that no group is divided, and give the groups' bounds in each.
 

@@ -7,29 +7,111 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acuity.llm import line_dedup, packing, quality_rules, sentence_pieces
+from acuity.llm import (
+    html_extraction,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    passage_dedup,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    site_quality,
+)
+from acuity.llm.near_links import Similarity
+from acuity.llm.secret_scan import BASE_PATTERNS
 from acuity.llm.tokens import vocabulary_path
 from acuity.sources.tables import read_as_stored
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The documents have no URL. Their source stands for the host, and their language for the section within it.
+DOCUMENT_SITES = site_quality.Sites(host="source", path="lang")
+
 
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_as_stored(spark, tables, "documents").select("doc_id", "text")
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies, at 85% of its three-word shingles, and whether it is the one kept."""
+    groups = near_dedup.near_duplicate_groups(_texts(spark, tables), Similarity(shingle_words=3, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+    WITH RECURSIVE words AS (
+        SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                    'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
+    shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+        FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 2, 1)),
+    sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    shared AS (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL),
+    links AS (
+        SELECT one, other FROM shared JOIN sizes a ON one = a.doc_id JOIN sizes b ON other = b.doc_id
+        WHERE 100 * n >= 85 * (a.size + b.size - n)),
+    reach AS (
+        SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+    SELECT doc_id, size AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+    FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, size
+"""
+
+
 def sentence_piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SentencePiece ids, verified against the native library and by decoding them again."""
     return sentence_pieces.encode_documents(_texts(spark, tables), vocabulary_path(PIECE_MODEL), verify=True)
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without the site's template."""
+    extracted = html_extraction.extract_main_text(read_as_stored(spark, tables, "pages"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth embedding, the 20 among all the others with which it has the largest inner products."""
+    vectors = read_as_stored(spark, tables, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those that the fixed patterns find."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
+
+    counts = [f"bigint(size(filter(findings, one -> one.kind = '{kind}'))) AS n_{kind}" for kind in BASE_PATTERNS]
+    base = listed(f"filter(findings, one -> one.kind != '{secret_scan.NOVEL}')")
+    found = secret_scan.find_secrets(_texts(spark, tables))
+    return found.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{listed('findings')} AS spans")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is to be good, by its text, by its site and by both, and whether it is kept."""
+    docs, labels = read_as_stored(spark, tables, "documents"), read_as_stored(spark, tables, "labels")
+    scores = site_quality.score_documents(docs, labels, DOCUMENT_SITES)
+    return scores.selectExpr("* EXCEPT (row)", f"probability >= {site_quality.MIN_PROBABILITY} AS kept")
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(_texts(spark, tables), vocabulary_path(BYTE_BPE))
     return packing.place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
+def deduplicated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier document holds, and what was cut."""
+    return passage_dedup.cut_shared_passages(_texts(spark, tables))
+
+
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's measures, and whether it passes the rules as calibrated for its language."""
     docs, labels = read_as_stored(spark, tables, "documents"), read_as_stored(spark, tables, "labels")
