@@ -19,6 +19,9 @@ from acuity.operators.frames import parallelism
 
 LINKS_PER_PART = 500_000
 
+_STAR = "node long, other long, component long"
+_CHECKSUM = "sum(CAST(xxhash64(node, other, component) AS decimal(20)))"
+
 
 def connected_components(links: DataFrame, n_links: int, shelf: Shelf) -> DataFrame:
     """From about `n_links` rows (`node`, `other`): each `node` with the smallest that it reaches, its `component`.
@@ -30,11 +33,8 @@ def connected_components(links: DataFrame, n_links: int, shelf: Shelf) -> DataFr
     previous = None
     for number in count():
         dealt = links.select("node", "other", node_part.alias("node_part"), other_part.alias("other_part"))
-        stars, summary = shelf.put_measured(
-            f"pass-{number}",
-            dealt.repartitionById(n_parts, "node_part").mapInArrow(_merge_part, "node long, other long, component long"),
-            checksum="sum(decimal(0) + xxhash64(node, other, component))",
-        )
+        merged = dealt.repartitionById(n_parts, "node_part").mapInArrow(_merge_part, _STAR)
+        stars, summary = shelf.put_measured(f"pass-{number}", merged, checksum=_CHECKSUM)
         if summary == previous:
             return stars.select("node", "component")
         previous = summary

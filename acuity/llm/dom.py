@@ -41,6 +41,7 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = (" /", '"/', "'/")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -78,7 +79,7 @@ def read_page(html: str | None) -> Page:
                 reader.end_block()
             if is_end:
                 reader.end(tag)
-            elif tag not in VOID and (tag in BREAKS or not attributes.endswith((" /", '"/', "'/")) and attributes != "/"):
+            elif tag not in VOID and (tag in BREAKS or not f" {attributes}".endswith(_SELF_CLOSING)):
                 reader.start(tag, attributes)
         if text:
             reader.add_text(text)
@@ -151,6 +152,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if values.keys().isdisjoint(("class", "id", "role", "style", "hidden", "aria-hidden")):
         return tag, False
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    words = [word.lower() for name in names if not name.startswith(LAYOUT_PREFIXES) for word in _NAME_WORD.findall(name)]
+    own_names = " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES))
+    words = [word.lower() for word in _NAME_WORD.findall(own_names)]
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return " ".join([tag, *words]), bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words)

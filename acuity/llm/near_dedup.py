@@ -128,8 +128,8 @@ def _link_members(
     links, n_links = confirmed("leader_links", _seats_with_leaders(followers))
     components = connected_components(links, n_links, shelf.section("around_leaders"))
 
-    sized = followers.where("size > 2").select(*BUCKET, "doc_id").join(profiles.select("doc_id", "n_shingles"), "doc_id")
-    rest = shelf.put("rest", _with_component(sized, components))
+    sized = followers.where("size > 2").join(profiles.select("doc_id", "n_shingles"), "doc_id")
+    rest = shelf.put("rest", _with_component(sized.drop("size", "leader"), components))
     layouts, figures = shelf.put_measured("layouts", _layouts(rest, block_size), most_rows="nvl(max(n_rows), 0)")
     if not figures["most_rows"]:
         return components

@@ -44,6 +44,8 @@ QUERIES_PER_BLOCK = 512
 _FIRST_VERIFIED = 128
 _ROUNDING = 1e-12
 _TILE = ["cell", "shard", "block"]
+_VISIT = "cell long, query_id long, embedding array<double>, floor double"
+_FOUND = "query_id long, vec_id array<long>, score array<double>"
 
 
 @dataclass(frozen=True)
@@ -109,19 +111,18 @@ def build_index(vectors: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0) -
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
-    """For rows of `vec_id` and `embedding`: the best `k` rows of another id, as `query_id`, `rank`, `vec_id`, `score`."""
+    """For each `vec_id` and `embedding`: its best `k` other rows, as `query_id`, `rank`, `vec_id` and `score`."""
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and confidence strictly between 0 and 1")
     searcher = _Searcher(index.projection, index.cells, k, chi_square_quantile(confidence, PROJECTIONS))
     shelf = Shelf.lasting(queries.sparkSession, "vector-search")
-    visit_schema = "cell long, query_id long, embedding array<double>, floor double"
 
     asked = _usable(queries).selectExpr("vec_id AS query_id", "CAST(embedding AS array<double>) AS embedding")
-    at_home = shelf.put("home_visits", asked.mapInArrow(searcher.home_visits, visit_schema))
+    at_home = shelf.put("home_visits", asked.mapInArrow(searcher.home_visits, _VISIT))
     found_at_home = shelf.put("found_at_home", _best(_visit(index, at_home, searcher), k))
     floors = found_at_home.where(F.col("rank") == k).select("query_id", "score")
     bounded = at_home.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor"))
-    away = shelf.put("other_visits", bounded.mapInArrow(searcher.other_visits, visit_schema))
+    away = shelf.put("other_visits", bounded.mapInArrow(searcher.other_visits, _VISIT))
     return _best(found_at_home.drop("rank").unionByName(_visit(index, away, searcher)), k)
 
 
@@ -219,17 +220,14 @@ def _visit(index: VectorIndex, visits: DataFrame, searcher: _Searcher) -> DataFr
     layout = F.broadcast(settle(shards.join(blocks, "cell")))
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        placed = rows.join(layout, "cell").selectExpr(
-            *rows.columns, f"pmod(xxhash64(1, {key}), n_{own}) AS {own}", f"explode(sequence(0L, n_{other} - 1)) AS {other}"
-        )
+        place, facing = f"pmod(xxhash64(1, {key}), n_{own})", f"explode(sequence(0L, n_{other} - 1))"
+        placed = rows.join(layout, "cell").selectExpr(*rows.columns, f"{place} AS {own}", f"{facing} AS {other}")
         # Searching is costly for its bytes, so the number of tasks is not left to adaptive execution.
         return placed.repartition(parallelism(rows.sparkSession), *_TILE)
 
     rows, queries = tiled(index.rows, "vec_id", "shard", "block"), tiled(visits, "query_id", "block", "shard")
     tiles = rows.groupBy(_TILE).cogroup(queries.groupBy(_TILE))
-    found = tiles.applyInArrow(
-        lambda rows, visits: searcher.search_tile(rows, visits), "query_id long, vec_id array<long>, score array<double>"
-    )
+    found = tiles.applyInArrow(lambda rows, visits: searcher.search_tile(rows, visits), _FOUND)
     return found.selectExpr("query_id", "inline(arrays_zip(vec_id, score))")
 
 

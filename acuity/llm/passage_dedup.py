@@ -27,7 +27,9 @@ MIN_WORDS = 50
 SHARD_SIZE = 1000
 
 _ANCHOR = "doc_id long, variant int, key long, position int, least_left int, most_left int"
-_MATCH = "doc_id long, variant int, first_window long, n_windows long, repeated boolean, later boolean, fingerprint long"
+_MATCH = (
+    "doc_id long, variant int, first_window long, n_windows long, repeated boolean, later boolean, fingerprint long"
+)
 _CUT = "n_repeated_words long, n_removed_words long, removed_spans array<struct<start: long, end: long>>, text string"
 
 

@@ -47,7 +47,8 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, thr
         for batch in slices(batches, size=BATCH_SIZE):
             texts = batch["text"].to_pylist()
             ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            columns = {"doc_id": batch["doc_id"], "n_tokens": [*map(len, ids)], "ids": pa.array(ids, pa.list_(pa.int32()))}
+            id_lists = pa.array(ids, pa.list_(pa.int32()))
+            columns = {"doc_id": batch["doc_id"], "n_tokens": [*map(len, ids)], "ids": id_lists}
             if verify:
                 columns["parity"] = _agreement(native.encode(texts, num_threads=threads), ids)
                 columns["round_trip"] = _agreement(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)

@@ -9,7 +9,8 @@ host on the corpus, and where sites do not differ they have no effect.
 Odd rows: a null text is an empty one, and a text without words is always rejected. A null host or path is a site like
 any other. Every row is scored and votes, whatever its id; a labelled id is learned from once. If the labels do not
 show both classes, there is nothing to learn, and every text with words is kept with a probability of 1. A document
-exactly on the threshold is kept. Length has no limit, other columns pass through, and an empty table gives an empty one.
+exactly on the threshold is kept. Length has no limit, other columns pass through, and an empty table gives an empty
+one.
 """
 
 from __future__ import annotations
@@ -71,13 +72,14 @@ class SitePriors:
 def score_documents(
     docs: DataFrame, labels: DataFrame, sites: Sites, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
-    """Per row: `doc_id`, the classifier's `text_probability`, the `site_prior`, their joint `probability`, and the `row`.
+    """Per row: `doc_id`, the classifier's `text_probability`, the `site_prior`, their joint `probability`, and `row`.
 
     The classifier is fitted on at most `max_training_rows` of the labelled documents, drawn by a hash of their ids.
     """
-    rows = identified(docs, sites.column, F.struct("*").alias("row")).withColumn("has_words", F.col("text").rlike(r"\S"))
+    rows = identified(docs, sites.column, F.struct("*").alias("row"))
+    rows = rows.withColumn("has_words", F.col("text").rlike(r"\S"))
+    features = sliced_udf(lambda batch: matrix_to_binary(shape_features(batch["text"])), "binary", text=F.col("text"))
     with Shelf.temporary(docs.sparkSession, "quality-features") as shelf:
-        features = sliced_udf(lambda batch: matrix_to_binary(shape_features(batch["text"])), "binary", text=F.col("text"))
         described = shelf.put("features", rows.select("doc_id", "site", features.alias("features")))
         classifier = _train(described, labels, max_training_rows, shelf)
         if classifier is None:
@@ -133,7 +135,8 @@ def site_priors(votes: DataFrame) -> SitePriors:
     by_host = paths.groupBy("host").agg(*exprs(excess, "sum(n) - sum(n * n) / sum(n) AS leverage"))
     (between_paths,) = by_host.selectExpr("greatest(try_divide(sum(excess), sum(leverage)), 0D)").first()
 
-    paths = paths.selectExpr("*", f"1 / ({literal(between_paths)} + {within} / n) AS weight", "weight * total / n AS pull")
+    precision = f"1 / ({literal(between_paths)} + {within} / n)"
+    paths = paths.selectExpr("*", f"{precision} AS weight", "weight * total / n AS pull")
     hosts, spread = shelf.put_measured(
         "hosts",
         paths.groupBy("host").agg(*exprs("sum(weight) AS host_weight", "sum(pull) AS host_pull")),

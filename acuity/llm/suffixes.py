@@ -75,7 +75,7 @@ class SparseSuffixes:
         )
 
     def with_context(self, texts: pa.RecordBatch) -> Batches:
-        """One row for each of the texts' `anchors`, with the hashes of the words `before` and `after`, nearest first."""
+        """A row for each of the texts' `anchors`, with hashes of the words `before` and `after`, nearest first."""
         words = Words(texts["text"])
         hashes = words.hashes()
         all_anchors, all_texts = _items(texts["anchors"])

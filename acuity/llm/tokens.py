@@ -8,8 +8,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from acuity.llm.arrays import bounds_of
@@ -74,7 +74,7 @@ class TextEncoder:
             self._general = self._general or load_tokenizer(self.definition)
             return np.array(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
         if self._quick is None:
-            self._quick = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+            self._quick = Encoding("bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         return self._quick.encode_to_numpy(text)
 
 

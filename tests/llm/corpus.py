@@ -40,7 +40,8 @@ def words_of(text):
 
 def documents(spark, texts, partitions=3):
     """Texts numbered from 0, or a mapping from id to text."""
-    return frame(spark, DOCUMENTS, texts.items() if isinstance(texts, dict) else enumerate(texts)).repartition(partitions)
+    rows = texts.items() if isinstance(texts, dict) else enumerate(texts)
+    return frame(spark, DOCUMENTS, rows).repartition(partitions)
 
 
 def with_clashing_columns(rows):

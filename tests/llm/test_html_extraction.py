@@ -110,7 +110,8 @@ def test_a_hot_host_odd_rows_and_an_empty_table(spark):
     cases = [(n, f"https://{'www.' * (n % 2)}hot.example/{n}", *page("plain", n)) for n in range(150)]
     cases += [(200 + n, f"http://Small.example:80/{n}", *page("table", n)) for n in range(3)]
     cases += [cases[0], (None, None, *page("semantic", 1)), (300, "no url", *page("classes", 2)), (301, None, None, "")]
-    cases += [(302, "http://big.example", f"<p>{prose(0, 300_000)}", prose(0, 300_000)), (303, "http://x.example", "", "")]
+    cases += [(302, "http://big.example", f"<p>{prose(0, 300_000)}", prose(0, 300_000))]
+    cases += [(303, "http://x.example", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases]).repartition(3))
     rows = records(extract_main_text(pages, cohort_pages=16))
     assert sorted(repr(tuple(row.values())) for row in rows) == sorted(repr((*case[:2], case[3])) for case in cases)

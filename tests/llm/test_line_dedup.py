@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import compress
 
 from acuity.llm import queries
 from acuity.llm.line_dedup import apply_bitmaps, drop_shared_lines, keep_bitmaps
@@ -12,13 +13,14 @@ def brute_force(texts):
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
         keys = [line.strip(" \t\n\v\f\r").translate(ASCII_LOWER) for line in lines]
-        kept.append([line for line, key in zip(lines, keys) if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id])
+        stays = [len(key) < 10 or owners.setdefault(key, doc_id) == doc_id for key in keys]
+        kept.append(list(compress(lines, stays)))
     return kept
 
 
 def test_lines_of_all_kinds_against_brute_force(spark):
     rng = random.Random(0)
-    lines = ["A very Common line", " a very common LINE\r", "\va very common line\f", "a very common line "]
+    lines = ["A very Common line", " a very common LINE\r", "\va very common line\f", "a very common line\xa0"]
     lines += ["Élan is Common", "élan is common", "Élan IS common", "nine char", "ten chars!", "😀" * 9, "😀" * 10, ""]
     texts = [None, "", "\n"]
     for n_lines in [*range(1, 70), 127, 128, 129, 500, 1000]:

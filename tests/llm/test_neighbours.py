@@ -26,7 +26,7 @@ def recall(found, ids, vectors, k):
     """Against brute force, after checking that the scores are exact and in order."""
     vectors, hits = dict(zip(ids, np.asarray(vectors, float))), 0
     for query_id, neighbours in found.items():
-        scores = {other: math.fsum(vector * vectors[query_id]) for other, vector in vectors.items() if other != query_id}
+        scores = {other: math.fsum(vectors[other] * vectors[query_id]) for other in vectors.keys() - {query_id}}
         assert len(dict(neighbours)) == k and neighbours == sorted(neighbours, key=lambda pair: (-pair[1], pair[0]))
         assert all(score == pytest.approx(scores[other], abs=1e-12) for other, score in neighbours)
         hits += len(dict(neighbours).keys() & sorted(scores, key=lambda other: (-scores[other], other))[:k])
@@ -44,7 +44,8 @@ def test_the_tree_yields_all_points_in_order_and_the_first_ones_early():
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in [(0.95, 16), (0.5, 2), (0.99, 6)]] == [26.296, 1.386, 16.812]
+    cases = [(0.95, 16), (0.5, 2), (0.99, 6)]
+    assert [round(chi_square_quantile(*case), 3) for case in cases] == [26.296, 1.386, 16.812]
 
 
 def test_recall_with_unequal_norms_and_a_vector_that_fills_a_third_of_the_table(spark):
@@ -59,7 +60,8 @@ def test_recall_with_unequal_norms_and_a_vector_that_fills_a_third_of_the_table(
 
 def test_odd_rows_and_an_empty_table(spark):
     usable = [(1, [1, 0]), (2, [2, 5]), (2, [2, 5]), (3, [2]), (4, [-1, 0, 7]), (4, [9, 9])]
-    unusable = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [math.nan, 1]), (9, [math.inf, 1]), (10, []), (None, [1, 1])]
+    unusable = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [math.nan, 1]), (9, [math.inf, 1])]
+    unusable += [(10, []), (None, [1, 1])]
     rows = with_clashing_columns(frame(spark, VECTORS, usable + unusable))
     found = ranked(search(build_index(rows), rows, k=20))
     assert found.keys() == {1, 2, 3, 4} and found[1] == [(2, 2.0), (3, 2.0), (4, -1.0)]

@@ -27,7 +27,7 @@ def brute_force(text):
 
 def test_measures_against_brute_force_without_python_or_a_shuffle(spark):
     rng = random.Random(0)
-    parts = ["a ", "a ", "a ", "b\n", "b\n", "😀#", "\r", "\v", " ", "$<|> ", "\x1c", "\n\n"]
+    parts = ["a ", "a ", "a ", "b\n", "b\n", "😀#", "\r", "\v", "\xa0", "$<|> ", "\x1c", "\n\n"]
     texts = [None, "", *("".join(rng.choices(parts, k=size)) for size in range(120))]
     texts += [f"1 2 3 4 5 {prose(0, n_other)} 1 2 3 4 5" for n_other in (39, 40)]
     measures = measure_documents(frame(spark, "doc_id bigint, text string", enumerate(texts)), stratum="doc_id")

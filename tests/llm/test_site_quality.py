@@ -14,7 +14,8 @@ LABELS = "doc_id bigint, quality int"
 def test_the_variances_of_a_simulated_hierarchy_are_recovered(spark):
     rng = np.random.default_rng(0)
     shares = 0.6 + rng.normal(0, 0.15, (200, 1)) + rng.normal(0, 0.05, (200, 5))
-    rows = [(*site, vote) for site, share in np.ndenumerate(shares) for vote in rng.normal(share, 0.2, rng.integers(1, 40))]
+    sizes = rng.integers(1, 40, shares.shape)
+    rows = [(*site, vote) for site, share in np.ndenumerate(shares) for vote in rng.normal(share, 0.2, sizes[site])]
     votes = frame(spark, "h int, p int, vote double", rows).select(Sites("h", "p").column, "vote")
     priors = site_priors(votes)
     found = priors.mean, *np.sqrt([priors.between_hosts, priors.between_paths, priors.within_paths])
