@@ -111,9 +111,12 @@ def build_index(vectors: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0) -
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
-    """For each `vec_id` and `embedding`: its best `k` other rows, as `query_id`, `rank`, `vec_id` and `score`."""
-    if k < 1 or not 0 < confidence < 1:
-        raise ValueError("k must be positive, and confidence strictly between 0 and 1")
+    """For each `vec_id` and `embedding`: its best `k` other rows, as `query_id`, `rank`, `vec_id` and `score`.
+
+    At a `confidence` of 1 the search never stops early, and is exact.
+    """
+    if k < 1 or not 0 < confidence <= 1:
+        raise ValueError("k must be positive, and confidence above 0 and at most 1")
     searcher = _Searcher(index.projection, index.cells, k, chi_square_quantile(confidence, PROJECTIONS))
     shelf = Shelf.lasting(queries.sparkSession, "vector-search")
 
@@ -126,8 +129,17 @@ def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = C
     return _best(found_at_home.drop("rank").unionByName(_visit(index, away, searcher)), k)
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float | None:
+    """The share of the queries' true neighbours that a search finds, against one that verifies every row."""
+    found = search(index, queries, k, confidence).selectExpr("query_id", "vec_id", "true AS found")
+    compared = search(index, queries, k, confidence=1).join(found, ["query_id", "vec_id"], "left")
+    return compared.selectExpr("try_divide(count(found), count(*))").first()[0]
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """By bisection on the distribution function, which is a finite sum for an even number of degrees."""
+    if probability == 1:
+        return math.inf
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2

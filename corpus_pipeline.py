@@ -6,12 +6,16 @@ is stored before the next reads it. How a stage treats nulls, repeated rows and
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.llm import line_dedup, near_dedup, packing, secret_scan, site_quality
 from acuity.llm.queries import BYTE_BPE, DOCUMENT_SITES
 from acuity.llm.storage import Shelf
 from acuity.llm.tokens import vocabulary_path
+from acuity.session import build_session
+from acuity.sources.files import exists
 from acuity.sources.tables import read_as_stored
 
 
@@ -57,3 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = shelf.put(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine instead of a cluster")
+    options = parser.parse_args()
+    spark = build_session(options.local_cores)
+    if exists(spark, options.output):
+        parser.error(f"{options.output} already exists")
+    packing.assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,7 +7,7 @@ import pytest
 
 from acuity.llm import queries
 from acuity.llm.kd_tree import PointIndex
-from acuity.llm.neighbours import build_index, chi_square_quantile, search
+from acuity.llm.neighbours import build_index, chi_square_quantile, measure_recall, search
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, records
 
@@ -53,8 +53,9 @@ def test_recall_with_unequal_norms_and_a_vector_that_fills_a_third_of_the_table(
     vectors = (rng.standard_normal((1500, 24)) * rng.uniform(0.2, 3, (1500, 1))).astype(np.float32)
     vectors[::3] = 4 * np.sign(vectors[0])
     rows = frame(spark, VECTORS, enumerate(vectors.tolist())).repartition(3)
-    found = ranked(search(build_index(rows, cell_rows=200), rows.where("vec_id % 20 = 0"), k=10))
-    assert len(found) == 75 and recall(found, range(1500), vectors, 10) >= 0.9
+    index, asked = build_index(rows, cell_rows=200), rows.where("vec_id % 20 = 0")
+    found = ranked(search(index, asked, k=10))
+    assert len(found) == 75 and measure_recall(index, asked, k=10) == recall(found, range(1500), vectors, 10) >= 0.9
     assert [other for other, _ in found[0]] == list(range(3, 33, 3))
 
 
