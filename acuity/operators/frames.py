@@ -15,7 +15,6 @@ from acuity.sources.files import size_in_bytes
 
 MAX_BROADCAST_FILES = 32
 MAX_BROADCAST_BYTES = 16 * 1024**2
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[Scalar]]) -> DataFrame:
@@ -69,14 +68,6 @@ def rejoin(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
     return rows.join(results.hint("merge"), key)
 
 
-def narrow_to(stored: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """Cut a large table down to the rows that can match `keys`, ahead of a join with them.
-
-    Few keys are broadcast, so the table is scanned but not shuffled. With many, it is returned as it is.
-    """
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi") if n_keys <= MAX_BROADCAST_KEYS else stored
-
-
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a large shuffle over."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

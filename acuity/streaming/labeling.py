@@ -3,31 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acuity.functions.sql import exprs
 from acuity.models.teacher import Teacher
-from acuity.operators.corpus import gather_provenance, render_provenance, unlisted_rows, with_text_key
-from acuity.operators.frames import narrow_to
+from acuity.operators.corpus import attach_names, render_provenance, unlisted_rows, with_text_key
+from acuity.operators.frames import cached, parallelism
 from acuity.operators.labeling import label_texts
 from acuity.settings import LabelingSettings
 from acuity.sources.tables import LABELED_COLUMNS, LABELED_TYPES, SCHEMAS
-from acuity.streaming.live_table import LiveTable, follow
+from acuity.streaming.following import first_seen, follow
+from acuity.streaming.live_table import BatchLog
 
 # What is settled when a text is first seen: every labelled column but the provenance.
 SCORED_COLUMNS = [name for name in LABELED_COLUMNS if not name.startswith("original_")]
 
-SIGHTINGS_SCHEMA = (
-    f"text_key binary, scored struct<{', '.join(f'{name}: {LABELED_TYPES[name]}' for name in SCORED_COLUMNS)}>, "
-    "conditions array<struct<condition_label: bigint, condition_name: string>>, sources array<string>"
+PROVENANCE_SCHEMA = (
+    "text_key binary, conditions array<struct<condition_label: bigint, condition_name: string>>, sources array<string>"
 )
+SCORED_SCHEMA = ", ".join([PROVENANCE_SCHEMA, *(f"{name} {LABELED_TYPES[name]}" for name in SCORED_COLUMNS)])
+
+MAX_BROADCAST_ADDITIONS = 500_000
 
 
 class LiveLabels:
     """Labels each new text once, and merges later sightings into its provenance.
 
-    A delivery stores one row per text it holds: the text's fingerprint and provenance and, only if the text is new,
-    the text itself with its scores. Known texts are recognised by fingerprint, so stored texts are not read again.
+    The stream's state knows every text's fingerprint and where it was seen, so a delivery reads nothing that is stored.
+    A text is written once, with its scores and its provenance so far. What later deliveries add to that provenance is
+    kept apart, without the text.
     """
 
     def __init__(
@@ -42,35 +47,58 @@ class LiveLabels:
         self.conditions = conditions
         self.teacher = teacher
         self.settings = settings
-        self.sightings = LiveTable(spark, f"{folder}/labeled", SIGHTINGS_SCHEMA, _merge_sightings)
-        self.quarantine = LiveTable(
-            spark, f"{folder}/quarantine", f"{SCHEMAS['raw_abstracts']}, reason string", lambda rows: rows.distinct()
-        )
+        self.scored = BatchLog(spark, f"{folder}/scored", SCORED_SCHEMA)
+        self.additions = BatchLog(spark, f"{folder}/additions", PROVENANCE_SCHEMA)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_abstracts']}, reason string")
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return follow(raw, self.upsert, self.folder, interval)
+        news = first_seen(self._facts(raw), ["fact", "text_key", "row_id", "source_file", "condition_label"])
+        return follow(news, self._upsert, self.folder, interval)
 
     def read(self) -> DataFrame:
-        """The labelled table, as the batch job would give it for all rows delivered so far."""
-        texts = self.sightings.read().selectExpr("scored.*", "conditions", "sources")
+        """The labelled table, as the batch job would give it for all rows delivered so far.
+
+        No text is shuffled while the additions are few enough to broadcast. `read_scores` never needs them.
+        """
+        additions, sets = self.additions.read(), ("conditions", "sources")
+        added = additions.groupBy("text_key").agg(*exprs(*(f"flatten(collect_list({x})) AS more_{x}" for x in sets)))
+        if additions.count() <= MAX_BROADCAST_ADDITIONS:
+            added = F.broadcast(added)
+        united = (f"array_union({x}, nvl(more_{x}, array())) AS {x}" for x in sets)
+        texts = self.scored.read().join(added, "text_key", "left").selectExpr(*SCORED_COLUMNS, *united)
         return render_provenance(texts).selectExpr(*LABELED_COLUMNS)
 
-    def upsert(self, raw: DataFrame, batch_id: int) -> None:
-        """Store one delivery. Its known texts are set to null, which keeps them from the teacher."""
-        self.quarantine.commit(batch_id, unlisted_rows(raw, self.conditions))
-        texts = gather_provenance(raw, self.conditions, self._known_keys(raw) if batch_id else None).selectExpr(
-            "text_key", "conditions", "sources", "if(is_known, NULL, medical_abstract) AS medical_abstract"
-        )
-        scored = f"if(medical_abstract IS NULL, NULL, struct({', '.join(SCORED_COLUMNS)})) AS scored"
-        labeled = label_texts(texts, self.teacher, self.settings)
-        self.sightings.commit(batch_id, labeled.selectExpr("text_key", scored, "conditions", "sources"))
+    def read_scores(self) -> DataFrame:
+        """The labelled table without its provenance, which is all that splitting and training need."""
+        return self.scored.read().selectExpr(*SCORED_COLUMNS)
 
-    def _known_keys(self, raw: DataFrame) -> DataFrame:
-        delivered = with_text_key(raw).select("text_key")
-        return narrow_to(self.sightings.changes().select("text_key"), delivered, raw.count())
+    def _facts(self, raw: DataFrame) -> DataFrame:
+        """What a row tells: that a `text` exists and had a `sighting`, or else that the row is `unlisted`."""
+        rows = with_text_key(attach_names(raw, self.conditions).withColumn("as_sent", F.col("medical_abstract")))
+        facts = "if(condition_name IS NULL, array('unlisted'), if(as_sent != '', array('text', 'sighting'), array()))"
+        return rows.selectExpr("*", f"explode({facts}) AS fact").selectExpr(
+            "fact",
+            "text_key",
+            "if(fact = 'unlisted', row_id, NULL) AS row_id",
+            *(f"if(fact = 'text', NULL, {x}) AS {x}" for x in ("source_file", "condition_label", "condition_name")),
+            "CASE fact WHEN 'text' THEN medical_abstract WHEN 'unlisted' THEN as_sent END AS medical_abstract",
+        )
 
+    def _upsert(self, news: DataFrame, batch_id: int) -> None:
+        with cached(news):
+            # Counting computes the whole batch, so the state moves on even if all of it is already stored.
+            news.count()
+            unlisted = news.where("fact = 'unlisted'").drop("fact", "text_key", "condition_name")
+            self.quarantine.commit(batch_id, unlisted_rows(unlisted, self.conditions))
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    """A text has at most one row per segment, and exactly one of its rows is scored."""
-    united = (f"array_distinct(flatten(collect_list({column}))) AS {column}" for column in ("conditions", "sources"))
-    return sightings.groupBy("text_key").agg(*exprs("any_value(scored, true) AS scored", *united))
+            gathered = exprs(
+                "collect_set(struct(condition_label, condition_name)) FILTER (WHERE fact = 'sighting') AS conditions",
+                "collect_set(source_file) AS sources",
+                "bool_or(fact = 'text') AS is_new",
+                "any_value(medical_abstract, true) AS medical_abstract",
+            )
+            listed = news.where("fact != 'unlisted'").repartition(parallelism(news.sparkSession), "text_key")
+            texts, provenance = listed.groupBy("text_key").agg(*gathered), ("text_key", "conditions", "sources")
+            scored = label_texts(texts.where("is_new"), self.teacher, self.settings)
+            self.scored.commit(batch_id, scored.select(*provenance, *SCORED_COLUMNS))
+            self.additions.commit(batch_id, texts.where("NOT is_new").select(*provenance))

@@ -1,4 +1,4 @@
-"""A Parquet table that a stream keeps current.
+"""Parquet tables that a stream keeps current.
 
 Each micro-batch adds one segment holding only its own changes, named after the batch, and readers merge the
 segments. A delivery therefore costs in proportion to its own size, a late row corrects an old result without any
@@ -7,11 +7,12 @@ state being held for it, and a batch that Spark replays after a crash is not app
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from acuity.errors import DataError
 from acuity.sources import files
@@ -19,17 +20,24 @@ from acuity.sources.tables import read_folders
 
 # Every 8th batch folds the last 8 into one segment, every 64th the last 64, and so on, which keeps segments few.
 FOLD_SPANS = (1, 8, 64, 512, 4096)
+RETENTION_SECONDS = 3600
 
 
-@dataclass(frozen=True)
+@dataclass
 class LiveTable:
-    """`merge` combines rows of several segments and must accept its own output. Without it, rows are only appended."""
+    """`merge` combines rows of several segments and must accept its own output.
+
+    A segment that was folded into another is left for readers that are still at work. After `retention_seconds` it is
+    removed, but only by the run that wrote it.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Callable[[DataFrame], DataFrame]
     partition_by: str | None = None
+    retention_seconds: float = RETENTION_SECONDS
+    _expiry: dict[range, float] = field(default_factory=dict, init=False)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -40,10 +48,6 @@ class LiveTable:
         """The stored rows without merging."""
         return self._rows(self._segments())
 
-    def latest(self) -> DataFrame:
-        """The segment that holds the last committed batch, along with any earlier batches folded into it."""
-        return self._rows(self._segments()[-1:])
-
     def has(self, batch_id: int) -> bool:
         """Whether a batch is a replay of the last one stored. Any other batch must be the next in line."""
         n_stored = sum(map(len, self._segments()))
@@ -57,14 +61,14 @@ class LiveTable:
             return
         span = max(span for span in FOLD_SPANS if (batch_id + 1) % span == 0)
         segment = range(batch_id + 1 - span, batch_id + 1)
-        if span > 1:
-            folded = [earlier for earlier in self._segments() if earlier.start in segment]
+        if folded := [earlier for earlier in self._segments() if earlier.start in segment]:
             rows = self._merged(rows.unionByName(self._rows(folded)))
         rows.write.parquet(self._folder(segment), mode="overwrite", partitionBy=self.partition_by)
         files.commit(self.spark, self._folder(segment))
+        self._expire(segment, folded)
 
     def superseded(self) -> list[str]:
-        """Folders that were folded into later ones. They are left in place for readers that are still at work."""
+        """Folders that were folded into later ones. Those of earlier runs stay until their owner removes them."""
         stored = [f"{self.path}/{name}" for name in files.committed(self.spark, self.path)]
         needed = set(map(self._folder, self._segments()))
         return [folder for folder in stored if folder not in needed]
@@ -89,20 +93,47 @@ class LiveTable:
         return read_folders(self.spark, folders, self.schema, basePath=self.path).drop("batches")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows).selectExpr(*rows.columns) if self.merge else rows
+        return self.merge(rows).selectExpr(*rows.columns)
 
+    def _expire(self, written: range, folded: list[range]) -> None:
+        now = time.monotonic()
+        self._expiry[written] = math.inf
+        self._expiry |= {segment: now + self.retention_seconds for segment in folded if segment in self._expiry}
+        for segment in [segment for segment, expiry in self._expiry.items() if expiry <= now]:
+            file_system, location = files.hadoop_path(self.spark, self._folder(segment))
+            file_system.delete(location, True)
+            del self._expiry[segment]
 
-def follow(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a stream that resumes from its progress in `folder`, which belongs with the tables it writes there.
 
-    With an `interval` such as "5 seconds" it runs until stopped. Without, it ends once it has caught up.
-    """
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+@dataclass(frozen=True)
+class BatchLog:
+    """A table whose rows never change. Each batch is written once, and storing it looks at no earlier rows."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All committed rows, or those of one batch."""
+        names = files.committed(self.spark, self.path) if batch_id is None else [self._name(batch_id)]
+        return read_folders(self.spark, [f"{self.path}/{name}" for name in names], self.schema)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is a replay of the last one stored. Any other batch must be the next in line."""
+        previous, own, following = (
+            files.is_committed(self.spark, f"{self.path}/{self._name(batch_id + step)}") for step in (-1, 0, 1)
+        )
+        if following or batch_id and not previous:
+            raise DataError(f"batch {batch_id} is out of turn in {self.path}, so it is from another stream")
+        return own
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, unless they are already stored."""
+        if not self.has(batch_id):
+            folder = f"{self.path}/{self._name(batch_id)}"
+            rows.write.parquet(folder, mode="overwrite")
+            files.commit(self.spark, folder)
+
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"batch-{batch_id:09d}"

@@ -3,32 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from acuity.functions.clock import MINUTE
+from acuity.functions.clock import DAY, MINUTE, tick_at_or_before
 from acuity.functions.sql import exprs, one_of
 from acuity.operators import scrapes, traffic
-from acuity.streaming.live_table import LiveTable, follow
+from acuity.streaming.following import discard, follow
+from acuity.streaming.live_table import RETENTION_SECONDS, LiveTable
 
 
 class ServiceCounters:
     """The request counter, duration histogram and prediction counter.
 
-    Spark's state store holds one running total per kind of request, and each batch stores the totals it changed.
+    Spark's state on disk holds one running total per kind of request, and each batch stores the totals it changed.
     Every stray path is a kind of its own, unless `known_endpoints` is given: then all others count as `other`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, known_endpoints: Collection[str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        known_endpoints: Collection[str] | None = None,
+        retention_seconds: float = RETENTION_SECONDS,
+    ) -> None:
         schema = (
             "method string, endpoint string, status_code int, triage_level string, n_requests bigint, "
             "n_timed bigint, total_seconds double, buckets array<struct<upper_bound: string, n_at_or_below: bigint>>"
         )
         self.folder = folder
         self.known_endpoints = known_endpoints
-        self.totals = LiveTable(spark, f"{folder}/totals", schema, _newest_totals)
+        self.totals = LiveTable(spark, f"{folder}/totals", schema, _newest_totals, None, retention_seconds)
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         if self.known_endpoints is not None:
@@ -41,8 +49,7 @@ class ServiceCounters:
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         if self.totals.has(batch_id):
-            # The state store moves on only when a batch is computed, so a replayed one is computed and discarded.
-            changed.write.format("noop").mode("append").save()
+            discard(changed)
         else:
             self.totals.commit(batch_id, changed)
 
@@ -54,28 +61,33 @@ class RequestRates:
     however late it is, and yet no state builds up in the stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "window_start timestamp, window_end timestamp, endpoint string, n_requests bigint"
+    def __init__(self, spark: SparkSession, folder: str, retention_seconds: float = RETENTION_SECONDS) -> None:
+        schema = "window_start timestamp, window_end timestamp, endpoint string, n_requests bigint, day bigint"
         self.folder = folder
-        self.counts = LiveTable(spark, f"{folder}/counts", schema, add_up_requests)
+        self.counts = LiveTable(spark, f"{folder}/counts", schema, add_up_requests, "day", retention_seconds)
 
     def start(self, log: DataFrame, interval: str | None = None) -> StreamingQuery:
         return follow(log, self._store, self.folder, interval)
 
-    def read(self) -> DataFrame:
-        return traffic.with_rate(self.counts.read())
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All windows, or those that start at `since` or later, for which the files of earlier days are not opened."""
+        counts = self.counts.read()
+        if since is not None:
+            counts = counts.where((F.col("day") >= int(since.timestamp() // DAY)) & (F.col("window_start") >= since))
+        return traffic.with_rate(counts.drop("day"))
 
     def _store(self, log: DataFrame, batch_id: int) -> None:
-        self.counts.commit(batch_id, traffic.windowed_counts(log))
+        day = F.expr(tick_at_or_before("window_start", DAY))
+        self.counts.commit(batch_id, traffic.windowed_counts(log).withColumn("day", day))
 
 
 class LatestReadings:
     """The newest reading of every scraped series. A late, older sample never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, retention_seconds: float = RETENTION_SECONDS) -> None:
         schema = ", ".join([*(f"{key} string" for key in scrapes.SERIES), "last_ts timestamp", "reading double"])
         self.folder = folder
-        self.samples = LiveTable(spark, f"{folder}/samples", schema, scrapes.newest_samples)
+        self.samples = LiveTable(spark, f"{folder}/samples", schema, scrapes.newest_samples, None, retention_seconds)
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         return follow(scrapes.as_samples(readings), self._store, self.folder, interval)

@@ -5,60 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from acuity.functions.clock import DAY, tick_at_or_before
-from acuity.functions.sql import one_of
 from acuity.models.classifier import Classifier
-from acuity.operators.frames import narrow_to
 from acuity.operators.requests import answer_requests, hourly_outcomes
-from acuity.streaming.live_table import LiveTable, follow
+from acuity.streaming.following import discard, first_seen, follow
+from acuity.streaming.live_table import BatchLog, LiveTable
 from acuity.streaming.monitoring import add_up_requests
 
 ANSWERS_SCHEMA = (
     "request_id bigint, ts timestamp, status_code int, triage_level string, prob_normal double, "
-    "prob_atencao double, prob_urgente double, model_version string, reason string, batch_id bigint, day bigint"
+    "prob_atencao double, prob_urgente double, model_version string, reason string"
 )
 OUTCOMES_SCHEMA = "hour_start timestamp, outcome string, n_requests bigint"
 
-SENT_ON_DAY = f"{tick_at_or_before('ts', DAY)} AS day"
-
 
 class PredictionService:
     """Answers a stream of requests that are delivered at least once, and can keep hourly counts of the outcomes.
 
-    The stored answers are the record of what was already served, so a redelivery is recognised however late it
-    comes. It repeats its original's time, so only the days that occur in a batch are looked at.
+    The stream's state holds the id of every request, so a redelivery is recognised however late it comes, and no
+    stored answer is ever read again to find out.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier, count_outcomes: bool = False) -> None:
         self.folder = folder
         self.model = model
         self.count_outcomes = count_outcomes
-        self.answers = LiveTable(spark, f"{folder}/answers", ANSWERS_SCHEMA, partition_by="day")
+        self.answers = BatchLog(spark, f"{folder}/answers", ANSWERS_SCHEMA)
         self.outcomes = LiveTable(spark, f"{folder}/outcomes", OUTCOMES_SCHEMA, add_up_requests)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return follow(requests, self.serve, self.folder, interval)
+        return follow(first_seen(requests, ["request_id"]), self._serve, self.folder, interval)
 
     def read(self) -> DataFrame:
         """One answer per request. A refused request has its `reason`."""
-        return self.answers.read().drop("batch_id", "day")
+        return self.answers.read()
 
     def read_outcomes(self) -> DataFrame:
         return self.outcomes.read()
 
-    def serve(self, requests: DataFrame, batch_id: int) -> None:
-        """Answer one delivery. Serving the same `batch_id` again only completes what a crash left undone."""
-        if not self.answers.has(batch_id):
-            answers = answer_requests(self._unanswered(requests, batch_id), self.model)
-            self.answers.commit(batch_id, answers.selectExpr("*", f"{batch_id}L AS batch_id", SENT_ON_DAY))
+    def _serve(self, requests: DataFrame, batch_id: int) -> None:
+        """Answer one delivery's new requests. A replay only completes what a crash left undone."""
+        if self.answers.has(batch_id):
+            discard(requests)
+        else:
+            self.answers.commit(batch_id, answer_requests(requests, self.model))
         if self.count_outcomes:
-            self.outcomes.commit(batch_id, hourly_outcomes(self.answers.latest().where(f"batch_id = {batch_id}")))
-
-    def _unanswered(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        distinct = requests.dropDuplicates(["request_id"])
-        if batch_id == 0:
-            return distinct
-        per_day = dict(requests.selectExpr(SENT_ON_DAY).groupBy("day").count().collect())
-        answered = self.answers.changes().where(one_of("day", per_day)).select("request_id")
-        answered = narrow_to(answered, requests.select("request_id"), sum(per_day.values()))
-        return distinct.join(answered, "request_id", "left_anti")
+            self.outcomes.commit(batch_id, hourly_outcomes(self.answers.read(batch_id)))

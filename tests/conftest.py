@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -56,6 +58,12 @@ def empty_tables(tmp_path_factory):
     return _write_tables(tmp_path_factory.mktemp("empty"), {name: ROWS[name] for name in FIXED_TABLES})
 
 
+@pytest.fixture
+def tables_of(tmp_path):
+    """Makes a folder of tables from the rows given for each. All others are empty."""
+    return lambda **rows: _write_tables(tmp_path, rows)
+
+
 def _write_tables(folder, rows):
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")

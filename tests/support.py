@@ -4,6 +4,8 @@ import datetime
 import json
 import math
 import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -77,11 +79,30 @@ def snapshot(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def work_done(spark):
+    """Count the `rows_read` from files and caches, and the `bytes_shuffled`, by everything that runs in the block."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        store, no_quantiles = context.statusStore(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return store.stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier = newest_first()
+    last_stage, work = earlier.next().stageId() if earlier.hasNext() else -1, Counter()
+    yield work
+    stages = newest_first()
+    while stages.hasNext() and (stage := stages.next()).stageId() > last_stage:
+        work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def run_sql(tables, statement):
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+            path = Path(tables, f"{name}.parquet")
+            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -2,18 +2,21 @@
 
 import random
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from acuity.errors import DataError
+from acuity.models.teacher import lexicon_teacher
 from acuity.operators.corpus import unlisted_rows
 from acuity.queries import streams as queries
 from acuity.queries.common import default_teacher, raw_corpus, stored_model
 from acuity.sources.tables import read_table, replay_table, stream_files
+from acuity.streaming.following import STATE_SETTINGS, follow
 from acuity.streaming.labeling import LiveLabels
-from acuity.streaming.live_table import LiveTable, follow
+from acuity.streaming.live_table import BatchLog, LiveTable
 from acuity.streaming.monitoring import (
     LatestReadings,
     RequestRates,
@@ -22,7 +25,7 @@ from acuity.streaming.monitoring import (
     closed_window_rates,
 )
 from acuity.streaming.serving import PredictionService
-from tests.support import TeacherSpy, arrow_table, assert_same, at, frame, rows_of, run_sql
+from tests.support import TeacherSpy, arrow_table, assert_same, at, frame, rows_of, run_sql, work_done
 
 
 @pytest.fixture
@@ -87,14 +90,81 @@ def test_live_labels_equal_the_batch_job(spark, awkward_tables, run_roughly):
     assert_same(labels.quarantine.read(), unlisted_rows(raw, conditions))
 
 
-def test_only_unseen_texts_reach_the_teacher(spark, tmp_path):
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put rows in a job's inbox, let it catch up, and return how many rows it read for that."""
+    (tmp_path / "inbox").mkdir()
+    numbers = count()
+
+    def run(job, name, rows):
+        pq.write_table(arrow_table(name, rows), tmp_path / f"inbox/{next(numbers)}.parquet")
+        with work_done(spark) as work:
+            job.start(stream_files(spark, f"{tmp_path}/inbox", name)).awaitTermination()
+        return work["rows_read"]
+
+    return run
+
+
+def test_only_unseen_texts_reach_the_teacher(spark, tmp_path, deliver, monkeypatch):
     spy, conditions = TeacherSpy(tmp_path / "spy"), frame(spark, "condition_names", [(2, "two"), (10, "ten")])
     labels = LiveLabels(spark, f"{tmp_path}/job", conditions, spy.teacher)
-    labels.upsert(frame(spark, "raw_abstracts", [(1, "train", 10, "old")]), 0)
-    labels.upsert(frame(spark, "raw_abstracts", [(2, "test", 2, " old "), (3, "test", 2, "new")]), 1)
+    deliver(labels, "raw_abstracts", [(1, "train", 10, "old")])
+    deliver(labels, "raw_abstracts", [(2, "test", 2, " old "), (3, "test", 2, "new")])
     assert spy.texts() == ["new", "old"]
-    provenance = labels.read().select("medical_abstract", "original_condition_names", "original_splits")
-    assert rows_of(provenance) == [("new", "two", "test"), ("old", "two|ten", "test|train")]
+    for most_broadcast in (1, 0):
+        monkeypatch.setattr("acuity.streaming.labeling.MAX_BROADCAST_ADDITIONS", most_broadcast)
+        provenance = labels.read().select("medical_abstract", "original_condition_names", "original_splits")
+        assert rows_of(provenance) == [("new", "two", "test"), ("old", "two|ten", "test|train")]
+
+
+def test_serving_reads_no_more_as_its_history_grows_and_knows_the_oldest_request(
+    spark, awkward_tables, tmp_path, deliver
+):
+    service = PredictionService(spark, f"{tmp_path}/job", stored_model(spark, awkward_tables))
+    deliveries = ([(i, at(i), '{"text": "mild"}') for i in (0, *range(50 * n, 50 * n + 50))] for n in range(20))
+    assert {deliver(service, "predict_requests", rows) for rows in deliveries} == {51}
+    assert sorted(row.request_id for row in service.read().collect()) == list(range(1000))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_labelling_reads_no_more_as_its_history_grows_and_readers_shuffle_no_text(spark, tmp_path, deliver):
+    labels = LiveLabels(spark, f"{tmp_path}/job", frame(spark, "condition_names", [(1, "one")]), lexicon_teacher({}))
+    texts = [random.Random(i).randbytes(500).hex() for i in range(1000)]
+    deliveries = ([(i, f"file{n}", 1, texts[i]) for i in (0, *range(50 * n, 50 * n + 50))] for n in range(20))
+    rows_read = [deliver(labels, "raw_abstracts", rows) for rows in deliveries]
+    assert max(rows_read[2:]) <= rows_read[1]
+    with work_done(spark) as work:
+        labeled = dict(labels.read().select("medical_abstract", "original_splits").collect())
+    assert labeled.keys() == set(texts) and labeled[texts[0]].count("|") == 19 and work["bytes_shuffled"] < 20_000
+
+
+def test_recent_rates_are_read_without_the_files_of_earlier_days(spark, tmp_path, deliver):
+    rates, today = RequestRates(spark, f"{tmp_path}/job"), 5 * 86_400
+    deliver(rates, "request_log", [{"ts": at(100 * i), "endpoint": "/old"} for i in range(500)])
+    deliver(rates, "request_log", [{"ts": at(second), "endpoint": "/new"} for second in (0, today + 100)])
+    with work_done(spark) as work:
+        assert [row.endpoint for row in rates.read(since=at(today + 70)).collect()] == ["/new"] * 4
+    assert work["rows_read"] <= 6
+
+
+def test_a_run_removes_its_own_folded_segments_once_their_retention_is_over(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("acuity.streaming.live_table.FOLD_SPANS", (1, 3))
+    one = frame(spark, "n_requests bigint", [(1,)])
+    for batch_ids in ([0], [1, 2, 3, 4, 5]):
+        table = LiveTable(spark, str(tmp_path), "n_requests bigint", add_up_requests, retention_seconds=0)
+        for batch_id in batch_ids:
+            table.commit(batch_id, one)
+    assert table.superseded() == [f"{tmp_path}/batches=000000000-000000000"] and rows_of(table.read()) == [(6,)]
+
+
+def test_a_log_ignores_a_replay_and_refuses_another_stream(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch_id, n_rows in [(0, 1), (1, 1), (1, 9)]:
+        log.commit(batch_id, spark.range(n_rows))
+    assert log.read().count() == 2
+    for out_of_turn in (0, 3):
+        with pytest.raises(DataError, match="another stream"):
+            log.commit(out_of_turn, spark.range(1))
 
 
 def test_segments_are_folded_and_unfinished_or_repeated_batches_ignored(spark, tmp_path):
