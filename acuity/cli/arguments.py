@@ -10,6 +10,7 @@ from acuity.models.classifier import DEFAULT_VERSION
 from acuity.plans.labeling import PILOT_MAX_LENGTH, PILOT_SIZE
 from acuity.plans.retraining import STAGES
 from acuity.queries.catalog import all_queries
+from acuity.streaming.live_table import RETENTION_SECONDS
 
 CORPUS = "the raw abstracts"
 CONDITIONS = "the table of condition labels and names"
@@ -17,13 +18,15 @@ LABELED = "a labelled table"
 SPLITS = "the output of the split command"
 SPLITS_OR_ONE = "the output of the split command, or one split alone"
 MODEL = "a saved model (.npz), a folder of releases, or a portable model table"
+SAVED = "a saved model (.npz)"
+RELEASES = "the folder of releases"
 FOLDER = "the folder for the job's outputs"
 TABLE = "the table to write"
 REPORT = "the JSON report to write"
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="acuity", description="Inputs are Parquet, or CSV if the path ends in .csv.")
+    parser = ArgumentParser(prog="acuity", description="Tables are Parquet, or CSV if the path ends in .csv.")
     parser.add_argument("--settings", metavar="TOML", help="parameters that differ from the defaults")
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -46,6 +49,9 @@ def build_parser() -> ArgumentParser:
     versioned = ArgumentParser(add_help=False, parents=[words])
     versioned.add_argument("--version", default=DEFAULT_VERSION, help="the model's version (default: %(default)s)")
 
+    probed = ArgumentParser(add_help=False)
+    probed.add_argument("--urgent-probe", metavar="TEXT", help="a text that the model must find urgent to be deployed")
+
     live = ArgumentParser(add_help=False)
     live.add_argument("--interval", help='keep running at this pace, such as "5 seconds" (default: catch up and end)')
 
@@ -65,13 +71,14 @@ def build_parser() -> ArgumentParser:
     label = command("label", "label the whole corpus", teacher, corpus=CORPUS, conditions=CONDITIONS, output=FOLDER)
     label.add_argument("--resume", action="store_true", help="keep what the checkpoint has under the same settings")
     label.add_argument("--limit", type=int, metavar="N", help="make a trial on N pending texts")
-    label.add_argument("--checkpoint-every", type=int, metavar="N", help="commit progress after about N texts")
+    label.add_argument("--checkpoint-every", type=int, metavar="N", help="texts per commit (default: by speed)")
     label.add_argument("--budget-seconds", type=float, metavar="S", help="stop between chunks after this long")
 
     command("import-checkpoint", "start a labelling folder from rows labelled elsewhere", input=LABELED, output=FOLDER)
 
     relabel = command("relabel", "apply another threshold to stored scores", input=LABELED, output="a new table")
     relabel.add_argument("--threshold", type=float, required=True, help="above 0.5 and at most 1")
+    relabel.add_argument("--levels-only", action="store_true", help="change no other column, and add none")
 
     split = command("split", "make the train, validation and test sets", output=TABLE)
     split.add_argument("--input", metavar="PATH", help=LABELED)
@@ -81,19 +88,25 @@ def build_parser() -> ArgumentParser:
     command("train-network", "fit the neural challenger", words, input=SPLITS, output=FOLDER)
     command("compare-models", "fit and compare both kinds of model", versioned, input=SPLITS, output=FOLDER)
 
+    tune = command("tune", "choose vocabulary size and penalty on validation", words, input=SPLITS, output=FOLDER)
+    tune.add_argument("--max-features", type=int, nargs="+", required=True, metavar="N", help="vocabulary sizes to try")
+    tune.add_argument("--c", type=float, nargs="+", required=True, help="inverse penalty strengths to try")
+
     evaluate = command("evaluate", "measure a stored model", versioned, model=MODEL, input=SPLITS_OR_ONE, output=FOLDER)
     evaluate.add_argument("--split", required=True, choices=EVALUATION_SPLITS)
 
     command("gate", "approve or reject a validation report", metrics="the JSON report to judge", output=REPORT)
 
-    retrain = command("retrain", "split, train, gate and publish", versioned, input=LABELED, output=FOLDER)
+    retrain = command("retrain", "split, train, gate and deploy", versioned, probed, input=LABELED, output=FOLDER)
     retrain.add_argument("--force", action="store_true", help="redo every stage, changed or not")
     retrain.add_argument("--stop-after", choices=STAGES, help="end the run early")
 
-    restore = command("restore", "put an earlier release back in service", releases="the folder of releases")
+    deploy = command("deploy", "check a model and put it in service", probed, model=SAVED, releases=RELEASES)
+    deploy.add_argument("--input", required=True, metavar="PATH", help="the splits, or validation texts alone")
+    restore = command("restore", "put an earlier release back in service", releases=RELEASES)
     restore.add_argument("--number", type=int, required=True, help="the release to restore")
 
-    command("export", "write a linear model as a portable table", model="a saved model (.npz)", output=TABLE)
+    command("export", "write a linear model as a portable table", model=SAVED, output=TABLE)
     backends = command("compare-backends", "compare two models' answers", versioned, model=MODEL, other=MODEL)
     backends.add_argument("--other-version", help="the other model's version (default: the same)")
     backends.add_argument("--input", required=True, metavar="PATH", help=SPLITS_OR_ONE)
@@ -105,6 +118,7 @@ def build_parser() -> ArgumentParser:
     command("label-stream", "label arriving texts", teacher, live, input=inbox, conditions=CONDITIONS, output=FOLDER)
     monitor = command("monitor", "keep a monitoring table current", live, input=inbox, output=FOLDER)
     monitor.add_argument("table", choices=MONITORS)
+    monitor.add_argument("--retention", type=float, default=RETENTION_SECONDS, help="seconds to keep folded segments")
 
     query = command("query", "run a ready-made report or job", tables="the folder of NAME.parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -18,12 +18,12 @@ from acuity.models.classifier import Classifier, TextClassifier
 from acuity.models.pretrained import onnx_teacher, transformers_teacher
 from acuity.models.teacher import Teacher, lexicon_teacher
 from acuity.operators.datasets import REQUIRED_COLUMNS, in_splits
-from acuity.plans import evaluation, ingest, labeling, reports, retraining, splitting, training
+from acuity.plans import deployment, evaluation, ingest, labeling, reports, retraining, splitting, training, tuning
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.queries.catalog import all_queries
 from acuity.settings import Settings
 from acuity.sources import files
-from acuity.sources.inputs import read_input, write_output
+from acuity.sources.inputs import read_input, read_labeled, write_output
 from acuity.sources.lexicon import Lexicon, load_lexicon
 from acuity.sources.tables import LABELED_COLUMNS, SCHEMAS, require_columns, stream_files
 from acuity.streaming.labeling import LiveLabels
@@ -94,9 +94,10 @@ class Commands:
         labeling.import_checkpoint(labeled, labeling.LabelingFolder(self.options.output))
 
     def relabel(self) -> Report:
-        scored = self._read(self.options.input, "labeled_abstracts", required=())
-        relabeled = labeling.run_relabeling(scored, self.options.threshold, self.options.output)
-        return relabeled.selectExpr("count(*) AS n_rows", "count_if(changed) AS n_changed").first().asDict()
+        scored, levels_only = read_labeled(self.spark, self.options.input, required=()), self.options.levels_only
+        relabeled = labeling.run_relabeling(scored, self.options.threshold, self.options.output, levels_only)
+        changes = [] if levels_only else ["count_if(changed) AS n_changed"]
+        return relabeled.selectExpr("count(*) AS n_rows", *changes).first().asDict()
 
     def split(self) -> Report:
         folder = labeling.LabelingFolder(self.options.labeling) if self.options.labeling else None
@@ -119,6 +120,11 @@ class Commands:
         )
         return [asdict(candidate) for candidate in candidates]
 
+    def tune(self) -> Report:
+        tried = self.options.max_features, self.options.c
+        trials = tuning.run_tuning(self._all_splits(), self._stop_words(), self.options.output, *tried, self.settings)
+        return [asdict(trial) for trial in trials]
+
     def evaluate(self) -> Report:
         split, folder = self.options.split, self.options.output
         evaluation.run_evaluation(self._model(self.options.model), self._one_split(split), [split], folder)
@@ -139,11 +145,20 @@ class Commands:
             version=self.options.version,
             force=self.options.force,
             stop_after=self.options.stop_after,
+            urgent_probe=self.options.urgent_probe,
         )
         if "quality_gate" in result.stages:
             evaluation.require_approval(result.stages["quality_gate"].summary)
+        if result.deployment:
+            result.deployment.require_promotion()
         return asdict(result)
 
+    def deploy(self) -> Report:
+        releases, texts = Releases(self.spark, self.options.releases), self._one_split("validation")
+        attempt = deployment.run_deployment(self.options.model, texts, releases, self.options.urgent_probe)
+        attempt.require_promotion()
+        return asdict(attempt)
+
     def restore(self) -> Report:
         return {"release": Releases(self.spark, self.options.releases).restore(self.options.number)}
 
@@ -170,7 +185,7 @@ class Commands:
 
     def monitor(self) -> None:
         job_type, table = MONITORS[self.options.table]
-        self._follow(job_type(self.spark, self.options.output), table)
+        self._follow(job_type(self.spark, self.options.output, retention_seconds=self.options.retention), table)
 
     def query(self) -> None:
         result = all_queries()[self.options.name](self.spark, self.options.tables)

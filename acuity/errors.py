@@ -6,4 +6,4 @@ class DataError(ValueError):
 
 
 class GateRejection(RuntimeError):
-    """A candidate model missed a minimum of the release gate."""
+    """A candidate model missed a minimum of the release gate, or failed a deployment check."""

@@ -20,6 +20,9 @@ def parse_object(rows: DataFrame, source: str, members: Mapping[str, str]) -> Da
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     item of a list that ends with the text's own digest, which only a single clean value leaves in second place.
 
+    The parser's guards against hostile input apply anywhere in the text. So a number of over 1,000 digits, nesting
+    1,000 deep or a member name of over 50,000 characters makes it count as not JSON.
+
     Of repeated members the last counts. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Protocol
+from zipfile import BadZipFile
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,10 +89,16 @@ class TextClassifier:
     def load(cls, spark: SparkSession, path: str) -> TextClassifier:
         """Read what `save` wrote. The archive holds data only, so loading one never runs code."""
         require_path(spark, path, "model")
-        archive = np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False)
+        try:
+            return cls._unpack(np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False))
+        except (BadZipFile, EOFError, KeyError, ValueError, Py4JJavaError) as problem:
+            raise DataError(f"{path} is not a model that this version can read") from problem
+
+    @classmethod
+    def _unpack(cls, archive: Mapping[str, np.ndarray]) -> TextClassifier:
         description = json.loads(archive["description"].item())
         if description["format"] != ARTIFACT_FORMAT or tuple(description["levels"]) != LEVELS:
-            raise DataError(f"{path} is not a model that this version can read")
+            raise ValueError("it has another format or other levels")
         saved = description["analyzer"]
         analyzer = Analyzer(tuple(saved["stop_words"]), tuple(saved["ngram_range"]), saved["pattern"])
         terms = pa.array(description["terms"], pa.string())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
@@ -17,23 +18,29 @@ from acuity.operators.frames import cached
 from acuity.operators.splitting import LevelCounts
 from acuity.settings import LinearSettings
 
-# Every iteration is a Spark job. With fewer rows than this, a task spends longer starting than summing gradients.
-MIN_ROWS_PER_TASK = 25_000
 
-# MLlib stops on the mean loss. Rare terms barely move that on a large table, so its tolerance shrinks with the rows.
-COARSEST_TOLERANCE = 1e-5
-FINEST_TOLERANCE = 1e-9
+class LinearFit(NamedTuple):
+    """`objective` is the minimised sum, divided by the number of rows."""
+
+    model: TextClassifier
+    objective: float
 
 
 def fit_linear(
     train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: LinearSettings
 ) -> TextClassifier:
-    """Minimise `c` times the weighted sum of log losses plus half the sum of squared coefficients.
+    """Minimise the weighted sum of log losses plus the sum of squared coefficients over 2 `c`."""
+    return fit_penalties(train, counts, vocabulary, settings, [settings.c])[0].model
+
+
+def fit_penalties(
+    train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: LinearSettings, c_values: Iterable[float]
+) -> list[LinearFit]:
+    """One fit for each value of `c`, on features that are computed once and stay in the partitions of `train`.
 
     MLlib averages the loss over the total weight, which is the row count here, so the same minimum needs a penalty
     of 1 / (c x rows). Its standardisation is off, because that would penalise each term differently.
     """
-    n_rows = sum(counts.values())
     weight = balanced_weight(counts) if settings.balanced else F.lit(1.0)
     examples = train.select(
         "medical_abstract", F.expr(f"double({level_index('triage_level')}) AS label"), weight.alias("weight")
@@ -41,13 +48,14 @@ def fit_linear(
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
-        regParam=1 / (settings.c * n_rows),
         standardization=False,
         maxIter=settings.max_iterations,
-        tol=min(max(settings.tolerance / n_rows, FINEST_TOLERANCE), COARSEST_TOLERANCE),
+        tol=settings.tolerance,
     )
+    fits = []
     with cached(feature_vectors(examples, vocabulary)) as features:
-        # Counting fills the cache with all of the input's parallelism, before the partitions are merged.
-        fitted = regression.fit(features.coalesce(math.ceil(features.count() / MIN_ROWS_PER_TASK)))
-    layer = Layer(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
-    return TextClassifier(vocabulary, (layer,))
+        for c in c_values:
+            fitted = regression.setRegParam(1 / (c * sum(counts.values()))).fit(features)
+            layer = Layer(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
+            fits.append(LinearFit(TextClassifier(vocabulary, (layer,)), fitted.summary.objectiveHistory[-1]))
+    return fits

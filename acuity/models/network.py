@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,29 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from acuity.functions.sql import level_index
+from acuity.functions.sql import exprs, level_index, literal
 from acuity.functions.terms import Vocabulary
+from acuity.functions.text import fingerprint
 from acuity.levels import LEVELS
 from acuity.models.classifier import TextClassifier
 from acuity.models.descent import Learner, initial_weights, layers_of
 from acuity.operators.features import feature_vectors
-from acuity.operators.frames import cached
-from acuity.operators.sampling import draw
-from acuity.operators.splitting import LevelCounts, deal, hold_out
+from acuity.operators.frames import cached, parallelism
+from acuity.operators.sampling import draw, shuffle
+from acuity.operators.splitting import LevelCounts, hold_out
 from acuity.settings import NetworkSettings, require
 
-# 3,200 rows make 4 shards of 800, and 200 million make 1,000 shards of 200,000.
-ROWS_PER_SQUARED_SHARD = 200
-
 # Every task gets a copy of the network, whose size depends on the settings alone and never on the rows.
 MAX_WEIGHTS = 50_000_000
 
 # Shard results are summed in a tree, so that no step takes in more than this.
 MAX_MERGE_BYTES = 64 * 1024**2
 
-# A shard that takes fewer steps than this in a pass makes up for it with longer ones, up to a limit.
-FULL_PASS_STEPS = 400
-MAX_RATE_FACTOR = 8
+# In a table without ids, the copies of a text are numbered in blocks of this size, each by a task of its own.
+COPIES_PER_BLOCK = 1000
 
 # What a shard reports. Every column but the first is a sum over rows, `weights` included.
 SHARD_SUMS = pa.schema(
@@ -75,40 +72,44 @@ class NetworkFit:
     best_pass: int
     n_fit: int
     n_holdout: int
+    n_shards: int
 
 
 def fit_network(train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings) -> NetworkFit:
     """Train pass by pass until the stopping rule of `settings` applies, and keep the best pass."""
-    quotas = {"fit": counts}
-    if settings.early_stopping:
-        quotas["fit"], quotas["holdout"] = hold_out(counts, Fraction(str(settings.holdout_share)))
-    n_rows, n_fit = sum(counts.values()), sum(quotas["fit"].values())
+    fitted = hold_out(counts, Fraction(str(settings.holdout_share)))[0] if settings.early_stopping else counts
+    n_rows, n_fit = sum(counts.values()), sum(fitted.values())
     n_holdout = n_rows - n_fit
     sizes = (len(vocabulary), *settings.hidden_units, len(LEVELS))
     n_weights = sum(map(math.prod, pairwise(sizes)))
     require(n_weights <= MAX_WEIGHTS, f"a network of {n_weights} weights is too large; lower max_features or the units")
-    n_shards = shard_count(n_rows)
-    settings = replace(settings, learning_rate=shard_learning_rate(n_fit, n_shards, settings))
+    n_shards = max(settings.min_shards, math.ceil(n_rows / settings.max_shard_rows))
 
-    with cached(_shards(train, quotas, vocabulary, n_shards, settings.seed)) as shards:
+    with cached(_shards(train, fitted, vocabulary, n_shards, settings.seed)) as shards:
 
-        def run_pass(weights: np.ndarray, number: int) -> tuple[np.ndarray, float, int]:
+        def run_pass(weights: np.ndarray, number: int | None) -> tuple[np.ndarray, float, int]:
             sums = _run_pass(shards, n_shards, weights, sizes, settings, number)
             return np.frombuffer(sums["weights"], np.float32) / n_fit, sums["log_loss"] / n_fit, sums["n_right"]
 
+        def goes_on(merits: list[float]) -> bool:
+            return len(merits) < settings.max_passes and stalled_passes(merits, settings) <= settings.patience
+
         passes, merits = [], []
-        weights, loss, _ = run_pass(initial_weights(sizes, settings.seed), 1)
-        while len(passes) < settings.max_passes and stalled_passes(merits, settings) <= settings.patience:
-            # The job that makes the next pass also measures the weights it starts from.
-            next_weights, next_loss, n_right = run_pass(weights, len(passes) + 2)
-            passes.append(Pass(loss, n_right / n_holdout if n_holdout else None))
-            merit = n_right / n_holdout if n_holdout else -loss
+        weights, ahead = initial_weights(sizes, settings.seed), None
+        while goes_on(merits):
+            weights, loss, _ = ahead or run_pass(weights, len(passes) + 1)
+            # The job that measures a pass also makes the next one, if that will be needed whatever the outcome.
+            is_needed = goes_on([*merits, -math.inf])
+            measured = run_pass(weights, len(passes) + 2 if is_needed else None)
+            ahead = measured if is_needed else None
+            passes.append(Pass(loss, measured[-1] / n_holdout if n_holdout else None))
+            merit = passes[-1].holdout_accuracy if n_holdout else -loss
             if not merits or merit > max(merits):
                 best_weights, best_pass = weights, len(passes)
             merits.append(merit)
-            weights, loss = next_weights, next_loss
 
-    return NetworkFit(TextClassifier(vocabulary, layers_of(best_weights, sizes)), passes, best_pass, n_fit, n_holdout)
+    model = TextClassifier(vocabulary, layers_of(best_weights, sizes))
+    return NetworkFit(model, passes, best_pass, n_fit, n_holdout, n_shards)
 
 
 def stalled_passes(merits: Sequence[float], settings: NetworkSettings) -> int:
@@ -120,46 +121,55 @@ def stalled_passes(merits: Sequence[float], settings: NetworkSettings) -> int:
     return stalled
 
 
-def shard_count(n_rows: int) -> int:
-    """More shards finish a pass sooner and longer ones learn more in it, so both grow with the root of the rows."""
-    return max(2, math.ceil(math.sqrt(n_rows / ROWS_PER_SQUARED_SHARD)))
-
+def _shards(train: DataFrame, fitted: LevelCounts, vocabulary: Vocabulary, n_shards: int, seed: int) -> DataFrame:
+    """One partition per shard, whose content and order depend only on the rows and the seed.
 
-def shard_learning_rate(n_fit: int, n_shards: int, settings: NetworkSettings) -> float:
-    """Averaging divides each shard's progress by their number, and a higher rate restores it (Goyal et al., 2017).
-
-    Only short shards get that. Long ones learn enough in a pass, and would drift too far apart to be averaged.
+    Only the keys are ranked, to find the draw from which each level is held out. The texts then move just once.
     """
-    steps = math.ceil(n_fit / n_shards / settings.batch_size)
-    return settings.learning_rate * min(n_shards, MAX_RATE_FACTOR, max(1, FULL_PASS_STEPS / steps))
-
-
-def _shards(
-    train: DataFrame, quotas: dict[str, LevelCounts], vocabulary: Vocabulary, n_shards: int, seed: int
-) -> DataFrame:
-    """One partition per shard, whose content and order depend only on the rows and the seed."""
-    key = "row_id" if "row_id" in train.columns else "medical_abstract"
-    dealt = deal(train.select(*{key, "medical_abstract", "triage_level"}), key, quotas, seed).selectExpr(
-        "*", f"{draw('split, row_no', seed)} AS luck", f"int(pmod(luck, {n_shards})) AS shard"
-    )
-    label = f"{level_index('triage_level')} AS label"
+    keyed = _with_unique_key(train)
+    ranked = shuffle(keyed.select("key", "triage_level"), "key", seed, ["triage_level"])
+    is_first_held = " OR ".join(f"triage_level = {literal(level)} AND row_no = {n}" for level, n in fitted.items())
+    first_held = ranked.where(is_first_held).selectExpr("triage_level", draw("key", seed)).collect()
+    held = (f"triage_level = {literal(level)} AND {draw('key', seed)} >= {least}L" for level, least in first_held)
     examples = (
-        dealt.repartitionById(n_shards, F.col("shard"))
+        keyed.selectExpr(
+            f"xxhash64({draw('key', seed)}) AS luck",
+            f"int(pmod(luck, {n_shards})) AS shard",
+            f"{' OR '.join(held) or 'false'} AS held_out",
+            f"{level_index('triage_level')} AS label",
+            "medical_abstract",
+        )
+        .repartitionById(n_shards, F.col("shard"))
         .sortWithinPartitions("luck")
-        .selectExpr("shard", "split = 'holdout' AS held_out", label, "medical_abstract")
+        .drop("luck")
     )
     return feature_vectors(examples, vocabulary).withColumn("features", F.unwrap_udt("features"))
 
 
+def _with_unique_key(train: DataFrame) -> DataFrame:
+    """The row's id, or its number in a stored split. Failing both, its text and level, and which copy of them it is."""
+    for column in ("row_id", "row_no"):
+        if column in train.columns:
+            return train.selectExpr(f"{column} AS key", "medical_abstract", "triage_level")
+    return (
+        train.groupBy(fingerprint("medical_abstract").alias("text_key"), "triage_level")
+        .agg(*exprs("any_value(medical_abstract) AS medical_abstract", "count(*) AS n"))
+        .selectExpr("*", f"explode(sequence(1L, n, {COPIES_PER_BLOCK})) AS block")
+        .repartition(parallelism(train.sparkSession), "text_key", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {COPIES_PER_BLOCK - 1}, n))) AS copy")
+        .selectExpr("struct(text_key, triage_level, copy) AS key", "medical_abstract", "triage_level")
+    )
+
+
 def _run_pass(
     shards: DataFrame,
     n_shards: int,
     weights: np.ndarray,
     sizes: Sequence[int],
     settings: NetworkSettings,
-    number: int,
+    number: int | None,
 ) -> dict:
-    """The `SHARD_SUMS` over all shards: right answers of the given weights, and the outcome of training on."""
+    """The `SHARD_SUMS` over all shards: right answers of the given weights, and the outcome of pass `number` if any."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +178,8 @@ def _run_pass(
         for i, batch in enumerate(batches):
             shard = batch["shard"][0].as_py()
             n_right += judge.count_right(batch.filter(batch["held_out"]))
+            if number is None:
+                continue
             examples = batch.filter(pc.invert(batch["held_out"]))
             order = np.random.default_rng([settings.seed, number, shard, i]).permutation(len(examples))
             log_loss += learner.learn(examples.take(order))

@@ -44,7 +44,9 @@ def from_table(
     model_terms: DataFrame, version: str, analyzer: Analyzer, max_terms: int = MAX_TERMS_IN_MEMORY
 ) -> Classifier:
     """One version of a table of models. It is loaded if it has at most `max_terms` terms, and else joined."""
-    table = model_terms.where(f"model_version = {literal(version)}").selectExpr("term", "idf", *WEIGHT_COLUMNS)
+    # CSV cannot tell the empty term from a null one.
+    columns = "nvl(term, '') AS term", "idf", *WEIGHT_COLUMNS
+    table = model_terms.where(f"model_version = {literal(version)}").selectExpr(*columns)
     rows = table.limit(max_terms + 2).toArrow()
     fits = len(rows) <= max_terms + 1
     rows = (rows if fits else table.where("term = ''").limit(1).toArrow()).sort_by("term")

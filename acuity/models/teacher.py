@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, islice
 from typing import Any
 
-from acuity.functions.terms import TOKEN_REGEX
+import numpy as np
+import pyarrow as pa
+
+from acuity.functions.terms import Analyzer
 from acuity.functions.text import SPECIAL_TOKENS
 
 # Maps a batch of texts to one list of {"label": ..., "score": ...} per text.
@@ -18,6 +18,9 @@ Scorer = Callable[[list[str]], Sequence[Sequence[Mapping[str, Any]]]]
 # Maps a batch of texts to each one's full length in tokens, special tokens included.
 TokenCounter = Callable[[list[str]], Sequence[int]]
 
+# Maps a column of texts and a length limit to each text's full length, and its list of label and score (null for null).
+ColumnReader = Callable[[pa.Array, int], tuple[np.ndarray, pa.Array]]
+
 LEXICON_TEACHER_NAME = "teacher-v2"
 
 # The summed cue at which the lexicon teacher is 75% sure.
@@ -29,33 +32,33 @@ class Teacher:
     """A model that Spark tasks load for themselves.
 
     `load_model` is given the length limit in tokens. Without `load_tokenizer`, lengths are counted in word tokens.
-    `name` is stamped on every labelled row, and a resumed run keeps only rows with the same name.
+    `name` is stamped on every labelled row, and a resumed run keeps only rows with the same name. A teacher that can
+    measure and score a whole Arrow column in one go may offer `read_column`, which labelling then prefers.
     """
 
     name: str
     load_model: Callable[[int], Scorer]
     load_tokenizer: Callable[[], TokenCounter] | None = None
+    read_column: ColumnReader | None = None
 
 
 def lexicon_teacher(cues: Mapping[str, int], name: str = LEXICON_TEACHER_NAME) -> Teacher:
     """A teacher that sums the cues of the tokens within its length limit. It has no clinical meaning."""
 
-    def load_model(max_length: int) -> Scorer:
-        find_tokens = re.compile(TOKEN_REGEX).findall
-        room = max(max_length - SPECIAL_TOKENS, 0)
-
-        @lru_cache(maxsize=1 << 18)
-        def cues_in(piece: str) -> list[int]:
-            return [cues.get(token, 0) for token in find_tokens(piece.lower())]
-
-        def score(text: str) -> list[dict[str, Any]]:
-            pull = sum(islice(chain.from_iterable(map(cues_in, text.split())), room))
-            scale = abs(pull) + CUE_SCALE
-            return [
-                {"label": "LABEL_1", "score": (scale + pull) / (2 * scale)},
-                {"label": "LABEL_0", "score": (scale - pull) / (2 * scale)},
-            ]
+    def read_column(texts: pa.Array, max_length: int) -> tuple[np.ndarray, pa.Array]:
+        row, word, words = Analyzer().words(texts)
+        n_words = np.bincount(row, minlength=len(texts))
+        is_read = np.arange(len(row)) - (np.cumsum(n_words) - n_words)[row] < max_length - SPECIAL_TOKENS
+        word_cues = np.array([cues.get(word, 0) for word in words.to_pylist()], float)
+        pull = np.bincount(row, word_cues[word] * is_read, len(texts))
+        scale = np.abs(pull) + CUE_SCALE
+        scores = np.column_stack([scale + pull, scale - pull]) / (2 * scale[:, None])
+        labels = pa.array(["LABEL_1", "LABEL_0"] * len(texts), pa.string())
+        answers = pa.StructArray.from_arrays([labels, scores.ravel()], ["label", "score"])
+        offsets = pa.array(range(0, len(answers) + 1, 2), pa.int32())
+        return n_words + SPECIAL_TOKENS, pa.ListArray.from_arrays(offsets, answers, mask=texts.is_null())
 
-        return lambda texts: [score(text) for text in texts]
+    def load_model(max_length: int) -> Scorer:
+        return lambda texts: read_column(pa.array(texts, pa.string()), max_length)[1].to_pylist()
 
-    return Teacher(name, load_model)
+    return Teacher(name, load_model, read_column=read_column)

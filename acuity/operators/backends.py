@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from acuity.functions.sql import array, exprs, is_level, level_index, literal, one_of, struct
-from acuity.levels import LEVELS, PROBABILITY_COLUMNS
+from acuity.levels import LEVELS, PROBABILITY_COLUMNS, SUFFIXES
 from acuity.operators.statistics import describe
 
 SUM_TOLERANCE = 1e-6
@@ -23,11 +23,14 @@ RESPONSE_RULES = {
     "bad_sum": f"abs({_TOTAL_PROBABILITY} - 1) <= {literal(SUM_TOLERANCE)}",
 }
 
+# A model's own answer is sound if its probabilities sum to 1, which none do that are missing or not finite.
+IS_SOUND = f"(abs({' + '.join(PROBABILITY_COLUMNS)} - 1) <= {literal(SUM_TOLERANCE)}) IS TRUE"
 
-def as_responses(scored: DataFrame) -> DataFrame:
-    """Add `probabilities`, a model's probability columns as the list of (label, probability) that a log holds."""
-    entries = (struct({"label": literal(level), "probability": p}) for level, p in zip(LEVELS, PROBABILITY_COLUMNS))
-    return scored.selectExpr("*", f"{array(entries)} AS probabilities")
+
+def audit_predictions(scored: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+    """Per group of a model's answers: all, the sound ones, those of each level, and any `more` aggregates."""
+    levels = (f"count_if({IS_SOUND} AND predicted_level = '{level}') AS n_{end}" for level, end in SUFFIXES.items())
+    return scored.groupBy(*by).agg(*exprs("count(*) AS n_rows", f"count_if({IS_SOUND}) AS n_sound", *levels, *more))
 
 
 def audit_responses(log: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -60,15 +63,16 @@ def pair_logged_answers(log: DataFrame, main: str = "native", other: str = "port
     )
 
 
-def summarize_agreement(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+def summarize_agreement(pairs: DataFrame, by: Sequence[str], overall: bool = False) -> DataFrame:
     """How often two answers differ and, where they do, how close the call was.
 
     `main` and `other` each hold a `level` and three `probabilities` in a common order. The margin is the lead of
-    main's highest probability over its second highest.
+    main's highest probability over its second highest. `overall` adds the largest gap between two probabilities on any
+    row, which shows a drift that has not changed a level yet.
     """
     differ = "FILTER (WHERE main.level != other.level)"
     margin = "array_max(main.probabilities) - sort_array(main.probabilities, false)[1]"
-    gaps = (f"abs(main.probabilities[{i}] - other.probabilities[{i}])" for i in range(len(LEVELS)))
+    gaps = ", ".join(f"abs(main.probabilities[{i}] - other.probabilities[{i}])" for i in range(len(LEVELS)))
     return pairs.groupBy(*by).agg(
         *exprs(
             "count(*) AS n_pairs",
@@ -76,7 +80,8 @@ def summarize_agreement(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
             f"1 - try_divide(count(*) {differ}, count(*)) AS agreement",
             f"avg({margin}) {differ} AS margin_mean",
             f"max({margin}) {differ} AS margin_max",
-            f"max(greatest({', '.join(gaps)})) {differ} AS max_probability_delta",
+            f"max(greatest({gaps})) {differ} AS max_probability_delta",
+            *([f"max(greatest({gaps})) AS max_delta_overall"] if overall else []),
         )
     )
 

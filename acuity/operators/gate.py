@@ -78,8 +78,9 @@ def choose_release(candidates: DataFrame, settings: GateSettings) -> DataFrame:
     """Gate each `model` on its validation metrics, and select the approved one that catches most urgent cases."""
     approved = "true"
     if settings.enabled:
+        # Unlike `round` and `bround`, this rounds the exact binary value, as Python does for a metric report.
         approved = (
-            f"bround(macro_f1, {HEADLINE_PLACES}) >= {literal(float(settings.min_macro_f1))} "
+            f"double(format_number(macro_f1, {HEADLINE_PLACES})) >= {literal(float(settings.min_macro_f1))} "
             f"AND urgent_recall >= {literal(float(settings.min_urgent_recall))}"
         )
     gated = candidates.selectExpr(

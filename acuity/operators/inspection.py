@@ -14,6 +14,7 @@ from acuity.levels import ATTENTION, LEVELS, SUFFIXES
 from acuity.operators.frames import settle, union_all, with_all_groups
 from acuity.operators.ordering import first_rows, pick_late, running_weight, sampled_ranges
 from acuity.operators.statistics import WHISKER_REACH, describe, histograms
+from acuity.sources.scratch import materialize
 
 CLASSES = {"triage_level": LEVELS, "binary_prediction": tuple(CLASS_SPELLINGS)}
 HISTOGRAM_BINS = {"urgent_score": 40, "confidence": 20}
@@ -138,6 +139,6 @@ def rank_by_score(labeled: DataFrame) -> DataFrame:
         f"NOT {is_present('urgent_score')} AS unscored",
         "nanvl(urgent_score, NULL) AS urgent_score",
     )
-    order = ["unscored", "urgent_score", "row_id"]
+    scored, order = materialize(scored, "scores"), ["unscored", "urgent_score", "row_id"]
     ranked = running_weight(scored, [], order, sampled_ranges(scored, order))
     return ranked.selectExpr("row_id", "before AS row_no", "urgent_score", "triage_level")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acuity.functions.scores import class_score, urgency_level
-from acuity.functions.sql import inline, literal
+from acuity.functions.sql import Scalar, inline, literal
 from acuity.functions.text import SPECIAL_TOKENS, token_count
 from acuity.levels import LEVELS, SUFFIXES
 from acuity.models.teacher import Teacher, TokenCounter
@@ -61,14 +61,26 @@ def label_texts(texts: DataFrame, teacher: Teacher, settings: LabelingSettings)
     return parse_answers(_with_reading(texts, teacher, settings), settings.threshold).selectExpr(
         "* EXCEPT (scores, valid, confidence)",
         f"if(valid OR medical_abstract IS NULL, confidence, {refuse}) AS confidence",
-        *(f"{value} AS {column}" for column, value in _stamp(teacher.name, settings).items()),
+        *(f"{literal(value)} AS {column}" for column, value in stamp_of(teacher.name, settings).items()),
     )
 
 
+def stamp_of(teacher_name: str, settings: LabelingSettings) -> dict[str, Scalar]:
+    """The columns that record how a row was labelled, with their values."""
+    return {
+        "pseudolabel_model": teacher_name,
+        "pseudolabel_threshold": float(settings.threshold),
+        "max_length": settings.max_length,
+    }
+
+
+def with_stamp(labeled: DataFrame, stamp: Mapping[str, Scalar]) -> DataFrame:
+    return labeled.where(" AND ".join(f"{column} = {literal(value)}" for column, value in stamp.items()) or "true")
+
+
 def compatible_rows(labeled: DataFrame, teacher_name: str, settings: LabelingSettings) -> DataFrame:
     """The rows that were labelled by this teacher with this threshold and length limit."""
-    stamp = _stamp(teacher_name, settings)
-    return labeled.where(" AND ".join(f"{column} = {value}" for column, value in stamp.items()))
+    return with_stamp(labeled, stamp_of(teacher_name, settings))
 
 
 def apply_threshold(scored: DataFrame, threshold: float) -> DataFrame:
@@ -136,12 +148,3 @@ def _with_reading(texts: DataFrame, teacher: Teacher, settings: LabelingSettings
     return texts.withColumn("reading", teacher_reading("medical_abstract", teacher, settings)).selectExpr(
         "* EXCEPT (reading)", "reading.*", f"reading.n_tokens > {settings.max_length} AS was_truncated"
     )
-
-
-def _stamp(teacher_name: str, settings: LabelingSettings) -> dict[str, str]:
-    """The columns that record how a row was labelled, with their values as SQL literals."""
-    return {
-        "pseudolabel_model": literal(teacher_name),
-        "pseudolabel_threshold": literal(float(settings.threshold)),
-        "max_length": literal(settings.max_length),
-    }

@@ -28,9 +28,18 @@ def shuffle(rows: DataFrame, key: str, seed: int, by: Sequence[str] = ()) -> Dat
     return numbered.selectExpr("* EXCEPT (draw, before)", "before AS row_no")
 
 
-def sample(rows: DataFrame, key: str, size: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
-    """Exactly `size` rows of each group, or all if fewer: the first rows of `shuffle`, with their `row_no`."""
+def sample(
+    rows: DataFrame, key: str, size: int, seed: int, by: Sequence[str] = (), stored_key: bool = True
+) -> DataFrame:
+    """Exactly `size` rows of each group, or all if fewer: the first rows of `shuffle`, with their `row_no`.
+
+    Rows are fetched by key after the draw only if that is a `stored_key`, since a scan cannot skip by a computed one.
+    """
     if size > MAX_TOP_K:
         return shuffle(rows, key, seed, by).where(f"row_no < {size}")
-    drawn = pick_late(rows, key, lambda some: first_rows(some, [draw(key, seed), key], size, by))
+
+    def pick(some: DataFrame) -> DataFrame:
+        return first_rows(some, [draw(key, seed), key], size, by)
+
+    drawn = pick_late(rows, key, pick) if stored_key else pick(rows)
     return drawn.selectExpr("* EXCEPT (place)", "place - 1L AS row_no")

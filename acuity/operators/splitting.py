@@ -20,16 +20,19 @@ from acuity.settings import SplitSettings
 LevelCounts = dict[str, int]
 
 
-def clean_rows(labeled: DataFrame) -> DataFrame:
+def clean_rows(labeled: DataFrame, order_col: str | None = "row_id") -> DataFrame:
     """One row per stripped text, with its `text_key`, among the rows with a text and a valid level.
 
-    The lowest `row_id` wins. In a table without one the lowest other values do, which is just as repeatable.
+    The row that is first by `order_col` wins. With no order, nothing says which of two levels is right, so a text whose
+    rows disagree gets a null level. Rows that agree are settled by their other values, to be repeatable.
     """
     others = [f"`{column}`" for column in labeled.columns if column not in ("medical_abstract", "text_key")]
-    precedence = "row_id" if "row_id" in labeled.columns else f"struct({', '.join(others)})"
-    kept = (f"min_by(`{column}`, {precedence}) AS `{column}`" for column in labeled.columns if column != "text_key")
+    precedence = order_col or f"struct({', '.join(others)})"
+    kept = {column: f"min_by(`{column}`, {precedence})" for column in labeled.columns if column != "text_key"}
+    if order_col is None:
+        kept["triage_level"] = "if(min(triage_level) = max(triage_level), min(triage_level), NULL)"
     usable = with_text_key(labeled.where(is_level("triage_level"))).where("medical_abstract != ''")
-    return usable.groupBy("text_key").agg(*exprs(*kept))
+    return usable.groupBy("text_key").agg(*exprs(*(f"{choice} AS `{column}`" for column, choice in kept.items())))
 
 
 def count_levels(rows: DataFrame) -> LevelCounts:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from acuity.functions.sql import exprs, is_present, literal
 from acuity.operators.frames import constant_rows
 from acuity.operators.ordering import running_weight, sampled_ranges
+from acuity.sources.scratch import materialize
 
 # A box plot's whisker reaches at most this many interquartile ranges beyond its quartile.
 WHISKER_REACH = 1.5
@@ -33,11 +34,11 @@ def describe(
 
     Missing values are left out. A percentile lies at index p x (n - 1) of the sorted values; between two values
     it is interpolated, or else takes the lower one. A row counts `weight` times, so a weight of -1 takes back
-    another row with the same value.
+    another row with the same value. The rows are read once, and only their counts per value again.
     """
     values = rows.selectExpr(*by, f"{value} AS value", f"{weight} AS n").where(is_present("value"))
-    counts = values.groupBy(*by, "value").agg(*exprs("sum(n) AS n")).where("n > 0")
-    ranges = sampled_ranges(values.where("n > 0"), [*by, "value"])
+    counts = materialize(values.groupBy(*by, "value").agg(*exprs("sum(n) AS n")).where("n > 0"), "value-counts")
+    ranges = sampled_ranges(counts, [*by, "value"])
     ranked = running_weight(counts, by, ["value"], ranges, "n", {"n_rows": "n", "total": "n * value"})
     return ranked.groupBy(*by).agg(
         *exprs(

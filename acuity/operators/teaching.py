@@ -38,7 +38,15 @@ def teacher_reading(text: Column | str, teacher: Teacher, settings: LabelingSett
 
     def start() -> ArrayFunction:
         count, score = _token_counter(teacher.load_tokenizer), _scorer(teacher, settings)
-        return lambda texts: pa.StructArray.from_arrays([count(texts), score(texts)], fields=list(READING))
+
+        def read(texts: pa.Array) -> pa.Array:
+            if teacher.read_column:
+                n_tokens, scores = teacher.read_column(texts, settings.max_length)
+            else:
+                n_tokens, scores = count(texts), score(texts)
+            return pa.StructArray.from_arrays([pa.array(n_tokens, pa.int32()), scores], fields=list(READING))
+
+        return read
 
     return _per_task(start, READING)(text)
 

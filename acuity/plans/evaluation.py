@@ -19,6 +19,7 @@ from acuity.operators.gate import judge_reports, malformed_reports, per_class_fi
 from acuity.operators.metrics import HEADLINE_METRICS, HEADLINE_PLACES, REPORT_MEMBERS, confusion, with_metrics
 from acuity.settings import GateSettings
 from acuity.sources import files
+from acuity.sources.scratch import materialize
 from acuity.sources.tables import write_table
 
 GATE_REPORT_MEMBERS = ("status", "passed", "split", "checks", "failures")
@@ -81,7 +82,7 @@ def require_approval(gate_report: Mapping[str, Any]) -> None:
 
 def gate_report_table(reports: DataFrame, output: str, settings: GateSettings) -> DataFrame:
     """Judge a table of metric reports, write a line of JSON for each that can be judged, and return all verdicts."""
-    verdicts = judge_reports(reports, settings)
+    verdicts = materialize(judge_reports(reports, settings), "verdicts")
     verdicts.where("reason IS NULL").drop("reason").write.json(output)
     return verdicts
 
@@ -97,7 +98,7 @@ def compare_backends(main: Classifier, other: Classifier, rows: DataFrame, outpu
     answer = f"struct(predicted_level AS level, array({', '.join(PROBABILITY_COLUMNS)}) AS probabilities)"
     first = main.predict(rows.select("medical_abstract")).selectExpr("medical_abstract", f"{answer} AS main")
     pairs = other.predict(first).selectExpr("main", f"{answer} AS other")
-    comparison = settle(summarize_agreement(pairs, []).withColumnRenamed("n_pairs", "n_rows"))
+    comparison = settle(summarize_agreement(pairs, [], overall=True).withColumnRenamed("n_pairs", "n_rows"))
     report = {"main": main.version, "other": other.version, **comparison.first().asDict()}
     files.write_json(rows.sparkSession, output, report)
     return comparison

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from acuity.levels import SOURCE_FILES
 from acuity.operators.corpus import attach_names, union_tagged
 from acuity.sources.csv import read_csv, write_csv
-from acuity.sources.tables import SCHEMAS, write_table
+from acuity.sources.inputs import write_output
+from acuity.sources.tables import SCHEMAS
 
 ABSTRACTS_SCHEMA = "row_id bigint, condition_label bigint, medical_abstract string"
 
@@ -45,4 +46,4 @@ def ingest_corpus(spark: SparkSession, files: CorpusFiles, output: str) -> DataF
     conditions = read_csv(spark, files.labels, SCHEMAS["condition_names"])
     corpus = attach_names(union_tagged(datasets, "original_split"), conditions)
     columns = ("row_id", "original_split", "condition_label", "condition_name", "medical_abstract")
-    return write_table(corpus.selectExpr(*(column for column in columns if column in corpus.columns)), output)
+    return write_output(corpus.selectExpr(*(column for column in columns if column in corpus.columns)), output)

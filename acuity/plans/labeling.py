@@ -5,36 +5,37 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from acuity.functions.scores import urgency_level
 from acuity.levels import SUFFIXES
 from acuity.models.teacher import Teacher
 from acuity.operators.corpus import consolidate, distinct_texts, unlisted_rows
 from acuity.operators.frames import parallelism
-from acuity.operators.labeling import apply_threshold, compatible_rows, label_texts, parse_answers
-from acuity.operators.sampling import draw, sample
+from acuity.operators.labeling import apply_threshold, label_texts, parse_answers, stamp_of, with_stamp
+from acuity.operators.sampling import sample
+from acuity.plans.backlog import Backlog
 from acuity.settings import LabelingSettings, require, require_positive
 from acuity.sources import files
 from acuity.sources.checkpoint import Checkpoint
-from acuity.sources.csv import write_csv
+from acuity.sources.csv import FILE_ORDER, write_csv
+from acuity.sources.inputs import is_csv, write_output
 from acuity.sources.scratch import scratch
 from acuity.sources.tables import LABELED_COLUMNS, require_columns, write_measured, write_table
 
 log = logging.getLogger(__name__)
 
-# Unless told otherwise, a run commits after this many texts for each task that it runs at a time.
-TEXTS_PER_TASK_AND_CHUNK = 500_000
+# Unless told otherwise, a run first commits after at most this many texts per task. From then on it knows the
+# teacher's speed, and takes as many texts at a time as that allows in so many seconds.
+FIRST_TEXTS_PER_TASK = 500
+SECONDS_PER_CHUNK = 300
 
 # A run with a time budget needs places to stop, however small the corpus is.
 MIN_CHUNKS_WITH_BUDGET = 4
-MAX_CHUNKS = 10_000
-
-# With more buckets than this, texts are regrouped by bucket before they are stored, to avoid countless tiny files.
-MAX_FILES_PER_TASK = 16
 
 PILOT_SIZE = 60
 PILOT_MAX_LENGTH = 256
@@ -73,18 +74,36 @@ class LabelingFolder:
         return f"{self.root}/quarantine"
 
 
+class Progress(NamedTuple):
+    """The state after one commit. `n_done` includes resumed rows, which never count towards the speed."""
+
+    commit_no: int
+    n_new: int
+    n_done: int
+    n_total: int
+    elapsed_s: float
+    texts_per_second: float
+    minutes_left: float
+
+
 @dataclass(frozen=True)
 class LabelingReport:
     """`output` and the figures after it are set only if the run finished and wrote its table."""
 
     n_done: int
     n_remaining: int
+    seconds: float
     output: str | None = None
     n_scored: int | None = None
     rows_per_level: dict[str, int] | None = None
     truncated_share: float | None = None
 
 
+def log_progress(progress: Progress) -> None:
+    message = "%(n_done)d of %(n_total)d texts done, %(texts_per_second).1f a second, %(minutes_left).1f minutes left"
+    log.info(message, progress._asdict())
+
+
 def run_labeling(
     raw: DataFrame,
     conditions: DataFrame,
@@ -96,43 +115,55 @@ def run_labeling(
     limit: int | None = None,
     checkpoint_every: int | None = None,
     budget_seconds: float | None = None,
+    with_run_no: bool = False,
+    on_commit: Callable[[Progress], None] = log_progress,
 ) -> LabelingReport:
     """Merge the raw rows into distinct texts, have the teacher score each once, and write the labelled table.
 
-    Progress is committed in random chunks of about `checkpoint_every` texts. `resume` keeps the checkpoint's rows
-    that have the same teacher, threshold and length limit, and scores only the rest. Once `budget_seconds` have
-    passed, the run stops after the chunk under way and writes no final table.
+    Progress is committed in random chunks of exactly `checkpoint_every` texts, or else every few minutes, and told to
+    `on_commit`. `resume` keeps the checkpoint's rows that have the same teacher, threshold and length limit, and scores
+    only the rest. Once `budget_seconds` have passed, the run stops after the chunk under way and writes no final table.
+    `with_run_no` adds to that table the number of the run that scored each row.
 
     `limit` makes the run a trial: it scores that many pending texts, drawn at random, and writes them with the
     kept rows to the trial output, where only they have a `row_no`. Nothing else is touched.
     """
-    if checkpoint_every is None:
-        checkpoint_every = TEXTS_PER_TASK_AND_CHUNK * parallelism(raw.sparkSession)
-    require_positive(checkpoint_every=checkpoint_every)
-    require(limit is None or limit > 0, f"limit must be positive, got {limit}")
+    for name, value in {"checkpoint_every": checkpoint_every, "limit": limit}.items():
+        require(value is None or value > 0, f"{name} must be positive, got {value}")
     require(budget_seconds is None or budget_seconds >= 0, f"the time budget is negative: {budget_seconds}")
-    deadline = time.monotonic() + (math.inf if budget_seconds is None else budget_seconds)
-
-    checkpoint = Checkpoint.open(raw.sparkSession, folder.checkpoint, resume)
+    spark, started, stamp = raw.sparkSession, time.monotonic(), stamp_of(teacher.name, settings)
+    deadline = started + (math.inf if budget_seconds is None else budget_seconds)
+    checkpoint = Checkpoint.open(spark, folder.checkpoint, resume)
 
     def done() -> DataFrame:
-        return compatible_rows(checkpoint.read(), teacher.name, settings)
+        return with_stamp(checkpoint.read(), stamp)
 
     pending = consolidate(raw, conditions, done() if resume else None)
     if limit is not None:
-        drawn = label_texts(sample(pending, "text_key", limit, settings.seed), teacher, settings)
-        rows = done().unionByName(drawn, allowMissingColumns=True)
-        return _finish(rows, "row_no IS NOT NULL", [*LABELED_COLUMNS, "row_no"], folder.trial)
+        rows = done().unionByName(_labeled_sample(pending, limit, teacher, settings), allowMissingColumns=True)
+        return _finish(rows, "row_no IS NOT NULL", [*LABELED_COLUMNS, "row_no"], folder.trial, started)
 
     write_table(unlisted_rows(raw, conditions), folder.quarantine)
-    min_chunks = 1 if budget_seconds is None else MIN_CHUNKS_WITH_BUDGET
-    with _chunks(pending, raw.count(), checkpoint_every, min_chunks, settings.seed) as chunks:
-        for texts, n_remaining in chunks:
-            checkpoint.commit(label_texts(texts, teacher, settings))
-            log.info("committed a chunk; %d texts remain", n_remaining)
-            if n_remaining and time.monotonic() >= deadline:
-                return LabelingReport(done().count(), n_remaining)
-    return _finish(done(), f"run_no = {checkpoint.next_chunk.run_no}", LABELED_COLUMNS, folder.final)
+    n_raw, n_kept = raw.count(), done().count() if resume else 0
+    bucket_size = checkpoint_every or FIRST_TEXTS_PER_TASK * parallelism(spark)
+    if budget_seconds is not None and not checkpoint_every:
+        bucket_size = min(bucket_size, n_raw // MIN_CHUNKS_WITH_BUDGET + 1)
+
+    with scratch(spark, "pending") as texts_folder:
+        backlog = Backlog(pending, n_raw, bucket_size, bool(checkpoint_every), settings.seed, texts_folder)
+        n_total, n_scored, n_wanted, scoring_started = n_kept + backlog.n_texts, 0, 0, time.monotonic()
+        while backlog.n_texts:
+            commit_no = checkpoint.next_chunk.chunk_no
+            n_new = checkpoint.commit(label_texts(backlog.take(n_wanted), teacher, settings), stamp)
+            n_scored, now = n_scored + n_new, time.monotonic()
+            n_done, elapsed = n_kept + n_scored, now - scoring_started
+            speed = n_scored / elapsed
+            on_commit(Progress(commit_no, n_new, n_done, n_total, elapsed, speed, backlog.n_texts / speed / 60))
+            if backlog.n_texts and now >= deadline:
+                return LabelingReport(n_done, backlog.n_texts, now - started)
+            n_wanted = checkpoint_every or speed * min(SECONDS_PER_CHUNK, deadline - now)
+    columns = [*LABELED_COLUMNS, "run_no"] if with_run_no else LABELED_COLUMNS
+    return _finish(done(), f"run_no = {checkpoint.next_chunk.run_no}", columns, folder.final, started)
 
 
 def import_checkpoint(labeled: DataFrame, folder: LabelingFolder) -> None:
@@ -151,16 +182,27 @@ def run_pilot(
     size: int = PILOT_SIZE,
 ) -> DataFrame:
     """Score a repeatable sample of the distinct texts, and save it as a table and as CSV to be read by hand."""
-    drawn = sample(distinct_texts(raw), "text_key", size, settings.seed)
-    pilot = write_table(label_texts(drawn, teacher, settings).selectExpr(*PILOT_COLUMNS), f"{folder}/pilot")
+    require_positive(size=size)
+    drawn = _labeled_sample(distinct_texts(raw), size, teacher, settings)
+    pilot = write_table(drawn.selectExpr(*PILOT_COLUMNS), f"{folder}/pilot")
     write_csv(pilot, f"{folder}/pilot.csv")
     return pilot
 
 
-def run_relabeling(scored: DataFrame, threshold: float, output: str) -> DataFrame:
-    """Apply a new threshold to stored scores. `output` must be a new place, so the input is never overwritten."""
+def run_relabeling(scored: DataFrame, threshold: float, output: str, levels_only: bool = False) -> DataFrame:
+    """Apply a new threshold to stored scores. `output` must be a new place, so the input is never overwritten.
+
+    Rows from CSV keep their file order: as the order of the new CSV, or else as a column. With `levels_only`, no column
+    but the level is changed, and none is added to record the change.
+    """
     require_columns(scored.columns, ["medical_abstract", "urgent_score", "nonurgent_score", "confidence"], "the table")
-    return write_table(apply_threshold(scored, threshold), output, replace=False)
+    if levels_only:
+        relabeled = scored.withColumn("triage_level", urgency_level("urgent_score", "nonurgent_score", threshold))
+    else:
+        relabeled = apply_threshold(scored, threshold)
+    if FILE_ORDER in scored.columns and is_csv(output):
+        relabeled = relabeled.orderBy(FILE_ORDER).drop(FILE_ORDER)
+    return write_output(relabeled, output, replace=False)
 
 
 def read_answers(outputs: DataFrame, threshold: float, quarantine: str) -> DataFrame:
@@ -170,44 +212,13 @@ def read_answers(outputs: DataFrame, threshold: float, quarantine: str) -> DataF
     return parsed.drop("scores")
 
 
-@contextmanager
-def _chunks(
-    pending: DataFrame, at_most: int, chunk_size: int, min_chunks: int, seed: int
-) -> Iterator[Iterator[tuple[DataFrame, int]]]:
-    """Random chunks of the pending texts, each with the number of texts that follow it.
+def _labeled_sample(texts: DataFrame, size: int, teacher: Teacher, settings: LabelingSettings) -> DataFrame:
+    drawn = sample(texts, "text_key", size, settings.seed, stored_key=False)
+    n_tasks = min(math.ceil(size / settings.batch_size), parallelism(texts.sparkSession))
+    return label_texts(drawn.repartition(n_tasks, "text_key"), teacher, settings)
 
-    With more than one chunk the texts are first stored by random bucket, so the corpus is merged once and a chunk
-    reads only its own files. Buckets are sized from `at_most`, a bound on the number of texts, and then combined
-    into chunks once the true number is known.
-    """
-    n_buckets = min(max(math.ceil(at_most / chunk_size), min_chunks), MAX_CHUNKS)
-    if n_buckets == 1:
-        yield iter([(pending, 0)])
-        return
-
-    spark = pending.sparkSession
-    with scratch(spark, "pending") as folder:
-        bucketed = pending.selectExpr("*", f"int(pmod({draw('text_key', seed)}, {n_buckets})) AS bucket")
-        regrouped = n_buckets > MAX_FILES_PER_TASK
-        if regrouped:
-            bucketed = bucketed.hint("rebalance", "bucket")
-        stored = write_table(bucketed, f"{folder}/texts", partition_by="bucket")
-        sizes = dict(stored.groupBy("bucket").count().collect())
-        buckets = sorted(sizes)
-        n_chunks = max(math.ceil(sum(sizes.values()) / chunk_size), min_chunks)
-        step = max(len(buckets) // n_chunks, 1)
-
-        def chunk(start: int) -> tuple[DataFrame, int]:
-            own, later = buckets[start : start + step], buckets[start + step :]
-            texts = stored.where(f"bucket BETWEEN {own[0]} AND {own[-1]}")
-            if regrouped:
-                texts = texts.repartition(parallelism(spark))
-            return texts, sum(sizes[bucket] for bucket in later)
-
-        yield map(chunk, range(0, len(buckets), step))
-
-
-def _finish(rows: DataFrame, is_new: str, columns: list[str], output: str) -> LabelingReport:
+
+def _finish(rows: DataFrame, is_new: str, columns: Sequence[str], output: str, started: float) -> LabelingReport:
     figures = write_measured(
         rows,
         columns,
@@ -221,6 +232,7 @@ def _finish(rows: DataFrame, is_new: str, columns: list[str], output: str) -> La
     report = LabelingReport(
         n_done=figures["n_done"],
         n_remaining=0,
+        seconds=time.monotonic() - started,
         output=output,
         n_scored=figures["n_scored"],
         rows_per_level={level: figures[suffix] for level, suffix in SUFFIXES.items()},

@@ -13,28 +13,40 @@ from acuity.sources import files
 
 MODEL_FILE = "model.npz"
 CHECKSUMS_FILE = "checksums.json"
+WITHDRAWN_MARKER = "_WITHDRAWN"
+
+
+def checksum(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
 
 
 @dataclass(frozen=True)
 class Releases:
-    """A folder of numbered releases, of which the newest complete one is in service."""
+    """A folder of numbered releases. The newest complete one is in service, unless it was withdrawn."""
 
     spark: SparkSession
     folder: str
 
     def history(self) -> list[str]:
-        """The paths of all releases, oldest first."""
-        return [f"{self.folder}/{name}" for name in files.committed(self.spark, self.folder)]
+        """The paths of all releases that were not withdrawn, oldest first."""
+        paths = (f"{self.folder}/{name}" for name in files.committed(self.spark, self.folder))
+        return [path for path in paths if not files.exists(self.spark, f"{path}/{WITHDRAWN_MARKER}")]
 
     def current(self) -> str | None:
         return next(reversed(self.history()), None)
 
-    def publish(self, paths: Iterable[str]) -> str:
-        """Release copies of the given files, unless exactly these are already in service."""
-        contents = {basename(path): files.read_bytes(self.spark, path) for path in paths}
-        checksums = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
+    def holding(self, model_path: str) -> str | None:
+        """The newest release of exactly this model, whether or not it is still in service."""
+        wanted = checksum(files.read_bytes(self.spark, model_path))
+        return next((path for path in reversed(self.history()) if self._checksums(path)[MODEL_FILE] == wanted), None)
+
+    def publish(self, model_path: str, reports: Iterable[str] = ()) -> str:
+        """Release copies of a model and its reports, unless exactly these are already in service."""
+        paths = {MODEL_FILE: model_path} | {basename(path): path for path in reports}
+        contents = {name: files.read_bytes(self.spark, path) for name, path in paths.items()}
+        checksums = {name: checksum(content) for name, content in contents.items()}
         current = self.current()
-        if current and files.read_json(self.spark, f"{current}/{CHECKSUMS_FILE}") == checksums:
+        if current and self._checksums(current) == checksums:
             return current
 
         release = f"{self.folder}/{files.next_numbered(self.spark, self.folder)}"
@@ -44,9 +56,18 @@ class Releases:
         files.commit(self.spark, release)
         return release
 
+    def roll_back_to(self, release: str | None) -> None:
+        """Withdraw every release after the given one, or all of them. Their files stay, to be looked into."""
+        for later in self.history():
+            if release is None or later > release:
+                files.write_bytes(self.spark, f"{later}/{WITHDRAWN_MARKER}", b"")
+
     def restore(self, number: int) -> str:
         """Put an earlier release back in service by publishing it again."""
         earlier = next((path for path in self.history() if int(basename(path)) == number), None)
         if earlier is None:
             raise FileNotFoundError(f"there is no release {number} in {self.folder}")
-        return self.publish(f"{earlier}/{name}" for name in files.read_json(self.spark, f"{earlier}/{CHECKSUMS_FILE}"))
+        return self.publish(f"{earlier}/{MODEL_FILE}", (f"{earlier}/{name}" for name in self._checksums(earlier)))
+
+    def _checksums(self, release: str) -> dict[str, str]:
+        return files.read_json(self.spark, f"{release}/{CHECKSUMS_FILE}")

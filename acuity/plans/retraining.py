@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acuity import __version__
 from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
 from acuity.operators.datasets import in_splits
+from acuity.plans.deployment import Deployment, run_deployment
 from acuity.plans.evaluation import gate_report_file, metric_report_path, run_evaluation
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.plans.splitting import find_labeled, run_split
@@ -27,10 +28,11 @@ GATE_FILE = "quality_gate.json"
 
 @dataclass(frozen=True)
 class RetrainingResult:
-    """The stages that were reached, in order, and the release that holds the model if it was approved."""
+    """The stages that were reached, in order, the release that holds the model if any, and this run's deployment."""
 
     stages: dict[str, StageOutput]
     release: str | None = None
+    deployment: Deployment | None = None
 
     def summary(self, stage: str) -> dict[str, Any]:
         """What a stage reported; nothing if it was not reached."""
@@ -48,11 +50,15 @@ def run_retraining(
     release_folder: str | None = None,
     force: bool = False,
     stop_after: str | None = None,
+    urgent_probe: str | None = None,
 ) -> RetrainingResult:
     """Run the stages whose inputs or parameters have changed, or all of them with `force`.
 
     The candidate (splits, model and validation report) is kept in `folder`. The gate's report, the test report and
     the releases are kept in `release_folder`, by default the same one. So several gates can judge one candidate.
+
+    An approved model is published through the deployment checks. One that was released before is not published again
+    unless forced, so a rollback holds until there is a new model.
     """
     require(stop_after is None or stop_after in STAGES, f"stop_after must be one of {STAGES}, got {stop_after!r}")
     require_path(spark, labeled_path, "labelled table")
@@ -67,13 +73,17 @@ def run_retraining(
     if not stages["quality_gate"].summary["passed"]:
         return RetrainingResult(stages)
 
-    contents = [
-        f"{stages['train'].path}/{MODEL_FILE}",
+    model, releases = f"{stages['train'].path}/{MODEL_FILE}", Releases(spark, f"{release_folder}/releases")
+    if not force and (release := releases.holding(model)):
+        return RetrainingResult(stages, release)
+    reports = [
         metric_report_path(stages["evaluate_validation"].path, "validation"),
         f"{stages['quality_gate'].path}/{GATE_FILE}",
         metric_report_path(stages["evaluate_test"].path, "test"),
     ]
-    return RetrainingResult(stages, Releases(spark, f"{release_folder}/releases").publish(contents))
+    validation = in_splits(run.rows(stages["split"]), ["validation"])
+    deployment = run_deployment(model, validation, releases, urgent_probe, reports)
+    return RetrainingResult(stages, deployment.in_service if deployment.outcome == "promoted" else None, deployment)
 
 
 @dataclass(frozen=True)
@@ -115,7 +125,7 @@ class _Run:
 
     def train(self, store: StageStore, splits: StageOutput) -> StageOutput:
         def work(path: str) -> dict[str, Any]:
-            rows = in_splits(self._rows(splits), ["train"])
+            rows = in_splits(self.rows(splits), ["train"])
             return asdict(run_training(rows, self.stop_words, f"{path}/{MODEL_FILE}", self.settings, self.version))
 
         inputs = {
@@ -132,7 +142,7 @@ class _Run:
     ) -> StageOutput:
         def work(path: str) -> dict[str, Any]:
             model = TextClassifier.load(self.spark, f"{trained.path}/{MODEL_FILE}")
-            metrics = run_evaluation(model, self._rows(splits), [split], path).first()
+            metrics = run_evaluation(model, self.rows(splits), [split], path).first()
             return {"n_rows": metrics.n_samples, "macro_f1": metrics.macro_f1, "urgent_recall": metrics.urgent_recall}
 
         return store.run(f"evaluate_{split}", {"splits": splits.path, "model": trained.path, **other_inputs}, work)
@@ -144,6 +154,6 @@ class _Run:
 
         return store.run("quality_gate", {"metrics": validated.path, "settings": asdict(self.settings.gate)}, work)
 
-    def _rows(self, splits: StageOutput) -> DataFrame:
+    def rows(self, splits: StageOutput) -> DataFrame:
         reader = self.spark.read.schema("medical_abstract string, triage_level string, split string")
         return reader.parquet(f"{splits.path}/rows")

@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acuity.errors import DataError
 from acuity.operators.datasets import REQUIRED_COLUMNS, require_no_leakage
 from acuity.operators.frames import cached, rejoin
+from acuity.operators.labeling import with_stamp
 from acuity.operators.splitting import LevelCounts, clean_rows, count_levels, deal, split_quotas
 from acuity.plans.labeling import LabelingFolder
 from acuity.settings import SplitSettings
 from acuity.sources import files
 from acuity.sources.checkpoint import Checkpoint
-from acuity.sources.inputs import read_input
-from acuity.sources.tables import SCHEMAS, require_columns, write_table
+from acuity.sources.csv import FILE_ORDER
+from acuity.sources.inputs import read_labeled, write_output
+from acuity.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
@@ -29,29 +32,40 @@ class SplitResult:
 
 
 def find_labeled(spark: SparkSession, named: str | None = None, folder: LabelingFolder | None = None) -> DataFrame:
-    """The named input, else the labelling job's final table, else what its checkpoint holds so far."""
+    """The named input, else the labelling job's final table, else the checkpoint's rows that match its newest run."""
     if named is None and folder is not None:
         if files.is_committed(spark, folder.final):
             named = folder.final
         elif (checkpoint := Checkpoint.open(spark, folder.checkpoint)).chunks():
-            return checkpoint.read().drop("run_no")
+            return with_stamp(checkpoint.read(), checkpoint.newest_stamp()).drop("run_no")
     if named is None:
         raise FileNotFoundError("there is no labelled table; run the labelling job first")
-    return read_input(spark, named, SCHEMAS["labeled_abstracts"], REQUIRED_COLUMNS)
+    return read_labeled(spark, named, REQUIRED_COLUMNS)
 
 
 def run_split(labeled: DataFrame, output: str, settings: SplitSettings = SplitSettings()) -> SplitResult:
     """Clean the table and write each split, with all input columns, to `output/split=NAME`.
 
-    Seats are dealt to the texts' keys, so the texts themselves are shuffled only once, to merge their copies.
+    Of a text's rows, the one with the lowest `row_id` is kept, or else the first in file order. A table with neither
+    is refused if it gives a text two levels. Seats are dealt to the texts' keys, so the texts themselves are read once
+    and shuffled once, to merge their copies.
     """
     require_columns(labeled.columns, REQUIRED_COLUMNS, "the labelled table")
     files.require_replaceable(labeled.sparkSession, output)
-    clean = clean_rows(labeled.drop("split", "row_no"))
-    with cached(clean.select("text_key", "triage_level")) as keys:
-        quotas = split_quotas(count_levels(keys), settings)
-        seats = deal(keys, "text_key", quotas, settings.seed).drop("triage_level")
-        stored = write_table(rejoin(clean, seats, "text_key").drop("text_key"), output, partition_by="split")
+    order_col = next((column for column in ("row_id", FILE_ORDER) if column in labeled.columns), None)
+    with cached(clean_rows(labeled.drop("split", "row_no"), order_col).drop(FILE_ORDER)) as clean:
+        if order_col is None:
+            _require_agreement(clean)
+        quotas = split_quotas(count_levels(clean), settings)
+        seats = deal(clean.select("text_key", "triage_level"), "text_key", quotas, settings.seed).drop("triage_level")
+        stored = write_output(rejoin(clean, seats, "text_key").drop("text_key"), output, partition_by="split")
     require_no_leakage(stored)
     log.info("rows per split and level: %s", quotas)
     return SplitResult(stored, quotas)
+
+
+def _require_agreement(clean: DataFrame) -> None:
+    disputed = clean.where("triage_level IS NULL")
+    n_texts, example = disputed.selectExpr("count(*)", "min(left(medical_abstract, 80))").first()
+    if n_texts:
+        raise DataError(f"{n_texts} texts, such as {example!r}, have conflicting levels and no row_id to decide by")

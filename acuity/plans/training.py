@@ -21,7 +21,7 @@ from acuity.operators.splitting import LevelCounts
 from acuity.plans.evaluation import measure, metric_report
 from acuity.settings import Settings
 from acuity.sources import files
-from acuity.sources.tables import write_table
+from acuity.sources.inputs import write_output
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,7 @@ def run_network_training(
         "model": NETWORK_NAME,
         "train_seconds": time.perf_counter() - started,
         "n_features": len(fit.model.vocabulary),
+        "n_shards": fit.n_shards,
         "n_passes": len(fit.passes),
         "best_pass": fit.best_pass,
         "passes": [one_pass._asdict() for one_pass in fit.passes],
@@ -158,7 +159,7 @@ def compare_candidates(
 
 def run_export(spark: SparkSession, model_path: str, output: str) -> ExportReport:
     """Write a saved linear model as a portable table, and report the sizes of both forms."""
-    write_table(portable.to_table(spark, TextClassifier.load(spark, model_path)).coalesce(1), output)
+    write_output(portable.to_table(spark, TextClassifier.load(spark, model_path)).coalesce(1), output)
     report = ExportReport(files.size_in_bytes(spark, model_path), files.size_in_bytes(spark, output))
     log.info("export finished: %s", report)
     return report

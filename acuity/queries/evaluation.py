@@ -85,7 +85,7 @@ def compare_scoring_backends(spark: SparkSession, tables: str) -> DataFrame:
     """How often, and how narrowly, the served model and its compact copy disagree on the test split."""
     served, compact = stored_model(spark, tables), stored_model(spark, tables, "v2_compact")
     output = f"{workspace(spark, 'backends')}/comparison.json"
-    return compare_backends(served, compact, split_rows(spark, tables, "test"), output)
+    return compare_backends(served, compact, split_rows(spark, tables, "test"), output).drop("max_delta_overall")
 
 
 COMPARE_SCORING_BACKENDS_SQL = f"""
@@ -124,14 +124,17 @@ FROM {sql.headline_figures("pairs", "model_version, split")}"""
 def served_model_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The check before deployment: whether the served model gives every non-blank raw text a sound answer."""
     texts = read_table(spark, tables, "raw_abstracts").where(~is_blank("medical_abstract"))
-    responses = backends.as_responses(stored_model(spark, tables).predict(texts))
-    return backends.audit_responses(responses, ["source_file"])
+    return backends.audit_predictions(stored_model(spark, tables).predict(texts), ["source_file"])
 
 
 SERVED_MODEL_AUDIT_SQL = f"""
-SELECT source_file, count(*) AS n_rows, 0::BIGINT AS n_bad_level, 0::BIGINT AS n_bad_classes, 0::BIGINT AS n_bad_sum,
-       count(*) AS n_sound
-FROM raw_abstracts WHERE {sql.strip("medical_abstract")} <> '' GROUP BY source_file"""
+WITH texts AS (FROM raw_abstracts WHERE {sql.strip("medical_abstract")} <> '')
+SELECT source_file, count(*) AS n_rows,
+       count(*) FILTER (abs(prob_normal + prob_atencao + prob_urgente - 1) <= 1e-6) AS n_sound,
+       count(*) FILTER (predicted_level = 'normal') AS n_normal,
+       count(*) FILTER (predicted_level = 'atenção') AS n_atencao,
+       count(*) FILTER (predicted_level = 'urgente') AS n_urgente
+FROM texts JOIN {sql.scored_by("v2", "texts")} USING (row_id) GROUP BY source_file"""
 
 
 def student_agreement_by_category(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,7 +216,7 @@ SELECT_RELEASE_MODEL_SQL = f"""
 SELECT *, status = 'approved' AND row_number() OVER (ORDER BY status, urgent_recall DESC, macro_f1 DESC, model) = 1
        AS selected
 FROM (SELECT model, macro_f1, urgent_recall,
-             if(round(macro_f1, 4) >= 0.7 AND urgent_recall >= 0.7, 'approved', 'rejected') AS status
+             if(printf('%.4f', macro_f1)::DOUBLE >= 0.7 AND urgent_recall >= 0.7, 'approved', 'rejected') AS status
       FROM {sql.headline_figures(_USABLE_PREDICTIONS, "model, split")} WHERE split = 'validation')"""
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.models.teacher import LEXICON_TEACHER_NAME
 from acuity.operators import corpus, labeling, lengths, sampling
-from acuity.operators.frames import rejoin
+from acuity.operators.frames import constant_rows, rejoin
 from acuity.operators.teaching import teacher_answer
 from acuity.plans.labeling import (
     LabelingFolder,
+    Progress,
     import_checkpoint,
+    log_progress,
     read_answers,
     run_labeling,
     run_pilot,
@@ -20,12 +25,12 @@ from acuity.plans.labeling import (
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import default_teacher, raw_corpus
 from acuity.settings import LabelingSettings
-from acuity.sources.checkpoint import Checkpoint
 from acuity.sources.csv import read_csv, write_csv
 from acuity.sources.scratch import workspace
 from acuity.sources.tables import LABELED_COLUMNS, LABELED_SCHEMA, SCHEMAS, read_as_stored, read_table, write_table
 
 SETTINGS = LabelingSettings()
+N_COMMITS = 5
 
 _DISTINCT_TEXTS = f"""(
     SELECT DISTINCT {sql.strip("medical_abstract")} AS medical_abstract
@@ -164,10 +169,8 @@ FROM {_taught(f"({CONSOLIDATE_CORPUS_SQL})", 512)}"""
 
 def label_corpus_resume(spark: SparkSession, tables: str) -> DataFrame:
     """Continue from the stored labelled table: its rows with the same settings are kept, and marked `resumed`."""
-    folder, teacher = _with_stored_checkpoint(spark, tables), default_teacher(spark, tables)
-    run_labeling(*raw_corpus(spark, tables), teacher, folder, resume=True)
-    rows = labeling.compatible_rows(Checkpoint.open(spark, folder.checkpoint).read(), teacher.name, SETTINGS)
-    return rows.selectExpr(*LABELED_COLUMNS, "run_no = 1 AS resumed")
+    folder = _resume_in_parts(spark, tables, with_run_no=True)
+    return spark.read.parquet(folder.final).selectExpr(*LABELED_COLUMNS, "run_no = 1 AS resumed")
 
 
 LABEL_CORPUS_RESUME_SQL = f"""
@@ -191,8 +194,24 @@ def label_corpus_time_budget(spark: SparkSession, tables: str) -> DataFrame:
     folder = LabelingFolder(workspace(spark, "labeling"))
     inputs = (*raw_corpus(spark, tables), default_teacher(spark, tables))
     run_labeling(*inputs, folder, budget_seconds=0)
-    run_labeling(*inputs, folder, resume=True)
-    return Checkpoint.open(spark, folder.checkpoint).read()
+    run_labeling(*inputs, folder, resume=True, with_run_no=True)
+    return spark.read.parquet(folder.final)
+
+
+def labeling_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """The progress log of a resumed run: at each commit, the texts done, the speed and the time left."""
+    commits = []
+
+    def note(progress: Progress) -> None:
+        log_progress(progress)
+        commits.append(progress)
+
+    _resume_in_parts(spark, tables, on_commit=note)
+    schema = (
+        "commit_no int, n_new bigint, n_done bigint, n_total bigint, elapsed_s double, texts_per_second double, "
+        "minutes_left double"
+    )
+    return constant_rows(spark, schema, commits)
 
 
 def parse_teacher_outputs(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,6 +284,15 @@ def _distinct_texts(spark: SparkSession, tables: str) -> DataFrame:
     return corpus.distinct_texts(read_table(spark, tables, "raw_abstracts"))
 
 
+def _resume_in_parts(spark: SparkSession, tables: str, **options: Any) -> LabelingFolder:
+    """Resume from the stored labelled table, with a commit after each fifth of the work, in whole teacher batches."""
+    folder, teacher = _with_stored_checkpoint(spark, tables), default_teacher(spark, tables)
+    n_batches = math.ceil(pending_texts(spark, tables).count() / (N_COMMITS * SETTINGS.batch_size))
+    interval = max(n_batches, 1) * SETTINGS.batch_size
+    run_labeling(*raw_corpus(spark, tables), teacher, folder, resume=True, checkpoint_every=interval, **options)
+    return folder
+
+
 def _with_stored_checkpoint(spark: SparkSession, tables: str) -> LabelingFolder:
     """A new labelling folder whose checkpoint holds, as run 1, a copy of the stored labelled table."""
     folder = LabelingFolder(workspace(spark, "labeling"))

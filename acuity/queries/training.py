@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from acuity.plans.evaluation import compare_backends
 from acuity.plans.releases import MODEL_FILE
 from acuity.plans.retraining import STAGES, run_retraining
 from acuity.plans.training import compare_candidates, run_export, run_network_training, run_training
+from acuity.plans.tuning import run_tuning
 from acuity.queries import sql_parts as sql
 from acuity.queries.common import default_teacher, raw_corpus, split_rows, stop_words
 from acuity.settings import FeatureSettings, GateSettings, Settings
@@ -114,6 +115,18 @@ def compare_models(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([asdict(candidate) for candidate in candidates]))
 
 
+def tune_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Two vocabulary sizes and three penalties, judged on validation. Only the chosen model is tested and saved."""
+    rows, folder = read_table(spark, tables, "split_abstracts"), workspace(spark, "tuning")
+    trials = run_tuning(rows, stop_words(spark, tables), folder, vocabulary_sizes=(1000, 5000), c_values=(0.1, 1, 10))
+    schema = (
+        "max_features int, c double, n_terms int, objective double, validation_macro_f1 double, "
+        "validation_urgent_recall double, status string, selected boolean, test_macro_f1 double, "
+        "test_urgent_recall double"
+    )
+    return constant_rows(spark, schema, map(astuple, trials))
+
+
 def retrain_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """One retrained candidate before a default gate and a strict one. Only an approval leads to test and release."""
     folder, words = workspace(spark, "retraining"), stop_words(spark, tables)

@@ -75,14 +75,14 @@ class FeatureSettings:
 class LinearSettings:
     """Logistic regression.
 
-    A larger `c` weakens the L2 penalty, and `balanced` gives each level equal weight. The fit ends when the loss,
-    summed over all rows, improves by less than about `tolerance`.
+    A larger `c` weakens the L2 penalty, and `balanced` gives each level equal weight. The fit ends when MLlib's
+    L-BFGS sees the objective improve by less than the share `tolerance`, on a table of any size.
     """
 
     c: float = 1.0
     balanced: bool = True
     max_iterations: int = 2000
-    tolerance: float = 0.1
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
         require_positive(c=self.c, max_iterations=self.max_iterations, tolerance=self.tolerance)
@@ -94,13 +94,18 @@ class NetworkSettings:
 
     Training ends once more than `patience` passes in a row improve by less than `min_improvement`. What must
     improve is the accuracy on a held-out share of the rows or, without `early_stopping`, the training loss.
-    `batch_size` is the number of rows behind each update within one shard.
+
+    The rows are dealt into `min_shards` shards, or as many more as keep each to about `max_shard_rows`. `batch_size`
+    is the number of rows behind each update within one shard. Shards are averaged after each pass, so a pass makes
+    fewer updates in a row than on one machine, which is why the default `learning_rate` is above Adam's usual 0.001.
     """
 
     hidden_units: tuple[int, ...] = (64,)
     l2_penalty: float = 0.0001
-    learning_rate: float = 0.001
+    learning_rate: float = 0.005
     batch_size: int = 200
+    min_shards: int = 4
+    max_shard_rows: int = 20_000
     max_passes: int = 200
     early_stopping: bool = True
     holdout_share: float = 0.15
@@ -113,6 +118,8 @@ class NetworkSettings:
             hidden_units=min(self.hidden_units, default=0),
             learning_rate=self.learning_rate,
             batch_size=self.batch_size,
+            min_shards=self.min_shards,
+            max_shard_rows=self.max_shard_rows,
             max_passes=self.max_passes,
             patience=self.patience,
         )

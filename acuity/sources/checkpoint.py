@@ -7,8 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acuity.functions.sql import Scalar
 from acuity.sources import files
-from acuity.sources.tables import LABELED_SCHEMA, LABELED_TYPES, read_folders
+from acuity.sources.tables import LABELED_SCHEMA, LABELED_TYPES, read_folders, write_measured
+
+STAMP_FILE = "_stamp.json"
 
 # Rows may come from a table that another tool wrote, so each column is given its declared type and NaN becomes null.
 STORED_COLUMNS = [
@@ -62,10 +65,18 @@ class Checkpoint:
         """The rows committed so far, each with the `run_no` of the run that committed it."""
         return read_folders(self.spark, self.chunks(), f"{LABELED_SCHEMA}, run_no int")
 
-    def commit(self, labeled: DataFrame) -> None:
-        """Store labelled rows as this run's next chunk."""
+    def newest_stamp(self) -> dict[str, Scalar]:
+        """The teacher and settings of the run that committed last. Imported rows have none."""
+        path = f"{self.chunks()[-1]}/{STAMP_FILE}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+
+    def commit(self, labeled: DataFrame, stamp: dict[str, Scalar] | None = None) -> int:
+        """Store labelled rows as this run's next chunk, with the `stamp` of the run, and return their number."""
         folder = f"{self.path}/{self.next_chunk}"
-        rows = labeled.selectExpr(*STORED_COLUMNS, f"{self.next_chunk.run_no} AS run_no")
-        rows.write.parquet(folder)
+        columns = [*STORED_COLUMNS, f"{self.next_chunk.run_no} AS run_no"]
+        n_rows = write_measured(labeled, columns, folder, "count(*) AS n")["n"]
+        if stamp:
+            files.write_json(self.spark, f"{folder}/{STAMP_FILE}", stamp)
         files.commit(self.spark, folder)
         self.next_chunk = self.next_chunk._replace(chunk_no=self.next_chunk.chunk_no + 1)
+        return n_rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from acuity.sources.files import require_path, require_replaceable
@@ -22,12 +23,19 @@ DIALECT = {
 # A file with line breaks inside values can only be read by one task, so files are kept moderate.
 ROWS_PER_FILE = 200_000
 
+FILE_ORDER = "file_order"
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a CSV dataset in place of an earlier one. Null and NaN become empty fields."""
+
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = True) -> DataFrame:
+    """Write a CSV dataset, by default in place of an earlier one, and return it as it reads back.
+
+    Null and NaN become empty fields.
+    """
     require_replaceable(rows.sparkSession, path)
     columns = (f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
-    rows.selectExpr(*columns).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, mode="overwrite", **DIALECT)
+    writer = rows.selectExpr(*columns).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.save(path, "csv", "overwrite" if replace else "errorifexists", partition_by, **DIALECT)
+    return _scan(rows.sparkSession, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, required: Iterable[str] | None = None) -> DataFrame:
@@ -42,4 +50,17 @@ def read_csv(spark: SparkSession, path: str, schema: str, required: Iterable[str
     header = spark.read.csv(path, multiLine=True, **DIALECT).columns
     require_columns(header, declared if required is None else required, path)
     found = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    return spark.read.csv(path, found, multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)
+    return _scan(spark, path, found)
+
+
+def with_file_order(records: DataFrame) -> DataFrame:
+    """Add `FILE_ORDER` to what `read_csv` returns: a value that sorts files by name, and their records by position.
+
+    Such a file is never divided among tasks, so the ids rise along it.
+    """
+    place = F.struct(records.metadataColumn("_metadata").file_path, F.monotonically_increasing_id())
+    return records.withColumn(FILE_ORDER, place)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **DIALECT)

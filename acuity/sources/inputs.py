@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from acuity.sources.csv import read_csv, write_csv
+from acuity.sources.csv import read_csv, with_file_order, write_csv
 from acuity.sources.files import require_path
-from acuity.sources.tables import require_columns, write_table
+from acuity.sources.tables import SCHEMAS, require_columns, write_table
 
 
 def is_csv(path: str) -> bool:
@@ -26,8 +26,15 @@ def read_input(spark: SparkSession, path: str, schema: str, required: Iterable[s
     return rows
 
 
-def write_output(rows: DataFrame, path: str) -> None:
-    (write_csv if is_csv(path) else write_table)(rows, path)
+def read_labeled(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
+    """Read a labelled table. CSV comes with its file order, which stands in for an absent `row_id`."""
+    rows = read_input(spark, path, SCHEMAS["labeled_abstracts"], required)
+    return with_file_order(rows) if is_csv(path) else rows
+
+
+def write_output(rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = True) -> DataFrame:
+    """Store rows, by default in place of an earlier table, and return them as they read back."""
+    return (write_csv if is_csv(path) else write_table)(rows, path, partition_by, replace)
 
 
 def listing_digest(spark: SparkSession, path: str) -> str:

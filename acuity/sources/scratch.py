@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from acuity.sources.files import hadoop_path
+from acuity.sources.tables import write_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,11 @@ def workspace(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a workspace, for a plan that reads them several times."""
+    return write_table(rows, workspace(rows.sparkSession, purpose) + "/rows")
+
+
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new, empty folder for intermediate tables, removed when the block ends."""

@@ -10,6 +10,7 @@ import pytest
 from acuity import cli
 from acuity.plans.ingest import export_corpus
 from acuity.queries.common import raw_corpus
+from acuity.sources.csv import write_csv
 from acuity.streaming.monitoring import RequestRates
 from tests.awkward_rows import report
 from tests.support import snapshot
@@ -70,6 +71,21 @@ def test_from_raw_files_to_scored_texts(spark, run, small_tables, tmp_path):
     assert "prob_urgente" in first_row(f"{out}/scored.csv")
 
 
+def test_from_scores_to_a_deployed_model_through_csv_alone(spark, run, small_tables, tmp_path):
+    out = tmp_path
+    write_csv(spark.read.parquet(f"{small_tables}/labeled_abstracts.parquet").drop("row_id"), f"{out}/scored.csv")
+    run(f"relabel --input {out}/scored.csv --threshold 0.7 --levels-only --output {out}/relabeled.csv")
+    before, after = first_row(f"{out}/scored.csv"), first_row(f"{out}/relabeled.csv")
+    assert after == before | {"triage_level": after["triage_level"]}
+    splits = run(f"split --input {out}/relabeled.csv --output {out}/splits.csv")
+    assert first_row(f"{out}/splits.csv/split=test").keys() == {*before, "row_no"}
+    assert run(f"train --input {out}/splits.csv --output {out}/m.npz")["n_rows"] == sum(splits["train"].values())
+    run(f"export --model {out}/m.npz --output {out}/m.csv")
+    given = f"--model {out}/m.npz --input {out}/splits.csv"
+    assert run(f"compare-backends {given} --other {out}/m.csv --output {out}/parity.json")["max_delta_overall"] == 0
+    assert run(f"deploy {given} --releases {out}/releases")["outcome"] == "promoted"
+
+
 def test_from_a_labelled_table_to_served_requests(run, small_tables, tmp_path):
     out = tmp_path
     retrained = run(f"retrain --input {small_tables}/labeled_abstracts.parquet --output {out}/run")
@@ -81,6 +97,7 @@ def test_from_a_labelled_table_to_served_requests(run, small_tables, tmp_path):
 def test_the_model_experiments(run, small_tables, tmp_path):
     splits = f"--input {small_tables}/split_abstracts.parquet"
     assert run(f"train-network {splits} --output {tmp_path}/network")["n_passes"] == 2
+    assert len(run(f"tune {splits} --max-features 50 --c 1 10 --output {tmp_path}/tuning")) == 2
     assert len(run(f"compare-models {splits} --version v3 --output {tmp_path}/candidates")) == 2
     written = {path.name for path in tmp_path.glob("candidates/[a-z]*")}
     assert written == {"logreg_tfidf_v3.npz", "mlp_tfidf_v3.npz", "comparison_v3.json"}

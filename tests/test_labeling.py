@@ -1,6 +1,8 @@
 """The teacher hook, the three-level rule, and the labelling job through trials, stops and restarts."""
 
+import math
 import re
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,10 +10,10 @@ from pyspark.errors import AnalysisException
 from acuity.errors import DataError
 from acuity.functions.scores import urgency_level
 from acuity.levels import ATTENTION, NORMAL, URGENT
-from acuity.models.teacher import Teacher
+from acuity.models.teacher import Teacher, lexicon_teacher
 from acuity.operators.labeling import label_texts, with_token_stats
 from acuity.plans.labeling import LabelingFolder, run_labeling, run_relabeling
-from acuity.plans.splitting import find_labeled
+from acuity.plans.splitting import find_labeled, run_split
 from acuity.queries import labeling as queries
 from acuity.settings import LabelingSettings
 from acuity.sources.checkpoint import Checkpoint
@@ -82,7 +84,7 @@ def test_a_run_scores_each_text_once_and_quarantines_unusable_rows(spark, corpus
     assert spy.texts() == texts_in(spark.read.parquet(folder.final)) == TEXTS
     assert (report.n_scored, report.truncated_share) == (120, 0)
     assert report.rows_per_level == {NORMAL: 40, ATTENTION: 40, URGENT: 40}
-    assert 2 <= len(Checkpoint.open(spark, folder.checkpoint).chunks()) <= 4
+    assert len(Checkpoint.open(spark, folder.checkpoint).chunks()) == 2
     quarantined = spark.read.parquet(folder.quarantine).select("medical_abstract", "reason")
     assert rows_of(quarantined) == [("no label", "null_label"), ("unlisted", "unlisted_label")]
 
@@ -102,7 +104,7 @@ def test_rows_of_other_settings_or_of_an_abandoned_start_are_not_kept(spark, cor
 def test_a_crash_loses_only_the_chunk_under_way(spark, corpus, folder, tmp_path):
     first = TeacherSpy(tmp_path / "first")
     stopped = run_labeling(*corpus, first.teacher, folder, checkpoint_every=10, budget_seconds=0)
-    assert 0 < stopped.n_done == len(first.texts()) == 120 - stopped.n_remaining < 30
+    assert stopped.n_done == len(first.texts()) == 120 - stopped.n_remaining == 10
     assert stopped.output is None
     assert texts_in(find_labeled(spark, folder=folder)) == first.texts()
 
@@ -118,6 +120,41 @@ def test_a_crash_loses_only_the_chunk_under_way(spark, corpus, folder, tmp_path)
     assert texts_in(find_labeled(spark, folder=folder)) == TEXTS
 
 
+def test_a_crash_under_default_options_keeps_the_earlier_chunks(spark, corpus, folder):
+    raw = spark.range(5000).selectExpr("'train' AS source_file", "1L AS condition_label", "hex(id) AS medical_abstract")
+
+    def crash(progress):
+        raise RuntimeError(progress.n_done)
+
+    with pytest.raises(RuntimeError) as crashed:
+        run_labeling(raw, corpus[1], lexicon_teacher({}), folder, on_commit=crash)
+    resumed = run_labeling(raw, corpus[1], lexicon_teacher({}), folder, resume=True)
+    assert resumed.n_done == 5000 and 0 < resumed.n_scored == 5000 - crashed.value.args[0] < 5000
+
+
+def test_a_split_of_an_unfinished_run_takes_only_rows_of_its_newest_settings(spark, corpus, folder, tmp_path):
+    teacher, stop = TeacherSpy(tmp_path / "spy").teacher, {"checkpoint_every": 90, "budget_seconds": 0}
+    run_labeling(*corpus, teacher, folder, LabelingSettings(threshold=0.9), **stop)
+    run_labeling(*corpus, teacher, folder, LabelingSettings(threshold=0.7), resume=True, **stop)
+    rows = records(run_split(find_labeled(spark, folder=folder), f"{tmp_path}/splits").rows)
+    assert len(rows) == 90 and {row["pseudolabel_threshold"] for row in rows} == {0.7}
+    assert {row["triage_level"] for row in rows} == {NORMAL, ATTENTION, URGENT}
+
+
+def test_the_progress_log_has_exact_commits_with_speed_and_time_left(spark, tables, empty_tables):
+    n_pending = len(run_sql(tables, queries.PENDING_TEXTS_SQL))
+    n_total, interval = len(run_sql(tables, queries.LABEL_CORPUS_RESUME_SQL)), math.ceil(n_pending / 160) * 32
+    commits = records(queries.labeling_progress(spark, tables))
+    assert [(row["commit_no"], row["n_new"]) for row in commits] == [
+        (number, min(interval, n_pending - before)) for number, before in enumerate(range(0, n_pending, interval), 1)
+    ]
+    for row, n_scored in zip(commits, accumulate(row["n_new"] for row in commits)):
+        assert (row["n_done"], row["n_total"]) == (n_total - n_pending + n_scored, n_total)
+        assert row["texts_per_second"] * row["elapsed_s"] == pytest.approx(n_scored)
+        assert row["texts_per_second"] * row["minutes_left"] * 60 == pytest.approx(n_pending - n_scored)
+    assert not records(queries.labeling_progress(spark, empty_tables))
+
+
 def test_a_trial_scores_only_its_texts_and_leaves_the_real_outputs_alone(spark, corpus, folder, tmp_path):
     raw, conditions = corpus
     run_labeling(raw.where("medical_abstract LIKE '%mild'"), conditions, TeacherSpy(tmp_path / "a").teacher, folder)

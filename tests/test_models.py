@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +13,21 @@ from acuity.errors import DataError
 from acuity.functions.terms import Analyzer
 from acuity.levels import ATTENTION, LEVELS, NORMAL, PROBABILITY_COLUMNS
 from acuity.models import network, portable
-from acuity.models.classifier import TextClassifier, softmax
+from acuity.models.classifier import Layer, TextClassifier, softmax
 from acuity.models.descent import Learner, initial_weights, layers_of
 from acuity.operators.features import learn_vocabulary
 from acuity.operators.splitting import count_levels
+from acuity.plans.evaluation import compare_backends
 from acuity.plans.training import run_export, run_network_training, run_training
 from acuity.queries import training as queries
-from acuity.queries.common import stop_words
+from acuity.queries.common import stop_words, stored_model
 from acuity.settings import FeatureSettings, NetworkSettings, Settings
 from acuity.sources.tables import read_table
-from tests.support import assert_same, frame, records, rows_of, run_sql
+from tests.support import assert_same, frame, records, rows_of, run_sql, work_done
 
 SCHEMA = "medical_abstract string, triage_level string"
 CUE_WORDS = ("routine checkup", "persistent cough", "cardiac arrest")
-QUICK_NETWORK = NetworkSettings(hidden_units=(8, 4), learning_rate=0.05, batch_size=10, max_passes=4)
+QUICK_NETWORK = NetworkSettings(hidden_units=(16, 8), learning_rate=0.05, batch_size=10, min_shards=2, max_passes=4)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,19 @@ def exact_probabilities(features, labels, is_train):
     return softmax(features @ weights + intercepts)
 
 
-@pytest.mark.parametrize("data", ["small_tables", "awkward_tables"])
+@pytest.fixture
+def scattered_tables(spark, small_tables, tmp_path):
+    """The small tables, with the splits in four files so that four tasks share every step of a fit."""
+    for table in Path(small_tables).glob("*.parquet"):
+        if table.stem != "split_abstracts":
+            (tmp_path / table.name).symlink_to(table)
+    splits = read_table(spark, small_tables, "split_abstracts")
+    splits.repartition(4).write.parquet(f"{tmp_path}/split_abstracts.parquet")
+    assert read_table(spark, str(tmp_path), "split_abstracts").rdd.getNumPartitions() == 4
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("data", ["small_tables", "scattered_tables", "awkward_tables"])
 def test_the_linear_model_is_the_minimum_of_its_objective(request, spark, data):
     folder = request.getfixturevalue(data)
     scored = records(queries.train_classifier(spark, folder))
@@ -89,7 +103,16 @@ def test_the_export_lists_the_vocabulary_and_matches_the_saved_model(spark, awkw
     exported = queries.export_portable_model(spark, awkward_tables)
     statement = f"SELECT term, idf FROM ({queries.FIT_VOCABULARY_SQL}) UNION ALL SELECT '', 1"
     assert_same(exported.select("term", "idf"), run_sql(awkward_tables, statement))
-    assert queries.portable_model_parity(spark, awkward_tables).first().agreement == 1
+    parity = queries.portable_model_parity(spark, awkward_tables).first()
+    assert parity.agreement == 1 and parity.max_delta_overall < 1e-6
+
+
+def test_a_drift_that_changes_no_level_still_shows(spark, awkward_tables, tmp_path):
+    model = stored_model(spark, awkward_tables)
+    sharper = replace(model, layers=(Layer(*(1.01 * part for part in model.layers[0])),))
+    rows = read_table(spark, awkward_tables, "split_abstracts")
+    comparison = compare_backends(model, sharper, rows, f"{tmp_path}/parity.json").first()
+    assert comparison.n_disagreements == 0 and comparison.max_delta_overall > 1e-4
 
 
 def test_an_absent_model_is_an_error(spark, awkward_tables, tmp_path):
@@ -122,7 +145,7 @@ def test_the_networks_gradient_matches_finite_differences():
 
 
 def test_a_shard_takes_textbook_adam_steps():
-    sizes, settings = (2, 3, 3), NetworkSettings(batch_size=1)
+    sizes, settings = (2, 3, 3), NetworkSettings(batch_size=1, learning_rate=0.001)
     examples = pa.record_batch({"features": [{"indices": [1], "values": [1.0]}] * 3, "label": [0, 2, 1]})
     weights = initial_weights(sizes, 0).astype(np.float64)
     learner = Learner(weights, sizes, settings)
@@ -143,17 +166,40 @@ def test_a_pass_stalls_unless_it_clearly_beats_the_best_so_far(merits, stalled):
     assert network.stalled_passes(merits, NetworkSettings()) == stalled
 
 
-@pytest.mark.parametrize(
-    ("n_fit", "n_shards", "factor"), [(1000, 3, 3), (300_000, 40, 8), (8_000_000, 200, 2), (10**9, 2000, 1)]
-)
-def test_only_short_shards_take_longer_steps(n_fit, n_shards, factor):
-    assert network.shard_learning_rate(n_fit, n_shards, NetworkSettings()) == pytest.approx(0.001 * factor)
+@pytest.mark.parametrize("n_rows", [30, 1200])
+def test_the_report_holds_the_rate_and_the_shards_that_were_used(spark, tmp_path, n_rows):
+    rows = frame(spark, SCHEMA, [(f"{CUE_WORDS[i % 3]} w{i % 7}", LEVELS[min(i, 2)]) for i in range(n_rows)])
+    settings = Settings(network=NetworkSettings(early_stopping=False, max_passes=1, max_shard_rows=150, batch_size=999))
+    fit = run_network_training(rows.selectExpr("*", "'train' AS split"), (), str(tmp_path), settings, measure_on=())
+    report = json.loads((tmp_path / "mlp_tfidf.json").read_text("utf-8"))
+    # Adam's first step is as long as the rate, and every shard takes it towards the level that nearly all rows have.
+    assert fit.model.layers[-1].bias[2] == pytest.approx(report["settings"]["network"]["learning_rate"], rel=1e-3)
+    assert report["n_shards"] == max(4, n_rows // 150)
+
+
+def test_the_texts_are_shuffled_once_before_training(spark):
+    text = "concat_ws(' ', 'case', transform(sequence(1, 40), i -> md5(string(100 * id + i))))"
+    level = f"array{LEVELS}[id % 3]"
+    rows = spark.range(600).selectExpr("id AS row_id", f"{text} AS medical_abstract", f"{level} AS triage_level")
+    vocabulary = learn_vocabulary(rows, 600, (), FeatureSettings(max_df=1))
+    with work_done(spark) as one_shuffle:
+        rows.repartition(4).write.format("noop").mode("append").save()
+    with work_done(spark) as training:
+        fit = network.fit_network(rows, dict.fromkeys(LEVELS, 200), vocabulary, replace(QUICK_NETWORK, max_passes=1))
+    assert fit.n_holdout == 90 and 1 <= training["bytes_shuffled"] / one_shuffle["bytes_shuffled"] < 1.2
+
+
+def test_copies_of_a_hot_text_are_spread_and_held_out_exactly_without_ids(spark):
+    rows = frame(spark, SCHEMA, [("hot text", LEVELS[0])] * 2400 + [("other text", level) for level in LEVELS[1:]])
+    vocabulary = learn_vocabulary(rows, 2402, (), FeatureSettings(max_df=1))
+    shards = network._shards(rows, dict(zip(LEVELS, (2000, 1, 0))), vocabulary, 4, seed=0).select("shard", "held_out")
+    shard, held_out = np.array(rows_of(shards)).T
+    assert held_out.sum() == 401 and np.bincount(shard).max() < 700
 
 
 def test_network_training_is_the_same_for_any_layout_and_merge_tree(separable, monkeypatch):
     counts, vocabulary = count_levels(separable), learn_vocabulary(separable, 120, (), FeatureSettings())
-    settings = replace(QUICK_NETWORK, early_stopping=False, max_passes=2)
-    monkeypatch.setattr(network, "shard_count", lambda n_rows: 5)
+    settings = replace(QUICK_NETWORK, early_stopping=False, max_passes=2, min_shards=5)
     flat = network.fit_network(separable, counts, vocabulary, settings)
     monkeypatch.setattr(network, "MAX_MERGE_BYTES", 1)
     tree = network.fit_network(separable.repartition(3), counts, vocabulary, settings)

@@ -50,15 +50,25 @@ def test_changes_redo_just_the_stages_after_them_and_only_approval_publishes(spa
     ran, second = retrain(Settings(linear=LinearSettings(c=5)))
     assert (ran, releases.history()) == (list(STAGES[1:]), [first.release, second.release])
 
+    restored = releases.restore(1)
+    assert releases.history() == [first.release, second.release, restored]
+    assert Path(restored, "model.npz").read_bytes() == Path(first.release, "model.npz").read_bytes()
+    ran, _ = retrain(Settings(linear=LinearSettings(c=5)))
+    assert (ran, releases.current()) == ([], restored)
+
     write_labeled(labeled, learnable=False)
     ran, rejected = retrain()
-    assert (ran, rejected.release, releases.current()) == (list(STAGES[:4]), None, second.release)
+    assert (ran, rejected.release, releases.current()) == (list(STAGES[:4]), None, restored)
     assert "evaluate_test" not in rejected.stages
     assert '"rejected"' in Path(rejected.stages["quality_gate"].path, "quality_gate.json").read_text("utf-8")
 
-    restored = releases.restore(1)
-    assert releases.history() == [first.release, second.release, restored]
-    assert Path(restored, "model.npz").read_bytes() == Path(first.release, "model.npz").read_bytes()
+
+def test_an_approved_model_stays_out_of_service_until_it_passes_the_probe(spark, tmp_path):
+    write_labeled(tmp_path / "labeled.parquet", learnable=True)
+    for probe, outcome in ((CUE_WORDS[0], "rejected"), (CUE_WORDS[2], "promoted")):
+        result = run_retraining(spark, f"{tmp_path}/labeled.parquet", (), f"{tmp_path}/run", urgent_probe=probe)
+        assert (result.deployment.outcome, result.release is not None) == (outcome, outcome == "promoted")
+        assert Releases(spark, f"{tmp_path}/run/releases").current() == result.release
 
 
 def test_a_half_written_stage_is_never_reused(spark, tmp_path):

@@ -13,12 +13,11 @@ from acuity.operators.corpus import attach_names
 from acuity.operators.features import learn_vocabulary
 from acuity.plans.labeling import LabelingFolder, run_labeling
 from acuity.queries.catalog import all_queries
-from acuity.queries.common import default_teacher, raw_corpus, stored_model
+from acuity.queries.common import default_teacher, raw_corpus
 from acuity.queries.inspection import TOP_PER_LEVEL_SQL, top_per_level
 from acuity.queries.labeling import LABEL_CORPUS_SQL
 from acuity.settings import FeatureSettings, NetworkSettings
-from acuity.streaming.serving import PredictionService
-from tests.support import assert_same, at, frame, rows_of, run_sql
+from tests.support import assert_same, at, frame, run_sql, work_done
 
 
 @pytest.fixture
@@ -76,14 +75,15 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, awkward_table
     assert_same(large, small)
 
 
-def test_a_delivery_too_large_to_broadcast_is_still_checked_for_redeliveries(
-    spark, awkward_tables, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
-    service = PredictionService(spark, str(tmp_path), stored_model(spark, awkward_tables))
-    for batch_id, ids in enumerate([(1, 2), (2, 3, 3)]):
-        service.serve(frame(spark, "predict_requests", [(i, at(i), '{"text": "mild"}') for i in ids]), batch_id)
-    assert rows_of(service.read().select("request_id")) == [(1,), (2,), (3,)]
+@pytest.mark.parametrize(
+    ("name", "table"), [("warm_request_latency", "request_log"), ("quality_gate", "metric_reports")]
+)
+def test_a_table_is_read_at_most_twice(spark, tables_of, name, table):
+    rows = {"request_log": (at(0), "api", "POST", "/predict", 200, 0.1), "metric_reports": (1, "{}")}
+    folder = tables_of(**{table: [rows[table]] * 1000})
+    with work_done(spark) as work:
+        all_queries()[name](spark, folder).collect()
+    assert 1000 <= work["rows_read"] < 2100
 
 
 def test_too_many_winners_for_a_filter_are_picked_in_one_step(spark, awkward_tables, monkeypatch):

@@ -97,6 +97,20 @@ def test_an_invalid_earlier_row_does_not_hide_a_valid_one(spark):
     assert rows_of(clean.drop("text_key")) == [(2, "a", URGENT), (4, "A", NORMAL)]
 
 
+def test_without_ids_the_first_record_of_a_csv_wins_and_with_no_order_conflicts_are_reported(spark, tmp_path):
+    filler = "".join(f"case {i},{(NORMAL, URGENT)[i % 2]}\n" for i in range(40))
+    (tmp_path / "in.csv").mkdir()
+    # The later file is the larger, so Spark reads it first.
+    for name, body in {"a": "pain,urgente\npain,normal\ncough,urgente\n", "b": f"cough,normal\n{filler}"}.items():
+        (tmp_path / f"in.csv/{name}.csv").write_text(f"medical_abstract,triage_level\n{body}")
+    labeled = find_labeled(spark, f"{tmp_path}/in.csv")
+    rows = run_split(labeled, f"{tmp_path}/splits").rows
+    assert rows.columns == ["medical_abstract", "triage_level", "row_no", "split"]
+    assert {row.triage_level for row in rows.where("medical_abstract IN ('pain', 'cough')").collect()} == {URGENT}
+    with pytest.raises(DataError, match="2 texts, such as 'cough', have conflicting levels"):
+        run_split(labeled.select("medical_abstract", "triage_level"), f"{tmp_path}/splits")
+
+
 def test_each_dataset_names_its_first_broken_rule(spark):
     sound = frame(spark, SCHEMA, [("text", level) for level in LEVELS])
     datasets = {
