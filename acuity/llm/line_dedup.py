@@ -9,7 +9,7 @@ A line's key is the line without ASCII white space at its ends, with A-Z in lowe
 code points stays only in the smallest `doc_id` that holds it, however often it stands there.
 
 Odd rows: a null or empty text is one empty line, and is left as it is. A row with a null id neither loses lines nor
-takes them from others. Rows that share an id count as one document, and each row is returned. Length has no limit,
+takes them from others. Rows that share an id count as one document, and each gets its result. Length has no limit,
 other columns pass through, and an empty table gives an empty one.
 """
 
@@ -20,6 +20,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acuity.functions.sql import inline
 from acuity.llm.documents import IDENTITY, boxed, identified, rewritten, with_findings
 from acuity.llm.storage import Shelf
 from acuity.operators.ordering import sampled_ranges
@@ -65,18 +66,19 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Per row: `doc_id`, `n_lines` before dropping, `n_dropped`, the `text` that is left, and the original `row`."""
     rows = with_findings(boxed(docs), bitmaps).withColumn("lines", F.expr(r"split(nvl(row.text, ''), '\n')"))
-    return rows.selectExpr(
-        "doc_id",
-        "bigint(size(lines)) AS n_lines",
-        "nvl(n_dropped, 0) AS n_dropped",
-        rf"if(keep IS NULL, nvl(row.text, ''), array_join({_KEPT_LINES}, '\n')) AS text",
-        "row",
-    )
+    outcome = {
+        "n_lines": "bigint(size(lines))",
+        "n_dropped": "nvl(n_dropped, 0)",
+        "text": rf"if(keep IS NULL, nvl(row.text, ''), array_join({_KEPT_LINES}, '\n'))",
+    }
+    # As a generator, so that Spark cannot push a later filter into it and split the text anew for every word.
+    return rows.selectExpr("doc_id", inline([outcome]), "row")
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The same rows and columns, without the lines that an earlier document holds. A text may end up empty."""
-    return rewritten(apply_bitmaps(docs, keep_bitmaps(docs, min_chars)), F.expr("if(n_dropped > 0, text, NULL)"))
+    """The same columns, without the lines that an earlier document holds. A row that this leaves blank goes too."""
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_chars)).where(r"n_dropped = 0 OR text RLIKE '\\S'")
+    return rewritten(cleaned, F.expr("if(n_dropped > 0, text, NULL)"))
 
 
 def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:

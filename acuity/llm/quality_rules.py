@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.functions.sql import array
+from acuity.functions.sql import array, inline
 from acuity.llm.documents import identified, quality_labels
 from acuity.llm.storage import Shelf
 from acuity.operators.frames import lookup_table
@@ -86,18 +86,20 @@ def measure_documents(docs: DataFrame, stratum: str) -> DataFrame:
     for name, expression in steps.items():
         rows = rows.withColumn(name, F.expr(expression))
     newly_covered = f"transform(repeats, (start, i) -> least({WINDOW_WORDS}, start - get(repeats, i - 1)))"
-    return rows.selectExpr(
-        "doc_id",
-        "stratum",
-        "bigint(size(words)) AS n_words",
-        "bigint(length(letters)) AS word_chars",
-        f"{_count_of('[#*$%&|<>]')} AS n_symbols",
-        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-        f"aggregate({newly_covered}, 0L, (total, n) -> total + n) AS n_repeat_words",
-        "bigint(size(lines)) AS n_lines",
-        f"{_count_of(r'\p{Lu}')} AS n_capitals",
-        f"{_count_of(r'\P{L}')} AS n_non_letters",
-    ).selectExpr("*", f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed")
+    counts = {
+        "n_words": "size(words)",
+        "word_chars": "length(letters)",
+        "n_symbols": _count_of("[#*$%&|<>]"),
+        "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+        "n_repeat_words": f"aggregate({newly_covered}, 0, (total, n) -> total + n)",
+        "n_lines": "size(lines)",
+        "n_capitals": _count_of(r"\p{Lu}"),
+        "n_non_letters": _count_of(r"\P{L}"),
+    }
+    # As a generator, so that Spark cannot push a later filter into it and find the words anew for every window.
+    measures = inline([{name: f"bigint({count})" for name, count in counts.items()}])
+    base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    return rows.selectExpr("doc_id", "stratum", measures).withColumn("base_failed", F.expr(base_failed))
 
 
 def calibrate(measures: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()) -> DataFrame:
@@ -173,4 +175,4 @@ def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def _count_of(character_class: str) -> str:
-    return f"bigint(length(letters) - length(regexp_replace(letters, r'{character_class}+', '')))"
+    return f"length(letters) - length(regexp_replace(letters, r'{character_class}+', ''))"

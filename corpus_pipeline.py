@@ -25,7 +25,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in the first document that holds it. Every document stays, even if it ends up empty."""
+    """Leave each line only in the first document that holds it. A document with nothing of its own left goes."""
     return line_dedup.drop_shared_lines(docs)
 
 

@@ -5,7 +5,7 @@ from itertools import compress
 from acuity.llm import queries
 from acuity.llm.line_dedup import apply_bitmaps, drop_shared_lines, keep_bitmaps
 from tests.llm.corpus import ASCII_LOWER, by_id, documents, documents_sql, no_documents, odd_documents, odd_rows
-from tests.support import assert_same, records
+from tests.support import assert_same, records, rows_of
 
 
 def brute_force(texts):
@@ -40,14 +40,20 @@ def test_a_bitmap_lists_only_the_words_that_lose_a_line(spark):
     assert (bitmap["doc_id"], bitmap["n_dropped"], bitmap["keep"]) == (1, 1, [{"word": 2, "bits": ~0b100}])
 
 
+def test_the_count_of_characters_follows_the_text(spark):
+    docs = documents(spark, ["the shared line", "the shared line\nöwn"]).selectExpr("*", "99L AS n_chars")
+    assert rows_of(drop_shared_lines(docs)) == [(0, "the shared line", 99), (1, "öwn", 3)]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     result = drop_shared_lines(docs)
     assert result.dtypes == docs.dtypes
     shared = odd_rows()[0][1]
     expected = [
-        (doc_id, "", 0) if doc_id == 2**63 - 1 or doc_id in (2, 3) and text == shared else (doc_id, text, n_chars)
+        (doc_id, text, n_chars)
         for doc_id, text, _, _, n_chars in odd_rows()
+        if not (doc_id == 2**63 - 1 or doc_id in (2, 3) and text == shared)
     ]
     rows = records(result)
     assert Counter((row["doc_id"], row["text"], row["n_chars"]) for row in rows) == Counter(expected)
