@@ -55,9 +55,11 @@ class Box(NamedTuple):
 
 
 class Block(NamedTuple):
+    """`tag` is the innermost element that breaks the text. `is_link` says that most of the text lies in links."""
+
     box: int
+    tag: str
     text: str
-    is_headline: bool
     is_link: bool
 
 
@@ -69,32 +71,37 @@ class Page(NamedTuple):
 
 
 def read_page(html: str | None) -> Page:
-    reader = _Reader()
+    """If all of a page seems to be furniture, as when one form wraps it, it is read again trusting its headline."""
     parts = _TAG.split((html or "").removeprefix("\ufeff"))
-    reader.add_text(parts[0])
-    for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
-        if tag:
-            tag = tag.lower()
-            if reader.texts and tag in BREAKS:
-                reader.end_block()
-            if is_end:
-                reader.end(tag)
-            elif tag not in VOID and (tag in BREAKS or not f" {attributes}".endswith(_SELF_CLOSING)):
-                reader.start(tag, attributes)
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.page
+    page = _Reader(trusts_headline=False).read(parts)
+    return _Reader(trusts_headline=True).read(parts) if all(block.is_link for block in page.blocks) else page
 
 
 class _Reader:
     """`tags` lists the open elements, and `states` has for each its box and whether it lies in furniture."""
 
-    def __init__(self) -> None:
+    def __init__(self, trusts_headline: bool) -> None:
+        self.trusts_headline = trusts_headline
         self.page = Page([Box("", "", 0)], [])
         self.tags, self.states = [""], [(0, False)]
         self.texts, self.link_chars = [], 0
 
+    def read(self, parts: list[str | None]) -> Page:
+        self.add_text(parts[0])
+        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
+            if tag:
+                tag = tag.lower()
+                if self.texts and tag in BREAKS:
+                    self.end_block()
+                if is_end:
+                    self.end(tag)
+                elif tag not in VOID and (tag in BREAKS or not f" {attributes}".endswith(_SELF_CLOSING)):
+                    self.start(tag, attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+        return self.page
+
     def add_text(self, text: str) -> None:
         if not self.states[-1][1]:
             self.texts.append(unescape(text))
@@ -103,7 +110,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.texts).split()):
-            self.page.blocks.append(Block(self.states[-1][0], text, "h1" in self.tags, 2 * self.link_chars > len(text)))
+            box, tag = self.states[-1][0], self.tags[self._innermost_break()]
+            self.page.blocks.append(Block(box, tag, text, 2 * self.link_chars > len(text)))
         self.texts, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -115,7 +123,7 @@ class _Reader:
             return
         label, is_marked = _describe(tag, attributes) if attributes else (tag, False)
         box, in_furniture = self.states[-1]
-        if in_furniture and (tag == "main" or tag == "h1" and {"article", "main"} & set(self.tags)):
+        if in_furniture and (tag == "main" or tag == "h1" and self._is_in_content()):
             in_furniture = self._reconsider()
         if tag in BOXES:
             self.page.boxes.append(Box(tag, label, box))
@@ -137,6 +145,9 @@ class _Reader:
             place -= 1
         return place
 
+    def _is_in_content(self) -> bool:
+        return "article" in self.tags or "main" in self.tags or (self.trusts_headline and "header" not in self.tags)
+
     def _reconsider(self) -> bool:
         """What wraps the main content or its headline is no furniture after all. Says whether this one still is."""
         if {"aside", "footer", "nav"} & set(self.tags):

@@ -9,17 +9,23 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import compress
 
 from acuity.llm.dom import Block, Page
 
 # Text is template if this share of a slot's pages show it. Among varying text, it also takes a number of pages.
 CONSTANT_SHARE = 0.8
-MIN_PAGES_AMONG_VARYING = 5
+MIN_PAGES_AMONG_VARYING = 8
 
 # More siblings of one label than this are the items of a list, and make one node. That bounds the cost of matching.
 MAX_ALIKE = 8
 MAX_LABELS = 32
 
+LANDMARKS = ("main", "article")
+
+# A heading over varying text belongs to it, even if every article has the same.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 
 @dataclass(eq=False)
 class Node:
@@ -66,15 +72,16 @@ class Wrapper:
         if not any(weights):
             return ""
         core = weights.index(max(weights))
-        region = next((box for box in _ancestry(page, core) if page.boxes[box].tag == "article"), None)
-        if region is None:
-            peers = [set(_ancestry(page, box)) for box in _peers(page, core) if weights[box]]
-            region = max(set.intersection(*peers))
-        inside = _descendants(page, region)
+        inside = _descendants(page, _region(page, core, weights))
         places = [place for place, block in enumerate(page.blocks) if block.box in inside]
-        start = self._headline_before(page, slots, places)
-        blocks = page.blocks[start : places[-1] + 1]
-        return "\n".join(block.text for block in blocks if self._is_content(block, slots[block.box], slots[core]))
+        blocks = page.blocks[self._headline_before(page, slots, places) : places[-1] + 1]
+        is_content = [self._is_content(block, slots[block.box], slots[core]) for block in blocks]
+
+        # A table of data stays whole if any of its cells does.
+        tables = [page.boxes[block.box].parent if page.boxes[block.box].tag == "td" else block.box for block in blocks]
+        whole = {box for box in compress(tables, is_content) if page.boxes[box].tag == "table"}
+        whole -= set(_ancestry(page, core))
+        return "\n".join(block.text for block, box, kept in zip(blocks, tables, is_content) if kept or box in whole)
 
     def _absorb(self, page: Page) -> list[Node]:
         slots = [self.root] * len(page.boxes)
@@ -103,8 +110,10 @@ class Wrapper:
         Where the page marks its article or main part, nothing else competes. If nothing varies, all prose counts.
         """
         prose = [block for block in page.blocks if not block.is_link]
-        for landmark in ("main", "article"):
-            within = _descendants(page, *(place for place, box in enumerate(page.boxes) if box.tag == landmark))
+        headed = {box for block in prose if block.tag == "h1" for box in _ancestry(page, block.box)}
+        mains, articles = ({place for place, box in enumerate(page.boxes) if box.tag == tag} for tag in LANDMARKS)
+        for landmarks in (mains, articles, articles & headed):
+            within = _descendants(page, *landmarks)
             prose = [block for block in prose if block.box in within] or prose
         own = Counter()
         for block in [block for block in prose if not slots[block.box].is_constant(block.text)] or prose:
@@ -115,10 +124,10 @@ class Wrapper:
         return weights
 
     def _headline_before(self, page: Page, slots: list[Node], places: list[int]) -> int:
-        if not any(page.blocks[place].is_headline for place in places):
+        if not any(page.blocks[place].tag == "h1" for place in places):
             for place in reversed(range(places[0])):
                 block = page.blocks[place]
-                if block.is_headline and not block.is_link and not slots[block.box].is_constant(block.text):
+                if block.tag == "h1" and not block.is_link and not slots[block.box].is_constant(block.text):
                     return place
         return places[0]
 
@@ -127,8 +136,9 @@ class Wrapper:
             # These pages are versions of one article, so what they have in common is no template.
             return True
         if not self.varying_chars[slot]:
-            return block.is_headline
-        return not slot.is_constant(block.text) or slot.texts[block.text] < MIN_PAGES_AMONG_VARYING
+            return block.tag == "h1"
+        is_template = slot.is_constant(block.text) and slot.texts[block.text] >= MIN_PAGES_AMONG_VARYING
+        return block.tag in HEADINGS or not is_template
 
 
 def match_trees(node: Node, slot: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -188,8 +198,14 @@ def _descendants(page: Page, *boxes: int) -> set[int]:
     return found
 
 
-def _peers(page: Page, core: int) -> list[int]:
-    """The siblings that continue an article: those of the same label. Plain divisions do only if used as paragraphs."""
-    siblings = [place for place, box in enumerate(page.boxes) if box == page.boxes[core]]
-    is_named = page.boxes[core].label not in ("div", "td")
-    return siblings if is_named or sum(block.box == core for block in page.blocks) == 1 else [core]
+def _region(page: Page, core: int, weights: list[float]) -> int:
+    """The box that holds the whole article: the landmark around its core, or else the parent of a core that goes on.
+
+    Siblings of the same label continue it. Plain divisions and cells do so only where they serve as paragraphs.
+    """
+    for box in _ancestry(page, core):
+        if page.boxes[box].tag in LANDMARKS:
+            return box
+    goes_on = sum(weight > 0 and box == page.boxes[core] for box, weight in zip(page.boxes, weights)) > 1
+    is_plain = page.boxes[core].label in ("div", "td") and sum(block.box == core for block in page.blocks) > 1
+    return page.boxes[core].parent if goes_on and not is_plain else core

@@ -97,6 +97,23 @@ def test_copies_versions_and_shared_openings_stay_whole():
     assert extracted(*opened) == [f"Hello\nDear reader\n{prose(n, 30)}" for n in range(3)]
 
 
+@pytest.mark.parametrize(
+    ("layout", "text"),
+    [
+        ("<article><h1>{0}</h1><section><h2>Aim</h2>{1}</section><div>Helpful?</div></article>", "{0}\nAim\n{1}"),
+        ("<article><h1>{0}</h1>{0}</article><div><article>{1}</article></div>", "{0}\n{0}"),
+        ("<main><div class=a>{1}</div><div class=b>{0}</div></main><div>{0}</div>", "{1}\n{0}"),
+        ("<div><p>{1}<table><tr><th>Key<td>1<td>{0}</table></div>", "{1}\nKey\n1\n{0}"),
+        ("<form><div class=sidebar-left><h1>{0}</h1><p>{1}<div class=sidebar>{1}</div></div></form>", "{0}\n{1}"),
+        ("<header><h1>Site</h1></header><footer>{1}</footer>", ""),
+    ],
+    ids=["headings", "long-remark", "main", "table", "wrapped", "no-article"],
+)
+def test_what_belongs_to_an_article(layout, text):
+    fillings = [(prose(n, 5), prose(-n, 60)) for n in range(1, 9)]
+    assert extracted(*(layout.format(*own) for own in fillings)) == [text.format(*own) for own in fillings]
+
+
 def test_tree_matching_keeps_order_and_ancestry():
     def tree(tag, *children):
         return Node(tag, tag, list(children))
