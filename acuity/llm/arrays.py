@@ -80,6 +80,15 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def from_lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """A list column as a ragged array. A null is empty."""
+    return column.flatten(), bounds_of(pc.list_value_length(column).fill_null(0).to_numpy())
+
+
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
 def matrix_to_binary(matrix: np.ndarray) -> pa.Array:
     return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

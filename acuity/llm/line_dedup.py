@@ -35,14 +35,14 @@ _FOLDED = (
     f"translate(line, '{ascii_uppercase}', '{ascii_lowercase}'))"
 )
 
-# For each stored word of the bitmap: the untouched lines before it, then its own lines whose bits are set.
-_AFTER_PREVIOUS = "nvl(get(keep, i - 1).word + 1, 0)"
+# The bitmap with its full words put back, and the lines whose bits are set in it or lie beyond its end.
+_ALL_WORDS = """
+    flatten(transform(keep, (entry, i) ->
+        array_append(array_repeat(-1L, entry.word - nvl(get(keep, i - 1).word + 1, 0)), entry.bits)))
+"""
 _KEPT_LINES = f"""
-    concat(
-        flatten(transform(keep, (entry, i) -> concat(
-            slice(lines, 64 * {_AFTER_PREVIOUS} + 1, 64 * (entry.word - {_AFTER_PREVIOUS})),
-            filter(slice(lines, 64 * entry.word + 1, 64), (line, bit) -> getbit(entry.bits, bit) = 1)))),
-        slice(lines, 64 * element_at(keep, -1).word + 65, size(lines)))
+    transform(array({_ALL_WORDS}), words ->
+        filter(lines, (line, i) -> getbit(nvl(get(words, shiftright(i, 6)), -1L), i % 64) = 1))[0]
 """
 
 
@@ -71,7 +71,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         "n_dropped": "nvl(n_dropped, 0)",
         "text": rf"if(keep IS NULL, nvl(row.text, ''), array_join({_KEPT_LINES}, '\n'))",
     }
-    # As a generator, so that Spark cannot push a later filter into it and split the text anew for every word.
+    # As a generator, so that Spark does not repeat this work inside a later filter.
     return rows.selectExpr("doc_id", inline([outcome]), "row")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from acuity.functions.sql import exprs
 from acuity.llm import set_sketch
-from acuity.llm.arrays import Batches, matrix_to_binary, mix, slices, sums, to_binary
+from acuity.llm.arrays import Batches, matrix_to_binary, mix, slices, sums, to_lists
 from acuity.llm.components import connected_components
 from acuity.llm.documents import IDENTITY, boxed, identified, with_findings
 from acuity.llm.near_links import Similarity, links_in_tiles
@@ -39,7 +39,7 @@ BUCKET = ["band", "bucket"]
 BLOCK_SIZE = 400
 SHINGLES_PER_SEAT = 1000
 
-_PROFILE_TYPES = {"digest": "binary", "buckets": "array<long>", "registers": "binary", "shingles": "binary"}
+_PROFILE_TYPES = {"digest": "binary", "buckets": "array<long>", "registers": "binary", "shingles": "array<long>"}
 
 
 def near_duplicate_groups(
@@ -85,9 +85,9 @@ def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFra
             keys = set_sketch.band_keys(registers, width).view(np.int64).ravel()
             forms = {
                 "digest": matrix_to_binary(np.column_stack([sums(shingles, bounds), sums(mix(shingles), bounds)])),
-                "buckets": pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * n_bands, keys),
+                "buckets": to_lists(keys, np.arange(len(batch) + 1) * n_bands),
                 "registers": matrix_to_binary(registers),
-                "shingles": to_binary(shingles, bounds),
+                "shingles": to_lists(shingles.view(np.int64), bounds),
             }
             basics = {"doc_id": batch["doc_id"], "variant": batch["variant"], "n_shingles": np.diff(bounds)}
             yield pa.record_batch(basics | {name: forms[name] for name in wanted})
@@ -187,12 +187,7 @@ def _without_strangers(
         .select("doc_id", "component")
         .distinct()
         .join(profiles.hint("merge"), "doc_id")
-        .selectExpr(
-            "doc_id",
-            "component",
-            "n_shingles",
-            "explode(transform(sequence(1, length(shingles), 8), at -> substring(shingles, at, 8))) AS shingle",
-        )
+        .selectExpr("doc_id", "component", "n_shingles", "explode(shingles) AS shingle")
     )
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
     hopeful = (

@@ -18,12 +18,13 @@ from acuity.llm import set_sketch
 from acuity.llm.arrays import (
     Batches,
     bounds_of,
-    from_binary,
+    from_lists,
     matrix_from_binary,
     numpy_columns,
     owners,
     runs,
     sums,
+    to_lists,
     whole_groups,
 )
 
@@ -104,14 +105,13 @@ def _screened(tiles: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity)
         plausible.append(pairs[:, likelihood.allows(similarity.percent / 100, similarity.max_miss)])
 
     one, other = pairs = np.concatenate(plausible, axis=1)
-    partners = pa.ListArray.from_arrays(bounds_of(np.bincount(one, minlength=len(tiles))).astype(np.int32), ids[other])
+    partners = to_lists(ids[other], bounds_of(np.bincount(one, minlength=len(tiles))))
     return tiles.append_column("partners", partners).filter(np.isin(seats, pairs))
 
 
 def _confirmed(tiles: pa.RecordBatch, bounds: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     all_ids, all_components, all_partners = numpy_columns(tiles, "doc_id", "component", "partners")
-    data, byte_bounds = from_binary(tiles["shingles"])
-    all_shingles, all_set_bounds = data.view(np.uint64), byte_bounds // 8
+    all_shingles, all_set_bounds = from_lists(tiles["shingles"])
     for start, end in pairwise(bounds):
         ids, components = all_ids[start:end], all_components[start:end].copy()
         known, shingles = np.unique(all_shingles[all_set_bounds[start] : all_set_bounds[end]], return_inverse=True)

@@ -12,19 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from acuity.llm.arrays import (
     GOLDEN,
     Batches,
     bounds_of,
     from_binary,
+    from_lists,
     mix,
     numpy_columns,
     owners,
     runs,
     sums,
     to_binary,
+    to_lists,
 )
 from acuity.llm.documents import IDENTITY
 from acuity.llm.words import Words, window_hashes
@@ -168,8 +169,8 @@ class SparseSuffixes:
 
 def _items(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
     """The structs of a list column as rows, and the list that each came from."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pa.RecordBatch.from_struct_array(lists.flatten()), owners(bounds_of(sizes))
+    items, bounds = from_lists(lists)
+    return pa.RecordBatch.from_struct_array(items), owners(bounds)
 
 
 def _ranks(shards: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -202,4 +203,4 @@ def _remove(words: Words, removed: np.ndarray) -> tuple[pa.Array, pa.Array]:
     stays = np.ones(len(words.data), bool)
     stays[runs(starts, ends - starts)] = False
     remainder = to_binary(words.data[stays], bounds_of(sums(stays, words.text_bounds)))
-    return pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans), remainder.cast(pa.string())
+    return to_lists(spans, span_bounds), remainder.cast(pa.string())

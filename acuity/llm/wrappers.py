@@ -144,15 +144,18 @@ class Wrapper:
 def match_trees(node: Node, slot: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """The heaviest mapping between two trees that keeps ancestry and order, and its weight.
 
-    Nodes match if their tags do. An equal label and a text in common each add weight.
+    Nodes match if their tags do. An equal label and a text in common each add weight. A child whose label occurs on
+    both sides is tried only against that label, which keeps the matching of large pages nearly linear.
     """
     if node.tag != slot.tag:
         return 0, []
+    shared = {child.label for child in node.children} & {other.label for other in slot.children}
     best = [(0, [])] * (len(slot.children) + 1)
     for child in node.children:
         previous, best = best, best[:1]
         for place, other in enumerate(slot.children):
-            weight, pairs = match_trees(child, other)
+            is_comparable = child.label == other.label or shared.isdisjoint((child.label, other.label))
+            weight, pairs = match_trees(child, other) if is_comparable else (0, [])
             choice = best[place] if best[place][0] > previous[place + 1][0] else previous[place + 1]
             if previous[place][0] + weight > choice[0]:
                 choice = previous[place][0] + weight, previous[place][1] + pairs

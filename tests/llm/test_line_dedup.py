@@ -40,6 +40,11 @@ def test_a_bitmap_lists_only_the_words_that_lose_a_line(spark):
     assert (bitmap["doc_id"], bitmap["n_dropped"], bitmap["keep"]) == (1, 1, [{"word": 2, "bits": ~0b100}])
 
 
+def test_a_text_of_very_many_lines_loses_every_other_one(spark):
+    docs = documents(spark, ["the shared line", "\n".join(["own", "the shared line"] * 100_000)])
+    assert by_id(drop_shared_lines(docs))[1]["text"] == "\n".join(["own"] * 100_000)
+
+
 def test_the_count_of_characters_follows_the_text(spark):
     docs = documents(spark, ["the shared line", "the shared line\nöwn"]).selectExpr("*", "99L AS n_chars")
     assert rows_of(drop_shared_lines(docs)) == [(0, "the shared line", 99), (1, "öwn", 3)]
