@@ -74,7 +74,7 @@ class Checkpoint:
         """Store labelled rows as this run's next chunk, with the `stamp` of the run, and return their number."""
         folder = f"{self.path}/{self.next_chunk}"
         columns = [*STORED_COLUMNS, f"{self.next_chunk.run_no} AS run_no"]
-        n_rows = write_measured(labeled, columns, folder, "count(*) AS n")["n"]
+        n_rows = write_measured(labeled, columns, folder, "count(*) AS n", replace=False)["n"]
         if stamp:
             files.write_json(self.spark, f"{folder}/{STAMP_FILE}", stamp)
         files.commit(self.spark, folder)

@@ -96,10 +96,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None, rep
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_measured(rows: DataFrame, columns: Sequence[str], path: str, *aggregates: str) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, columns: Sequence[str], path: str, *aggregates: str, replace: bool = True
+) -> dict[str, Any]:
     """Store `columns` of the rows as a table, and return aggregates that are gathered during that same pass."""
     observation = Observation()
-    write_table(rows.observe(observation, *exprs(*aggregates)).selectExpr(*columns), path)
+    write_table(rows.observe(observation, *exprs(*aggregates)).selectExpr(*columns), path, replace=replace)
     return observation.get
 
 

@@ -44,10 +44,6 @@ class LiveTable:
         segments = self._segments()
         return self._merged(self._rows(segments)) if len(segments) > 1 else self._rows(segments)
 
-    def changes(self) -> DataFrame:
-        """The stored rows without merging."""
-        return self._rows(self._segments())
-
     def has(self, batch_id: int) -> bool:
         """Whether a batch is a replay of the last one stored. Any other batch must be the next in line."""
         n_stored = sum(map(len, self._segments()))

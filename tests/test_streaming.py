@@ -176,7 +176,7 @@ def test_segments_are_folded_and_unfinished_or_repeated_batches_ignored(spark, t
     table.commit(8, frame(spark, schema, [(100, 0)]))
     frame(spark, schema, [(100, 0)]).write.parquet(f"{tmp_path}/batches=000000009-000000009", partitionBy="day")
     assert rows_of(table.read()) == [(3, 1), (5, 0)]
-    assert (len(table.superseded()), table.changes().count()) == (7, 3)
+    assert (len(table.superseded()), spark.read.parquet(*table.read().inputFiles()).count()) == (7, 3)
 
     table.commit(9, frame(spark, schema, [(1, 1)]))
     for folder in table.superseded():
