@@ -26,10 +26,11 @@ from acuity.llm.arrays import Batches, bounds_of, runs, slices, to_binary
 from acuity.llm.documents import identified
 from acuity.llm.storage import Shelf
 from acuity.llm.tokens import TextEncoder, read_vocabulary
-from acuity.operators.frames import lookup_table
-from acuity.operators.ordering import hash_ranges, running_weight
+from acuity.operators.frames import lookup_table, parallelism
+from acuity.operators.ordering import running_weight
 
 CAPACITY = 2048
+RANGES_PER_TASK = 2
 
 SLOT_COLUMNS = ("slot_length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
@@ -74,12 +75,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise DataError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     slots = shelf.put("slots", _slot_table(pieces.sparkSession, plan_sequences(histogram, capacity)))
 
-    # Counting by range reads only the narrow columns, since the draw leaves out the ids.
-    draw = F.xxhash64(*(pieces[f"`{name}`"] for name, kind in pieces.dtypes if kind in ("int", "bigint")))
-    drawn = pieces.select("length", draw.alias("draw"), F.struct("*").alias("row"))
-    numbered = running_weight(drawn, ["length"], ["draw", "row"], hash_ranges(drawn, "draw"))
     in_slot = F.expr("length = slot_length AND before >= first_number AND before < end_number")
-    return numbered.join(lookup_table(slots), in_slot).selectExpr(
+    return _numbered(pieces, histogram).join(lookup_table(slots), in_slot).selectExpr(
         "row.*",
         "first_sequence + (before - first_number) div per_sequence AS sequence_id",
         "first_offset + (before - first_number) % per_sequence * length AS offset",
@@ -125,6 +122,19 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
         yield pattern, repeats
 
 
+def _numbered(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as `row`, with its `length` and the number of pieces of that length `before` it.
+
+    A length gets ranges in proportion to its pieces. Counting them reads only the integer columns, not the ids.
+    """
+    range_size = sum(histogram.values()) // (RANGES_PER_TASK * parallelism(pieces.sparkSession)) + 1
+    n_ranges = [histogram.get(length, 0) // range_size + 1 for length in range(max(histogram, default=0) + 1)]
+    draw = F.xxhash64(*(pieces[f"`{name}`"] for name, kind in pieces.dtypes if kind in ("int", "bigint")))
+    ranges = F.pmod(draw, F.expr(f"get(from_json('{n_ranges}', 'array<long>'), int(length))"))
+    drawn = pieces.select("length", ranges.alias("range"), draw.alias("draw"), F.struct("*").alias("row"))
+    return running_weight(drawn, ["length"], ["range", "draw", "row"], F.col("range"))
+
+
 def _fullest_combination(lengths: list[int], left: Mapping[int, int], room: int) -> Counter[int]:
     """Subset sum on a bitset, whose bit s says that some pieces add up to s.
 
