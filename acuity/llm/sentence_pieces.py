@@ -50,7 +50,7 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, thr
             id_lists = pa.array(ids, pa.list_(pa.int32()))
             columns = {"doc_id": batch["doc_id"], "n_tokens": [*map(len, ids)], "ids": id_lists}
             if verify:
-                columns["parity"] = _agreement(native.encode(texts, num_threads=threads), ids)
+                columns["parity"] = _agreement(native.encode(texts, num_threads=1), ids)
                 columns["round_trip"] = _agreement(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)
             yield pa.record_batch(columns)
 
