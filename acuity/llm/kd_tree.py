@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from acuity.llm.arrays import bounds_of, runs
 
-LEAF_SIZE = 64
+LEAF_SIZE = 128
 
-# Each step of a search opens this many times as many leaves as the step before.
-GROWTH = 4
+# Each step of a search opens, and passes on, about this many times as much as the step before.
+GROWTH = 8
 
 
 class KdTree:
@@ -44,34 +44,40 @@ class KdTree:
 
 
 class PointIndex:
+    """Points stored leaf by leaf, in single precision."""
+
     def __init__(self, points: np.ndarray):
         self.tree = KdTree(points, (len(points) // LEAF_SIZE).bit_length())
         leaves = self.tree.leaves_of(points)
         self.order = np.argsort(leaves, kind="stable")
-        self.points = points[self.order]
+        self.points = points[self.order].astype(np.float32)
+        self.squared_norms = _squared_norms(self.points)
         self.sizes = np.bincount(leaves, minlength=len(self.tree.low))
         self.starts = bounds_of(self.sizes)
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Yield runs of rows with their squared distances, in ascending order, and a bound on all that are to come.
+    def nearest_first(self, point: np.ndarray, radius: Callable[[], float]) -> Iterator[np.ndarray]:
+        """Yield growing runs of rows in ascending distance, until the next would lie beyond the squared `radius`.
 
-        Leaves are opened nearest first, and only when the caller asks for more. A point is passed on once no closed
-        leaf can hold a nearer one.
+        The radius is asked for anew before each run, and may only shrink. Leaves are opened nearest first and no sooner
+        than needed: a point is passed on once no closed leaf can hold a nearer one.
         """
         gaps = self.tree.gaps(point)
-        closed, n_next = np.argsort(gaps), GROWTH
-        waiting, distances = np.zeros(0, np.int64), np.zeros(0)
+        doubled, own_norm = (2 * point).astype(np.float32), np.float32(point @ point)
+        closed, n_leaves, n_rows = np.argsort(gaps), GROWTH, LEAF_SIZE
+        waiting, distances = np.zeros(0, np.int64), np.zeros(0, np.float32)
         while len(closed):
-            opened, closed, n_next = closed[:n_next], closed[n_next:], n_next * GROWTH
+            closed = closed[gaps[closed] <= radius()]
+            opened, closed, n_leaves = closed[:n_leaves], closed[n_leaves:], n_leaves * GROWTH
             found = runs(self.starts[opened], self.sizes[opened])
-            waiting = np.concatenate([waiting, found])
-            distances = np.concatenate([distances, _squared_norms(self.points.take(found, axis=0) - point)])
+            to_found = self.squared_norms[found] - self.points.take(found, axis=0) @ doubled + own_norm
+            waiting, distances = np.concatenate([waiting, found]), np.concatenate([distances, to_found])
+            order = np.flatnonzero(distances <= radius())
+            order = order[np.argsort(distances[order])]
+            waiting, distances = waiting[order], distances[order]
             frontier = gaps[closed[0]] if len(closed) else np.inf
-            is_ready = distances <= frontier
-            ready = np.flatnonzero(is_ready)
-            ready = ready[np.argsort(distances[ready])]
-            yield self.order[waiting[ready]], distances[ready], frontier
-            waiting, distances = waiting[~is_ready], distances[~is_ready]
+            while n := np.searchsorted(distances[:n_rows], min(frontier, radius()), "right"):
+                yield self.order[waiting[:n]]
+                waiting, distances, n_rows = waiting[n:], distances[n:], n_rows + GROWTH * n
 
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:

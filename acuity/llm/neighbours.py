@@ -39,10 +39,9 @@ CONFIDENCE = 0.95
 CELL_ROWS = 8192
 MIN_DEPTH, MAX_DEPTH = 2, 12
 SAMPLES_PER_CELL = 64
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 1024
 
-_FIRST_VERIFIED = 128
-_ROUNDING = 1e-12
+_ROUNDING = 1e-5
 _TILE = ["cell", "shard", "block"]
 _VISIT = "cell long, query_id long, embedding array<double>, floor double"
 _FOUND = "query_id long, vec_id array<long>, score array<double>"
@@ -177,42 +176,40 @@ class _Searcher:
             yield batch.select(["query_id", "embedding", "floor"]).take(queries).add_column(0, "cell", pa.array(cells))
 
     def search_tile(self, rows: pa.Table, visits: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), self.projection.vectors(rows["embedding"])
-        index = PointIndex(self.projection.of_rows(vectors))
+        shard = _Shard(rows.sort_by("vec_id"), self)
         queries = self.projection.vectors(visits["embedding"])
         asked = zip(*numpy_columns(visits, "query_id", "floor"), queries, *self.projection.of_queries(queries))
-        found = [self.search_shard(index, ids, vectors, *query) for query in asked]
+        found = [shard.search(*query) for query in asked]
         best_ids = pa.array([best_ids for best_ids, _ in found], pa.list_(pa.int64()))
         scores = pa.array([scores for _, scores in found], pa.list_(pa.float64()))
         return pa.table({"query_id": visits["query_id"], "vec_id": best_ids, "score": scores})
 
-    def search_shard(
-        self,
-        index: PointIndex,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        query_id: int,
-        floor: float,
-        query: np.ndarray,
-        point: np.ndarray,
-        ceiling: float,
+
+class _Shard:
+    """Some rows of one cell, with the kd-tree of their projections."""
+
+    def __init__(self, rows: pa.Table, searcher: _Searcher):
+        self.searcher, projection = searcher, searcher.projection
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), projection.vectors(rows["embedding"])
+        self.index = PointIndex(projection.of_rows(self.vectors))
+        # Single precision is enough to turn down all rows but those within this much of the floor, or above it.
+        self.rough = (self.vectors / projection.radius).astype(np.float32)
+        self.rough_error = (self.vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+    def search(
+        self, query_id: int, floor: float, query: np.ndarray, point: np.ndarray, ceiling: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Verify projected neighbours, in steps that double, until the stopping test holds."""
-        best_ids, best_scores, step = ids[:0], np.zeros(0), _FIRST_VERIFIED
-        for rows, distances, frontier in index.nearest_first(point):
-            while n := np.searchsorted(distances[:step], self.stopping_radius(floor, ceiling), "right"):
-                scores = np.einsum("ij,j->i", vectors.take(rows[:n], axis=0), query)
-                better = np.flatnonzero((scores >= floor) & (ids[rows[:n]] != query_id))
-                if len(better):
-                    best_ids = np.concatenate([best_ids, ids[rows[better]]])
-                    best_scores = np.concatenate([best_scores, scores[better]])
-                    order = np.lexsort((best_ids, -best_scores))[: self.k]
-                    best_ids, best_scores = best_ids[order], best_scores[order]
-                    floor = best_scores[-1] if len(order) == self.k else floor
-                rows, distances, step = rows[n:], distances[n:], step + n
-            if frontier > self.stopping_radius(floor, ceiling):
-                break
+        """Verify projected neighbours until the stopping test holds, and return the best ids and their scores."""
+        k, direction = self.searcher.k, (query * self.searcher.projection.radius / ceiling).astype(np.float32)
+        best_ids, best_scores = self.ids[:0], np.zeros(0)
+        for rows in self.index.nearest_first(point, lambda: self.searcher.stopping_radius(floor, ceiling)):
+            rows = rows[self.rough.take(rows, axis=0) @ direction >= floor / ceiling - self.rough_error]
+            if len(rows := rows[self.ids[rows] != query_id]):
+                ids = np.concatenate([best_ids, self.ids[rows]])
+                scores = np.concatenate([best_scores, (self.vectors[rows] * query).sum(axis=1)])
+                order = np.lexsort((ids, -scores))[:k]
+                best_ids, best_scores = ids[order], scores[order]
+                floor = max(floor, best_scores[-1]) if len(order) == k else floor
         return best_ids, best_scores
 
 

@@ -33,14 +33,14 @@ def recall(found, ids, vectors, k):
     return hits / (k * len(found))
 
 
-def test_the_tree_yields_all_points_in_order_and_the_first_ones_early():
+@pytest.mark.parametrize("radius", [0, 0.3, 4, np.inf])
+def test_the_tree_yields_exactly_the_points_within_a_radius_in_order(radius):
     points = np.random.default_rng(0).standard_normal((5000, 3))
     points[:1500] = points[0]
-    steps = list(PointIndex(points).nearest_first(np.ones(3)))
-    rows, distances = (np.concatenate([step[i] for step in steps]) for i in (0, 1))
-    assert sorted(rows) == list(range(5000)) and (np.diff(distances) >= 0).all()
-    assert np.allclose(distances, np.square(points[rows] - 1).sum(axis=1))
-    assert 0 < len(steps[0][0]) + len(steps[1][0]) < 1000
+    distances = np.square(points - 1).sum(axis=1)
+    rows = [row for run in PointIndex(points).nearest_first(np.ones(3), lambda: radius) for row in run]
+    assert sorted(rows) == np.flatnonzero(distances <= radius).tolist()
+    assert (np.diff(distances[rows]) >= -1e-5).all()
 
 
 def test_chi_square_quantiles_match_the_tables():
