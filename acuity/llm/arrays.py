@@ -119,7 +119,9 @@ def sliced_udf(function: Callable[[pa.RecordBatch], pa.Array], result_type: str,
     def by_slice(rows: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch) for batch in slices([pa.RecordBatch.from_struct_array(rows)])])
 
-    return F.arrow_udf(by_slice, result_type)(F.struct(*(column.alias(name) for name, column in columns.items())))
+    # Spark would otherwise compute the column a second time for a later filter on it.
+    once = F.arrow_udf(by_slice, result_type).asNondeterministic()
+    return once(F.struct(*(column.alias(name) for name, column in columns.items())))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -5,7 +5,7 @@ import pytest
 
 from acuity.llm import queries
 from acuity.llm.site_quality import Sites, keep_good_documents, score_documents, site_priors
-from tests.llm.corpus import by_id, no_documents, odd_documents, prose
+from tests.llm.corpus import by_id, executed_plan, no_documents, odd_documents, prose
 from tests.support import frame, records
 
 LABELS = "doc_id bigint, quality int"
@@ -54,9 +54,15 @@ def test_accuracy_on_held_out_labels_with_a_bounded_sample(spark, tables):
 def test_odd_rows_with_and_without_labels(spark, labels):
     docs = odd_documents(spark)
     kept = keep_good_documents(docs, frame(spark, LABELS, labels), queries.DOCUMENT_SITES)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and executed_plan(kept).count("ArrowEvalPython") == bool(labels)
     assert sorted(map(repr, records(kept))) == sorted(repr(row) for row in records(docs) if (row["text"] or "").strip())
 
 
 def test_an_empty_table(spark):
     assert not records(keep_good_documents(no_documents(spark), frame(spark, LABELS, [(1, 1)]), queries.DOCUMENT_SITES))
+
+
+def test_the_query_gives_every_document_a_verdict_that_follows_its_probability(spark, small_tables):
+    scores = by_id(queries.quality_scores(spark, small_tables))
+    assert len(scores) == spark.read.parquet(f"{small_tables}/documents.parquet").count()
+    assert {(row["kept"], row["probability"] >= 0.5) for row in scores.values()} == {(True, True), (False, False)}
