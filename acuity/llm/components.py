@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from acuity.llm.arrays import Batches, numpy_columns
 from acuity.llm.storage import Shelf
-from acuity.operators.frames import parallelism
 
 LINKS_PER_PART = 500_000
 
@@ -28,7 +27,7 @@ def connected_components(links: DataFrame, n_links: int, shelf: Shelf) -> DataFr
 
     A node that is itself the smallest has no row. Every pass is stored, and passes go on until one changes nothing.
     """
-    n_parts = max(parallelism(links.sparkSession), -(-n_links // LINKS_PER_PART))
+    n_parts = max(links.sparkSession.sparkContext.defaultParallelism, -(-n_links // LINKS_PER_PART))
     node_part, other_part = (F.pmod(F.hash(end), F.lit(n_parts)) for end in ("node", "other"))
     previous = None
     for number in count():
