@@ -27,10 +27,9 @@ from acuity.llm.documents import identified
 from acuity.llm.storage import Shelf
 from acuity.llm.tokens import TextEncoder, read_vocabulary
 from acuity.operators.frames import lookup_table, parallelism
-from acuity.operators.ordering import running_weight
+from acuity.operators.ordering import RANGES_PER_TASK, running_weight
 
 CAPACITY = 2048
-RANGES_PER_TASK = 2
 
 SLOT_COLUMNS = ("slot_length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
