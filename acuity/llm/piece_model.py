@@ -41,10 +41,14 @@ class Piece(NamedTuple):
 
 
 class PieceModel(NamedTuple):
-    """The JSON `definition` of the tokenizer, and the kind of piece that each id stands for."""
+    """The JSON `definition` of the tokenizer, and the kind of piece that each id stands for.
+
+    If the normaliser does nothing but mark the spaces, `plain_prefix` is what it puts before a text, and else None.
+    """
 
     definition: str
     kinds: np.ndarray
+    plain_prefix: str | None
 
 
 def rebuild(source: bytes) -> PieceModel:
@@ -71,7 +75,9 @@ def rebuild(source: bytes) -> PieceModel:
     unprefix = [decoders.Replace(Regex(rf"\A{MARKER}"), "")] if normalizer.get(DUMMY_PREFIX, True) else []
     joined = [decoders.ByteFallback(), decoders.Fuse()]
     tokenizer.decoder = decoders.Sequence([*joined, *unprefix, decoders.Metaspace(MARKER, prepend_scheme="never")])
-    return PieceModel(tokenizer.to_str(), np.array(kinds, np.uint8))
+    has_rules = normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True)
+    prefix = MARKER if unprefix else ""
+    return PieceModel(tokenizer.to_str(), np.array(kinds, np.uint8), None if has_rules else prefix)
 
 
 def _normalizer(settings: dict) -> normalizers.Normalizer:

@@ -10,18 +10,18 @@ Other columns are ignored, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+from array import array
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from acuity.llm.arrays import Batches, bounds_of, slices, sums
+from acuity.llm.arrays import Batches, bounds_of, from_lists, slices, sums, to_lists
 from acuity.llm.documents import identified
-from acuity.llm.piece_model import CONTROL, UNKNOWN, rebuild
+from acuity.llm.piece_model import CONTROL, MARKER, UNKNOWN, rebuild
 from acuity.llm.tokens import load_tokenizer, read_vocabulary
 
 # Threads per task. Set `spark.task.cpus` to match on a cluster that should not be oversubscribed.
@@ -39,16 +39,21 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, thr
     where it holds the space marker itself.
     """
     source = read_vocabulary(docs.sparkSession, model_path)
-    definition = rebuild(source).definition
+    definition, _, plain_prefix = rebuild(source)
 
     def encode(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition, threads)
+        if plain_prefix is not None:
+            # The library's normaliser tracks every character's offset, which is slow for marking spaces alone.
+            tokenizer.normalizer = None
         native = SentencePieceProcessor(model_proto=source) if verify else None
         for batch in slices(batches, size=BATCH_SIZE):
-            texts = batch["text"].to_pylist()
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            id_lists = pa.array(ids, pa.list_(pa.int32()))
-            columns = {"doc_id": batch["doc_id"], "n_tokens": [*map(len, ids)], "ids": id_lists}
+            marked = texts = batch["text"].to_pylist()
+            if plain_prefix is not None:
+                marked = [text and plain_prefix + text.replace(" ", MARKER) for text in texts]
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+            sizes, all_ids = [*map(len, ids)], np.concatenate([array("I", own) for own in ids]).view(np.int32)
+            columns = {"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": to_lists(all_ids, bounds_of(sizes))}
             if verify:
                 columns["parity"] = _agreement(native.encode(texts, num_threads=1), ids)
                 columns["round_trip"] = _agreement(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)
@@ -63,16 +68,16 @@ def decode_documents(encoded: DataFrame, model_path: str, threads: int = THREADS
 
     Control pieces leave no text. A run of byte pieces that is not UTF-8 gives one U+FFFD per byte.
     """
-    definition, kinds = rebuild(read_vocabulary(encoded.sparkSession, model_path))
+    definition, kinds, _ = rebuild(read_vocabulary(encoded.sparkSession, model_path))
 
     def decode(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition, threads)
         for batch in slices(batches, "ids", BATCH_SIZE):
-            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
+            listed, bounds = from_lists(batch["ids"])
+            ids = listed.fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < len(kinds)), ids, np.argmax(kinds == UNKNOWN))
             shown = kinds[ids] != CONTROL
-            bounds = bounds_of(sums(shown, bounds_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())))
-            ids = ids[shown]
+            ids, bounds = ids[shown], bounds_of(sums(shown, bounds))
             id_lists = [ids[start:end].tolist() for start, end in pairwise(bounds)]
             texts = tokenizer.decode_batch(id_lists, skip_special_tokens=False)
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
