@@ -11,9 +11,9 @@ To try a pair is to estimate its similarity by the joint likelihood of the two s
 full sets (`near_links`). Shingles are compared by their 64-bit hashes, after A-Z are put in lower case.
 
 Odd rows: a null text, or one without words, has an empty set and is linked with nothing. A text with fewer words than
-a shingle has that one shingle. Rows that share an id are one document; if their texts differ, the text with the
-smallest hash stands for it. Rows with a null id take no part. A pair exactly on the threshold is linked. Length has no
-limit, other columns are ignored or pass through, and an empty table gives an empty one.
+a shingle has that one shingle. Rows that share an id are one document, however many they are; if their texts differ,
+the text with the smallest hash stands for it. Rows with a null id take no part. A pair exactly on the threshold is
+linked. Length has no limit, other columns are ignored or pass through, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -45,25 +45,27 @@ _PROFILE_TYPES = {"digest": "binary", "buckets": "array<long>", "registers": "bi
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Per document: its identity, `n_shingles`, the smallest id that it reaches (`component_id`), and `kept`.
+    """Per document: its identity, `n_rows`, `n_shingles`, the smallest id that it reaches (`component_id`), and `kept`.
 
     `block_size` only shares out the work, and has no effect on the result.
     """
     spark = docs.sparkSession
     texts = identified(docs).where("doc_id IS NOT NULL")
     with Shelf.temporary(spark, "near-dedup") as shelf:
-        sketched = shelf.put("sketched", _least_by("doc_id", _profiles(texts, similarity, "digest", "buckets")))
-        classes = shelf.put("classes", _least_by("digest", sketched.where("n_shingles > 0")))
+        by_id = _least_by("doc_id", _profiles(texts, similarity, "digest", "buckets"), count_as="n_rows")
+        sketched, figures = shelf.put_measured("sketched", by_id, has_repeats="bool_or(n_rows > 1)")
+        classes = shelf.put("classes", _least_by("digest", sketched.where("n_shingles > 0"), count_as="n_documents"))
         members = _shared_buckets(classes, shelf)
         candidates = classes.join(members.select("doc_id").distinct(), "doc_id").select(IDENTITY)
-        candidate_texts = with_findings(texts, candidates, "left_semi")
-        profiles = shelf.put("profiles", _profiles(candidate_texts, similarity, "registers", "shingles"))
-        components = _link_members(members, profiles, similarity, block_size, shelf)
+        profiles = _profiles(with_findings(texts, candidates, "left_semi"), similarity, "registers", "shingles")
+        if figures["has_repeats"]:
+            # Every repeat of a row would otherwise take a seat in the same tile.
+            profiles = profiles.dropDuplicates(["doc_id"])
+        components = _link_members(members, shelf.put("profiles", profiles), similarity, block_size, shelf)
 
         by_digest = shelf.put("by_digest", _with_component(classes, components).select("digest", "component"))
-        groups = sketched.join(by_digest, "digest", "left").selectExpr(
-            *IDENTITY, "n_shingles", "nvl(component, doc_id) AS component_id", "doc_id = component_id AS kept"
-        )
+        verdict = "nvl(component, doc_id) AS component_id", "doc_id = component_id AS kept"
+        groups = sketched.join(by_digest, "digest", "left").selectExpr(*IDENTITY, "n_rows", "n_shingles", *verdict)
         return Shelf.lasting(spark, "near-duplicates").put("groups", groups)
 
 
@@ -96,8 +98,10 @@ def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFra
     return texts.mapInArrow(describe, f"doc_id long, variant int, n_shingles long, {more}")
 
 
-def _least_by(key: str, rows: DataFrame) -> DataFrame:
-    return rows.groupBy(key).agg(F.min(F.struct("*")).alias("least")).select("least.*")
+def _least_by(key: str, rows: DataFrame, count_as: str) -> DataFrame:
+    """The least row of each key, and the number of rows that it stands for."""
+    grouped = rows.groupBy(key).agg(F.min(F.struct("*")).alias("least"), F.count("*").alias(count_as))
+    return grouped.select("least.*", count_as)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -43,10 +43,14 @@ def cut_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, shard_size:
         raise ValueError("min_words must be at least 2, and shard_size positive")
     suffixes = SparseSuffixes(min_words)
     texts = identified(docs)
+    anchors, has_repeats = _shared_anchors(texts, suffixes, shard_size)
 
     # Both joins keep every text and take the same columns, so Spark shuffles the texts once and reads that twice.
-    with_anchors = with_findings(texts, _shared_anchors(texts, suffixes, shard_size))
-    with_matches = with_findings(texts, _matches(with_anchors, suffixes))
+    contexts = _contexts(with_findings(texts, anchors), suffixes)
+    if has_repeats:
+        # Every repeat of a row would otherwise send its suffixes to the same shards.
+        contexts = contexts.distinct()
+    with_matches = with_findings(texts, _matches(contexts, suffixes))
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
         return suffixes.cut(batch).to_struct_array()
@@ -57,8 +61,8 @@ def cut_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, shard_size:
     )
 
 
-def _shared_anchors(texts: DataFrame, suffixes: SparseSuffixes, shard_size: int) -> DataFrame:
-    """For each document, the list of its `anchors` whose key another document has too."""
+def _shared_anchors(texts: DataFrame, suffixes: SparseSuffixes, shard_size: int) -> tuple[DataFrame, bool]:
+    """Each document's list of `anchors` whose key another has too, and whether any such document's row is repeated."""
     shelf = Shelf.lasting(texts.sparkSession, "passage-dedup")
     with Shelf.temporary(texts.sparkSession, "anchors") as temporary:
         found = texts.where("doc_id IS NOT NULL").mapInArrow(lambda rows: map(suffixes.anchors, slices(rows)), _ANCHOR)
@@ -66,16 +70,25 @@ def _shared_anchors(texts: DataFrame, suffixes: SparseSuffixes, shard_size: int)
         spread = exprs("min(doc_id) < max(doc_id) AS is_shared", f"ceil(count(*) / {shard_size}) AS n_shards")
         keys = temporary.put("keys", anchors.groupBy("key").agg(*spread).where("is_shared"))
         listed = F.expr("collect_set(struct(key, position, least_left, most_left, n_shards)) AS anchors")
-        return shelf.put("shared_anchors", anchors.join(keys, "key").groupBy(IDENTITY).agg(listed))
+        by_document = anchors.join(keys, "key").groupBy(IDENTITY).agg(listed, F.expr("count(*) AS n_found"))
+        shared, figures = shelf.put_measured("shared_anchors", by_document, repeats="bool_or(n_found > size(anchors))")
+        return shared.drop("n_found"), bool(figures["repeats"])
 
 
-def _matches(with_anchors: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
-    """For each document, the list of its `matches`: the runs of windows that another document holds too."""
+def _contexts(with_anchors: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
+    """A row for each anchor, with the words `before` and `after` it."""
 
-    def fetch_contexts(batches: Batches) -> Batches:
+    def fetch(batches: Batches) -> Batches:
         for batch in slices(batches):
             yield from suffixes.with_context(batch)
 
+    needed = with_anchors.selectExpr(*IDENTITY, "if(anchors IS NULL, NULL, text) AS text", "anchors")
+    return needed.mapInArrow(fetch, f"{_ANCHOR}, n_shards long, before binary, after binary")
+
+
+def _matches(contexts: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
+    """For each document, the list of its `matches`: the runs of windows that another document holds too."""
+
     def compare(batches: Batches) -> Batches:
         for rows, bounds in whole_groups(batches, ["key", "shard"]):
             yield suffixes.matches(rows, bounds)
@@ -83,9 +96,7 @@ def _matches(with_anchors: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     # A fingerprint has one row per shard. Rows without one are settled, and meet only rows of their own document.
     holders = "OVER (PARTITION BY fingerprint, if(fingerprint IS NULL, doc_id, 0))"
     return (
-        with_anchors.selectExpr(*IDENTITY, "if(anchors IS NULL, NULL, text) AS text", "anchors")
-        .mapInArrow(fetch_contexts, f"{_ANCHOR}, n_shards long, before binary, after binary")
-        .withColumn("shard", F.expr("pmod(xxhash64(doc_id, position), n_shards)"))
+        contexts.withColumn("shard", F.expr("pmod(xxhash64(doc_id, position), n_shards)"))
         .repartition("key", "shard")
         .sortWithinPartitions("key", "shard", "doc_id")
         .mapInArrow(compare, _MATCH)

@@ -6,6 +6,7 @@ import string
 
 import duckdb
 
+from acuity.llm.arrays import whole_groups
 from tests.support import frame, records
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -77,6 +78,18 @@ def documents_sql(tables, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def groups_of_at_most(max_rows):
+    """A stand-in for `whole_groups` that fails the task which meets a larger group."""
+
+    def checked(batches, keys):
+        for rows, bounds in whole_groups(batches, keys):
+            if (largest := max(bounds[1:] - bounds[:-1])) > max_rows:
+                raise AssertionError(f"a group of {largest} rows")
+            yield rows, bounds
+
+    return checked
+
+
 def executed_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     documents,
     documents_sql,
     edited,
+    groups_of_at_most,
     no_documents,
     odd_documents,
     prose,
@@ -111,6 +112,13 @@ def test_crowded_buckets_and_borderline_pairs_against_brute_force(spark):
     assert all((row["n_shingles"], row["kept"]) == (len(sets[i]), expected[i] == i) for i, row in found.items())
 
 
+def test_a_row_that_is_repeated_many_times_takes_one_seat(spark, monkeypatch):
+    monkeypatch.setattr("acuity.llm.near_links.whole_groups", groups_of_at_most(3))
+    texts = [edited(prose("base", 200), seed, 1) for seed in range(3)] + [prose("other", 200)]
+    docs = frame(spark, "doc_id bigint, text string", [*enumerate(texts)] * 50).repartition(3)
+    assert sorted(row["doc_id"] for row in records(drop_near_duplicates(docs))) == [0, 3]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     result = drop_near_duplicates(docs)

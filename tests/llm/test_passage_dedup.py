@@ -10,8 +10,17 @@ import pytest
 from acuity.llm import queries
 from acuity.llm.passage_dedup import cut_shared_passages
 from acuity.llm.suffixes import SparseSuffixes
-from tests.llm.corpus import by_id, documents, executed_plan, no_documents, odd_documents, prose, words_of
-from tests.support import records
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    executed_plan,
+    groups_of_at_most,
+    no_documents,
+    odd_documents,
+    prose,
+    words_of,
+)
+from tests.support import frame, records
 
 
 def brute_force(texts, min_words):
@@ -53,6 +62,14 @@ def test_a_hot_passage_and_the_exact_threshold_with_one_shuffle_of_the_texts(spa
     assert re.search(r"ReusedExchange \[doc_id.*text", executed_plan(result))
 
 
+def test_a_row_that_is_repeated_many_times_is_compared_once_and_cut_every_time(spark, monkeypatch):
+    monkeypatch.setattr("acuity.llm.passage_dedup.whole_groups", groups_of_at_most(2))
+    passage = prose("shared", 80)
+    docs = frame(spark, "doc_id bigint, text string", [(0, passage), *[(1, f"own {passage}")] * 200]).repartition(3)
+    found = Counter((row["doc_id"], row["text"]) for row in records(cut_shared_passages(docs, shard_size=10)))
+    assert found == {(0, passage): 1, (1, "own "): 200}
+
+
 def test_few_suffixes_are_retained_even_of_a_periodic_text():
     texts = pa.record_batch({"doc_id": [0, 1], "variant": [0, 0], "text": [prose(0, 20_000), "ha " * 20_000]})
     retained = Counter(SparseSuffixes(50).anchors(texts)["doc_id"].to_pylist())
