@@ -45,6 +45,9 @@ _SELF_CLOSING = (" /", '"/', "'/")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A short number that is joined to a class name, as in `col2`, tells parts of a layout apart. `post-12` does not.
+_CLASS_NUMBER = re.compile(r"(?<=[A-Za-z])\d{1,2}(?!\d)")
+
 
 class Box(NamedTuple):
     """`label` is the tag with the words of its class and id. `parent` is a place in the page's list of boxes."""
@@ -69,12 +72,19 @@ class Page(NamedTuple):
     boxes: list[Box]
     blocks: list[Block]
 
+    @property
+    def prose_chars(self) -> int:
+        return sum(len(block.text) for block in self.blocks if not block.is_link)
+
 
 def read_page(html: str | None) -> Page:
-    """If all of a page seems to be furniture, as when one form wraps it, it is read again trusting its headline."""
+    """What holds the only headline and most of the prose, as when one form wraps the page, is not furniture."""
     parts = _TAG.split((html or "").removeprefix("\ufeff"))
     page = _Reader(trusts_headline=False).read(parts)
-    return _Reader(trusts_headline=True).read(parts) if all(block.is_link for block in page.blocks) else page
+    if {"h1", "H1"}.isdisjoint(parts[3::5]) or any(block.tag == "h1" and not block.is_link for block in page.blocks):
+        return page
+    trusting = _Reader(trusts_headline=True).read(parts)
+    return trusting if trusting.prose_chars > 2 * page.prose_chars else page
 
 
 class _Reader:
@@ -166,4 +176,5 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     own_names = " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES))
     words = [word.lower() for word in _NAME_WORD.findall(own_names)]
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return " ".join([tag, *words]), bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words)
+    label = " ".join([tag, *words, *_CLASS_NUMBER.findall(values.get("class", ""))])
+    return label, bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words)

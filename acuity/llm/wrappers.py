@@ -8,8 +8,9 @@ template, and the slot with the most varying text holds the article.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import compress, takewhile
 
 from acuity.llm.dom import Block, Page
 
@@ -23,6 +24,9 @@ MAX_LABELS = 32
 
 LANDMARKS = ("main", "article")
 
+# A list of this many links is a menu if it opens or closes the article. Amid the prose it is content.
+MIN_MENU_ITEMS = 3
+
 # A heading over varying text belongs to it, even if every article has the same.
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -81,7 +85,9 @@ class Wrapper:
         tables = [page.boxes[block.box].parent if page.boxes[block.box].tag == "td" else block.box for block in blocks]
         whole = {box for box in compress(tables, is_content) if page.boxes[box].tag == "table"}
         whole -= set(_ancestry(page, core))
-        return "\n".join(block.text for block, box, kept in zip(blocks, tables, is_content) if kept or box in whole)
+        blocks = [block for block, box, kept in zip(blocks, tables, is_content) if kept or box in whole]
+        start, end = _menu_length(blocks), len(blocks) - _menu_length(reversed(blocks))
+        return "\n".join(block.text for block in blocks[start:end])
 
     def _absorb(self, page: Page) -> list[Node]:
         slots = [self.root] * len(page.boxes)
@@ -110,9 +116,8 @@ class Wrapper:
         Where the page marks its article or main part, nothing else competes. If nothing varies, all prose counts.
         """
         prose = [block for block in page.blocks if not block.is_link]
-        headed = {box for block in prose if block.tag == "h1" for box in _ancestry(page, block.box)}
         mains, articles = ({place for place, box in enumerate(page.boxes) if box.tag == tag} for tag in LANDMARKS)
-        for landmarks in (mains, articles, articles & headed):
+        for landmarks in (mains, articles, articles & _headed(page)):
             within = _descendants(page, *landmarks)
             prose = [block for block in prose if block.box in within] or prose
         own = Counter()
@@ -201,14 +206,40 @@ def _descendants(page: Page, *boxes: int) -> set[int]:
     return found
 
 
+def _headed(page: Page) -> set[int]:
+    """The boxes that have a headline somewhere inside."""
+    headlines = (block for block in page.blocks if block.tag == "h1" and not block.is_link)
+    return {box for block in headlines for box in _ancestry(page, block.box)}
+
+
+def _menu_length(blocks: Iterable[Block]) -> int:
+    """How many of the first blocks are the items of a menu."""
+    n_items = len(list(takewhile(lambda block: block.is_link and block.tag == "li", blocks)))
+    return n_items if n_items >= MIN_MENU_ITEMS else 0
+
+
 def _region(page: Page, core: int, weights: list[float]) -> int:
-    """The box that holds the whole article: the landmark around its core, or else the parent of a core that goes on.
+    """The box that holds the whole article.
 
-    Siblings of the same label continue it. Plain divisions and cells do so only where they serve as paragraphs.
+    An article element does. A main element may hold more, so there it is the least box with both core and headline.
     """
-    for box in _ancestry(page, core):
-        if page.boxes[box].tag in LANDMARKS:
+    ancestry, headed = _ancestry(page, core), _headed(page)
+    for height, box in enumerate(ancestry):
+        if page.boxes[box].tag == "article":
             return box
-    goes_on = sum(weight > 0 and box == page.boxes[core] for box, weight in zip(page.boxes, weights)) > 1
-    is_plain = page.boxes[core].label in ("div", "td") and sum(block.box == core for block in page.blocks) > 1
-    return page.boxes[core].parent if goes_on and not is_plain else core
+        if page.boxes[box].tag == "main":
+            inner = [below for below in ancestry[:height] if below in headed]
+            return _with_sequels(page, inner[0], weights, headed) if inner else box
+    return _with_sequels(page, core, weights, headed)
+
+
+def _with_sequels(page: Page, part: int, weights: list[float], headed: set[int]) -> int:
+    """The parent of a part of the article if siblings of the same label continue it, and else the part itself.
+
+    Plain divisions and cells continue it only where they serve as paragraphs. Siblings that begin before the headline
+    are rows of the layout.
+    """
+    alike = [place for place, box in enumerate(page.boxes) if box == page.boxes[part] and place != part]
+    goes_on = any(weights[place] for place in alike) and not (part in headed and alike[0] < part)
+    is_plain = page.boxes[part].label in ("div", "td") and sum(block.box == part for block in page.blocks) != 1
+    return page.boxes[part].parent if goes_on and not is_plain else part

@@ -19,7 +19,7 @@ PAGES = "page_id bigint, url string, html string"
 LINKS = "".join(f'<a href="/{n}">section {n}</a> ' for n in range(6))
 ABOUT = prose("about", 300)
 
-# Nothing in the last three layouts names a part, so only the comparison of pages can tell which is the article.
+# Only the first two layouts name their parts truly. In the others, the comparison of pages must tell the article.
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1>by {extra}
         </header>{body}<aside>{extra}</aside><form>Sign up</form></article><section id="comments"><article><p>{extra}
@@ -31,6 +31,12 @@ LAYOUTS = {
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{about}<tr><td>Printed for {extra}</table>",
     "threads": """<div class=a><h1>{title}</h1><div class=b>Print this page</div><div class=c>{body}</div></div>
         <div class=d>{remarks}</div>""",
+    "numbered": "<div class=c1><h1>{title}</h1>{body}</div><div class=c2>{remarks}</div><div class=c3>{extra}</div>",
+    "rows": "<div class=row>{links}</div><div class=row><h1>{title}</h1>{body}</div><div class=row>{extra}</div>",
+    "remarks-in-main": "<main><div class=a><h1>{title}</h1>{body}</div><div class=b>{remarks}</div></main>",
+    "flat": "<body><ul>{items}</ul><h1>{title}</h1>{body}<ul>{items}</ul><p>All rights reserved.",
+    "form": "<form><div><h1>{title}</h1>{body}</div></form><div>All rights reserved.</div>",
+    "beside-a-sidebar": '<div class="page sidebar-left"><h1>{title}</h1>{body}</div><div>All rights reserved.</div>',
 }
 
 
@@ -41,6 +47,7 @@ def page(layout, number):
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
         links=LINKS,
+        items="".join(f"<li><a href=/{i}>{prose(f'{number}i{i}', 4)}</a>" for i in range(4)),
         about=ABOUT,
         extra=prose(f"extra{number}", 8),
         sometimes="<div>We are closed today.</div>" * (number % 2),
@@ -106,8 +113,11 @@ def test_copies_versions_and_shared_openings_stay_whole():
         ("<div><p>{1}<table><tr><th>Key<td>1<td>{0}</table></div>", "{1}\nKey\n1\n{0}"),
         ("<form><div class=sidebar-left><h1>{0}</h1><p>{1}<div class=sidebar>{1}</div></div></form>", "{0}\n{1}"),
         ("<header><h1>Site</h1></header><footer>{1}</footer>", ""),
+        ("<div class=banner><h1>{0}</h1></div><div><h2>{0}</h2>{1}</div>", "{0}\n{1}"),
+        ("<main><section><h1>{0}</h1>{1}</section><section>{0}</section></main>", "{0}\n{1}\n{0}"),
+        ("<article>{1}<ul>" + "<li><a>{0}</a>" * 3 + "</ul>{1}</article>", "{1}\n{0}\n{0}\n{0}\n{1}"),
     ],
-    ids=["headings", "long-remark", "main", "table", "wrapped", "no-article"],
+    ids=["headings", "long-remark", "main", "table", "wrapped", "no-article", "banner", "sections", "inner-links"],
 )
 def test_what_belongs_to_an_article(layout, text):
     fillings = [(prose(n, 5), prose(-n, 60)) for n in range(1, 9)]
