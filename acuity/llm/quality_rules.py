@@ -8,8 +8,8 @@ that pass the base rules.
 Why that holds: n good documents cut the population into n + 1 statistically equivalent blocks (Wilks 1941, Tukey
 1947). A cutoff with j good documents beyond it rejects within j + 1 blocks, and K blocks hold more than a share p of
 the population with probability P(Binomial(n, p) < K). That exact tail must stay under `doubt` divided by the number
-of strata (Bonferroni), and the rules share the K blocks equally. Any cutoff within its share is then safe, and the one
-that misjudges the fewest labelled documents is taken.
+of strata (Bonferroni). The K blocks are dealt to the rules in turn, so a stratum with few labels still gets the first
+rules. Any cutoff within a rule's share is then safe, and the one that misjudges the fewest labelled documents is taken.
 
 Odd rows: a null or empty text has no words and fails the base rules. A null stratum is a stratum. A stratum with too
 few good labels for the guarantee gets no cutoffs, so only the base rules apply there. Every row gets a verdict, with
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.functions.sql import array, inline
+from acuity.functions.sql import array, inline, literal
 from acuity.llm.documents import identified, quality_labels
 from acuity.llm.storage import Shelf
 from acuity.operators.frames import lookup_table
@@ -33,12 +33,12 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
-# Each rule scores a document from 0 to 1, and a higher score is worse.
+# Each rule scores a document from 0 to 1, and a higher score is worse. The broadest rules come first.
 RULES = {
-    "symbols": "n_symbols / word_chars",
-    "capitals": "n_capitals / word_chars",
     "non_letters": "n_non_letters / word_chars",
+    "capitals": "n_capitals / word_chars",
     "duplicate_lines": "n_dup_lines / n_lines",
+    "symbols": "n_symbols / word_chars",
     "short_words": "n_words / word_chars",
     "long_words": "1 - n_words / word_chars",
 }
@@ -131,10 +131,12 @@ def calibrate(measures: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLim
         f"sum(n_good) {worst_first} AS good_rejected",
         f"sum(n_bad) {worst_first} AS bad_rejected",
     )
+    turn = f"array_position({array(map(literal, RULES))}, rule)"
+    own_blocks = f"(blocks + {len(RULES)} - {turn}) div {len(RULES)}"
     best = "max_by(struct(cutoff, n AS n_good, good_rejected, bad_rejected), (bad_rejected - good_rejected, cutoff))"
     return (
         candidates.join(budgets, "group")
-        .where(f"cutoff IS NOT NULL AND good_rejected < blocks div {len(RULES)} AND bad_rejected > good_rejected")
+        .where(f"cutoff IS NOT NULL AND good_rejected < {own_blocks} AND bad_rejected > good_rejected")
         .groupBy("group", "rule")
         .agg(F.expr(f"{best} AS best"))
         .select("group.stratum", "rule", "best.*")

@@ -63,13 +63,14 @@ def test_false_rejection_stays_within_its_limit_in_all_strata_even_where_classes
 
 
 def test_junk_goes_only_where_enough_labels_vouch_for_the_cutoffs(spark):
-    # Every tenth text is spoilt on purpose. The last hundred make a stratum of their own, and the first are unlabelled.
-    texts = [prose(i, 40).replace(" ", " " if i % 10 else "### ") for i in range(700)]
-    docs = documents(spark, texts).withColumn("lang", F.expr("if(doc_id < 600, NULL, 'rare')"))
-    labels = frame(spark, LABELS, [(i, int(i % 10 > 0)) for i in range(100, 700)] * 2 + [(None, 1), (0, None)])
-    verdicts = by_id(judge_documents(docs, labels, "lang"))
-    assert [i for i in range(700) if not verdicts[i]["kept"]] == list(range(0, 600, 10))
-    assert "symbols" in verdicts[0]["failed_rules"]
+    # Every tenth text is spoilt on purpose, and the first hundred are unlabelled. Among three strata, one block takes
+    # 80 good labels: the second stratum has 90, and the third 79.
+    texts = [prose(i, 40).replace(" ", " " if i % 10 else "### ") for i in range(788)]
+    stratum = F.expr("CASE WHEN doc_id >= 700 THEN 'rarest' WHEN doc_id >= 600 THEN 'rare' END")
+    labels = frame(spark, LABELS, [(i, int(i % 10 > 0)) for i in range(100, 788)] * 2 + [(None, 1), (0, None)])
+    verdicts = by_id(judge_documents(documents(spark, texts).withColumn("lang", stratum), labels, "lang"))
+    assert [i for i in range(788) if not verdicts[i]["kept"]] == list(range(0, 700, 10))
+    assert "symbols" in verdicts[0]["failed_rules"] and verdicts[600]["failed_rules"] == ["non_letters"]
 
 
 def test_odd_rows_and_an_empty_table(spark):
