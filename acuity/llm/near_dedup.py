@@ -71,9 +71,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The same columns, with one row left of each group: the one with the smallest id. Rows with no id all stay."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(IDENTITY)
-    rows = boxed(docs.where("doc_id IS NOT NULL")).dropDuplicates(IDENTITY)
-    return with_findings(rows, kept, "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
+    kept = near_duplicate_groups(docs, similarity).where("kept")
+    rows = boxed(docs.where("doc_id IS NOT NULL"))
+    # Merging repeated rows sorts all texts, so it is left out where there are none.
+    if not kept.where("n_rows > 1").isEmpty():
+        rows = rows.dropDuplicates(IDENTITY)
+    return with_findings(rows, kept.select(IDENTITY), "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFrame:
