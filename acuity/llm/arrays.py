@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -101,6 +101,14 @@ def numpy_columns(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndar
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python about one slice at a time, from now on.
+
+    Spark's own batches hold up to 64 MB of text, of which a task keeps several copies outside the executor's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """Cut batches so that each holds about `size` bytes, or list items, of a column. No row is divided."""
     for batch in filter(len, batches):

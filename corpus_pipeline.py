@@ -2,6 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. Each stage's result
 is stored before the next reads it. How a stage treats nulls, repeated rows and the like is told by its operator.
+The stages that run Python lower the session's Arrow batch size, to bound the executors' memory.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.llm import line_dedup, near_dedup, packing, secret_scan, site_quality
+from acuity.llm.arrays import use_small_batches
 from acuity.llm.queries import BYTE_BPE, DOCUMENT_SITES
 from acuity.llm.storage import Shelf
 from acuity.llm.tokens import vocabulary_path
@@ -21,6 +23,7 @@ from acuity.sources.tables import read_as_stored
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably bad, going by their text and their site."""
+    use_small_batches(spark)
     return site_quality.keep_good_documents(docs, read_as_stored(spark, sf_dir, "labels"), DOCUMENT_SITES)
 
 
@@ -31,16 +34,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    use_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder."""
+    use_small_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in sequences of 2,048 tokens."""
+    use_small_batches(spark)
     pieces = packing.cut_into_pieces(docs, vocabulary_path(BYTE_BPE))
     return packing.place_pieces(pieces).selectExpr("*", "crc32(ids) AS ids_crc32")
 

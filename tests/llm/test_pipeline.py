@@ -1,16 +1,24 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from acuity.llm.arrays import SLICE_BYTES, use_small_batches
 from acuity.llm.queries import BYTE_BPE
 from acuity.llm.tokens import vocabulary_path
 from tests.llm.corpus import ODD_SCHEMA, edited, odd_rows, prose, with_clashing_columns
 from tests.support import frame, records
 
 
+@pytest.fixture(autouse=True)
+def default_batch_size_afterwards(spark):
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 @pytest.fixture
 def run_on(spark, tmp_path):
     """Runs the pipeline on the given rows, and reads each document's text back from the packed ids."""
@@ -41,5 +49,13 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(run_on):
     assert arrived[1] == odd_rows()[0][1] and arrived[7] == odd_rows()[9][1] and 4 not in arrived
 
 
+def test_small_batches_bring_every_row_to_python_a_slice_at_a_time(spark):
+    use_small_batches(spark)
+    texts = spark.range(0, 400, 1, 1).selectExpr("lpad(id, 20000, 'x') AS text")
+    counted = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
+    sizes = [row["n"] for row in records(counted)]
+    assert sum(sizes) == 400 and (max(sizes) - 1) * 20_000 <= SLICE_BYTES
+
+
 def test_empty_tables(run_on):
     assert run_on([], []) == {}
