@@ -34,10 +34,10 @@ class Shelf:
     def section(self, name: str) -> Shelf:
         return Shelf(f"{self.folder}/{name}")
 
-    def put(self, name: str, rows: DataFrame) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows now, and return them as stored."""
         path = f"{self.folder}/{name}"
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def put_measured(self, name: str, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
