@@ -3,7 +3,7 @@
 1. Each document's shingles are sketched, and documents with equal sets are merged into one class.
 2. Bands of registers put the classes into buckets. Only classes that share a bucket are looked at again.
 3. Every member of a bucket is tried against the bucket's leader. This settles a group of copies of any size with work
-   in proportion to its size.
+   in proportion to its size. Followers sit in blocks with one seat for their leader, so a leader is no hot key.
 4. Where a bucket's other members still lie in several components, they are tried against each other in tiles of
    bounded size. No bucket is capped, and the largest component is never compared with itself.
 
@@ -56,12 +56,16 @@ def near_duplicate_groups(
         sketched, figures = shelf.put_measured("sketched", by_id, has_repeats="bool_or(n_rows > 1)")
         classes = shelf.put("classes", _least_by("digest", sketched.where("n_shingles > 0"), count_as="n_documents"))
         members = _shared_buckets(classes, shelf)
-        candidates = classes.join(members.select("doc_id").distinct(), "doc_id").select(IDENTITY)
-        profiles = _profiles(with_findings(texts, candidates, "left_semi"), similarity, "registers", "shingles")
+        followers = members.where("doc_id != leader")
+        pairs = shelf.put("pairs", followers.select("leader", "doc_id").distinct())
+        candidates = shelf.put("candidates", _candidates(classes, pairs, block_size))
+        wanted = with_findings(texts, candidates.select(*IDENTITY, "n_copies"), "inner")
+        profiles = _profiles(wanted, similarity, "registers", "shingles")
         if figures["has_repeats"]:
             # Every repeat of a row would otherwise take a seat in the same tile.
             profiles = profiles.dropDuplicates(["doc_id"])
-        components = _link_members(members, shelf.put("profiles", profiles), similarity, block_size, shelf)
+        profiles, first_seats = shelf.put("profiles", profiles), _seats_with_leaders(pairs, candidates)
+        components = _link_members(followers, first_seats, profiles, similarity, block_size, shelf)
 
         by_digest = shelf.put("by_digest", _with_component(classes, components).select("digest", "component"))
         verdict = "nvl(component, doc_id) AS component_id", "doc_id = component_id AS kept"
@@ -80,8 +84,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFrame:
-    """The identity and `n_shingles` of each text, and the `wanted` ones of its other forms."""
-    n_bands, width = similarity.bands
+    """Replace each text by its `n_shingles` and the `wanted` ones of its other forms."""
+    (n_bands, width), others = similarity.bands, dict(texts.drop("text").dtypes)
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -94,11 +98,11 @@ def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFra
                 "registers": matrix_to_binary(registers),
                 "shingles": to_lists(shingles.view(np.int64), bounds),
             }
-            basics = {"doc_id": batch["doc_id"], "variant": batch["variant"], "n_shingles": np.diff(bounds)}
+            basics = {name: batch[name] for name in others} | {"n_shingles": np.diff(bounds)}
             yield pa.record_batch(basics | {name: forms[name] for name in wanted})
 
-    more = ", ".join(f"{name} {_PROFILE_TYPES[name]}" for name in wanted)
-    return texts.mapInArrow(describe, f"doc_id long, variant int, n_shingles long, {more}")
+    types = others | {"n_shingles": "long"} | {name: _PROFILE_TYPES[name] for name in wanted}
+    return texts.mapInArrow(describe, ", ".join(map(" ".join, types.items())))
 
 
 def _least_by(key: str, rows: DataFrame, count_as: str) -> DataFrame:
@@ -123,7 +127,12 @@ def _shared_buckets(classes: DataFrame, shelf: Shelf) -> DataFrame:
 
 
 def _link_members(
-    members: DataFrame, profiles: DataFrame, similarity: Similarity, block_size: int, shelf: Shelf
+    followers: DataFrame,
+    first_seats: DataFrame,
+    profiles: DataFrame,
+    similarity: Similarity,
+    block_size: int,
+    shelf: Shelf,
 ) -> DataFrame:
     """The components of the graph of all links within buckets."""
 
@@ -131,8 +140,7 @@ def _link_members(
         links, figures = shelf.put_measured(name, links_in_tiles(seats, profiles, similarity), n="count(*)")
         return links, figures["n"]
 
-    followers = members.where("doc_id != leader")
-    links, n_links = confirmed("leader_links", _seats_with_leaders(followers))
+    links, n_links = confirmed("leader_links", first_seats)
     components = connected_components(links, n_links, shelf.section("around_leaders"))
 
     sized = followers.where("size > 2").join(profiles.select("doc_id", "n_shingles"), "doc_id")
@@ -149,12 +157,27 @@ def _link_members(
     return connected_components(links.union(components), n_links + n_more, shelf.section("with_the_rest"))
 
 
-def _seats_with_leaders(followers: DataFrame) -> DataFrame:
-    """One tile per document, where it faces its leaders: at most one for each band."""
-    leaders = followers.groupBy(F.col("doc_id").alias("bucket")).agg(F.collect_set("leader").alias("leaders"))
-    return leaders.selectExpr("bucket", "explode(array_append(leaders, bucket)) AS doc_id").selectExpr(
-        "*", "0 AS band", "0 AS tile_row", "1 AS tile_column", "int(doc_id = bucket) AS block", "doc_id AS component"
+def _candidates(classes: DataFrame, pairs: DataFrame, block_size: int) -> DataFrame:
+    """Each leader or follower, with the `n_blocks` of its own followers and the `n_copies` of it that serve those.
+
+    Only followers of about its own size can be linked with a leader, so its size stands for theirs.
+    """
+    ends = pairs.selectExpr("inline(array((leader AS doc_id, 1 AS n), (doc_id AS doc_id, 0 AS n)))")
+    n_blocks = f"ceil(n_followers * ({SHINGLES_PER_SEAT} + n_shingles) / {block_size * SHINGLES_PER_SEAT})"
+    return classes.join(ends.groupBy("doc_id").agg(F.sum("n").alias("n_followers")), "doc_id").selectExpr(
+        *IDENTITY, f"least({n_blocks}, n_followers) AS n_blocks", "greatest(ceil(sqrt(n_blocks)), 1) AS n_copies"
+    )
+
+
+def _seats_with_leaders(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A tile for each block of a leader's followers, where they face it."""
+    leaders = candidates.where("n_blocks > 0").selectExpr("doc_id AS leader", "n_blocks", "n_copies")
+    following = pairs.join(leaders, "leader").selectExpr(
+        "leader AS bucket", "1 + pmod(xxhash64(doc_id), n_blocks) AS tile_column", "1 AS block", "doc_id", "0L AS copy"
     )
+    tiles = leaders.selectExpr("*", "explode(sequence(1L, n_blocks)) AS tile_column")
+    leading = tiles.selectExpr("leader", "tile_column", "0", "leader", "tile_column % n_copies")
+    return following.union(leading).selectExpr("*", "0 AS band", "0 AS tile_row", "doc_id AS component")
 
 
 def _layouts(members: DataFrame, block_size: int) -> DataFrame:
@@ -176,7 +199,7 @@ def _seats_in_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
         .selectExpr("*", "pmod(xxhash64(doc_id), if(component = bulk, n_columns, n_rows)) AS block")
         .selectExpr("*", "explode(sequence(0L, if(block < n_rows, n_columns, n_rows) - 1)) AS facing")
         .selectExpr("*", "least(block, facing) AS tile_row", "greatest(block, facing) AS tile_column")
-        .select(*BUCKET, "tile_row", "tile_column", "block", "doc_id", "component")
+        .selectExpr(*BUCKET, "tile_row", "tile_column", "block", "doc_id", "component", "0L AS copy")
     )
 
 

@@ -12,7 +12,7 @@ from acuity.llm import queries, set_sketch
 from acuity.llm.arrays import bounds_of
 from acuity.llm.components import connected_components
 from acuity.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from acuity.llm.near_links import Similarity
+from acuity.llm.near_links import Similarity, links_in_tiles
 from acuity.llm.storage import Shelf
 from acuity.llm.words import Words, shingle_sets
 from tests.llm.corpus import (
@@ -119,6 +119,22 @@ def test_a_row_that_is_repeated_many_times_takes_one_seat(spark, monkeypatch):
     assert sorted(row["doc_id"] for row in records(drop_near_duplicates(docs))) == [0, 3]
 
 
+def test_the_leader_of_thousands_of_near_copies_fills_few_seats_in_any_task(spark, monkeypatch):
+    base, most_seats = prose("base", 150), []
+
+    def note_seats(seats, profiles, similarity):
+        most_seats.append(seats.groupBy("doc_id", "copy").count().agg({"count": "max"}).first()[0])
+        return links_in_tiles(seats, profiles, similarity)
+
+    monkeypatch.setattr("acuity.llm.near_dedup.links_in_tiles", note_seats)
+    monkeypatch.setattr("acuity.llm.near_links.whole_groups", groups_of_at_most(150))
+    texts = [base, *(edited(base, seed, 1) for seed in range(3000)), prose("other", 150)]
+    first, *others = (shingles_of(text, 5) for text in texts)
+    expected = [0, *(0 if 5 * len(first & own) >= 4 * len(first | own) else i for i, own in enumerate(others, 1))]
+    found = by_id(near_duplicate_groups(documents(spark, texts), block_size=100))
+    assert [found[i]["component_id"] for i in range(len(texts))] == expected and max(most_seats) <= 6
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark)
     result = drop_near_duplicates(docs)
