@@ -1,47 +1,58 @@
-"""The texts that a labelling run has yet to score, set out in random buckets that can be taken up a few at a time."""
+"""The texts that a labelling run has yet to score, stored once in a random order and taken up range by range.
+
+Merging the corpus has already dealt the texts to partitions by a hash, so they are not shuffled again. Each partition
+is sorted by a seeded draw and becomes a lane. As many lanes as there are cores make a stripe, which is one folder.
+Places go round the lanes of a stripe, and then on to the next stripe. So a range of places is a random share of the
+corpus that keeps every core busy, and the scan skips to it by the statistics of Parquet's pages.
+
+The driver holds one count per lane, from which it works out ranges of any exact size without running a job.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import deque
+from bisect import bisect_left
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from acuity.operators.frames import parallelism, rejoin
-from acuity.operators.sampling import draw, shuffle
-from acuity.sources.tables import write_table
+from acuity.functions.sql import exprs
+from acuity.operators.sampling import draw
+
+# A range costs at most a page of extra rows at either end of each lane.
+ROWS_PER_PAGE = 500
 
-# With more buckets than this, texts are regrouped by bucket before they are stored, to avoid countless tiny files.
-MAX_FILES_PER_TASK = 16
+# A place has its stripe above this many bits, and Spark numbers the rows of a partition in this many.
+STRIPE_SHIFT = 44
+ROW_BITS = 33
 
 
 class Backlog:
-    """The corpus is merged and stored once, and each bucket is then read from its own files."""
-
-    def __init__(self, pending: DataFrame, at_most: int, bucket_size: int, exact: bool, seed: int, folder: str) -> None:
-        """`at_most` bounds the number of texts. Buckets of `exact` size cost a ranking of the texts' keys."""
-        n_buckets = max(math.ceil(at_most / bucket_size), 1)
-        if exact:
-            ranked = shuffle(pending.select("text_key"), "text_key", seed)
-            bucketed = rejoin(pending, ranked.selectExpr("text_key", f"row_no div {bucket_size} AS bucket"), "text_key")
-        else:
-            bucketed = pending.selectExpr("*", f"pmod({draw('text_key', seed)}, {n_buckets}) AS bucket")
-        if n_buckets > MAX_FILES_PER_TASK:
-            bucketed = bucketed.hint("rebalance", "bucket")
-        stored = write_table(bucketed, folder, partition_by="bucket")
-        self._buckets = deque(sorted(stored.groupBy("bucket").count().collect()))
-        self._spark, self._schema, self._folder = pending.sparkSession, pending.schema, folder
-        self.n_texts = sum(size for _, size in self._buckets)
-
-    def take(self, n_wanted: float) -> DataFrame:
-        """The next bucket, and those after it that still fit into `n_wanted` texts.
-
-        A teacher's cost has little to do with bytes, so the texts are spread over all tasks however few they are.
-        """
-        folders, n_taken = [], 0
-        while self._buckets and (not folders or n_taken + self._buckets[0][1] <= n_wanted):
-            bucket, size = self._buckets.popleft()
-            folders.append(f"{self._folder}/bucket={bucket}")
-            n_taken += size
-        self.n_texts -= n_taken
-        return self._spark.read.schema(self._schema).parquet(*folders).repartition(parallelism(self._spark), "text_key")
+    """`n_texts` counts those that have not been taken yet."""
+
+    def __init__(self, pending: DataFrame, seed: int, folder: str) -> None:
+        """Store rows with a unique `text_key` in a new `folder`."""
+        spark = pending.sparkSession
+        self._n_lanes = spark.sparkContext.defaultParallelism
+        turn = f"(monotonically_increasing_id() % {1 << ROW_BITS}) * {self._n_lanes} + lane"
+        placed = (
+            pending.selectExpr("*", f"spark_partition_id() div {self._n_lanes} AS stripe")
+            .sortWithinPartitions(*exprs("stripe", draw("text_key", seed), "text_key"))
+            .selectExpr("*", f"spark_partition_id() % {self._n_lanes} AS lane")
+            .selectExpr("*", f"shiftleft(stripe, {STRIPE_SHIFT}) + {turn} AS place")
+        )
+        placed.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(folder, partitionBy="stripe")
+        self._stored = spark.read.schema(placed.schema).parquet(folder)
+        lanes = self._stored.groupBy("stripe", "lane").agg(*exprs("min(place) AS first", "count(*) AS size")).toArrow()
+        self._firsts, self._sizes = lanes["first"].to_numpy(), lanes["size"].to_numpy()
+        self._next_place, self.n_texts = 0, int(self._sizes.sum())
+
+    def take(self, n_wanted: int) -> DataFrame:
+        """Exactly the next `n_wanted` texts, or all that are left."""
+        start, n_taken = self._next_place, min(n_wanted, self.n_texts)
+        end = bisect_left(range(1 << 62), self._n_before(start) + n_taken, lo=start, key=self._n_before)
+        self._next_place, self.n_texts = end, self.n_texts - n_taken
+        in_stripes = self._stored.where(f"stripe BETWEEN {start >> STRIPE_SHIFT} AND {end >> STRIPE_SHIFT}")
+        return in_stripes.where(f"place >= {start}L AND place < {end}L").drop("stripe", "lane", "place")
+
+    def _n_before(self, place: int) -> int:
+        return int(np.clip(-((self._firsts - place) // self._n_lanes), 0, self._sizes).sum())

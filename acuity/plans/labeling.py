@@ -144,14 +144,13 @@ def run_labeling(
         return _finish(rows, "row_no IS NOT NULL", [*LABELED_COLUMNS, "row_no"], folder.trial, started)
 
     write_table(unlisted_rows(raw, conditions), folder.quarantine)
-    n_raw, n_kept = raw.count(), done().count() if resume else 0
-    bucket_size = checkpoint_every or FIRST_TEXTS_PER_TASK * parallelism(spark)
-    if budget_seconds is not None and not checkpoint_every:
-        bucket_size = min(bucket_size, n_raw // MIN_CHUNKS_WITH_BUDGET + 1)
-
-    with scratch(spark, "pending") as texts_folder:
-        backlog = Backlog(pending, n_raw, bucket_size, bool(checkpoint_every), settings.seed, texts_folder)
-        n_total, n_scored, n_wanted, scoring_started = n_kept + backlog.n_texts, 0, 0, time.monotonic()
+    n_kept = done().count() if resume else 0
+    with scratch(spark, "pending") as working:
+        backlog = Backlog(pending, settings.seed, f"{working}/texts")
+        n_wanted = checkpoint_every or FIRST_TEXTS_PER_TASK * spark.sparkContext.defaultParallelism
+        if budget_seconds is not None and not checkpoint_every:
+            n_wanted = min(n_wanted, backlog.n_texts // MIN_CHUNKS_WITH_BUDGET + 1)
+        n_total, n_scored, scoring_started = n_kept + backlog.n_texts, 0, time.monotonic()
         while backlog.n_texts:
             commit_no = checkpoint.next_chunk.chunk_no
             n_new = checkpoint.commit(label_texts(backlog.take(n_wanted), teacher, settings), stamp)
@@ -161,7 +160,7 @@ def run_labeling(
             on_commit(Progress(commit_no, n_new, n_done, n_total, elapsed, speed, backlog.n_texts / speed / 60))
             if backlog.n_texts and now >= deadline:
                 return LabelingReport(n_done, backlog.n_texts, now - started)
-            n_wanted = checkpoint_every or speed * min(SECONDS_PER_CHUNK, deadline - now)
+            n_wanted = checkpoint_every or max(int(speed * min(SECONDS_PER_CHUNK, deadline - now)), settings.batch_size)
     columns = [*LABELED_COLUMNS, "run_no"] if with_run_no else LABELED_COLUMNS
     return _finish(done(), f"run_no = {checkpoint.next_chunk.run_no}", columns, folder.final, started)
 
