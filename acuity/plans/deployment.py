@@ -18,6 +18,8 @@ from acuity.sources import files
 log = logging.getLogger(__name__)
 
 MIN_PROBE_PROBABILITY = 0.5
+INTENT_FILE = "intent.json"
+REPORT_FILE = "report.json"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class ModelCheck:
 
 @dataclass(frozen=True)
 class Deployment:
-    """`outcome` is `promoted`, `rejected` or `rolled_back`. A stored report that says `started` is of a crashed run."""
+    """`outcome` ends as `promoted`, `rejected` or `rolled_back`, or as `abandoned` after a crash before publishing."""
 
     model_sha256: str
     outcome: str
@@ -71,26 +73,61 @@ def check_model(path: str, texts: DataFrame, urgent_probe: str | None = None) ->
 def run_deployment(
     model_path: str, texts: DataFrame, releases: Releases, urgent_probe: str | None = None, reports: Iterable[str] = ()
 ) -> Deployment:
-    """Check a saved model, release it with its `reports`, check the released copy, and roll back if that fails.
+    """Check a saved model, publish it with its `reports`, and check the published copy before it may serve.
 
-    Each attempt leaves a report under `attempts` in the folder of releases. It names the release in service before
-    anything is changed.
+    Each attempt gets a folder under `attempts` in the folder of releases. Its intent, which names the release in
+    service, is written there before anything is changed, and its report at the end. If the attempt before it crashed,
+    that one is finished first.
     """
     spark = releases.spark
     files.require_path(spark, model_path, "model")
-    attempts, before = f"{releases.folder}/attempts", releases.current()
-    report_path = f"{attempts}/{files.next_numbered(spark, attempts)}/report.json"
+    finish_crashed_attempt(texts, releases)
+    folder, before = f"{_attempts(releases)}/{files.next_numbered(spark, _attempts(releases))}", releases.current()
     check = check_model(model_path, texts, urgent_probe)
-    outcome = "rejected" if check.problem else "started"
-    attempt = Deployment(checksum(files.read_bytes(spark, model_path)), outcome, before, before, check)
-    files.write_json(spark, report_path, asdict(attempt))
-
-    if not check.problem:
-        check = check_model(f"{releases.publish(model_path, reports)}/{MODEL_FILE}", texts, urgent_probe)
-        if check.problem:
-            releases.roll_back_to(before)
-        outcome = "rolled_back" if check.problem else "promoted"
-        attempt = replace(attempt, outcome=outcome, in_service=releases.current(), second_check=check)
-        files.write_json(spark, report_path, asdict(attempt))
+    attempt = Deployment(checksum(files.read_bytes(spark, model_path)), "started", before, before, check)
+    if check.problem:
+        return _report(replace(attempt, outcome="rejected"), releases, folder)
+    intent = {"attempt": asdict(attempt), "release": releases.next_path(), "urgent_probe": urgent_probe}
+    files.write_json(spark, f"{folder}/{INTENT_FILE}", intent)
+    release = releases.publish(model_path, reports)
+    return _report(_decide(attempt, release, texts, releases, urgent_probe), releases, folder)
+
+
+def finish_crashed_attempt(texts: DataFrame, releases: Releases) -> Deployment | None:
+    """Bring the last attempt to its end, if it has an intent but no report. This may itself crash and be repeated."""
+    spark = releases.spark
+    for name in files.children(spark, _attempts(releases))[-1:]:
+        folder = f"{_attempts(releases)}/{name}"
+        intent = files.read_record(spark, f"{folder}/{INTENT_FILE}")
+        if intent and not files.read_record(spark, f"{folder}/{REPORT_FILE}"):
+            attempt = Deployment(**intent["attempt"] | {"first_check": ModelCheck(**intent["attempt"]["first_check"])})
+            if releases.recorded_model(intent["release"]) == attempt.model_sha256:
+                attempt = _decide(attempt, intent["release"], texts, releases, intent["urgent_probe"])
+            else:
+                attempt = replace(attempt, outcome="abandoned")
+            return _report(attempt, releases, folder)
+    return None
+
+
+def _attempts(releases: Releases) -> str:
+    return f"{releases.folder}/attempts"
+
+
+def _decide(
+    attempt: Deployment, release: str, texts: DataFrame, releases: Releases, urgent_probe: str | None
+) -> Deployment:
+    """Confirm a published release if its stored bytes and its answers are sound, and else withdraw it."""
+    damage = releases.damage(release)
+    check = ModelCheck(damage) if damage else check_model(f"{release}/{MODEL_FILE}", texts, urgent_probe)
+    if check.problem:
+        releases.withdraw(release)
+    else:
+        releases.confirm(release)
+    return replace(attempt, outcome="rolled_back" if check.problem else "promoted", second_check=check)
+
+
+def _report(attempt: Deployment, releases: Releases, folder: str) -> Deployment:
+    attempt = replace(attempt, in_service=releases.current())
+    files.write_json(releases.spark, f"{folder}/{REPORT_FILE}", asdict(attempt))
     log.info("deployment finished: %s", attempt)
     return attempt

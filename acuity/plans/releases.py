@@ -1,16 +1,25 @@
-"""Published models. Releases are only ever added, so every earlier one can be brought back."""
+"""Published models. Releases are only ever added, so every earlier one can be brought back.
+
+A release goes into service in two steps: it is published, and then confirmed. Readers pass over one that is not
+confirmed, so a crash in between leaves its predecessor serving. They also hash what is stored, and pass over a release
+whose files no longer match their checksums.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from posixpath import basename
 
 from pyspark.sql import SparkSession
 
+from acuity.errors import DataError
 from acuity.sources import files
 
+log = logging.getLogger(__name__)
+
 MODEL_FILE = "model.npz"
 CHECKSUMS_FILE = "checksums.json"
 WITHDRAWN_MARKER = "_WITHDRAWN"
@@ -22,26 +31,51 @@ def checksum(content: bytes) -> str:
 
 @dataclass(frozen=True)
 class Releases:
-    """A folder of numbered releases. The newest complete one is in service, unless it was withdrawn."""
+    """A folder of numbered releases."""
 
     spark: SparkSession
     folder: str
 
     def history(self) -> list[str]:
-        """The paths of all releases that were not withdrawn, oldest first."""
+        """The paths of all confirmed releases that were not withdrawn, oldest first."""
         paths = (f"{self.folder}/{name}" for name in files.committed(self.spark, self.folder))
         return [path for path in paths if not files.exists(self.spark, f"{path}/{WITHDRAWN_MARKER}")]
 
     def current(self) -> str | None:
-        return next(reversed(self.history()), None)
+        """The release in service: the newest of the history that is undamaged."""
+        for release in reversed(self.history()):
+            if not (damage := self.damage(release)):
+                return release
+            log.warning("a release is passed over: %s", damage)
+        return None
+
+    def damage(self, release: str) -> str | None:
+        """What is wrong with the stored bytes of a release, if anything."""
+        recorded = self._checksums(release)
+        if MODEL_FILE not in recorded:
+            return f"{release} has no readable checksums"
+        for name, expected in recorded.items():
+            content = files.read_if_whole(self.spark, f"{release}/{name}")
+            if content is None or checksum(content) != expected:
+                return f"{release}/{name} does not match its checksum"
+        return None
 
     def holding(self, model_path: str) -> str | None:
-        """The newest release of exactly this model, whether or not it is still in service."""
-        wanted = checksum(files.read_bytes(self.spark, model_path))
-        return next((path for path in reversed(self.history()) if self._checksums(path)[MODEL_FILE] == wanted), None)
+        """The newest release of exactly this model, whether it is in service or has been succeeded."""
+        wanted, current = checksum(files.read_bytes(self.spark, model_path)), self.current() or ""
+        served = (path for path in reversed(self.history()) if path <= current)
+        return next((path for path in served if self.recorded_model(path) == wanted), None)
+
+    def recorded_model(self, release: str) -> str | None:
+        """The checksum of the model that was published there; None unless publishing got to its end."""
+        return self._checksums(release).get(MODEL_FILE)
+
+    def next_path(self) -> str:
+        """Where the next new release will be."""
+        return f"{self.folder}/{files.next_numbered(self.spark, self.folder)}"
 
     def publish(self, model_path: str, reports: Iterable[str] = ()) -> str:
-        """Release copies of a model and its reports, unless exactly these are already in service."""
+        """Store copies of a model and its reports as a new release, unless exactly these are already in service."""
         paths = {MODEL_FILE: model_path} | {basename(path): path for path in reports}
         contents = {name: files.read_bytes(self.spark, path) for name, path in paths.items()}
         checksums = {name: checksum(content) for name, content in contents.items()}
@@ -49,25 +83,35 @@ class Releases:
         if current and self._checksums(current) == checksums:
             return current
 
-        release = f"{self.folder}/{files.next_numbered(self.spark, self.folder)}"
+        release = self.next_path()
         for name, content in contents.items():
             files.write_bytes(self.spark, f"{release}/{name}", content)
         files.write_json(self.spark, f"{release}/{CHECKSUMS_FILE}", checksums)
-        files.commit(self.spark, release)
         return release
 
-    def roll_back_to(self, release: str | None) -> None:
-        """Withdraw every release after the given one, or all of them. Their files stay, to be looked into."""
-        for later in self.history():
-            if release is None or later > release:
-                files.write_bytes(self.spark, f"{later}/{WITHDRAWN_MARKER}", b"")
+    def confirm(self, release: str) -> None:
+        """Put a published release in service."""
+        self._require_undamaged(release)
+        if not files.is_committed(self.spark, release):
+            files.commit(self.spark, release)
+
+    def withdraw(self, release: str) -> None:
+        """Take a release out of service for good, which brings its predecessor back. Its files stay."""
+        files.write_bytes(self.spark, f"{release}/{WITHDRAWN_MARKER}", b"")
 
     def restore(self, number: int) -> str:
         """Put an earlier release back in service by publishing it again."""
         earlier = next((path for path in self.history() if int(basename(path)) == number), None)
         if earlier is None:
             raise FileNotFoundError(f"there is no release {number} in {self.folder}")
-        return self.publish(f"{earlier}/{MODEL_FILE}", (f"{earlier}/{name}" for name in self._checksums(earlier)))
+        self._require_undamaged(earlier)
+        release = self.publish(f"{earlier}/{MODEL_FILE}", (f"{earlier}/{name}" for name in self._checksums(earlier)))
+        self.confirm(release)
+        return release
+
+    def _require_undamaged(self, release: str) -> None:
+        if damage := self.damage(release):
+            raise DataError(damage)
 
     def _checksums(self, release: str) -> dict[str, str]:
-        return files.read_json(self.spark, f"{release}/{CHECKSUMS_FILE}")
+        return files.read_record(self.spark, f"{release}/{CHECKSUMS_FILE}")

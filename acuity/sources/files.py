@@ -9,6 +9,7 @@ import json
 import re
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -16,6 +17,9 @@ COMMIT_MARKER = "_COMMITTED"
 # What Spark puts in a table's folder: data files, markers, checksums and partition folders.
 TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
+# How file systems report a file that is absent, cut short or corrupt, as against being out of reach.
+DAMAGE_ERRORS = ("FileNotFoundException", "EOFException", "ChecksumException")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The file system that holds `path`, and the path in that file system's terms."""
@@ -48,6 +52,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_if_whole(spark: SparkSession, path: str) -> bytes | None:
+    """A file's content, or None if it is absent or the file system finds it corrupt."""
+    try:
+        return read_bytes(spark, path)
+    except Py4JJavaError as problem:
+        if problem.java_exception.getClass().getSimpleName() in DAMAGE_ERRORS:
+            return None
+        raise
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file, and any folders above it, in place of an earlier one."""
     file_system, location = hadoop_path(spark, path)
@@ -62,6 +76,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A JSON object that a crash may have left absent or half written, in which case it is empty."""
+    try:
+        record = json.loads(read_if_whole(spark, path) or b"{}")
+    except ValueError:
+        return {}
+    return record if isinstance(record, dict) else {}
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, (json.dumps(document, indent=2, ensure_ascii=False) + "\n").encode())
 

@@ -7,10 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from acuity.errors import GateRejection
+from acuity.errors import DataError, GateRejection
 from acuity.levels import LEVELS
 from acuity.models.classifier import Layer, TextClassifier, softmax
-from acuity.plans.deployment import run_deployment
+from acuity.plans.deployment import finish_crashed_attempt, run_deployment
 from acuity.plans.releases import Releases
 from acuity.plans.tuning import run_tuning
 from acuity.queries import training
@@ -39,6 +39,24 @@ def deploy(spark, tables_of, tmp_path):
     return run
 
 
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Runs a job up to and including the write of a named file."""
+    write_bytes = files.write_bytes
+
+    def run(name, job):
+        def write_and_crash(spark, path, content):
+            write_bytes(spark, path, content)
+            if path.endswith(name):
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "write_bytes", write_and_crash)
+            job()
+
+    return run
+
+
 def test_a_nan_weight_or_a_missed_probe_keeps_a_model_out_of_service(deploy, tmp_path):
     first, broken, unsure = deploy("a"), deploy("b", mild_weight=np.nan), deploy("c", probe="mild")
     assert [attempt.outcome for attempt in (first, broken, unsure)] == ["promoted", "rejected", "rejected"]
@@ -70,6 +88,48 @@ def test_a_release_that_cannot_be_read_back_is_rolled_back(spark, deploy, monkey
     assert TextClassifier.load(spark, f"{later.in_service}/model.npz").version == "b"
 
 
+@pytest.mark.parametrize("name", ["model.npz", "checksums.json"])
+def test_a_damaged_release_is_passed_over_and_replaced_by_a_redeployment(spark, deploy, tmp_path, name):
+    releases, earlier, damaged = Releases(spark, f"{tmp_path}/releases"), deploy("a").in_service, deploy("b").in_service
+    # The stored copy is corrupted on purpose.
+    Path(damaged, name).write_bytes(Path(damaged, name).read_bytes()[::-1])
+    assert (releases.current(), releases.holding(f"{tmp_path}/b.npz")) == (earlier, None)
+    with pytest.raises(DataError, match="checksum"):
+        releases.restore(2)
+    again = deploy("b")
+    assert (again.outcome, again.in_service) == ("promoted", f"{tmp_path}/releases/000003")
+    assert TextClassifier.load(spark, f"{again.in_service}/model.npz").version == "b"
+
+
+@pytest.mark.parametrize(
+    ("last_write", "serves", "outcome"),
+    [
+        ("intent.json", False, "abandoned"),
+        ("000002/model.npz", False, "abandoned"),
+        ("checksums.json", False, "promoted"),
+        (files.COMMIT_MARKER, True, "promoted"),
+    ],
+)
+def test_a_rerun_finishes_an_attempt_that_crashed(spark, deploy, tmp_path, crash_after, last_write, serves, outcome):
+    releases, earlier = Releases(spark, f"{tmp_path}/releases"), deploy("a").in_service
+    crash_after(last_write, lambda: deploy("b"))
+    assert (releases.current() != earlier) == serves
+    rerun = deploy("b")
+    assert json.loads((tmp_path / "releases/attempts/000002/report.json").read_text())["outcome"] == outcome
+    assert rerun.outcome == "promoted" and releases.history() == [earlier, rerun.in_service]
+
+
+def test_a_release_that_is_damaged_after_a_crash_never_serves(spark, deploy, tmp_path, crash_after):
+    releases, earlier = Releases(spark, f"{tmp_path}/releases"), deploy("a").in_service
+    crash_after("checksums.json", lambda: deploy("b"))
+    # Another sound model takes its place, which only the checksum can tell.
+    files.write_bytes(spark, f"{tmp_path}/releases/000002/model.npz", (tmp_path / "a.npz").read_bytes())
+    texts = frame(spark, "split_abstracts", TEXTS)
+    finished = finish_crashed_attempt(texts, releases)
+    assert (finished.outcome, finished.in_service) == ("rolled_back", earlier)
+    assert finish_crashed_attempt(texts, releases) is None
+
+
 def test_the_audit_flags_just_the_texts_that_meet_a_nan_weight(spark, tables_of):
     raw = [(i, "train", 1, text) for i, text in enumerate(["mild", "severe", "severe odd"])]
     folder = tables_of(model_terms=[*TERMS, ("v2", "odd", 1.0, np.nan, 0.0, 0.0)], raw_abstracts=raw)
