@@ -105,9 +105,16 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.terms)
 
+    def n_cells(self, n_rows: int) -> int:
+        """About how many weights that many texts have, going by the share of texts that each term was found in."""
+        return round(n_rows * np.exp(1 - self.idf).sum())
+
     def weigh(self, texts: pa.Array) -> SparseRows:
         """TF-IDF weights, scaled to length 1 per text. A text without a known term has no cells."""
-        counts, _ = self.analyzer.count(texts, self.terms)
+        return self.weigh_counts(self.analyzer.count(texts, self.terms)[0])
+
+    def weigh_counts(self, counts: SparseRows) -> SparseRows:
+        """The same, from how often each text holds each of the terms."""
         raw = (1 + np.log(counts.value) if self.sublinear_tf else counts.value) * self.idf[counts.column]
         lengths = np.sqrt(np.bincount(counts.row, raw * raw, counts.n_rows))
         return counts._replace(value=raw / lengths[counts.row])

@@ -12,11 +12,12 @@ from zipfile import BadZipFile
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acuity.errors import DataError
 from acuity.functions.terms import Analyzer, SparseRows, Vocabulary
+from acuity.functions.vectors import from_vectors
 from acuity.levels import LEVELS, PROBABILITY_COLUMNS
 from acuity.sources.files import read_bytes, require_path, write_bytes
 
@@ -24,6 +25,7 @@ ARTIFACT_FORMAT = 1
 DEFAULT_VERSION = "v2"
 
 PREDICTION_COLUMNS = ("predicted_level", *PROBABILITY_COLUMNS)
+PREDICTION_TYPE = ", ".join(["predicted_level string", *(f"{name} double" for name in PROBABILITY_COLUMNS)])
 
 
 class Classifier(Protocol):
@@ -55,14 +57,11 @@ class TextClassifier:
 
     def predict(self, rows: DataFrame, text: str = "medical_abstract") -> DataFrame:
         vocabulary, layers = self.vocabulary, self.layers
-        by_name = np.argsort(LEVELS)
 
-        @F.arrow_udf(", ".join(["predicted_level string", *(f"{name} double" for name in PROBABILITY_COLUMNS)]))
+        @F.arrow_udf(PREDICTION_TYPE)
         def classify(texts: pa.Array) -> pa.Array:
             distinct = texts.dictionary_encode()
-            probabilities = softmax(logits(vocabulary.weigh(distinct.dictionary), layers))
-            levels = pa.array(LEVELS).take(by_name[probabilities[:, by_name].argmax(axis=1)])
-            return pa.StructArray.from_arrays([levels, *probabilities.T], PREDICTION_COLUMNS).take(distinct.indices)
+            return _answers(vocabulary.weigh(distinct.dictionary), layers).take(distinct.indices)
 
         return rows.withColumn("prediction", classify(text)).selectExpr("* EXCEPT (prediction)", "prediction.*")
 
@@ -109,6 +108,28 @@ class TextClassifier:
         )
 
 
+def classify_vectors(features: Column | str, layers: Sequence[Layer]) -> Column:
+    """The `PREDICTION_COLUMNS` of MLlib vectors, as a struct. A null vector gets null."""
+
+    @F.arrow_udf(PREDICTION_TYPE)
+    def classify(vectors: pa.Array) -> pa.Array:
+        return _answers(from_vectors(vectors), layers, vectors.is_null())
+
+    return classify(F.unwrap_udt(features))
+
+
+def probability_map(answer: Column | DataFrame) -> Column:
+    """The probability columns of a scored table, or of a struct, as one map from level to value; null for no answer."""
+    by_level = F.map_from_arrays(F.lit(list(LEVELS)), F.array(*(answer[name] for name in PROBABILITY_COLUMNS)))
+    return F.when(answer["predicted_level"].isNotNull(), by_level)
+
+
+def _answers(features: SparseRows, layers: Sequence[Layer], is_null: pa.Array | None = None) -> pa.Array:
+    probabilities, by_name = softmax(logits(features, layers)), np.argsort(LEVELS)
+    levels = pa.array(LEVELS).take(by_name[probabilities[:, by_name].argmax(axis=1)])
+    return pa.StructArray.from_arrays([levels, *probabilities.T], PREDICTION_COLUMNS, mask=is_null)
+
+
 def logits(features: SparseRows, layers: Sequence[Layer]) -> np.ndarray:
     """The last layer's outputs, with rectified linear units between layers.
 

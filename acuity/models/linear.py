@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from acuity.functions.sql import level_index
 from acuity.functions.terms import Vocabulary
 from acuity.models.classifier import Layer, TextClassifier
-from acuity.operators.datasets import balanced_weight
-from acuity.operators.features import feature_vectors
-from acuity.operators.frames import cached
+from acuity.operators.datasets import REQUIRED_COLUMNS, balanced_weight
+from acuity.operators.features import FEATURES, feature_vectors, in_even_parts
 from acuity.operators.splitting import LevelCounts
 from acuity.settings import LinearSettings
 
@@ -22,40 +20,38 @@ from acuity.settings import LinearSettings
 class LinearFit(NamedTuple):
     """`objective` is the minimised sum, divided by the number of rows."""
 
-    model: TextClassifier
+    layer: Layer
     objective: float
 
+    def with_vocabulary(self, vocabulary: Vocabulary) -> TextClassifier:
+        return TextClassifier(vocabulary, (self.layer,))
+
 
 def fit_linear(
     train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: LinearSettings
 ) -> TextClassifier:
-    """Minimise the weighted sum of log losses plus the sum of squared coefficients over 2 `c`."""
-    return fit_penalties(train, counts, vocabulary, settings, [settings.c])[0].model
+    """Fit on texts. Their features are computed where they are read, and then dealt into parts by their bytes."""
+    examples, n_rows = feature_vectors(train.select(*REQUIRED_COLUMNS), vocabulary), sum(counts.values())
+    laid_out = in_even_parts(examples, n_rows, vocabulary.n_cells(n_rows))
+    return fit_features(laid_out, counts, settings).with_vocabulary(vocabulary)
 
 
-def fit_penalties(
-    train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: LinearSettings, c_values: Iterable[float]
-) -> list[LinearFit]:
-    """One fit for each value of `c`, on features that are computed once and stay in the partitions of `train`.
+def fit_features(examples: DataFrame, counts: LevelCounts, settings: LinearSettings) -> LinearFit:
+    """Minimise the weighted sum of log losses plus the sum of squared coefficients over 2 `c`.
 
-    MLlib averages the loss over the total weight, which is the row count here, so the same minimum needs a penalty
-    of 1 / (c x rows). Its standardisation is off, because that would penalise each term differently.
+    `examples` have `features` and `triage_level`, and MLlib caches them in the partitions that they come in. It
+    averages the loss over the total weight, which is the row count here, so the same minimum needs a penalty of
+    1 / (c x rows). Its standardisation is off, because that would penalise each term differently.
     """
+    label = F.expr(f"double({level_index('triage_level')}) AS label")
     weight = balanced_weight(counts) if settings.balanced else F.lit(1.0)
-    examples = train.select(
-        "medical_abstract", F.expr(f"double({level_index('triage_level')}) AS label"), weight.alias("weight")
-    )
-    regression = LogisticRegression(
+    fitted = LogisticRegression(
         family="multinomial",
         weightCol="weight",
         standardization=False,
+        regParam=1 / (settings.c * sum(counts.values())),
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
-    )
-    fits = []
-    with cached(feature_vectors(examples, vocabulary)) as features:
-        for c in c_values:
-            fitted = regression.setRegParam(1 / (c * sum(counts.values()))).fit(features)
-            layer = Layer(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
-            fits.append(LinearFit(TextClassifier(vocabulary, (layer,)), fitted.summary.objectiveHistory[-1]))
-    return fits
+    ).fit(examples.select(FEATURES, label, weight.alias("weight")))
+    layer = Layer(fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray())
+    return LinearFit(layer, fitted.summary.objectiveHistory[-1])

@@ -30,7 +30,7 @@ from acuity.functions.text import fingerprint
 from acuity.levels import LEVELS
 from acuity.models.classifier import TextClassifier
 from acuity.models.descent import Learner, initial_weights, layers_of
-from acuity.operators.features import feature_vectors
+from acuity.operators.features import FEATURES, feature_vectors
 from acuity.operators.frames import cached, parallelism
 from acuity.operators.sampling import draw, shuffle
 from acuity.operators.splitting import LevelCounts, hold_out
@@ -75,8 +75,13 @@ class NetworkFit:
     n_shards: int
 
 
-def fit_network(train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings) -> NetworkFit:
-    """Train pass by pass until the stopping rule of `settings` applies, and keep the best pass."""
+def fit_network(
+    train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: NetworkSettings, has_features: bool = False
+) -> NetworkFit:
+    """Train pass by pass until the stopping rule of `settings` applies, and keep the best pass.
+
+    `train` has texts or, if it `has_features`, is what `feature_vectors` makes of `with_unique_key`.
+    """
     fitted = hold_out(counts, Fraction(str(settings.holdout_share)))[0] if settings.early_stopping else counts
     n_rows, n_fit = sum(counts.values()), sum(fitted.values())
     n_holdout = n_rows - n_fit
@@ -85,7 +90,7 @@ def fit_network(train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, s
     require(n_weights <= MAX_WEIGHTS, f"a network of {n_weights} weights is too large; lower max_features or the units")
     n_shards = max(settings.min_shards, math.ceil(n_rows / settings.max_shard_rows))
 
-    with cached(_shards(train, fitted, vocabulary, n_shards, settings.seed)) as shards:
+    with cached(_shards(train, fitted, vocabulary, n_shards, settings.seed, has_features)) as shards:
 
         def run_pass(weights: np.ndarray, number: int | None) -> tuple[np.ndarray, float, int]:
             sums = _run_pass(shards, n_shards, weights, sizes, settings, number)
@@ -121,12 +126,14 @@ def stalled_passes(merits: Sequence[float], settings: NetworkSettings) -> int:
     return stalled
 
 
-def _shards(train: DataFrame, fitted: LevelCounts, vocabulary: Vocabulary, n_shards: int, seed: int) -> DataFrame:
+def _shards(
+    train: DataFrame, fitted: LevelCounts, vocabulary: Vocabulary, n_shards: int, seed: int, has_features: bool = False
+) -> DataFrame:
     """One partition per shard, whose content and order depend only on the rows and the seed.
 
     Only the keys are ranked, to find the draw from which each level is held out. The texts then move just once.
     """
-    keyed = _with_unique_key(train)
+    keyed = train if has_features else with_unique_key(train)
     ranked = shuffle(keyed.select("key", "triage_level"), "key", seed, ["triage_level"])
     is_first_held = " OR ".join(f"triage_level = {literal(level)} AND row_no = {n}" for level, n in fitted.items())
     first_held = ranked.where(is_first_held).selectExpr("triage_level", draw("key", seed)).collect()
@@ -137,16 +144,17 @@ def _shards(train: DataFrame, fitted: LevelCounts, vocabulary: Vocabulary, n_sha
             f"int(pmod(luck, {n_shards})) AS shard",
             f"{' OR '.join(held) or 'false'} AS held_out",
             f"{level_index('triage_level')} AS label",
-            "medical_abstract",
+            FEATURES if has_features else "medical_abstract",
         )
         .repartitionById(n_shards, F.col("shard"))
         .sortWithinPartitions("luck")
         .drop("luck")
     )
-    return feature_vectors(examples, vocabulary).withColumn("features", F.unwrap_udt("features"))
+    examples = examples if has_features else feature_vectors(examples, vocabulary)
+    return examples.withColumn(FEATURES, F.unwrap_udt(FEATURES))
 
 
-def _with_unique_key(train: DataFrame) -> DataFrame:
+def with_unique_key(train: DataFrame) -> DataFrame:
     """The row's id, or its number in a stored split. Failing both, its text and level, and which copy of them it is."""
     for column in ("row_id", "row_no"):
         if column in train.columns:

@@ -1,35 +1,39 @@
 """Terms, vocabulary and TF-IDF features of the `medical_abstract` column.
 
-Everything about one text is worked out in the task that reads it. Only per-batch term totals are shuffled, so a
-term that is in every text costs one row per batch.
+Everything about one text is worked out in the task that reads it. Only bounded summaries of term totals are shuffled
+(`frequent_terms`), so a term that is in every text costs one row per task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from acuity.errors import DataError
-from acuity.functions.sql import exprs
 from acuity.functions.terms import Analyzer, SparseRows, Vocabulary
+from acuity.functions.vectors import to_vectors
+from acuity.operators.frequent_terms import TEXT, Batches, Selection, most_frequent_terms
 from acuity.settings import FeatureSettings
 
-TEXT = "medical_abstract"
+FEATURES = "features"
+
+# What a weight with its index, and a row without any, take up in a cache.
+CELL_BYTES, ROW_BYTES = 12, 24
+
+# A solver's step gets through a smaller part faster than a task can be launched, and a larger one strains the heap.
+MIN_PART_BYTES, MAX_PART_BYTES = 16 * 1024**2, 128 * 1024**2
 
 # Words for frequency reports: three or more ASCII letters, with hyphens allowed after the first.
 CONTENT_WORD_REGEX = r"\b[a-z][a-z-]{2,}\b"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per text and distinct term: the other input columns, `term` and `term_count`."""
@@ -53,79 +57,79 @@ def term_weights(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def feature_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace each text by `features`, its TF-IDF weights as a sparse MLlib vector."""
-    vector_fields = list(to_arrow_type(VectorUDT.sqlType()))
+    return vectorize(texts, vocabulary.weigh, len(vocabulary))
+
+
+def vectorize(texts: DataFrame, cells_of: Callable[[pa.Array], SparseRows], width: int) -> DataFrame:
+    """Replace each text by `features`, a sparse vector of the cells that a function gives for a batch of texts."""
 
-    def vectorize(batches: Batches) -> Batches:
+    def replace_texts(batches: Batches) -> Batches:
         for batch in batches:
-            cells = vocabulary.weigh(batch[TEXT])
-            offsets = cells.offsets()
-            sparse_kind = np.zeros(cells.n_rows, np.int8)
-            size = np.full(cells.n_rows, len(vocabulary), np.int32)
-            indices = pa.ListArray.from_arrays(offsets, cells.column.astype(np.int32), vector_fields[2].type)
-            values = pa.ListArray.from_arrays(offsets, cells.value, vector_fields[3].type)
-            vectors = pa.StructArray.from_arrays([sparse_kind, size, indices, values], fields=vector_fields)
-            yield batch.drop_columns(TEXT).append_column("features", vectors)
+            yield batch.drop_columns(TEXT).append_column(FEATURES, to_vectors(cells_of(batch[TEXT]), width))
 
-    return texts.mapInArrow(vectorize, _in_place_of_text(texts, features=VectorUDT()))
+    return texts.mapInArrow(replace_texts, _in_place_of_text(texts, features=VectorUDT()))
 
 
-def term_totals(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Per `term`: `doc_count`, the rows that hold it, and `total_count`, its occurrences."""
+def in_even_parts(examples: DataFrame, n_rows: int, n_cells: int) -> DataFrame:
+    """Deal vectors that will be read many times into equal parts, whatever the files that they came from were like."""
+    n_cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(count_parts(ROW_BYTES * n_rows + CELL_BYTES * n_cells, n_cores))
 
-    def subtotal(batches: Batches) -> Batches:
-        for batch in batches:
-            cells, terms = analyzer.count(batch[TEXT])
-            doc_count = np.bincount(cells.column, minlength=len(terms))
-            total_count = np.bincount(cells.column, cells.value, len(terms)).astype(np.int64)
-            yield pa.record_batch({"term": terms, "doc_count": doc_count, "total_count": total_count})
 
-    return (
-        texts.select(TEXT)
-        .mapInArrow(subtotal, "term string, doc_count bigint, total_count bigint")
-        .groupBy("term")
-        .agg(*exprs("sum(doc_count) AS doc_count", "sum(total_count) AS total_count"))
-    )
+def count_parts(n_bytes: int, n_cores: int) -> int:
+    """A part for each core, as far as that keeps parts between the least and the most bytes."""
+    return max(1, min(n_cores, n_bytes // MIN_PART_BYTES), math.ceil(n_bytes / MAX_PART_BYTES))
 
 
 def top_terms(
     texts: DataFrame, stop_words: tuple[str, ...], n_words: int, k: int = 15, min_rows: int = 5
 ) -> DataFrame:
     """The `k` most frequent phrases of `n_words` content words, among those in at least `min_rows` rows."""
-    totals = term_totals(texts, Analyzer(stop_words, (n_words, n_words), CONTENT_WORD_REGEX))
-    return _most_frequent(totals.where(f"doc_count >= {min_rows}"), k).selectExpr(
-        "row_number() OVER (ORDER BY total_count DESC, term) AS place",
-        "term",
-        "total_count AS n_occurrences",
-        "doc_count AS n_rows",
-    )
+    analyzer = Analyzer(stop_words, (n_words, n_words), CONTENT_WORD_REGEX)
+    best = most_frequent_terms(texts, analyzer, Selection(k, min_rows))
+    places = np.arange(1, len(best) + 1, dtype=np.int32)
+    columns = {"place": places, "term": best["term"], "n_occurrences": best["total_count"], "n_rows": best["doc_count"]}
+    return texts.sparkSession.createDataFrame(pa.table(columns))
 
 
-def vocabulary_table(train: DataFrame, n_rows: int, analyzer: Analyzer, settings: FeatureSettings) -> pa.Table:
-    """The most frequent terms that are neither too rare nor too common, in code point order.
-
-    The result has at most `settings.max_features` rows, whatever the size of `train`.
-    """
-    most_rows = math.floor(Fraction(str(settings.max_df)) * n_rows)
-    eligible = term_totals(train, analyzer).where(f"doc_count BETWEEN {settings.min_df} AND {most_rows}")
-    kept = _most_frequent(eligible, settings.max_features).toArrow().sort_by("term")
-    if not len(kept):
+def vocabulary_selection(n_rows: int, settings: FeatureSettings) -> Selection:
+    """The most frequent terms of `n_rows` rows that are neither too rare nor too common."""
+    return Selection(settings.max_features, settings.min_df, math.floor(Fraction(str(settings.max_df)) * n_rows))
+
+
+def with_idf(selected: pa.Table, n_rows: int) -> pa.Table:
+    """Selected terms in code point order, with their `term_index` and `idf`."""
+    if not len(selected):
         raise DataError("no term is left for the vocabulary; lower min_df or raise max_df")
+    kept = selected.sort_by("term")
     idf = np.log((1 + n_rows) / (1 + kept["doc_count"].to_numpy())) + 1
     return kept.add_column(1, "term_index", [np.arange(len(kept), dtype=np.int32)]).append_column("idf", [idf])
 
 
+def as_vocabulary(table: pa.Table, analyzer: Analyzer, settings: FeatureSettings) -> Vocabulary:
+    terms = table["term"].combine_chunks().cast(pa.string())
+    return Vocabulary(analyzer, terms, table["idf"].to_numpy(), settings.sublinear_tf)
+
+
+def vocabulary_table(train: DataFrame, n_rows: int, analyzer: Analyzer, settings: FeatureSettings) -> pa.Table:
+    """The vocabulary with its counts. It has at most `settings.max_features` rows, whatever the size of `train`."""
+    return with_idf(most_frequent_terms(train, analyzer, vocabulary_selection(n_rows, settings)), n_rows)
+
+
 def learn_vocabulary(
     train: DataFrame, n_rows: int, stop_words: tuple[str, ...], settings: FeatureSettings
 ) -> Vocabulary:
     """Fit the vocabulary on the `n_rows` rows of `train`."""
-    analyzer = Analyzer(stop_words, settings.ngram_range)
-    table = vocabulary_table(train, n_rows, analyzer, settings)
-    terms = table["term"].combine_chunks().cast(pa.string())
-    return Vocabulary(analyzer, terms, table["idf"].to_numpy(), settings.sublinear_tf)
+    return learn_vocabularies(train, n_rows, stop_words, settings, [settings.max_features])[0]
 
 
-def _most_frequent(totals: DataFrame, k: int) -> DataFrame:
-    return totals.orderBy(F.desc("total_count"), "term").limit(k)
+def learn_vocabularies(
+    train: DataFrame, n_rows: int, stop_words: tuple[str, ...], settings: FeatureSettings, sizes: Sequence[int]
+) -> list[Vocabulary]:
+    """A vocabulary for each of several values of `max_features`, from one count of the terms."""
+    analyzer = Analyzer(stop_words, settings.ngram_range)
+    ranked = most_frequent_terms(train, analyzer, replace(vocabulary_selection(n_rows, settings), k=max(sizes)))
+    return [as_vocabulary(with_idf(ranked.slice(0, size), n_rows), analyzer, settings) for size in sizes]
 
 
 def _in_place_of_text(texts: DataFrame, **added: DataType) -> StructType:

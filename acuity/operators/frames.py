@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,9 @@ from acuity.sources.files import size_in_bytes
 MAX_BROADCAST_FILES = 32
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+# Each job that is under way holds its own working set on the executors.
+MAX_CONCURRENT_JOBS = 4
+
 
 def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[Scalar]]) -> DataFrame:
     """A handful of fixed rows of simple types, held in the plan itself so that no task is needed to produce them."""
@@ -81,3 +85,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do the work for several items at a time, so that one's tasks fill the cores while another is on the driver.
+
+    Results keep the order of the items. The jobs belong to the caller's job group, and are cancelled with it.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Every thread needs its own copy of the caller's properties, in which Spark notes the running query.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [job.result() for job in started]
+        finally:
+            pool.shutdown(cancel_futures=True)

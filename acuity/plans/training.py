@@ -13,11 +13,13 @@ from acuity.functions.terms import Vocabulary
 from acuity.levels import EVALUATION_SPLITS
 from acuity.models import portable
 from acuity.models.classifier import DEFAULT_VERSION, TextClassifier
-from acuity.models.linear import fit_linear
-from acuity.models.network import NetworkFit, fit_network
+from acuity.models.linear import fit_features, fit_linear
+from acuity.models.network import NetworkFit, fit_network, with_unique_key
 from acuity.operators.datasets import by_split, in_splits, require_datasets
 from acuity.operators.features import learn_vocabulary
+from acuity.operators.frames import concurrently
 from acuity.operators.splitting import LevelCounts
+from acuity.operators.term_cache import cached_terms
 from acuity.plans.evaluation import measure, metric_report
 from acuity.settings import Settings
 from acuity.sources import files
@@ -121,23 +123,14 @@ def compare_candidates(
 ) -> list[Candidate]:
     """Fit both kinds of model on the train split, save each under its name and version, and report on validation.
 
-    They share one vocabulary, and the time it took counts towards each. The test split plays no part.
+    They are fitted side by side on one cache of features, and the time that took counts towards each. The test split
+    plays no part.
     """
     spark, train = rows.sparkSession, in_splits(rows, ["train"])
     require_datasets(by_split(rows, ["validation"]))
-    started = time.perf_counter()
-    counts, vocabulary = _prepare(train, stop_words, settings)
-    vocabulary_seconds = time.perf_counter() - started
-    fitters = {
-        LINEAR_NAME: lambda: fit_linear(train, counts, vocabulary, settings.linear),
-        NETWORK_NAME: lambda: fit_network(train, counts, vocabulary, settings.network).model,
-    }
-
     candidates, reports = [], {}
-    for name, fit in fitters.items():
-        started = time.perf_counter()
-        model = replace(fit(), version=version)
-        seconds = vocabulary_seconds + time.perf_counter() - started
+    for name, (fitted, seconds) in _fit_both(train, stop_words, settings).items():
+        model = replace(fitted, version=version)
         metrics = measure(model, rows, ["validation"]).first()
         candidate = Candidate(
             model=name,
@@ -165,6 +158,26 @@ def run_export(spark: SparkSession, model_path: str, output: str) -> ExportRepor
     return report
 
 
+def _fit_both(
+    train: DataFrame, stop_words: tuple[str, ...], settings: Settings
+) -> dict[str, tuple[TextClassifier, float]]:
+    """Each kind of model, and the seconds after which it was ready."""
+    started = time.perf_counter()
+    counts, vocabulary = _prepare(train, stop_words, settings)
+    with cached_terms(with_unique_key(train), sum(counts.values()), [vocabulary]) as cache:
+
+        def fit(name: str) -> tuple[TextClassifier, float]:
+            examples = cache.feature_vectors(vocabulary)
+            if name == LINEAR_NAME:
+                model = fit_features(examples, counts, settings.linear).with_vocabulary(vocabulary)
+            else:
+                model = fit_network(examples, counts, vocabulary, settings.network, has_features=True).model
+            return model, time.perf_counter() - started
+
+        names = LINEAR_NAME, NETWORK_NAME
+        return dict(zip(names, concurrently(train.sparkSession, fit, names), strict=True))
+
+
 def _prepare(train: DataFrame, stop_words: tuple[str, ...], settings: Settings) -> tuple[LevelCounts, Vocabulary]:
     counts = require_datasets({"train": train}, for_training=["train"])["train"]
     return counts, learn_vocabulary(train, sum(counts.values()), stop_words, settings.features)

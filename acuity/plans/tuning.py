@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame, Row
 
+from acuity.functions.terms import Vocabulary
 from acuity.models.classifier import TextClassifier
-from acuity.models.linear import fit_penalties
-from acuity.operators.datasets import by_split, in_splits, require_datasets
-from acuity.operators.features import learn_vocabulary
-from acuity.operators.frames import settle, union_all
+from acuity.models.linear import fit_features
+from acuity.operators.datasets import REQUIRED_COLUMNS, by_split, in_splits, require_datasets
+from acuity.operators.features import learn_vocabularies
+from acuity.operators.frames import concurrently, settle, union_all
 from acuity.operators.gate import choose_release
 from acuity.operators.metrics import confusion, with_metrics
+from acuity.operators.term_cache import cached_terms
 from acuity.plans.evaluation import measure
-from acuity.settings import Settings, require, require_positive
+from acuity.settings import MAX_TERMS_IN_MEMORY, Settings, require, require_positive
 from acuity.sources import files
 
 REPORT_FILE = "tuning.json"
@@ -48,21 +51,28 @@ def run_tuning(
 ) -> list[Trial]:
     """Fit a linear model for every pair, and select as the release gate does, last ties to the smaller settings.
 
+    The terms are ranked once and counted once for all pairs, whose fits run side by side.
+
     `folder` gets a report of all trials, and the selected model if any was approved. Nothing is put in service.
     """
     require(bool(vocabulary_sizes and c_values), "there must be at least one vocabulary size and one value of c")
-    require_positive(c=min(c_values))
-    c_values = sorted(set(map(float, c_values)))
-    feature_settings = [replace(settings.features, max_features=size) for size in sorted(set(vocabulary_sizes))]
+    sizes = sorted(set(vocabulary_sizes))
+    require_positive(c=min(c_values), max_features=sizes[0])
+    require(sizes[-1] <= MAX_TERMS_IN_MEMORY, f"max_features is at most {MAX_TERMS_IN_MEMORY}")
     train = in_splits(rows, ["train"])
     counts = require_datasets(by_split(rows, ["train", "validation"]), for_training=["train"])["train"]
+    n_rows = sum(counts.values())
+    vocabularies = learn_vocabularies(train, n_rows, stop_words, settings.features, sizes)
+
+    with cached_terms(train.select(*REQUIRED_COLUMNS), n_rows, vocabularies) as cache:
+
+        def attempt(pair: tuple[tuple[int, Vocabulary], float]) -> tuple[tuple, TextClassifier]:
+            (size, vocabulary), c = pair
+            fit = fit_features(cache.feature_vectors(vocabulary), counts, replace(settings.linear, c=c))
+            return (size, c, len(vocabulary), fit.objective), fit.with_vocabulary(vocabulary)
 
-    tried, models = [], []
-    for features in feature_settings:
-        vocabulary = learn_vocabulary(train, sum(counts.values()), stop_words, features)
-        for c, fit in zip(c_values, fit_penalties(train, counts, vocabulary, settings.linear, c_values), strict=True):
-            tried.append((features.max_features, c, len(vocabulary), fit.objective))
-            models.append(fit.model)
+        pairs = product(zip(sizes, vocabularies, strict=True), sorted({*map(float, c_values)}))
+        tried, models = zip(*concurrently(rows.sparkSession, attempt, pairs), strict=True)
 
     trials = []
     for facts, model, verdict in zip(tried, models, _verdicts(models, rows, settings), strict=True):

@@ -50,8 +50,9 @@ def exact_probabilities(features, labels, is_train):
 
 
 @pytest.fixture
-def scattered_tables(spark, small_tables, tmp_path):
-    """The small tables, with the splits in four files so that four tasks share every step of a fit."""
+def scattered_tables(spark, small_tables, tmp_path, monkeypatch):
+    """The small tables, with the splits in four files and parts so small that four tasks share every step of a fit."""
+    monkeypatch.setattr("acuity.operators.features.MIN_PART_BYTES", 1)
     for table in Path(small_tables).glob("*.parquet"):
         if table.stem != "split_abstracts":
             (tmp_path / table.name).symlink_to(table)
