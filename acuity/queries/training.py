@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import asdict, astuple
+from string import digits
 
 import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.functions.terms import Analyzer
+from acuity.functions.vectors import n_entries
 from acuity.levels import EVALUATION_SPLITS, SPLITS, SUFFIXES
 from acuity.models import portable
 from acuity.models.classifier import TextClassifier
+from acuity.models.stages import LevelClassifier, TermFeatures
 from acuity.operators import features
 from acuity.operators.datasets import in_splits
 from acuity.operators.frames import constant_rows
+from acuity.plans.chains import run_chain_scoring, run_chain_training
+from acuity.plans.cross_validation import run_cross_validation
 from acuity.plans.distillation import run_distillation
 from acuity.plans.evaluation import compare_backends
 from acuity.plans.releases import MODEL_FILE
@@ -127,6 +134,28 @@ def tune_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return constant_rows(spark, schema, map(astuple, trials))
 
 
+def compose_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """A chain that first blanks out digits, saved and reloaded whole: each raw text's probability of each level."""
+    folder, blanked = workspace(spark, "chain"), f"translate(medical_abstract, '{digits}', '{' ' * len(digits)}')"
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {blanked} AS without_digits FROM __THIS__"),
+        TermFeatures(inputCol="without_digits", stopWords=stop_words(spark, tables)),
+        LevelClassifier(),
+    ]
+    run_chain_training(Pipeline(stages=stages), split_rows(spark, tables, "train"), f"{folder}/model")
+    raw, n_terms = read_table(spark, tables, "raw_abstracts"), n_entries(features.FEATURES).alias("n_terms")
+    return run_chain_scoring(f"{folder}/model", raw, f"{folder}/answers", n_terms).selectExpr(
+        "row_id", "source_file", "n_terms", "predicted_level", "explode(probabilities) AS (level, probability)"
+    )
+
+
+def cross_validate_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Every train row's answer from a model that was fitted on the four folds without its text."""
+    train, folder = split_rows(spark, tables, "train"), workspace(spark, "cross-validation")
+    predictions, _ = run_cross_validation(train, stop_words(spark, tables), folder)
+    return predictions
+
+
 def retrain_and_publish(spark: SparkSession, tables: str) -> DataFrame:
     """One retrained candidate before a default gate and a strict one. Only an approval leads to test and release."""
     folder, words = workspace(spark, "retraining"), stop_words(spark, tables)
