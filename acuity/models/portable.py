@@ -10,8 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from acuity.errors import DataError
 from acuity.functions.sql import array, exprs, literal
@@ -19,11 +21,15 @@ from acuity.functions.terms import Analyzer, Vocabulary
 from acuity.functions.text import fingerprint, ngrams, tokens
 from acuity.levels import LEVELS, PROBABILITY_COLUMNS, SUFFIXES, WEIGHT_COLUMNS
 from acuity.models.classifier import PREDICTION_COLUMNS, Classifier, Layer, TextClassifier
+from acuity.operators.frames import parallelism
 from acuity.settings import MAX_TERMS_IN_MEMORY
 
 # How many ways the rows of one hot term, or one hot text, are divided in a join.
 N_SALTS = 32
 
+# A delivery of a stream is added up in this many pieces per task, so that each fits in memory.
+SHARDS_PER_TASK = 256
+
 
 def to_table(spark: SparkSession, model: TextClassifier) -> DataFrame:
     """A linear model's rows under its version. Its stop words and n-gram range are not part of them."""
@@ -61,7 +67,7 @@ def from_table(
 
 @dataclass(frozen=True, eq=False)
 class JoinedClassifier:
-    """Scores by joining each text's terms with the model's table, in Spark SQL alone and for a model of any size."""
+    """Scores by joining each text's terms with the model's table, for a model of any size. Tables need SQL alone."""
 
     table: DataFrame
     intercepts: tuple[float, ...]
@@ -69,25 +75,45 @@ class JoinedClassifier:
     version: str
 
     def predict(self, rows: DataFrame, text: str = "medical_abstract") -> DataFrame:
-        salt = F.expr(f"pmod(xxhash64(*), {N_SALTS}) AS salt")
-        keyed = rows.withColumn("text_key", F.struct(fingerprint(text).alias("digest"), salt))
-        sums = self._weighted_sums(keyed.select("text_key", text).distinct(), text)
         logits = array(f"{literal(b)} + coalesce({w}, 0)" for w, b in zip(WEIGHT_COLUMNS, self.intercepts))
         total_odds = "aggregate(odds, 0D, (total, x) -> total + x)"
         probabilities = (f"odds[{i}] / {total_odds} AS {column}" for i, column in enumerate(PROBABILITY_COLUMNS))
         by_name = " ".join(f"WHEN prob_{SUFFIXES[level]} THEN '{level}'" for level in sorted(LEVELS))
         winner = f"CASE greatest({', '.join(PROBABILITY_COLUMNS)}) {by_name} END AS predicted_level"
         return (
-            keyed.join(sums, "text_key", "left")
+            (self._with_sums_in_stream if rows.isStreaming else self._with_sums)(rows, text)
             .selectExpr("*", f"if({text} IS NULL, NULL, {logits}) AS logits")
             .selectExpr("*", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
             .selectExpr("*", *probabilities, winner)
             .select(*rows.columns, *PREDICTION_COLUMNS)
         )
 
+    def _salted_table(self) -> DataFrame:
+        return self.table.selectExpr("*", f"explode(sequence(0L, {N_SALTS - 1})) AS salt")
+
+    def _with_sums(self, rows: DataFrame, text: str) -> DataFrame:
+        salt = F.expr(f"pmod(xxhash64(*), {N_SALTS}) AS salt")
+        keyed = rows.withColumn("text_key", F.struct(fingerprint(text).alias("digest"), salt))
+        return keyed.join(self._weighted_sums(keyed.select("text_key", text).distinct(), text), "text_key", "left")
+
+    def _with_sums_in_stream(self, rows: DataFrame, text: str) -> DataFrame:
+        """SQL aggregates of a stream keep state, so here a row travels with its first term, and tasks add them up."""
+        ticket = F.expr("sha2(to_json(struct(*)), 256) AS ticket")
+        cells = (
+            rows.select(F.struct("*").alias("row"), ticket, tokens(text, self.analyzer.stop_words).alias("words"))
+            .select("*", F.posexplode_outer(ngrams("words", self.analyzer.ngram_range)).alias("place", "term"))
+            .selectExpr("ticket", "place", "term", "if(place > 0, NULL, row) AS row", "xxhash64(ticket) AS luck")
+            .withColumn("salt", F.pmod("luck", N_SALTS))
+            .join(self._salted_table(), ["term", "salt"], "left")
+            .where("row IS NOT NULL OR idf IS NOT NULL")
+        )
+        shards = cells.groupBy(F.pmod("luck", SHARDS_PER_TASK * parallelism(rows.sparkSession)))
+        schema = cells.select("row", *WEIGHT_COLUMNS).schema
+        summed = shards.applyInArrow(lambda shard: _add_up_cells(shard).cast(to_arrow_schema(schema)), schema)
+        return summed.select("row.*", *WEIGHT_COLUMNS)
+
     def _weighted_sums(self, texts: DataFrame, text: str) -> DataFrame:
         """Per text with a listed term, the product of its unit-length features with each level's weights."""
-        salted_table = self.table.selectExpr("*", f"explode(sequence(0L, {N_SALTS - 1})) AS salt")
         sums = (f"sum(value * {column}) / sqrt(sum(value * value)) AS {column}" for column in WEIGHT_COLUMNS)
         return (
             texts.select("text_key", tokens(text, self.analyzer.stop_words).alias("words"))
@@ -95,8 +121,22 @@ class JoinedClassifier:
             .groupBy("text_key", "term")
             .count()
             .selectExpr("*", f"pmod(xxhash64(text_key), {N_SALTS}) AS salt")
-            .join(salted_table, ["term", "salt"])
+            .join(self._salted_table(), ["term", "salt"])
             .selectExpr("*", "(1 + ln(count)) * idf AS value")
             .groupBy("text_key")
             .agg(*exprs(*sums))
         )
+
+
+def _add_up_cells(cells: pa.Table) -> pa.Table:
+    """Each row with its weighted sums. Copies of a row share a ticket, so a term is counted by its distinct places."""
+    rows = cells.filter(cells["row"].is_valid())
+    tickets = rows["ticket"].combine_chunks().dictionary_encode()
+    known = cells.filter(cells["idf"].is_valid()).drop_columns("row")
+    terms = known.group_by(["ticket", "term", "idf", *WEIGHT_COLUMNS]).aggregate([("place", "count_distinct")])
+    terms = terms.sort_by("term")
+    owner = pc.index_in(terms["ticket"], tickets.dictionary).to_numpy()
+    value = (1 + np.log(terms["place_count_distinct"].to_numpy())) * terms["idf"].to_numpy()
+    value /= np.sqrt(np.bincount(owner, value * value))[owner]
+    sums = {name: np.bincount(owner, value * terms[name].to_numpy(), len(rows)) for name in WEIGHT_COLUMNS}
+    return pa.table({"row": rows["row"]} | {name: own.astype(float)[tickets.indices] for name, own in sums.items()})

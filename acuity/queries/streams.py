@@ -37,9 +37,9 @@ USING (request_id) LEFT JOIN {sql.scored_by("v2", "accepted")} ON row_id = reque
 
 
 def stream_prediction_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Serve and monitor in one stream: hourly counts of each level served and of rejections."""
-    service = PredictionService(spark, workspace(spark, "serving"), stored_model(spark, tables), count_outcomes=True)
-    service.start(stream_table(spark, tables, "predict_requests")).awaitTermination()
+    """Serve and monitor in one job: hourly counts of each level served and of rejections."""
+    service = PredictionService(spark, workspace(spark, "serving"), stored_model(spark, tables))
+    service.run(stream_table(spark, tables, "predict_requests"))
     return service.read_outcomes()
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from acuity.errors import DataError
+from acuity.sources import files
+
+SINK_LOG = "_spark_metadata"
+POLL_SECONDS = 1
 
 # State lives on the executors' disks, and a batch saves only what it changed. A session's own choices come first.
 STATE_SETTINGS = {
@@ -32,7 +38,32 @@ def follow(
 
     With an `interval` such as "5 seconds" it runs until stopped. Without, it ends once it has caught up.
     """
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    return _start(stream, stream.writeStream.foreachBatch(on_batch).outputMode(output_mode), folder, interval)
+
+
+def append_files(
+    stream: DataFrame, path: str, partition_by: str, folder: str, interval: str | None, keep_for: str | None = None
+) -> StreamingQuery:
+    """Like `follow`, into Spark's Parquet sink at `path`, whose log makes every batch count exactly once."""
+    spark = stream.sparkSession
+    # The sink would take a new stream's batches for replays, and drop them.
+    if files.children(spark, f"{path}/{SINK_LOG}") and not files.exists(spark, f"{folder}/progress"):
+        raise DataError(f"{path} was written by another stream, whose progress is not in {folder}")
+    writer = stream.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
+    return _start(stream, writer.option("retention", keep_for) if keep_for else writer, folder, interval)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the streams ends, and then stop the others. If it failed, its error is raised."""
+    try:
+        while not any(query.awaitTermination(POLL_SECONDS) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _start(stream: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     conf = stream.sparkSession.conf
     # A stream copies the session's settings as it starts, so they can be put back at once.

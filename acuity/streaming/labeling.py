@@ -9,30 +9,36 @@ from pyspark.sql.streaming import StreamingQuery
 from acuity.functions.sql import exprs
 from acuity.models.teacher import Teacher
 from acuity.operators.corpus import attach_names, render_provenance, unlisted_rows, with_text_key
-from acuity.operators.frames import cached, parallelism
+from acuity.operators.frames import cached, parallelism, union_all
 from acuity.operators.labeling import label_texts
 from acuity.settings import LabelingSettings
 from acuity.sources.tables import LABELED_COLUMNS, LABELED_TYPES, SCHEMAS
+from acuity.streaming.bucketed_table import BucketedTable
 from acuity.streaming.following import first_seen, follow
-from acuity.streaming.live_table import BatchLog
+from acuity.streaming.live_table import LiveTable
 
 # What is settled when a text is first seen: every labelled column but the provenance.
 SCORED_COLUMNS = [name for name in LABELED_COLUMNS if not name.startswith("original_")]
 
-PROVENANCE_SCHEMA = (
-    "text_key binary, conditions array<struct<condition_label: bigint, condition_name: string>>, sources array<string>"
-)
-SCORED_SCHEMA = ", ".join([PROVENANCE_SCHEMA, *(f"{name} {LABELED_TYPES[name]}" for name in SCORED_COLUMNS)])
+STORED_TYPES = {
+    "text_key": "binary",
+    "conditions": "array<struct<condition_label: bigint, condition_name: string>>",
+    "sources": "array<string>",
+    **{name: LABELED_TYPES[name] for name in SCORED_COLUMNS},
+}
 
-MAX_BROADCAST_ADDITIONS = 500_000
+# Texts are heavy, so they are folded seldom: each is rewritten three times at most, and readers open under a hundred
+# folders for the first hundred thousand deliveries.
+FOLD_SPANS = (1, 32, 1024, 32768)
 
 
 class LiveLabels:
     """Labels each new text once, and merges later sightings into its provenance.
 
     The stream's state knows every text's fingerprint and where it was seen, so a delivery reads nothing that is stored.
-    A text is written once, with its scores and its provenance so far. What later deliveries add to that provenance is
-    kept apart, without the text.
+    A new text is stored with its scores, and a known one adds a row with nothing but its new provenance. The table is
+    bucketed by fingerprint, so those rows meet their text without a shuffle, however many they are. `n_buckets`, by
+    default the session's shuffle partitions, is fixed by the first delivery, and should suit the table's final size.
     """
 
     def __init__(
@@ -42,35 +48,31 @@ class LiveLabels:
         conditions: DataFrame,
         teacher: Teacher,
         settings: LabelingSettings = LabelingSettings(),
+        n_buckets: int | None = None,
     ) -> None:
         self.folder = folder
         self.conditions = conditions
         self.teacher = teacher
         self.settings = settings
-        self.scored = BatchLog(spark, f"{folder}/scored", SCORED_SCHEMA)
-        self.additions = BatchLog(spark, f"{folder}/additions", PROVENANCE_SCHEMA)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{SCHEMAS['raw_abstracts']}, reason string")
+        self.texts = BucketedTable(
+            spark,
+            f"{folder}/texts",
+            ", ".join(map(" ".join, STORED_TYPES.items())),
+            _merge_sightings,
+            fold_spans=FOLD_SPANS,
+            key="text_key",
+            n_buckets=n_buckets or parallelism(spark),
+        )
+        unlisted = f"{SCHEMAS['raw_abstracts']}, reason string"
+        self.quarantine = LiveTable(spark, f"{folder}/quarantine", unlisted, lambda rows: rows, fold_spans=FOLD_SPANS)
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         news = first_seen(self._facts(raw), ["fact", "text_key", "row_id", "source_file", "condition_label"])
         return follow(news, self._upsert, self.folder, interval)
 
     def read(self) -> DataFrame:
-        """The labelled table, as the batch job would give it for all rows delivered so far.
-
-        No text is shuffled while the additions are few enough to broadcast. `read_scores` never needs them.
-        """
-        additions, sets = self.additions.read(), ("conditions", "sources")
-        added = additions.groupBy("text_key").agg(*exprs(*(f"flatten(collect_list({x})) AS more_{x}" for x in sets)))
-        if additions.count() <= MAX_BROADCAST_ADDITIONS:
-            added = F.broadcast(added)
-        united = (f"array_union({x}, nvl(more_{x}, array())) AS {x}" for x in sets)
-        texts = self.scored.read().join(added, "text_key", "left").selectExpr(*SCORED_COLUMNS, *united)
-        return render_provenance(texts).selectExpr(*LABELED_COLUMNS)
-
-    def read_scores(self) -> DataFrame:
-        """The labelled table without its provenance, which is all that splitting and training need."""
-        return self.scored.read().selectExpr(*SCORED_COLUMNS)
+        """The labelled table, as the batch job would give it for all rows delivered so far."""
+        return render_provenance(self.texts.read()).selectExpr(*LABELED_COLUMNS)
 
     def _facts(self, raw: DataFrame) -> DataFrame:
         """What a row tells: that a `text` exists and had a `sighting`, or else that the row is `unlisted`."""
@@ -90,15 +92,23 @@ class LiveLabels:
             news.count()
             unlisted = news.where("fact = 'unlisted'").drop("fact", "text_key", "condition_name")
             self.quarantine.commit(batch_id, unlisted_rows(unlisted, self.conditions))
+            if not self.texts.has(batch_id):
+                self.texts.commit(batch_id, self._changes(news.where("fact != 'unlisted'")))
+
+    def _changes(self, facts: DataFrame) -> DataFrame:
+        gathered = exprs(
+            "collect_set(struct(condition_label, condition_name)) FILTER (WHERE fact = 'sighting') AS conditions",
+            "collect_set(source_file) AS sources",
+            "bool_or(fact = 'text') AS is_new",
+            "any_value(medical_abstract, true) AS medical_abstract",
+        )
+        texts = self.texts.by_bucket(facts).groupBy("text_key").agg(*gathered)
+        scored = label_texts(texts.where("is_new"), self.teacher, self.settings).select(*STORED_TYPES)
+        return union_all([scored, texts.where("NOT is_new").select("text_key", "conditions", "sources")])
+
 
-            gathered = exprs(
-                "collect_set(struct(condition_label, condition_name)) FILTER (WHERE fact = 'sighting') AS conditions",
-                "collect_set(source_file) AS sources",
-                "bool_or(fact = 'text') AS is_new",
-                "any_value(medical_abstract, true) AS medical_abstract",
-            )
-            listed = news.where("fact != 'unlisted'").repartition(parallelism(news.sparkSession), "text_key")
-            texts, provenance = listed.groupBy("text_key").agg(*gathered), ("text_key", "conditions", "sources")
-            scored = label_texts(texts.where("is_new"), self.teacher, self.settings)
-            self.scored.commit(batch_id, scored.select(*provenance, *SCORED_COLUMNS))
-            self.additions.commit(batch_id, texts.where("NOT is_new").select(*provenance))
+def _merge_sightings(rows: DataFrame) -> DataFrame:
+    """Only one of a text's rows has scores, and the others are no more than the conditions times the source files."""
+    united = (f"array_distinct(flatten(collect_list({name}))) AS {name}" for name in ("conditions", "sources"))
+    settled = (f"any_value({name}, true) AS {name}" for name in SCORED_COLUMNS)
+    return rows.groupBy("text_key").agg(*exprs(*united, *settled))

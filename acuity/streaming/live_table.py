@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ class LiveTable:
     merge: Callable[[DataFrame], DataFrame]
     partition_by: str | None = None
     retention_seconds: float = RETENTION_SECONDS
+    fold_spans: Sequence[int] = field(default_factory=lambda: FOLD_SPANS)
     _expiry: dict[range, float] = field(default_factory=dict, init=False)
 
     def read(self) -> DataFrame:
@@ -55,11 +56,11 @@ class LiveTable:
         """Store a batch's changes, which must be merged among themselves, unless they are already stored."""
         if self.has(batch_id):
             return
-        span = max(span for span in FOLD_SPANS if (batch_id + 1) % span == 0)
+        span = max(span for span in self.fold_spans if (batch_id + 1) % span == 0)
         segment = range(batch_id + 1 - span, batch_id + 1)
         if folded := [earlier for earlier in self._segments() if earlier.start in segment]:
-            rows = self._merged(rows.unionByName(self._rows(folded)))
-        rows.write.parquet(self._folder(segment), mode="overwrite", partitionBy=self.partition_by)
+            rows = self._folded(rows.unionByName(self._rows(folded)))
+        self._write(rows, segment)
         files.commit(self.spark, self._folder(segment))
         self._expire(segment, folded)
 
@@ -75,14 +76,17 @@ class LiveTable:
         Their names follow from the folding rule, so they are probed for and the ever longer folder is never listed.
         """
         segments, start = [], 0
-        for span in reversed(FOLD_SPANS):
+        for span in reversed(self.fold_spans):
             while files.is_committed(self.spark, self._folder(range(start, start + span))):
                 segments.append(range(start, start + span))
                 start += span
         return segments
 
     def _folder(self, segment: range) -> str:
-        return f"{self.path}/batches={segment.start:09d}-{segment[-1]:09d}"
+        return f"{self.path}/batches={segment_name(segment)}"
+
+    def _write(self, rows: DataFrame, segment: range) -> None:
+        rows.write.parquet(self._folder(segment), mode="overwrite", partitionBy=self.partition_by)
 
     def _rows(self, segments: list[range]) -> DataFrame:
         folders = [self._folder(segment) for segment in segments]
@@ -91,6 +95,9 @@ class LiveTable:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows).selectExpr(*rows.columns)
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._merged(rows)
+
     def _expire(self, written: range, folded: list[range]) -> None:
         now = time.monotonic()
         self._expiry[written] = math.inf
@@ -101,35 +108,5 @@ class LiveTable:
             del self._expiry[segment]
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """A table whose rows never change. Each batch is written once, and storing it looks at no earlier rows."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All committed rows, or those of one batch."""
-        names = files.committed(self.spark, self.path) if batch_id is None else [self._name(batch_id)]
-        return read_folders(self.spark, [f"{self.path}/{name}" for name in names], self.schema)
-
-    def has(self, batch_id: int) -> bool:
-        """Whether a batch is a replay of the last one stored. Any other batch must be the next in line."""
-        previous, own, following = (
-            files.is_committed(self.spark, f"{self.path}/{self._name(batch_id + step)}") for step in (-1, 0, 1)
-        )
-        if following or batch_id and not previous:
-            raise DataError(f"batch {batch_id} is out of turn in {self.path}, so it is from another stream")
-        return own
-
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch's rows, unless they are already stored."""
-        if not self.has(batch_id):
-            folder = f"{self.path}/{self._name(batch_id)}"
-            rows.write.parquet(folder, mode="overwrite")
-            files.commit(self.spark, folder)
-
-    @staticmethod
-    def _name(batch_id: int) -> str:
-        return f"batch-{batch_id:09d}"
+def segment_name(segment: range) -> str:
+    return f"{segment.start:09d}-{segment[-1]:09d}"

@@ -2,51 +2,79 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from acuity.functions.clock import DAY, tick_at_or_before
 from acuity.models.classifier import Classifier
 from acuity.operators.requests import answer_requests, hourly_outcomes
-from acuity.streaming.following import discard, first_seen, follow
-from acuity.streaming.live_table import BatchLog, LiveTable
+from acuity.sources import files
+from acuity.sources.tables import read_folders
+from acuity.streaming.following import SINK_LOG, append_files, await_all, first_seen, follow
+from acuity.streaming.live_table import LiveTable
 from acuity.streaming.monitoring import add_up_requests
 
 ANSWERS_SCHEMA = (
     "request_id bigint, ts timestamp, status_code int, triage_level string, prob_normal double, "
-    "prob_atencao double, prob_urgente double, model_version string, reason string"
+    "prob_atencao double, prob_urgente double, model_version string, reason string, day bigint"
 )
 OUTCOMES_SCHEMA = "hour_start timestamp, outcome string, n_requests bigint"
 
 
 class PredictionService:
-    """Answers a stream of requests that are delivered at least once, and can keep hourly counts of the outcomes.
+    """Answers a stream of requests that are delivered at least once, and keeps hourly counts of the outcomes.
 
-    The stream's state holds the id of every request, so a redelivery is recognised however late it comes, and no
-    stored answer is ever read again to find out.
+    The stream's state holds the id of every request, so a redelivery is recognised however late it comes. Answers go
+    to Spark's file sink, in one folder for each UTC day on which requests were sent. Readers find them through the
+    sink's log, so they list no folders and never see the files of a batch that failed. With `keep_for`, such as "30d",
+    the log forgets what was written longer ago, which bounds it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Classifier, count_outcomes: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Classifier, keep_for: str | None = None) -> None:
+        self.spark = spark
         self.folder = folder
         self.model = model
-        self.count_outcomes = count_outcomes
-        self.answers = BatchLog(spark, f"{folder}/answers", ANSWERS_SCHEMA)
-        self.outcomes = LiveTable(spark, f"{folder}/outcomes", OUTCOMES_SCHEMA, add_up_requests)
+        self.keep_for = keep_for
+        self.answers = f"{folder}/answers"
+        self.outcomes = LiveTable(spark, f"{folder}/outcomes/counts", OUTCOMES_SCHEMA, add_up_requests)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return follow(first_seen(requests, ["request_id"]), self._serve, self.folder, interval)
+        """Start answering."""
+        answers = answer_requests(first_seen(requests, ["request_id"]), self.model)
+        dated = answers.withColumn("day", F.expr(tick_at_or_before("ts", DAY)))
+        return append_files(dated, self.answers, "day", self.folder, interval, self.keep_for)
+
+    def start_counting(self, interval: str | None = None) -> StreamingQuery:
+        """Start counting the answers as the sink commits them. Answering must have been started first."""
+        files.require_path(self.spark, f"{self.answers}/{SINK_LOG}", "the log of answers")
+        answers = self.spark.readStream.schema(ANSWERS_SCHEMA).parquet(self.answers)
+        return follow(answers, self._count, f"{self.folder}/outcomes", interval)
+
+    def run(self, requests: DataFrame, interval: str | None = None) -> None:
+        """Answer and count: at the `interval` until either stops, or without one until both have caught up."""
+        answering = self.start(requests, interval)
+        try:
+            if interval is None:
+                answering.awaitTermination()
+                self.start_counting().awaitTermination()
+            else:
+                await_all([answering, self.start_counting(interval)])
+        finally:
+            answering.stop()
 
-    def read(self) -> DataFrame:
-        """One answer per request. A refused request has its `reason`."""
-        return self.answers.read()
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """One answer per request, with its `reason` if refused. Days before `since` are skipped unopened."""
+        is_started = files.exists(self.spark, f"{self.answers}/{SINK_LOG}")
+        answers = read_folders(self.spark, [self.answers] if is_started else [], ANSWERS_SCHEMA)
+        if since is not None:
+            answers = answers.where((F.col("day") >= int(since.timestamp() // DAY)) & (F.col("ts") >= since))
+        return answers.drop("day")
 
     def read_outcomes(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _serve(self, requests: DataFrame, batch_id: int) -> None:
-        """Answer one delivery's new requests. A replay only completes what a crash left undone."""
-        if self.answers.has(batch_id):
-            discard(requests)
-        else:
-            self.answers.commit(batch_id, answer_requests(requests, self.model))
-        if self.count_outcomes:
-            self.outcomes.commit(batch_id, hourly_outcomes(self.answers.read(batch_id)))
+    def _count(self, answers: DataFrame, batch_id: int) -> None:
+        self.outcomes.commit(batch_id, hourly_outcomes(answers))

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from collections import Counter
 from itertools import count
 from pathlib import Path
 
@@ -9,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from acuity.errors import DataError
+from acuity.functions.terms import Analyzer
+from acuity.models import portable
 from acuity.models.teacher import lexicon_teacher
 from acuity.operators.corpus import unlisted_rows
 from acuity.queries import streams as queries
-from acuity.queries.common import default_teacher, raw_corpus, stored_model
+from acuity.queries.common import default_teacher, raw_corpus, stop_words, stored_model
 from acuity.sources.tables import read_table, replay_table, stream_files
-from acuity.streaming.following import STATE_SETTINGS, follow
+from acuity.streaming.following import STATE_SETTINGS, await_all, follow
 from acuity.streaming.labeling import LiveLabels
-from acuity.streaming.live_table import BatchLog, LiveTable
+from acuity.streaming.live_table import LiveTable
 from acuity.streaming.monitoring import (
     LatestReadings,
     RequestRates,
@@ -35,7 +38,8 @@ def run_roughly(spark, awkward_tables, tmp_path, monkeypatch):
     The crash comes after a batch's output is stored and before Spark notes that, so the batch is replayed.
     The second batch also folds the first one's segment into its own.
     """
-    monkeypatch.setattr("acuity.streaming.live_table.FOLD_SPANS", (1, 2))
+    for module in ("live_table", "labeling"):
+        monkeypatch.setattr(f"acuity.streaming.{module}.FOLD_SPANS", (1, 2))
 
     def run(make_job, name, redeliver=False):
         table, inbox = pq.read_table(f"{awkward_tables}/{name}.parquet"), tmp_path / "inbox"
@@ -43,11 +47,15 @@ def run_roughly(spark, awkward_tables, tmp_path, monkeypatch):
         deliveries = [order[0::3], order[1::3], order[2::3] + (order[0::3] if redeliver else [])]
         inbox.mkdir()
         for batch_id, rows in enumerate(deliveries):
-            for note in tmp_path.glob(f"job/progress/commits/*{batch_id - 1}*"):
+            for note in tmp_path.glob(f"job/**/progress/commits/*{batch_id - 1}*"):
                 note.unlink()
             pq.write_table(table.take(rows), inbox / f"{batch_id}.parquet")
             job = make_job(f"{tmp_path}/job")
-            job.start(stream_files(spark, str(inbox), name)).awaitTermination()
+            stream = stream_files(spark, str(inbox), name)
+            if isinstance(job, PredictionService):
+                job.run(stream)
+            else:
+                job.start(stream).awaitTermination()
         return job
 
     return run
@@ -74,9 +82,11 @@ def test_stray_paths_can_share_one_counter(spark, tmp_path):
     assert rows_of(counters.read().select("endpoint", "reading")) == [("/health", 1), ("other", 2)]
 
 
-def test_each_request_is_answered_and_counted_once(spark, awkward_tables, run_roughly):
-    model = stored_model(spark, awkward_tables)
-    service = run_roughly(lambda folder: PredictionService(spark, folder, model, True), "predict_requests", True)
+@pytest.mark.parametrize("max_terms", [1000, 0], ids=["loaded", "joined"])
+def test_each_request_is_answered_and_counted_once(spark, awkward_tables, run_roughly, max_terms):
+    terms, analyzer = read_table(spark, awkward_tables, "model_terms"), Analyzer(stop_words(spark, awkward_tables))
+    model = portable.from_table(terms, "v2", analyzer, max_terms)
+    service = run_roughly(lambda folder: PredictionService(spark, folder, model), "predict_requests", True)
     assert_same(service.read().drop("reason"), run_sql(awkward_tables, queries.SERVE_PREDICTIONS_STREAM_SQL))
     assert_same(service.read_outcomes(), run_sql(awkward_tables, queries.STREAM_PREDICTION_COUNTS_SQL))
     reasons = run_sql(awkward_tables, queries.VALIDATE_REQUESTS_SQL).select(["request_id", "reason"])
@@ -105,16 +115,14 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_only_unseen_texts_reach_the_teacher(spark, tmp_path, deliver, monkeypatch):
+def test_only_unseen_texts_reach_the_teacher(spark, tmp_path, deliver):
     spy, conditions = TeacherSpy(tmp_path / "spy"), frame(spark, "condition_names", [(2, "two"), (10, "ten")])
     labels = LiveLabels(spark, f"{tmp_path}/job", conditions, spy.teacher)
     deliver(labels, "raw_abstracts", [(1, "train", 10, "old")])
     deliver(labels, "raw_abstracts", [(2, "test", 2, " old "), (3, "test", 2, "new")])
     assert spy.texts() == ["new", "old"]
-    for most_broadcast in (1, 0):
-        monkeypatch.setattr("acuity.streaming.labeling.MAX_BROADCAST_ADDITIONS", most_broadcast)
-        provenance = labels.read().select("medical_abstract", "original_condition_names", "original_splits")
-        assert rows_of(provenance) == [("new", "two", "test"), ("old", "two|ten", "test|train")]
+    provenance = labels.read().select("medical_abstract", "original_condition_names", "original_splits")
+    assert rows_of(provenance) == [("new", "two", "test"), ("old", "two|ten", "test|train")]
 
 
 def test_serving_reads_no_more_as_its_history_grows_and_knows_the_oldest_request(
@@ -135,7 +143,7 @@ def test_labelling_reads_no_more_as_its_history_grows_and_readers_shuffle_no_tex
     assert max(rows_read[2:]) <= rows_read[1]
     with work_done(spark) as work:
         labeled = dict(labels.read().select("medical_abstract", "original_splits").collect())
-    assert labeled.keys() == set(texts) and labeled[texts[0]].count("|") == 19 and work["bytes_shuffled"] < 20_000
+    assert labeled.keys() == set(texts) and labeled[texts[0]].count("|") == 19 and work["bytes_shuffled"] == 0
 
 
 def test_recent_rates_are_read_without_the_files_of_earlier_days(spark, tmp_path, deliver):
@@ -157,14 +165,49 @@ def test_a_run_removes_its_own_folded_segments_once_their_retention_is_over(spar
     assert table.superseded() == [f"{tmp_path}/batches=000000000-000000000"] and rows_of(table.read()) == [(6,)]
 
 
-def test_a_log_ignores_a_replay_and_refuses_another_stream(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "id bigint")
-    for batch_id, n_rows in [(0, 1), (1, 1), (1, 9)]:
-        log.commit(batch_id, spark.range(n_rows))
-    assert log.read().count() == 2
-    for out_of_turn in (0, 3):
-        with pytest.raises(DataError, match="another stream"):
-            log.commit(out_of_turn, spark.range(1))
+def test_recent_answers_are_read_without_older_or_uncommitted_files(spark, awkward_tables, tmp_path, deliver):
+    service, today = PredictionService(spark, f"{tmp_path}/job", stored_model(spark, awkward_tables)), 5 * 86_400
+    assert service.read().isEmpty()
+    deliver(service, "predict_requests", [(i, at(300 * i), "{}") for i in range(500)])
+    deliver(service, "predict_requests", [(-1, at(0), "{}"), (-2, at(today + 1), "{}"), (-3, at(today + 9), "{}")])
+    *_, newest = days = sorted(tmp_path.glob("job/answers/day=*"))
+    shutil.copy(next(newest.glob("part-*")), newest / "part-of-a-failed-task.parquet")
+    with work_done(spark) as work:
+        assert [row.request_id for row in service.read(since=at(today + 5)).collect()] == [-3]
+    assert (work["rows_read"], len(days), service.read().count()) == (2, 3, 503)
+
+    shutil.copytree(tmp_path / "job/answers", tmp_path / "other/answers")
+    with pytest.raises(DataError, match="another stream"):
+        deliver(PredictionService(spark, f"{tmp_path}/other", service.model), "predict_requests", [])
+
+
+def test_a_running_service_counts_what_arrives_after_it_has_started(spark, awkward_tables, tmp_path):
+    service = PredictionService(spark, f"{tmp_path}/job", stored_model(spark, awkward_tables), keep_for="1d")
+    frame(spark, "predict_requests", []).write.parquet(f"{tmp_path}/inbox")
+    requests, pace = stream_files(spark, f"{tmp_path}/inbox", "predict_requests"), "200 milliseconds"
+    streams = [service.start(requests, pace), service.start_counting(pace)]
+    try:
+        frame(spark, "predict_requests", [(1, at(0), "{}")]).write.parquet(f"{tmp_path}/inbox", mode="append")
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        streams[0].stop()
+        await_all(streams)
+    assert rows_of(service.read_outcomes().drop("hour_start")) == [("rejected", 1)] and not streams[1].isActive
+
+
+def test_folded_labels_keep_their_buckets_in_a_session_that_asks_for_others(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("acuity.streaming.labeling.FOLD_SPANS", (1, 2))
+    conditions = frame(spark, "condition_names", [(1, "one")])
+    for delivery, n_buckets in enumerate((3, 5, None)):
+        for table in spark.catalog.listTables(pattern="acuity_live_*"):
+            spark.sql(f"DROP TABLE {table.name}")
+        labels = LiveLabels(spark, f"{tmp_path}/job", conditions, lexicon_teacher({}), n_buckets=n_buckets)
+        deliver(labels, "raw_abstracts", [(i, f"f{delivery}", 1, f"text {i}") for i in range(50 * delivery + 50)])
+    with work_done(spark) as work:
+        sources = Counter(row.original_splits for row in labels.read().collect())
+    assert sources == {"f0|f1|f2": 50, "f1|f2": 50, "f2": 50} and work["bytes_shuffled"] == 0
+    assert len([*tmp_path.glob("job/texts/batches=000000000-000000001/part-*")]) == 3
 
 
 def test_segments_are_folded_and_unfinished_or_repeated_batches_ignored(spark, tmp_path):
