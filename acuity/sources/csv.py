@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from acuity.sources.files import require_path, require_replaceable
+from acuity.sources.csv_blocks import divided_records
+from acuity.sources.files import require_path, require_replaceable, size_in_bytes
 from acuity.sources.tables import require_columns
 
 # Spark's defaults escape with backslashes, trim values on writing and drop NUL characters inside quotes.
@@ -20,9 +21,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside values can only be read by one task, so files are kept moderate.
+# A file with line breaks inside values is cheapest to read in one task, so files are kept moderate.
 ROWS_PER_FILE = 200_000
 
+# Dividing files takes a few times the work. It pays for one that is large, and that many times a core's share.
+MIN_DIVIDED_BYTES = 256 * 1024**2
+DIVIDING_COST = 3
+
 FILE_ORDER = "file_order"
 
 
@@ -38,28 +43,49 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, repla
     return _scan(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, required: Iterable[str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, required: Iterable[str] | None = None, ordered: bool = False
+) -> DataFrame:
     """Read a CSV file or dataset with the types that `schema` declares.
 
     Columns are found by their header, in any order, and undeclared ones are kept as text. The read fails if the
     path or a required column (by default every declared one) is absent, or a value does not fit its type.
-    Only an empty field is null: texts such as `NA` stay text.
+    Only an empty field is null: texts such as `NA` stay text. `ordered` adds `FILE_ORDER`, a value that sorts files by
+    name and their records by position. A large file is divided among tasks (`csv_blocks`), with the same result.
     """
     require_path(spark, path, "CSV input")
     declared = {column.name: column.dataType for column in StructType.fromDDL(schema)}
     header = spark.read.csv(path, multiLine=True, **DIALECT).columns
     require_columns(header, declared if required is None else required, path)
     found = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    return _scan(spark, path, found)
-
-
-def with_file_order(records: DataFrame) -> DataFrame:
-    """Add `FILE_ORDER` to what `read_csv` returns: a value that sorts files by name, and their records by position.
-
-    Such a file is never divided among tasks, so the ids rise along it.
-    """
-    place = F.struct(records.metadataColumn("_metadata").file_path, F.monotonically_increasing_id())
-    return records.withColumn(FILE_ORDER, place)
+    if _has_outsize_file(spark, path) and (rows := _scan_divided(spark, path, found)) is not None:
+        return rows if ordered else rows.select(*(f"`{name}`" for name in header))
+    rows = _scan(spark, path, found)
+    # Each file is read by one task here, so the ids rise along it.
+    place = F.struct(rows.metadataColumn("_metadata").file_path, F.monotonically_increasing_id().alias("position"))
+    return rows.withColumn(FILE_ORDER, place) if ordered else rows
+
+
+def _has_outsize_file(spark: SparkSession, path: str) -> bool:
+    """Whether one task would be left with far more than its share of a large input."""
+    total = size_in_bytes(spark, path)
+    if total <= MIN_DIVIDED_BYTES:
+        return False
+    limit = max(MIN_DIVIDED_BYTES, DIVIDING_COST * total // spark.sparkContext.defaultParallelism)
+    return not spark.read.format("binaryFile").load(path).select("length").where(f"length > {limit}").isEmpty()
+
+
+def _scan_divided(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows with their `FILE_ORDER`, or None if the files cannot be divided."""
+    records = divided_records(spark.read.text(path, lineSep="\n"))
+    if records is None:
+        return None
+    partition_names = records.schema["file"].dataType.names[1:]
+    stored = StructType([column for column in schema if column.name not in partition_names])
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    parsed = records.withColumn("parsed", F.from_csv("record", stored.toDDL(), options))
+    partitions = (F.col("file")[name].cast(schema[name].dataType).alias(name) for name in partition_names)
+    return parsed.select("parsed.*", *partitions, F.struct("file.file_path", "position").alias(FILE_ORDER))
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

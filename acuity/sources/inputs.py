@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from acuity.sources.csv import read_csv, with_file_order, write_csv
+from acuity.sources.csv import read_csv, write_csv
 from acuity.sources.files import require_path
 from acuity.sources.tables import SCHEMAS, require_columns, write_table
 
@@ -28,8 +28,9 @@ def read_input(spark: SparkSession, path: str, schema: str, required: Iterable[s
 
 def read_labeled(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
     """Read a labelled table. CSV comes with its file order, which stands in for an absent `row_id`."""
-    rows = read_input(spark, path, SCHEMAS["labeled_abstracts"], required)
-    return with_file_order(rows) if is_csv(path) else rows
+    if is_csv(path):
+        return read_csv(spark, path, SCHEMAS["labeled_abstracts"], required, ordered=True)
+    return read_input(spark, path, SCHEMAS["labeled_abstracts"], required)
 
 
 def write_output(rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = True) -> DataFrame:
