@@ -6,29 +6,58 @@ assigns to it (`spark.task.resource.gpu.amount`), or else the first one present,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 from typing import Any
 
 import numpy as np
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
+from acuity.errors import DataError
+from acuity.functions.sql import one_of
 from acuity.models.classifier import softmax
 from acuity.models.teacher import Scorer, Teacher, TokenCounter
 
+NETWORK_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
+BINARY_LABELS = ("LABEL_0", "LABEL_1")
+MAX_SHIPPED_BYTES = 512 * 1024**2
+
 # The attribute of a tokenizer's encoding that feeds each input of an exported encoder.
 ENCODER_INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
-def onnx_teacher(folder: str, name: str | None = None, labels: Sequence[str] = ("LABEL_0", "LABEL_1")) -> Teacher:
+def onnx_teacher(folder: str, name: str | None = None, labels: Sequence[str] = BINARY_LABELS) -> Teacher:
     """A sequence classifier exported as `model.onnx` and `tokenizer.json`, whose outputs are logits for `labels`.
 
     Every executor must see `folder` as a local path: a shared mount, or an archive sent with `--archives`.
     """
-
+    tokenizer = Path(folder, TOKENIZER_FILE)
+    return _exported_teacher(name or folder, tokenizer.read_bytes, lambda: f"{folder}/{NETWORK_FILE}", labels)
+
+
+def shipped_teacher(teacher_files: DataFrame, name: str, labels: Sequence[str] = BINARY_LABELS) -> Teacher:
+    """The same two files from a table of `file_name` and `content`, sent to each executor once."""
+    wanted = teacher_files.where(one_of("file_name", (NETWORK_FILE, TOKENIZER_FILE))).where("content IS NOT NULL")
+    n_files, n_names, n_bytes = wanted.selectExpr(
+        "count(*)", "count(DISTINCT file_name)", "sum(length(content))"
+    ).first()
+    if (n_files, n_names) != (2, 2):
+        raise DataError(f"a teacher needs exactly one {NETWORK_FILE} and one {TOKENIZER_FILE}")
+    if n_bytes > MAX_SHIPPED_BYTES:
+        raise DataError(f"a teacher of {n_bytes} bytes is too large to send; put it in a folder that executors see")
+    contents = {file_name: bytes(content) for file_name, content in wanted.select("file_name", "content").collect()}
+    sent = teacher_files.sparkSession.sparkContext.broadcast(contents)
+    return _exported_teacher(name, lambda: sent.value[TOKENIZER_FILE], lambda: sent.value[NETWORK_FILE], labels)
+
+
+def _exported_teacher(
+    name: str, tokenizer_json: Callable[[], bytes], network: Callable[[], bytes | str], labels: Sequence[str]
+) -> Teacher:
     def read_tokenizer() -> Any:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer = Tokenizer.from_buffer(tokenizer_json())
         tokenizer.no_truncation()
         return tokenizer
 
@@ -48,7 +77,7 @@ def onnx_teacher(folder: str, name: str | None = None, labels: Sequence[str] = (
             providers.insert(0, ("CUDAExecutionProvider", {"device_id": _assigned_gpu()}))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options, providers)
+        session = onnxruntime.InferenceSession(network(), options, providers)
 
         def score(texts: list[str]) -> list[list[dict[str, Any]]]:
             encodings = tokenizer.encode_batch(texts)
@@ -60,7 +89,7 @@ def onnx_teacher(folder: str, name: str | None = None, labels: Sequence[str] = (
 
         return score
 
-    return Teacher(name or folder, load_model, load_tokenizer)
+    return Teacher(name, load_model, load_tokenizer)
 
 
 def transformers_teacher(checkpoint: str) -> Teacher:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acuity.models.pretrained import shipped_teacher
 from acuity.models.teacher import LEXICON_TEACHER_NAME
 from acuity.operators import corpus, labeling, lengths, sampling
 from acuity.operators.frames import constant_rows, rejoin
@@ -31,6 +32,7 @@ from acuity.sources.tables import LABELED_COLUMNS, LABELED_SCHEMA, SCHEMAS, read
 
 SETTINGS = LabelingSettings()
 N_COMMITS = 5
+PRETRAINED_TEACHER_NAME = "teacher-v3"
 
 _DISTINCT_TEXTS = f"""(
     SELECT DISTINCT {sql.strip("medical_abstract")} AS medical_abstract
@@ -198,6 +200,13 @@ def label_corpus_time_budget(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(folder.final)
 
 
+def label_corpus_pretrained(spark: SparkSession, tables: str) -> DataFrame:
+    """The labelling job with a pretrained network as its teacher, which reads batches of subwords cut at 512."""
+    teacher = shipped_teacher(read_table(spark, tables, "teacher_files"), PRETRAINED_TEACHER_NAME)
+    report = run_labeling(*raw_corpus(spark, tables), teacher, LabelingFolder(workspace(spark, "labeling")))
+    return spark.read.schema(LABELED_SCHEMA).parquet(report.output)
+
+
 def labeling_progress(spark: SparkSession, tables: str) -> DataFrame:
     """The progress log of a resumed run: at each commit, the texts done, the speed and the time left."""
     commits = []

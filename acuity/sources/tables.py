@@ -35,6 +35,7 @@ SCHEMAS = {
     "raw_abstracts": "row_id bigint, source_file string, condition_label bigint, medical_abstract string",
     "condition_names": "condition_label bigint, condition_name string",
     "lexicon": "word string, is_stop boolean, cue int",
+    "teacher_files": "file_name string, content binary",
     "teacher_outputs": "output_id bigint, scores array<struct<label: string, score: double>>",
     "labeled_abstracts": f"row_id bigint, {LABELED_SCHEMA}",
     "split_abstracts": "row_id bigint, split string, medical_abstract string, triage_level string",

@@ -5,12 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from acuity.models.pretrained import onnx_teacher
+from acuity.errors import DataError
+from acuity.models.pretrained import onnx_teacher, shipped_teacher
 from acuity.operators.labeling import label_texts
+from acuity.queries import labeling as queries
 from acuity.settings import LabelingSettings
-from tests.support import frame
+from tests.support import frame, records, rows_of, run_sql
 
-pytest.importorskip("onnxruntime")
+onnxruntime = pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
 
 # Each subword's addition to the urgent logit.
@@ -71,3 +73,28 @@ def test_an_exported_model_scores_padded_batches_of_cut_subwords(spark, tmp_path
         n_tokens, logit = cases[row.medical_abstract]
         assert (row.n_tokens, row.was_truncated, row.pseudolabel_model) == (n_tokens, n_tokens > 6, "tiny")
         assert row.urgent_score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_the_corpus_is_labelled_as_by_running_the_shipped_network_on_one_text_at_a_time(spark, small_tables):
+    shipped = dict(rows_of(run_sql(small_tables, "FROM teacher_files")))
+    tokenizer = tokenizers.Tokenizer.from_buffer(shipped["tokenizer.json"])
+    network = onnxruntime.InferenceSession(shipped["model.onnx"])
+    labeled = records(queries.label_corpus_pretrained(spark, small_tables))
+    corpus = run_sql(small_tables, queries.CONSOLIDATE_CORPUS_SQL)["medical_abstract"].to_pylist()
+    assert sorted(row["medical_abstract"] for row in labeled) == sorted(corpus)
+    for row in labeled:
+        ids = tokenizer.encode(row["medical_abstract"]).ids
+        cut = np.array([ids[:-1][:511] + ids[-1:]])
+        (logits,) = network.run(None, {"input_ids": cut, "attention_mask": cut * 0 + 1, "token_type_ids": cut * 0})[0]
+        assert (row["n_tokens"], row["was_truncated"]) == (len(ids), len(ids) > 512)
+        assert row["urgent_score"] == pytest.approx(1 / (1 + math.exp(logits[0] - logits[1])), abs=1e-6)
+    assert {row["pseudolabel_model"] for row in labeled} == {"teacher-v3"}
+
+
+def test_a_shipped_teacher_needs_both_files_and_a_bounded_size(spark, monkeypatch):
+    both = frame(spark, "teacher_files", [("model.onnx", b"12"), ("tokenizer.json", b"34")])
+    with pytest.raises(DataError, match="exactly one"):
+        shipped_teacher(both.limit(1), "half")
+    monkeypatch.setattr("acuity.models.pretrained.MAX_SHIPPED_BYTES", 3)
+    with pytest.raises(DataError, match="too large"):
+        shipped_teacher(both, "large")
