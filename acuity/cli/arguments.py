@@ -7,6 +7,7 @@ from argparse import ArgumentParser
 from acuity.cli.commands import INSPECTIONS, MONITORS
 from acuity.levels import EVALUATION_SPLITS
 from acuity.models.classifier import DEFAULT_VERSION
+from acuity.plans.cross_validation import N_FOLDS
 from acuity.plans.labeling import PILOT_MAX_LENGTH, PILOT_SIZE
 from acuity.plans.retraining import STAGES
 from acuity.queries.catalog import all_queries
@@ -92,6 +93,10 @@ def build_parser() -> ArgumentParser:
     tune.add_argument("--max-features", type=int, nargs="+", required=True, metavar="N", help="vocabulary sizes to try")
     tune.add_argument("--c", type=float, nargs="+", required=True, help="inverse penalty strengths to try")
 
+    folded = command("cross-validate", "predict each train row unseen", words, input=SPLITS_OR_ONE, output=FOLDER)
+    folded.add_argument("--folds", type=int, default=N_FOLDS, help="at least 2 (default: %(default)s)")
+    folded.add_argument("--seed", type=int, default=42, help="for dealing the texts (default: %(default)s)")
+
     evaluate = command("evaluate", "measure a stored model", versioned, model=MODEL, input=SPLITS_OR_ONE, output=FOLDER)
     evaluate.add_argument("--split", required=True, choices=EVALUATION_SPLITS)
 
@@ -103,6 +108,7 @@ def build_parser() -> ArgumentParser:
 
     deploy = command("deploy", "check a model and put it in service", probed, model=SAVED, releases=RELEASES)
     deploy.add_argument("--input", required=True, metavar="PATH", help="the splits, or validation texts alone")
+    command("recover", "finish a crashed deployment and verify all releases", releases=RELEASES, input=SPLITS_OR_ONE)
     restore = command("restore", "put an earlier release back in service", releases=RELEASES)
     restore.add_argument("--number", type=int, required=True, help="the release to restore")
 
@@ -111,11 +117,16 @@ def build_parser() -> ArgumentParser:
     backends.add_argument("--other-version", help="the other model's version (default: the same)")
     backends.add_argument("--input", required=True, metavar="PATH", help=SPLITS_OR_ONE)
     backends.add_argument("--output", required=True, metavar="PATH", help=REPORT)
-    command("score", "classify a table of texts", versioned, model=MODEL, input="the texts", output=TABLE)
+    score = command("score", "classify a table of texts", versioned, model=MODEL, input="the texts", output=TABLE)
+    score.add_argument("--probability-map", action="store_true", help="one map by level, not three columns (Parquet)")
 
     inbox = "the folder in which Parquet files arrive"
-    command("serve", "answer a stream of requests", versioned, live, model=MODEL, input=inbox, output=FOLDER)
-    command("label-stream", "label arriving texts", teacher, live, input=inbox, conditions=CONDITIONS, output=FOLDER)
+    serve = command("serve", "answer a stream of requests", versioned, live, model=MODEL, input=inbox, output=FOLDER)
+    serve.add_argument("--keep-for", metavar="AGE", help='how long answers stay listed, such as "30d" (default: always)')
+    label_stream = command(
+        "label-stream", "label arriving texts", teacher, live, input=inbox, conditions=CONDITIONS, output=FOLDER
+    )
+    label_stream.add_argument("--buckets", type=int, metavar="N", help="of a new table (default: shuffle partitions)")
     monitor = command("monitor", "keep a monitoring table current", live, input=inbox, output=FOLDER)
     monitor.add_argument("table", choices=MONITORS)
     monitor.add_argument("--retention", type=float, default=RETENTION_SECONDS, help="seconds to keep folded segments")

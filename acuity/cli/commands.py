@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from acuity.functions.terms import Analyzer
 from acuity.functions.text import is_blank
+from acuity.levels import PROBABILITY_COLUMNS
 from acuity.models import portable
-from acuity.models.classifier import Classifier, TextClassifier
+from acuity.models.classifier import Classifier, TextClassifier, probability_map
 from acuity.models.pretrained import onnx_teacher, transformers_teacher
 from acuity.models.teacher import Teacher, lexicon_teacher
 from acuity.operators.datasets import REQUIRED_COLUMNS, in_splits
 from acuity.plans import deployment, evaluation, ingest, labeling, reports, retraining, splitting, training, tuning
+from acuity.plans.cross_validation import run_cross_validation
 from acuity.plans.releases import MODEL_FILE, Releases
 from acuity.queries.catalog import all_queries
 from acuity.settings import Settings
@@ -125,6 +127,11 @@ class Commands:
         trials = tuning.run_tuning(self._all_splits(), self._stop_words(), self.options.output, *tried, self.settings)
         return [asdict(trial) for trial in trials]
 
+    def cross_validate(self) -> Report:
+        dealing = self.options.folds, self.options.seed
+        train, words = self._one_split("train"), self._stop_words()
+        return asdict(run_cross_validation(train, words, self.options.output, *dealing, self.settings)[1])
+
     def evaluate(self) -> Report:
         split, folder = self.options.split, self.options.output
         evaluation.run_evaluation(self._model(self.options.model), self._one_split(split), [split], folder)
@@ -159,6 +166,12 @@ class Commands:
         attempt.require_promotion()
         return asdict(attempt)
 
+    def recover(self) -> Report:
+        releases = Releases(self.spark, self.options.releases)
+        finished = deployment.finish_crashed_attempt(self._one_split("validation"), releases)
+        damaged = [damage for damage in map(releases.damage, releases.history()) if damage]
+        return {"finished": finished and asdict(finished), "damaged": damaged, "in_service": releases.current()}
+
     def restore(self) -> Report:
         return {"release": Releases(self.spark, self.options.releases).restore(self.options.number)}
 
@@ -172,15 +185,21 @@ class Commands:
     def score(self) -> None:
         texts = self._read(self.options.input, "raw_abstracts", required=["medical_abstract"])
         scored = self._model(self.options.model).predict(texts.where(~is_blank("medical_abstract")))
+        if self.options.probability_map:
+            scored = scored.withColumn("probabilities", probability_map(scored)).drop(*PROBABILITY_COLUMNS)
         write_output(scored, self.options.output)
 
     def serve(self) -> None:
         model = self._model(self.options.model)
-        self._follow(PredictionService(self.spark, self.options.output, model, count_outcomes=True), "predict_requests")
+        service = PredictionService(self.spark, self.options.output, model, self.options.keep_for)
+        service.run(stream_files(self.spark, self.options.input, "predict_requests"), self.options.interval)
+        service.read().show()
 
     def label_stream(self) -> None:
         conditions = self._read(self.options.conditions, "condition_names")
-        labels = LiveLabels(self.spark, self.options.output, conditions, self._teacher(), self.settings.labeling)
+        labels = LiveLabels(
+            self.spark, self.options.output, conditions, self._teacher(), self.settings.labeling, self.options.buckets
+        )
         self._follow(labels, "raw_abstracts")
 
     def monitor(self) -> None:

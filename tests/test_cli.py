@@ -84,6 +84,10 @@ def test_from_scores_to_a_deployed_model_through_csv_alone(spark, run, small_tab
     given = f"--model {out}/m.npz --input {out}/splits.csv"
     assert run(f"compare-backends {given} --other {out}/m.csv --output {out}/parity.json")["max_delta_overall"] == 0
     assert run(f"deploy {given} --releases {out}/releases")["outcome"] == "promoted"
+    recovered = run(f"recover --releases {out}/releases --input {out}/splits.csv")
+    assert recovered == {"finished": None, "damaged": [], "in_service": f"{out}/releases/000001"}
+    run(f"score {given} --probability-map --output {out}/answers")
+    assert sum(spark.read.parquet(f"{out}/answers").first().probabilities.values()) == pytest.approx(1)
 
 
 def test_from_a_labelled_table_to_served_requests(run, small_tables, tmp_path):
@@ -98,6 +102,7 @@ def test_the_model_experiments(run, small_tables, tmp_path):
     splits = f"--input {small_tables}/split_abstracts.parquet"
     assert run(f"train-network {splits} --output {tmp_path}/network")["n_passes"] == 2
     assert len(run(f"tune {splits} --max-features 50 --c 1 10 --output {tmp_path}/tuning")) == 2
+    assert len(run(f"cross-validate {splits} --folds 2 --seed 1 --output {tmp_path}/folds")["folds"]) == 2
     assert len(run(f"compare-models {splits} --version v3 --output {tmp_path}/candidates")) == 2
     written = {path.name for path in tmp_path.glob("candidates/[a-z]*")}
     assert written == {"logreg_tfidf_v3.npz", "mlp_tfidf_v3.npz", "comparison_v3.json"}
