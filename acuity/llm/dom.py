@@ -1,38 +1,48 @@
 """A forgiving reader of HTML that keeps what extraction needs: the tree of layout boxes, and their blocks of text.
 
-Whatever declares itself to be page furniture, by its tag, its role or the words of its class, is dropped here.
+Only what a browser does not show as text is dropped here. A box that calls itself page furniture, by its tag, its role
+or its name, is merely marked as such. Reading takes time in proportion to the markup, at any depth of nesting.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
-# Elements that lay out a page, that only break its text into blocks, that have no content, and that are furniture.
-BOXES = set("article aside body center div footer form header main nav section table td".split())
+# Elements that lay out a page, that only break its text into blocks, that have no content, and that show no prose.
+BOXES = set("article aside body center div footer form header main menu nav section table td".split())
 BREAKS = BOXES | set(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu ol p pre "
+    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary th tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+CONTROLS = set("audio button canvas dialog object select svg video".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
-# Words of a class, id or role that mark furniture, and first words that only describe the layout around it.
+# The marks of furniture: these tags, and names of reader comments or of anything else that surrounds an article.
+FURNITURE_TAGS = set("aside footer form header menu nav".split())
+REMARKS, NAMED = "remarks", "named"
+REMARK_WORDS = set("comment comments disqus replies".split())
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar widget".split()
 )
-LAYOUT_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 
-# Deeper elements are read as part of their ancestor, as browsers do.
-MAX_DEPTH = 150
+# A compound name is what its last word says, not counting words for parts and places: `ad-slot` is an advert, and
+# `ad-free` is not. A name with a qualifier, as in `has-sidebar`, describes something else.
+PART_WORDS = set(
+    "area articles author bar block body bottom box button buttons col column container content entry form holder "
+    "icons inner item items left link links list main meta outer panel post posts primary right secondary section "
+    "slot stories text thread title top unit wrap wrapper".split()
+)
+QUALIFIERS = set("category has no tag with without".split())
 
 _TAG = re.compile(
     r"<(?:(script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
@@ -48,13 +58,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A short number that is joined to a class name, as in `col2`, tells parts of a layout apart. `post-12` does not.
 _CLASS_NUMBER = re.compile(r"(?<=[A-Za-z])\d{1,2}(?!\d)")
 
+# Eight digits are already beyond the last code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Box(NamedTuple):
-    """`label` is the tag with the words of its class and id. `parent` is a place in the page's list of boxes."""
+    """`label` is the tag with the words of its names. `parent` is a place in the page's boxes. `mark` may be empty."""
 
     tag: str
     label: str
     parent: int
+    mark: str
 
 
 class Block(NamedTuple):
@@ -72,29 +86,28 @@ class Page(NamedTuple):
     boxes: list[Box]
     blocks: list[Block]
 
-    @property
-    def prose_chars(self) -> int:
-        return sum(len(block.text) for block in self.blocks if not block.is_link)
+
+class _Element(NamedTuple):
+    """An open element, with the depth of the innermost one that breaks the text, and any mark on inline ones since."""
+
+    tag: str
+    box: int
+    break_depth: int
+    is_hidden: bool
+    inline_mark: str
 
 
 def read_page(html: str | None) -> Page:
-    """What holds the only headline and most of the prose, as when one form wraps the page, is not furniture."""
-    parts = _TAG.split((html or "").removeprefix("\ufeff"))
-    page = _Reader(trusts_headline=False).read(parts)
-    if {"h1", "H1"}.isdisjoint(parts[3::5]) or any(block.tag == "h1" and not block.is_link for block in page.blocks):
-        return page
-    trusting = _Reader(trusts_headline=True).read(parts)
-    return trusting if trusting.prose_chars > 2 * page.prose_chars else page
+    return _Reader().read(_TAG.split((html or "").removeprefix("\ufeff")))
 
 
 class _Reader:
-    """`tags` lists the open elements, and `states` has for each its box and whether it lies in furniture."""
+    """`depths` says where in the stack of `open` elements each tag stands."""
 
-    def __init__(self, trusts_headline: bool) -> None:
-        self.trusts_headline = trusts_headline
-        self.page = Page([Box("", "", 0)], [])
-        self.tags, self.states = [""], [(0, False)]
-        self.texts, self.link_chars = [], 0
+    def __init__(self) -> None:
+        self.page = Page([Box("", "", 0, "")], [])
+        self.open, self.depths = [_Element("", 0, 0, False, "")], defaultdict(list)
+        self.texts, self.link_chars, self.marks = [], 0, set()
 
     def read(self, parts: list[str | None]) -> Page:
         self.add_text(parts[0])
@@ -113,68 +126,66 @@ class _Reader:
         return self.page
 
     def add_text(self, text: str) -> None:
-        if not self.states[-1][1]:
-            self.texts.append(unescape(text))
-            if "a" in self.tags:
-                self.link_chars += len(text.strip())
+        if not self.open[-1].is_hidden:
+            self.texts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if n_chars := len(text.strip()):
+                self.marks.add(self.open[-1].inline_mark)
+                self.link_chars += n_chars if self.depths["a"] else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.texts).split()):
-            box, tag = self.states[-1][0], self.tags[self._innermost_break()]
+            box, tag = self.open[-1].box, self.open[self.open[-1].break_depth].tag
+            # An inline element's mark counts only if it covers the whole block.
+            if mark := min(self.marks):
+                box = self.add_box(Box("span", mark, box, mark))
             self.page.blocks.append(Block(box, tag, text, 2 * self.link_chars > len(text)))
-        self.texts, self.link_chars = [], 0
+        self.texts, self.link_chars, self.marks = [], 0, set()
+
+    def add_box(self, box: Box) -> int:
+        self.page.boxes.append(box)
+        return len(self.page.boxes) - 1
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BREAKS:
             ended = IMPLIED_ENDS.get(tag, ())
-            while self.tags[place := self._innermost_break()] == "p" or self.tags[place] in ended:
-                del self.tags[place:], self.states[place:]
-        if len(self.tags) >= MAX_DEPTH:
-            return
-        label, is_marked = _describe(tag, attributes) if attributes else (tag, False)
-        box, in_furniture = self.states[-1]
-        if in_furniture and (tag == "main" or tag == "h1" and self._is_in_content()):
-            in_furniture = self._reconsider()
-        if tag in BOXES:
-            self.page.boxes.append(Box(tag, label, box))
-            box = len(self.page.boxes) - 1
-        self.tags.append(tag)
-        self.states.append((box, in_furniture or tag in FURNITURE or is_marked and tag not in ("html", "body", "main")))
+            while (innermost := self.open[self.open[-1].break_depth].tag) == "p" or innermost in ended:
+                self.close_from(self.open[-1].break_depth)
+        label, mark, hides = _describe(tag, attributes) if attributes else (tag, "", False)
+        _, box, break_depth, is_hidden, inline_mark = self.open[-1]
+        if tag in ("html", "body", "main") or self.depths["pre"] or self.depths["code"]:
+            mark = ""
+        if tag in BREAKS:
+            break_depth, inline_mark = len(self.open), ""
+            if tag in BOXES or mark:
+                box = self.add_box(Box(tag, label, box, tag if tag in FURNITURE_TAGS else mark))
+        else:
+            inline_mark = inline_mark or mark
+        self.depths[tag].append(len(self.open))
+        self.open.append(_Element(tag, box, break_depth, is_hidden or hides or tag in CONTROLS, inline_mark))
 
     def end(self, tag: str) -> None:
-        if tag == self.tags[-1]:
-            del self.tags[-1], self.states[-1]
-        elif tag in self.tags:
-            place = len(self.tags) - 1 - self.tags[::-1].index(tag)
-            if tag in BREAKS or tag in FURNITURE or place > self._innermost_break():
-                del self.tags[place:], self.states[place:]
-
-    def _innermost_break(self) -> int:
-        place = len(self.tags) - 1
-        while place and self.tags[place] not in BREAKS:
-            place -= 1
-        return place
-
-    def _is_in_content(self) -> bool:
-        return "article" in self.tags or "main" in self.tags or (self.trusts_headline and "header" not in self.tags)
-
-    def _reconsider(self) -> bool:
-        """What wraps the main content or its headline is no furniture after all. Says whether this one still is."""
-        if {"aside", "footer", "nav"} & set(self.tags):
-            return True
-        outermost_header = self.tags.index("header") if "header" in self.tags else len(self.tags)
-        self.states = [(box, place >= outermost_header) for place, (box, _) in enumerate(self.states)]
-        return False
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether its attributes hide it or mark it as furniture."""
+        if depths := self.depths[tag]:
+            if tag in BREAKS or tag in CONTROLS or depths[-1] > self.open[-1].break_depth:
+                self.close_from(depths[-1])
+
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
+    """An element's label, the mark that its names give it, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if values.keys().isdisjoint(("class", "id", "role", "style", "hidden", "aria-hidden")):
-        return tag, False
+        return tag, "", False
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    own_names = " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES))
-    words = [word.lower() for word in _NAME_WORD.findall(own_names)]
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    heads = {
+        next((word for word in reversed(words) if len(word) > 1 and word not in PART_WORDS), "")
+        for words in names
+        if QUALIFIERS.isdisjoint(words)
+    }
+    mark = REMARKS if heads & REMARK_WORDS else NAMED if heads & FURNITURE_WORDS else ""
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    label = " ".join([tag, *words, *_CLASS_NUMBER.findall(values.get("class", ""))])
-    return label, bool(is_hidden) or not FURNITURE_WORDS.isdisjoint(words)
+    label = " ".join([tag, *map(" ".join, names), *_CLASS_NUMBER.findall(values.get("class", ""))])
+    return label, mark, bool(is_hidden)

@@ -1,91 +1,142 @@
-"""The main text of web pages, by wrappers that are induced from the pages of each host.
+"""The main text of web pages, by a wrapper that is induced from all pages of each host.
 
-Pages are parsed where they are read (`dom`), so only their compressed text and layout are shuffled, once. A host's
-pages are then taken in cohorts of bounded size, and every cohort induces its own wrapper from all of its pages
-(`wrappers`). A large host is dealt to many tasks.
+1. Pages are parsed where they are read (`dom`), and reduced to outlines: their trees, with hashes in place of texts.
+2. Each host's pivot is the smallest page of its commonest layout. Every distinct page is aligned with it.
+3. What each slot shows is counted by ordinary aggregation, so a host of any size is spread over all tasks, and the
+   result does not depend on how the pages are divided.
+4. Each page meets the figures of its own slots, and gives up its article (`wrappers`). Only here is text shuffled.
 
 Odd rows: null or empty markup gives an empty text, and broken markup is read as far as it goes. A page with no host,
-or alone on its host, is judged by its own structure. Every row is returned, whatever its id, and copies of a page do
-not turn its article into template. Among equally rich slots the first wins. Length and depth have no limit, other
-columns are ignored, and an empty table gives an empty one.
+or alone on its host, is judged by its own structure. Every row is returned, whatever its id. Neither copies of a page
+nor versions with the same headings turn its article into template. Among equally rich slots the first wins. Length and
+depth have no limit, other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import marshal
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from acuity.functions.sql import exprs
 from acuity.llm.arrays import Batches, slices
 from acuity.llm.dom import Block, Box, Page, read_page
-from acuity.llm.wrappers import main_texts
+from acuity.llm.storage import Shelf
+from acuity.llm.tree_matching import Node
+from acuity.llm.wrappers import CONSTANT_PERCENT, Slot, article_text, layout_of, outline_of, slots_of, text_hash
 
-COHORT_PAGES = 64
-COHORT_BYTES = 4 << 20
-COHORTS_PER_SHARD = 2
-
-# Shards grow with the table so that no more than this many hosts are split, which bounds the broadcast of their list.
-MAX_SPLIT_HOSTS = 100_000
-
-_ROWS_PER_BATCH = 256
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]{1,253})"
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_NUMBER, _NUMBERS = pa.int64(), pa.list_(pa.int64())
+_OUTLINES = pa.schema({"host": _NUMBER, "key": _NUMBER, "layout": _NUMBER, "outline": pa.binary()})
+_BOXES = pa.schema(
+    {"key": _NUMBER, "box": pa.int32(), "slot": _NUMBER, "headings": _NUMBER, "text": _NUMBERS, "n_chars": _NUMBERS}
+)
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """From `page_id`, `url` and `html`: the id, the URL, and the article as `text` with one line per block."""
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host.alias("host"))
-    shard_pages = max(COHORTS_PER_SHARD * cohort_pages, pages.count() // MAX_SPLIT_HOSTS + 1)
-    split_hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("n_shards")).where("n_shards > 1")
-    shard = "if(host IS NULL, xxhash64(page_id, html), xxhash64(host, pmod(xxhash64(page_id, url), n_shards)))"
-
-    def extract(batches: Batches) -> Batches:
-        rows = (row for batch in slices(batches, "page") for row in batch.to_pylist())
-        shards = groupby(rows, lambda row: row["shard"])
-        results = (row for _, same in shards for cohort in _cohorts(same, cohort_pages) for row in _extracted(cohort))
-        for some in batched(results, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, _RESULT)
-
-    return (
-        pages.join(F.broadcast(split_hosts), "host", "left")
-        .selectExpr(f"{shard} AS shard", "page_id", "url", "string(html) AS html")
-        .mapInArrow(_parse, "shard long, page_id long, url string, page binary")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "url", "page_id", "page")
-        .mapInArrow(extract, "page_id long, url string, text string")
+    host, html = F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"), F.col("html").cast("binary")
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, html)
+    with Shelf.temporary(pages.sparkSession, "wrappers") as shelf:
+        outlines = pages.select("host", "html").mapInArrow(_outlines, from_arrow_schema(_OUTLINES))
+        outlines = shelf.put("outlines", outlines)
+        # Both sides of each join are read from storage, which lets adaptive execution split a hot host or slot.
+        pivots = shelf.put("pivots", _pivots(outlines))
+        aligned = outlines.join(pivots.hint("merge"), "host").mapInArrow(_aligned, from_arrow_schema(_BOXES))
+        boxes = shelf.put("boxes", aligned.distinct())
+        slots = shelf.put("slots", _slot_figures(boxes, shelf))
+        figures = F.collect_list(F.struct("box", *Slot._fields)).alias("slots")
+        by_page = boxes.select("key", "box", "slot").join(slots.hint("merge"), "slot").groupBy("key").agg(figures)
+        by_page = Shelf.lasting(pages.sparkSession, "slots").put("by_page", by_page)
+    packed = pages.mapInArrow(_packed, "page_id long, url string, key long, page binary")
+    informed = packed.join(by_page.hint("merge"), "key", "left")
+    return informed.mapInArrow(_articles, "page_id long, url string, text string")
+
+
+def _pivots(outlines: DataFrame) -> DataFrame:
+    smallest = "min(struct(length(outline), outline)).outline AS pivot"
+    layouts = outlines.groupBy("host", "layout").agg(*exprs("count(*) AS n_pages", smallest))
+    return layouts.groupBy("host").agg(F.expr("max_by(pivot, (n_pages, layout)) AS pivot"))
+
+
+def _slot_figures(boxes: DataFrame, shelf: Shelf) -> DataFrame:
+    """The fields of `Slot`, for every slot that shows text on several pages."""
+    sums = exprs("count(*) AS n_pages", "sum(aggregate(n_chars, 0L, (total, n) -> total + n)) AS all_chars")
+    slots = shelf.put("totals", boxes.groupBy("slot").agg(*sums).where("n_pages > 1"))
+    sums = exprs("count(*) AS n", "sum(n_chars) AS n_chars", "min(hash(headings)) = max(hash(headings)) AS is_of_one")
+    texts = boxes.selectExpr("slot", "headings", "inline(arrays_zip(text, n_chars))").groupBy("slot", "text").agg(*sums)
+    # A slot's constant texts are each on most of its pages, so they are hardly more than one page's.
+    lists = exprs("collect_list(text) AS constant", "collect_list(text) FILTER (WHERE is_of_one) AS of_one_article")
+    constants = (
+        shelf.put("repeated", texts.where("n > 1"))
+        .join(slots, "slot")
+        .where(f"100 * n >= {CONSTANT_PERCENT} * n_pages")
+        .groupBy("slot")
+        .agg(F.sum("n_chars").alias("constant_chars"), *lists)
     )
+    varying = "(all_chars - nvl(constant_chars, 0)) / n_pages AS varying_chars"
+    return slots.join(constants, "slot", "left").selectExpr("slot", "n_pages", varying, "constant", "of_one_article")
 
 
-def _parse(batches: Batches) -> Batches:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in slices(batches, "html"):
-        pages = map(read_page, batch["html"].to_pylist())
-        packed = [compress(marshal.dumps([[*map(tuple, part)] for part in page])) for page in pages]
-        yield batch.drop_columns("html").append_column("page", pa.array(packed, pa.binary()))
+def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Page]]:
+    """For each row: a number for its host, a key that it shares with its copies there, and the page."""
+    for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+        page = read_page(html and html.decode(errors="replace"))
+        key = text_hash(f"{host} {page}")
+        yield text_hash(host) if host else key, key, page
+
 
+def _plain(*lists: Sequence[tuple]) -> list[list[tuple]]:
+    return [[*map(tuple, records)] for records in lists]
 
-def _cohorts(rows: Iterable[dict], size: int) -> Iterator[list[dict]]:
-    """Consecutive rows, `size` at a time or fewer if they are large. A remainder joins the cohort before it."""
-    full, filling, n_bytes = [], [], 0
-    for row in rows:
-        filling.append(row)
-        n_bytes += zstandard.frame_content_size(row["page"])
-        if len(filling) >= size or n_bytes >= COHORT_BYTES:
-            if full:
-                yield full
-            full, filling, n_bytes = filling, [], 0
-    yield full + filling
 
+def _outlines(batches: Batches) -> Batches:
+    for batch in slices(batches, "html"):
+        rows = []
+        for host, key, page in _parsed(batch):
+            nodes, sizes, headings = outline_of(page)
+            # This version of the format writes equal values as equal bytes, by which the pivot is chosen.
+            rows.append((host, key, layout_of(nodes), marshal.dumps([*_plain(nodes), sizes, headings], 2)))
+        yield pa.record_batch([*map(list, zip(*rows))], schema=_OUTLINES)
+
+
+def _aligned(batches: Batches) -> Batches:
+    """A row for each box with text."""
+    for batch in slices(batches, "outline"):
+        boxes = []
+        for row in batch.to_pylist():
+            (nodes, sizes, headings), (pivot, *_) = marshal.loads(row["outline"]), marshal.loads(row["pivot"])
+            nodes = [*map(Node._make, nodes)]
+            for box, slot in enumerate(slots_of(nodes, [*map(Node._make, pivot)], row["host"])):
+                if sizes[box]:
+                    boxes.append((row["key"], box, slot, headings, nodes[box].texts, sizes[box]))
+        if boxes:
+            yield pa.record_batch([*map(list, zip(*boxes))], schema=_BOXES)
+
+
+def _packed(batches: Batches) -> Batches:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in slices(batches, "html"):
+        keys, pages = zip(*((key, compress(marshal.dumps(_plain(*page)))) for _, key, page in _parsed(batch)))
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "key": keys, "page": pages})
 
-def _extracted(cohort: list[dict]) -> Iterator[dict]:
+
+def _articles(batches: Batches) -> Batches:
     decompress = zstandard.ZstdDecompressor().decompress
-    parts = (marshal.loads(decompress(row["page"])) for row in cohort)
-    texts = main_texts([Page([*map(Box._make, boxes)], [*map(Block._make, blocks)]) for boxes, blocks in parts])
-    for row, text in zip(cohort, texts, strict=True):
-        yield {"page_id": row["page_id"], "url": row["url"], "text": text}
+
+    def extracted(packed: bytes, figures: list[dict] | None) -> str:
+        boxes, blocks = marshal.loads(decompress(packed))
+        slots = {
+            box: Slot(n_pages, varying_chars, {*(constant or ())}, {*(of_one_article or ())})
+            for box, n_pages, varying_chars, constant, of_one_article in map(dict.values, figures or ())
+        }
+        return article_text(Page([*map(Box._make, boxes)], [*map(Block._make, blocks)]), slots)
+
+    for batch in slices(batches, "page"):
+        texts = map(extracted, batch["page"].to_pylist(), batch["slots"].to_pylist())
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -1,245 +1,272 @@
-"""Wrapper induction: learning from several pages of a site which of their parts are template and which are content.
+"""Wrapper induction: aligning the pages of a host, and telling a page's article from what its slots show elsewhere.
 
-Each page's tree is aligned with the wrapper so far by simple tree matching (Yang 1991), and what finds no partner is
-grafted on (Zhai and Liu 2005). A node of the wrapper is a slot. Text that a slot shows on nearly all of its pages is
-template, and the slot with the most varying text holds the article.
+Every page is aligned with one pivot page of its host (`tree_matching`), and boxes that align share a slot. A box
+without a partner gets a slot from its parent's and its own label, so that it too meets its like on other pages. Text
+that a slot shows on nearly all of its pages is template. The article is the run of slots around the one with the most
+varying text. Marks of furniture are weighed only after that, and yield where the varying text is inside them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import compress, takewhile
+from typing import NamedTuple
 
-from acuity.llm.dom import Block, Page
+from xxhash import xxh3_64_intdigest
 
-# Text is template if this share of a slot's pages show it. Among varying text, it also takes a number of pages.
-CONSTANT_SHARE = 0.8
-MIN_PAGES_AMONG_VARYING = 8
+from acuity.llm.dom import NAMED, Block, Page
+from acuity.llm.tree_matching import Node, match_trees
 
-# More siblings of one label than this are the items of a list, and make one node. That bounds the cost of matching.
-MAX_ALIKE = 8
-MAX_LABELS = 32
+# A text is constant if two or more distinct pages show it in one slot, and at least this share of that slot's pages.
+CONSTANT_PERCENT = 80
 
-LANDMARKS = ("main", "article")
+# A box beside the body continues it if it varies by a paragraph's worth of text, or by this share of the body's.
+PARAGRAPH_CHARS = 120
+SEQUEL_SHARE = 1 / 3
 
 # A list of this many links is a menu if it opens or closes the article. Amid the prose it is content.
 MIN_MENU_ITEMS = 3
 
-# A heading over varying text belongs to it, even if every article has the same.
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
+# The marks that pages also put on what wraps their whole article.
+LOOSE_MARKS = ("form", NAMED)
 
-@dataclass(eq=False)
-class Node:
-    """A node of a page, which stands for `boxes`, or a slot of the wrapper, which counts the pages of its `texts`."""
-
-    tag: str
-    label: str
-    children: list[Node] = field(default_factory=list)
-    boxes: list[int] = field(default_factory=list)
-    texts: Counter[str] = field(default_factory=Counter)
-    n_pages: int = 0
-
-    def is_constant(self, text: str) -> bool:
-        return self.texts[text] >= max(2, CONSTANT_SHARE * self.n_pages)
-
-
-def main_texts(pages: list[Page]) -> list[str]:
-    """The article of each page of one site. Copies of a page count as one, since they show nothing varying."""
-    keys = [(tuple(page.boxes), tuple(page.blocks)) for page in pages]
-    distinct = dict(zip(keys, pages, strict=True))
-    wrapper = Wrapper(list(distinct.values()))
-    texts = {key: wrapper.extract(page, slots) for (key, page), slots in zip(distinct.items(), wrapper.slots)}
-    return [texts[key] for key in keys]
-
-
-class Wrapper:
-    """`slots` has for each page the slot of each of its boxes."""
-
-    def __init__(self, pages: list[Page]):
-        self.root = Node("", "")
-        self.slots = [self._absorb(page) for page in pages]
-        self.n_boxes, self.varying_chars, self.constant_chars = Counter(), Counter(), Counter()
-        for page, slots in zip(pages, self.slots):
-            self.n_boxes.update(slots)
-            for block in page.blocks:
-                if not block.is_link:
-                    slot = slots[block.box]
-                    tally = self.constant_chars if slot.is_constant(block.text) else self.varying_chars
-                    tally[slot] += len(block.text)
-
-    def extract(self, page: Page, slots: list[Node]) -> str:
-        """The blocks from the headline to the end of the richest slot, or of its article, that are not template."""
-        weights = self._weights(page, slots)
-        if not any(weights):
-            return ""
-        core = weights.index(max(weights))
-        inside = _descendants(page, _region(page, core, weights))
-        places = [place for place, block in enumerate(page.blocks) if block.box in inside]
-        blocks = page.blocks[self._headline_before(page, slots, places) : places[-1] + 1]
-        is_content = [self._is_content(block, slots[block.box], slots[core]) for block in blocks]
 
-        # A table of data stays whole if any of its cells does.
-        tables = [page.boxes[block.box].parent if page.boxes[block.box].tag == "td" else block.box for block in blocks]
-        whole = {box for box in compress(tables, is_content) if page.boxes[box].tag == "table"}
-        whole -= set(_ancestry(page, core))
-        blocks = [block for block, box, kept in zip(blocks, tables, is_content) if kept or box in whole]
-        start, end = _menu_length(blocks), len(blocks) - _menu_length(reversed(blocks))
-        return "\n".join(block.text for block in blocks[start:end])
-
-    def _absorb(self, page: Page) -> list[Node]:
-        slots = [self.root] * len(page.boxes)
-        tree = _tree(page)
-        partners = dict(match_trees(tree, self.root)[1])
-
-        def merge(node: Node, slot: Node) -> None:
-            slot.n_pages += 1
-            slot.texts.update(node.texts.keys())
-            for box in node.boxes:
-                slots[box] = slot
-            place = 0
-            for child in node.children:
-                if child not in partners:
-                    partners[child] = Node(child.tag, child.label)
-                    slot.children.insert(place, partners[child])
-                place = slot.children.index(partners[child], place) + 1
-                merge(child, partners[child])
-
-        merge(tree, self.root)
-        return slots
-
-    def _weights(self, page: Page, slots: list[Node]) -> list[float]:
-        """How much each box looks like the body of the article: its varying prose, here and across the site.
-
-        Where the page marks its article or main part, nothing else competes. If nothing varies, all prose counts.
-        """
-        prose = [block for block in page.blocks if not block.is_link]
-        mains, articles = ({place for place, box in enumerate(page.boxes) if box.tag == tag} for tag in LANDMARKS)
-        for landmarks in (mains, articles, articles & _headed(page)):
-            within = _descendants(page, *landmarks)
-            prose = [block for block in prose if block.box in within] or prose
-        own = Counter()
-        for block in [block for block in prose if not slots[block.box].is_constant(block.text)] or prose:
-            own[block.box] += len(block.text)
-        weights = [0.0] * len(page.boxes)
-        for box, n_chars in own.items():
-            weights[box] = n_chars + self.varying_chars[slots[box]] * slots[box].n_pages / self.n_boxes[slots[box]]
-        return weights
+class Slot(NamedTuple):
+    """What all pages of a host show in one place: on how many there is text, and its mean length where it varies.
 
-    def _headline_before(self, page: Page, slots: list[Node], places: list[int]) -> int:
-        if not any(page.blocks[place].tag == "h1" for place in places):
-            for place in reversed(range(places[0])):
-                block = page.blocks[place]
-                if block.tag == "h1" and not block.is_link and not slots[block.box].is_constant(block.text):
-                    return place
-        return places[0]
+    `constant` has hashes of texts. Those `of_one_article` occur only under one set of headings, so on versions of it.
+    """
 
-    def _is_content(self, block: Block, slot: Node, core: Node) -> bool:
-        if slot is core and self.constant_chars[slot] > self.varying_chars[slot]:
-            # These pages are versions of one article, so what they have in common is no template.
-            return True
-        if not self.varying_chars[slot]:
-            return block.tag == "h1"
-        is_template = slot.is_constant(block.text) and slot.texts[block.text] >= MIN_PAGES_AMONG_VARYING
-        return block.tag in HEADINGS or not is_template
+    n_pages: int
+    varying_chars: float
+    constant: Collection[int] = ()
+    of_one_article: Collection[int] = ()
 
 
-def match_trees(node: Node, slot: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """The heaviest mapping between two trees that keeps ancestry and order, and its weight.
+class Outline(NamedTuple):
+    """A page without its words: a node for each box, the prose in each of its texts, and a hash of its headings."""
 
-    Nodes match if their tags do. An equal label and a text in common each add weight. A child whose label occurs on
-    both sides is tried only against that label, which keeps the matching of large pages nearly linear.
-    """
-    if node.tag != slot.tag:
-        return 0, []
-    shared = {child.label for child in node.children} & {other.label for other in slot.children}
-    best = [(0, [])] * (len(slot.children) + 1)
-    for child in node.children:
-        previous, best = best, best[:1]
-        for place, other in enumerate(slot.children):
-            is_comparable = child.label == other.label or shared.isdisjoint((child.label, other.label))
-            weight, pairs = match_trees(child, other) if is_comparable else (0, [])
-            choice = best[place] if best[place][0] > previous[place + 1][0] else previous[place + 1]
-            if previous[place][0] + weight > choice[0]:
-                choice = previous[place][0] + weight, previous[place][1] + pairs
-            best.append(choice)
-    own = 1 + 2 * (node.label == slot.label) + 2 * (not slot.texts.keys().isdisjoint(node.texts))
-    return own + best[-1][0], [(node, slot), *best[-1][1]]
-
-
-def _tree(page: Page) -> Node:
-    children, texts = [[] for _ in page.boxes], [[] for _ in page.boxes]
-    for place, box in enumerate(page.boxes[1:], 1):
-        children[box.parent].append(place)
-    for block in page.blocks:
-        texts[block.box].append(block.text)
+    nodes: list[Node]
+    sizes: list[list[int]]
+    headings: int
 
-    def fold(boxes: list[int]) -> Node:
-        below = [child for box in boxes for child in children[box]]
-        labels = [page.boxes[child].label for child in below]
-        if len(set(labels)) > MAX_LABELS:
-            labels = [page.boxes[child].tag for child in below]
-        alike, groups = Counter(labels), {}
-        for child, label in zip(below, labels):
-            groups.setdefault(label if len(boxes) > 1 or alike[label] > MAX_ALIKE else child, []).append(child)
-        tag, label, _ = page.boxes[boxes[0]]
-        return Node(tag, label, [*map(fold, groups.values())], boxes, Counter(t for box in boxes for t in texts[box]))
 
-    return fold([0])
+def text_hash(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _ancestry(page: Page, box: int) -> list[int]:
-    """A box and its ancestors, innermost first."""
-    line = [box]
-    while line[-1]:
-        line.append(page.boxes[line[-1]].parent)
-    return line
+def outline_of(page: Page) -> Outline:
+    """A page without headings is an article of its own, so all of its texts stand in for them."""
+    shown, realms = [Counter() for _ in page.boxes], _realms(page, lambda _, mark: mark not in ("", "header"))
+    for block in page.blocks:
+        shown[block.box][text_hash(block.text)] += 0 if block.is_link else len(block.text)
+    nodes = [Node(f"{box.tag} {box.mark}", box.label, box.parent, [*own]) for box, own in zip(page.boxes, shown)]
+    headings = [block.text for block in page.blocks if block.tag in HEADINGS and not realms[block.box]]
+    return Outline(nodes, [[*own.values()] for own in shown], text_hash(repr(headings or nodes)))
+
+
+def layout_of(nodes: Sequence[Node]) -> int:
+    """A hash of the paths of labels in a tree, which is the same however often its records repeat."""
+    paths = [0]
+    for node in nodes[1:]:
+        paths.append(text_hash(f"{paths[node.parent]} {node.label}"))
+    return text_hash(repr(sorted(set(paths))))
+
+
+def slots_of(nodes: Sequence[Node], pivot: Sequence[Node], host: int) -> list[int]:
+    """The name of each node's slot."""
+    partners, slots, n_unmatched = dict(match_trees(nodes, pivot)[1]), [], Counter()
+    for place, node in enumerate(nodes):
+        if place in partners:
+            slots.append(text_hash(f"{host} {partners[place]}"))
+        else:
+            n_unmatched[node.parent, node.label] += 1
+            slots.append(text_hash(f"{slots[node.parent]} {node.label} {n_unmatched[node.parent, node.label]}"))
+    return slots
+
+
+def article_text(page: Page, slots: Mapping[int, Slot]) -> str:
+    """The article, one line per block. `slots` has, by box, those that show text on other pages too."""
+    return "\n".join(block.text for block in _Reading(page, slots).article())
+
+
+class _Reading:
+    """A box's realm is the innermost furniture around it, or the page itself. The article lies in one realm."""
+
+    def __init__(self, page: Page, slots: Mapping[int, Slot]) -> None:
+        self.page, self.boxes, self.slots = page, page.boxes, slots
+        self.constant = {
+            block for block in page.blocks if block.box in slots and text_hash(block.text) in slots[block.box].constant
+        }
+        self.varying = [block for block in page.blocks if not block.is_link and block not in self.constant]
+        self.weights = self._weigh(self.varying)
+        self.mains, self.articles = (self._tagged(tag) for tag in ("main", "article"))
+        around_main = self._around(self.mains)
+        self.realms = _realms(page, lambda box, mark: mark and box not in around_main)
+        self.realm = self._richest_realm()
+
+    def article(self) -> list[Block]:
+        blocks = self._blocks_of_realm()
+        headed = self._around(block.box for block in blocks if block.tag == "h1" and not block.is_link)
+        prose = [block for block in blocks if not block.is_link]
+        for landmarks in (self.mains, self.articles, self.articles & headed):
+            within = self._within(landmarks)
+            prose = [block for block in prose if block.box in within] or prose
+        if not prose:
+            return []
+        if self.constant.issuperset(prose):
+            # The host's pages differ only around this article.
+            self.constant = set()
+        weights = self._weigh(block for block in prose if block not in self.constant)
+        core = max(weights, key=weights.get)
+        inside = self._region(core, weights, headed)
+        places = [place for place, block in enumerate(blocks) if block.box in inside]
+        return self._without_template(blocks[self._start(blocks, places) : places[-1] + 1], core)
+
+    def _weigh(self, blocks: Iterable[Block]) -> Counter[int]:
+        """For each box, the length of these blocks in it, averaged with its slot's varying text across the host."""
+        weights = Counter()
+        for block in blocks:
+            weights[block.box] += len(block.text)
+        for box in weights.keys() & self.slots.keys():
+            weights[box] = (weights[box] + self.slots[box].varying_chars) / 2
+        return weights
 
+    def _richest_realm(self) -> int:
+        """The page, unless a loosely marked box varies twice as much, and looks no less like an article."""
+        firm = _realms(self.page, lambda _, mark: mark not in ("", *LOOSE_MARKS))
+        totals, heading_ranks = Counter(), Counter()
+        for box, weight in self.weights.items():
+            totals[self.realms[box]] += weight
+        with_body = {self.realms[block.box] for block in self.varying if block.tag not in HEADINGS}
+        for block in self.varying:
+            box = self.boxes[block.box].parent if self.boxes[block.box].tag == "header" else block.box
+            if block.tag in HEADINGS and (realm := self.realms[box]) in with_body:
+                heading_ranks[realm] = max(heading_ranks[realm], len(HEADINGS) - HEADINGS.index(block.tag))
+        landmarked = {self.realms[box] for box in self._within(self.mains | self.articles)}
+        compared = {self.realms[box] for box in self.weights.keys() & self.slots.keys()}
+
+        def looks(realm: int) -> tuple[bool, int, bool]:
+            is_varying_form = self.boxes[realm].tag == "form" and realm in compared
+            return realm in landmarked, heading_ranks[realm], is_varying_form
+
+        rivals = [
+            realm
+            for realm in sorted(with_body)
+            if not firm[realm] and totals[realm] > 2 * totals[0] and any(looks(realm)[1:]) and looks(realm) >= looks(0)
+        ]
+        return max(rivals, key=lambda realm: (looks(realm), totals[realm]), default=0)
+
+    def _blocks_of_realm(self) -> list[Block]:
+        """With the headings of its headers, and its named sections: those with a heading that no other page has."""
+        tags = defaultdict(set)
+        for block in self.varying:
+            tags[block.box].add(block.tag in HEADINGS)
+        sectioned = self._within(self.mains | self.articles | self._tagged("section"))
+
+        def belongs(block: Block) -> bool:
+            realm = self.realms[block.box]
+            _, _, parent, mark = self.boxes[realm]
+            if realm == self.realm or self.realms[parent] != self.realm:
+                return realm == self.realm
+            if mark == "header":
+                varies = block.box in self.slots and block not in self.constant
+                is_inner = self.boxes[parent].tag not in ("", "body")
+                return block.tag in HEADINGS and (realm in sectioned or varies and is_inner)
+            return mark == NAMED and parent in sectioned and realm not in self.slots and len(tags[realm]) == 2
+
+        return list(filter(belongs, self.page.blocks))
+
+    def _region(self, core: int, weights: Counter[int], headed: set[int]) -> set[int]:
+        """The boxes of the whole article. A main element may hold more, so there the least box with a headline counts."""
+        part = None
+        for box in sorted(self._around([core]), reverse=True):
+            if box in self.articles or box in self.mains and part is None:
+                return self._within([box])
+            if box in self.mains:
+                return self._run_around(part, core, weights, headed)
+            part = box if part is None and box in headed else part
+        return self._run_around(core, core, weights, headed)
+
+    def _run_around(self, part: int, core: int, weights: Counter[int], headed: set[int]) -> set[int]:
+        """A part of the article, with the siblings that continue it. What comes before the headline does not."""
+        heaviest, n_weighty = Counter(weights), Counter(weights.keys())
+        for box in reversed(range(1, len(self.boxes))):
+            parent = self.boxes[box].parent
+            heaviest[parent] = max(heaviest[parent], heaviest[box])
+            n_weighty[parent] += n_weighty[box]
+        while part and n_weighty[self.boxes[part].parent] == n_weighty[part] < n_weighty[0]:
+            part = self.boxes[part].parent
+        own, enough = self.boxes[part], SEQUEL_SHARE * weights[core]
+        siblings = [box for box in range(1, len(self.boxes)) if self.boxes[box].parent == own.parent]
+        # Plain divisions are alike only where they serve as paragraphs. Like boxes above a headline are layout rows.
+        is_plain = own.label in ("div", "td") and sum(block.box == part for block in self.page.blocks) != 1
+        is_row = part in headed and self.boxes.index(own) < part
+        sequels = [
+            box
+            for box in siblings
+            if (box > part or part not in headed)
+            and (
+                weights[box] >= PARAGRAPH_CHARS
+                or heaviest[box] >= enough
+                or (weights[box] and self.boxes[box] == own and not is_plain and not is_row)
+            )
+        ]
+        return self._within([part, *sequels]) | ({own.parent} if weights[own.parent] >= enough else set())
+
+    def _start(self, blocks: list[Block], places: list[int]) -> int:
+        """The region's first block or, if it has no headline, the varying one before it."""
+        if not any(blocks[place].tag == "h1" for place in places):
+            for place in reversed(range(places[0])):
+                if blocks[place].tag == "h1" and not blocks[place].is_link and blocks[place] not in self.constant:
+                    return place
+        return places[0]
 
-def _descendants(page: Page, *boxes: int) -> set[int]:
-    found = set(boxes)
-    for place, box in enumerate(page.boxes):
-        if box.parent in found:
-            found.add(place)
-    return found
+    def _without_template(self, blocks: list[Block], core: int) -> list[Block]:
+        # A heading over varying text belongs to it, even if every article has the same.
+        over_text = self._around(self.weights)
 
+        def is_content(block: Block) -> bool:
+            if block not in self.constant or text_hash(block.text) in self.slots[block.box].of_one_article:
+                return True
+            box = self.boxes[block.box].parent if self.boxes[block.box].tag == "header" else block.box
+            return block.tag in HEADINGS and box in over_text
 
-def _headed(page: Page) -> set[int]:
-    """The boxes that have a headline somewhere inside."""
-    headlines = (block for block in page.blocks if block.tag == "h1" and not block.is_link)
-    return {box for block in headlines for box in _ancestry(page, block.box)}
+        # A table of data stays whole if any of its cells does.
+        kept = list(map(is_content, blocks))
+        tables = [self.boxes[block.box].parent if self.boxes[block.box].tag == "td" else block.box for block in blocks]
+        whole = self._tagged("table").intersection(compress(tables, kept)) - self._around([core])
+        blocks = [block for block, box, is_kept in zip(blocks, tables, kept) if is_kept or box in whole]
+        return blocks[_menu_length(blocks) : len(blocks) - _menu_length(reversed(blocks))]
+
+    def _tagged(self, tag: str) -> set[int]:
+        return {place for place, box in enumerate(self.boxes) if box.tag == tag}
+
+    def _within(self, boxes: Iterable[int]) -> set[int]:
+        """The boxes and their descendants."""
+        found = set(boxes)
+        found.update(place for place, box in enumerate(self.boxes) if box.parent in found)
+        return found
+
+    def _around(self, boxes: Iterable[int]) -> set[int]:
+        """The boxes and their ancestors."""
+        found = set(boxes)
+        found.update(self.boxes[place].parent for place in reversed(range(len(self.boxes))) if place in found)
+        return found
+
+
+def _realms(page: Page, is_furniture: Callable[[int, str], bool]) -> list[int]:
+    """For each box, the innermost one around it, itself included, that counts as furniture by its place and mark."""
+    realms = [0]
+    for place, box in enumerate(page.boxes[1:], 1):
+        realms.append(place if is_furniture(place, box.mark) else realms[box.parent])
+    return realms
 
 
 def _menu_length(blocks: Iterable[Block]) -> int:
     """How many of the first blocks are the items of a menu."""
     n_items = len(list(takewhile(lambda block: block.is_link and block.tag == "li", blocks)))
     return n_items if n_items >= MIN_MENU_ITEMS else 0
-
-
-def _region(page: Page, core: int, weights: list[float]) -> int:
-    """The box that holds the whole article.
-
-    An article element does. A main element may hold more, so there it is the least box with both core and headline.
-    """
-    ancestry, headed = _ancestry(page, core), _headed(page)
-    for height, box in enumerate(ancestry):
-        if page.boxes[box].tag == "article":
-            return box
-        if page.boxes[box].tag == "main":
-            inner = [below for below in ancestry[:height] if below in headed]
-            return _with_sequels(page, inner[0], weights, headed) if inner else box
-    return _with_sequels(page, core, weights, headed)
-
-
-def _with_sequels(page: Page, part: int, weights: list[float], headed: set[int]) -> int:
-    """The parent of a part of the article if siblings of the same label continue it, and else the part itself.
-
-    Plain divisions and cells continue it only where they serve as paragraphs. Siblings that begin before the headline
-    are rows of the layout.
-    """
-    alike = [place for place, box in enumerate(page.boxes) if box == page.boxes[part] and place != part]
-    goes_on = any(weights[place] for place in alike) and not (part in headed and alike[0] < part)
-    is_plain = page.boxes[part].label in ("div", "td") and sum(block.box == part for block in page.blocks) != 1
-    return page.boxes[part].parent if goes_on and not is_plain else part

@@ -1,7 +1,10 @@
 """Every page here is made up for the test."""
 
 import html
+import random
 import re
+from collections import defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +14,8 @@ from hypothesis import strategies as st
 from acuity.llm import queries
 from acuity.llm.dom import read_page
 from acuity.llm.html_extraction import extract_main_text
-from acuity.llm.wrappers import Node, main_texts, match_trees
+from acuity.llm.tree_matching import Node, match_trees
+from acuity.llm.wrappers import Slot, article_text, outline_of, slots_of
 from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.support import frame, records
 
@@ -57,7 +61,26 @@ def page(layout, number):
 
 
 def extracted(*markups):
-    return main_texts([read_page(markup) for markup in markups])
+    """The pages of one host, with what each slot shows counted in plain Python."""
+    pages = [*map(read_page, markups)]
+    outlines = {repr(page): outline_of(page) for page in pages}
+    pivot = min((outline.nodes for outline in outlines.values()), key=len, default=None)
+    names, shown = {key: slots_of(outline.nodes, pivot, 0) for key, outline in outlines.items()}, defaultdict(list)
+    for key, (nodes, sizes, headings) in outlines.items():
+        for name, node, n_chars in zip(names[key], nodes, sizes):
+            shown[name] += [(dict(zip(node.texts, n_chars)), headings)] if n_chars else []
+
+    def slot(boxes):
+        under = {text: [headings for texts, headings in boxes if text in texts] for own, _ in boxes for text in own}
+        constant = {text for text in under if len(under[text]) >= max(2, 0.8 * len(boxes))}
+        varying = sum(n for texts, _ in boxes for text, n in texts.items() if text not in constant)
+        return Slot(len(boxes), varying / len(boxes), constant, {text for text in constant if len({*under[text]}) == 1})
+
+    slots = {name: slot(boxes) for name, boxes in shown.items() if len(boxes) > 1}
+    return [
+        article_text(page, {box: slots[name] for box, name in enumerate(names[repr(page)]) if name in slots})
+        for page in pages
+    ]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -82,8 +105,11 @@ def test_a_single_page_cannot_tell_what_a_site_can():
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<div>x</div>" * 5000, "\n".join("x" * 5000)),
         ("<nav>only a menu</nav>", ""),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
+        ("<font>" * 500 + "<nav>no</nav><div class=ad>no</div><p>kept<form>no</form><footer>no</footer>", "kept"),
+        ("<p>kept" + "<div>" * 3000 + "<aside>a sidebar that is longer</aside>", "kept"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_reading_markup(markup, text):
     assert extracted(markup) == [text]
@@ -124,13 +150,72 @@ def test_what_belongs_to_an_article(layout, text):
     assert extracted(*(layout.format(*own) for own in fillings)) == [text.format(*own) for own in fillings]
 
 
-def test_tree_matching_keeps_order_and_ancestry():
-    def tree(tag, *children):
-        return Node(tag, tag, list(children))
+@pytest.mark.parametrize("n_pages", [1, 2, 7, 8, 64])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>{0}</h1><section id=related-work>{1}</section><section id=social-impact>{2}</section></article>",
+        '<article><h1>{0}</h1><div class="article-body ad-free"><p>{1}<p>{2}</div></article>',
+        '<div class="entry share-enabled"><h2>{0}</h2><p>{1}<p>{2}</div>',
+        "<form><nav>{1}</nav><h2>{0}</h2><p>{1}<p>{2}</form>",
+        "<article><p>{0}<section><header><h2>{1}</h2></header>{2}</section></article>",
+        '<article><h1>{0}</h1><pre><span class="hljs-comment">{1}</span></pre>{2}</article>',
+        "<h1>{0}</h1><div class=lead>{1}</div><div class=ad>{1}</div><div class=rest>{2}</div>",
+        '<div class="post sponsored"><h2>{0}</h2><p>{1}<p>{2}</div><div id=comments><h2>{0}</h2>{2} {2}</div>',
+    ],
+    ids=["sections", "ad-free", "share-enabled", "form", "header", "code", "halves", "sponsored"],
+)
+def test_no_part_of_an_article_is_lost_on_a_host_of_any_size(layout, n_pages):
+    fillings = [(prose(n, 5), prose(f"a{n}", 30), prose(f"b{n}", 200)) for n in range(n_pages)]
+    assert extracted(*(layout.format(*own) for own in fillings)) == [*map("\n".join, fillings)]
+
+
+@pytest.mark.parametrize("n_pages", [2, 7, 8, 64])
+@pytest.mark.parametrize("n_notices", [7, 8, 100])
+def test_constant_text_goes_on_a_host_of_any_size_however_much_there_is(n_pages, n_notices):
+    notices = "".join(f"<div>Notice {n}</div>" for n in range(n_notices))
+    layout = f"<article><h1>{{}}</h1>{notices}<div><p>Subscribe<p>{{}}<p>{ABOUT}</div></article>"
+    fillings = [(prose(n, 5), prose(f"a{n}", 12)) for n in range(n_pages)]
+    assert extracted(*(layout.format(*own) for own in fillings)) == [*map("\n".join, fillings)]
+
+
+def test_a_section_named_like_furniture_stays_unless_the_site_has_it_too():
+    layout = "<article><h1>{0}</h1><p>{0}<section id={1}><h2>On {0}</h2><p>More {0}</section></article>"
+    one, plain, alike = (layout.format(*own) for own in (("a", "advertising"), ("b", "history"), ("c", "advertising")))
+    assert (extracted(one, plain)[0], extracted(one, alike)[0]) == ("a\na\nOn a\nMore a", "a\na")
+
+
+def test_tree_matching_equals_a_search_of_all_mappings():
+    rng = random.Random(0)
+
+    def tree():
+        nodes = (Node(rng.choice("aab"), rng.choice("xy"), rng.randrange(n), [rng.randrange(5)]) for n in range(1, 11))
+        return [Node("", "", 0, []), *nodes]
+
+    def own(i, j):
+        return 1 + 2 * (one[i].label == other[j].label) + 2 * bool({*one[i].texts} & {*other[j].texts})
+
+    def best(i, j):
+        left, right = ([n for n in range(1, 11) if side[n].parent == node] for side, node in ((one, i), (other, j)))
+        choices = ((a, b) for n in range(len(left) + 1) for a in combinations(left, n) for b in combinations(right, n))
+        return (own(i, j) + max(sum(map(best, a, b)) for a, b in choices)) * (one[i].kind == other[j].kind)
+
+    for _ in range(300):
+        one, other = tree(), tree()
+        weight, pairs = match_trees(one, other)
+        assert weight == best(0, 0) == sum(own(*pair) for pair in pairs)
+        assert all((one[i].parent, other[j].parent) in pairs for i, j in pairs)
+
+
+def test_long_lists_are_aligned_on_their_equal_texts():
+    one, other = ([Node("div", "div", 0, [text]) for text in texts] for texts in (range(3000), range(-500, 2000)))
+    assert {*match_trees(one, other)[1]} >= {(text, text + 500) for text in range(1, 2000)}
+
 
-    first = tree("r", tree("a", tree("x"), tree("y")), tree("b"), tree("c", tree("z")))
-    second = tree("r", tree("b"), tree("a", tree("x"), tree("y")), tree("c"), tree("z"))
-    assert [node.tag for node, _ in match_trees(first, second)[1]] == list("raxyc")
+def test_every_layout_is_extracted_from_pages_that_are_scattered_over_tasks(spark):
+    cases = [(0, f"http://{layout}.example/{n}", *page(layout, n)) for layout in LAYOUTS for n in range(8)]
+    rows = by_id(extract_main_text(frame(spark, PAGES, [case[:3] for case in cases]).repartition(7)), "url")
+    assert {url: row["text"] for url, row in rows.items()} == {url: text for _, url, _, text in cases}
 
 
 def test_a_hot_host_odd_rows_and_an_empty_table(spark):
@@ -140,7 +225,7 @@ def test_a_hot_host_odd_rows_and_an_empty_table(spark):
     cases += [(302, "http://big.example", f"<p>{prose(0, 300_000)}", prose(0, 300_000))]
     cases += [(303, "http://x.example", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases]).repartition(3))
-    rows = records(extract_main_text(pages, cohort_pages=16))
+    rows = records(extract_main_text(pages))
     assert sorted(repr(tuple(row.values())) for row in rows) == sorted(repr((*case[:2], case[3])) for case in cases)
     assert not records(extract_main_text(frame(spark, PAGES, [])))
 
