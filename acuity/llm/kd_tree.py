@@ -40,7 +40,7 @@ class KdTree:
 
     def gaps(self, point: np.ndarray) -> np.ndarray:
         """The squared distance from a point to each leaf."""
-        return _squared_norms(np.clip(point, self.low, self.high) - point)
+        return gaps_to_boxes(point, self.low, self.high)
 
 
 class PointIndex:
@@ -80,5 +80,10 @@ class PointIndex:
                 waiting, distances, n_rows = waiting[n:], distances[n:], n_rows + GROWTH * n
 
 
+def gaps_to_boxes(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from a point to each box between a row of `low` and one of `high`."""
+    return _squared_norms(np.clip(point, low, high) - point)
+
+
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)

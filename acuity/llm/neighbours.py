@@ -1,135 +1,172 @@
 """Approximate search for the largest inner products, by stable projections (SRS, Sun et al. 2014).
 
-Vectors get one more coordinate that puts them all on a sphere, where the largest inner product is the least distance,
-and are projected to a few Gaussian coordinates. A squared distance is then multiplied by a chi-square variable. A
+Directions are projected to a few Gaussian coordinates, which multiplies a squared distance by a chi-square variable.
+A row can beat a query's worst result so far only if its direction is near enough, by how much depends on its norm. A
 search takes projected neighbours from a kd-tree in ascending order and verifies them on the original vectors. It stops
-when a vector that beats the worst result so far would, with probability `confidence`, have come up already. Each true
-neighbour is thus found with at least that probability.
+when any row that could still win would, with probability `confidence`, have come up already. Each true neighbour is
+thus found with at least that probability.
 
-The top of the tree is fitted on a sample of at most 262,144 projections, and its leaves are the cells by which all rows
-are stored. A query searches its own cell, and then only the cells that its stopping radius reaches. Tasks build the
-rest of the tree for a bounded shard of a cell and serve a bounded block of queries. The more structure the vectors
-have, the less is searched; on structureless ones about half of all rows are verified.
+Rows are stored by cell: a narrow range of norms (Yan et al. 2018), and a node of a tree that is fitted on a sample of
+at most 262,144 projections. Each cell has its own bounds on the norm, so a long vector widens the search of no other
+cell, and cells of short vectors are skipped. A query first searches the cells of its own direction, and then those that
+its stopping radius reaches. Each of these two steps shuffles a row once. A task builds the rest of the tree for a
+bounded shard of a cell, and streams the queries past it. On structureless vectors about half of all rows are verified.
 
 Odd rows: a row takes no part if its id or vector is null, or the vector is zero or holds a null or non-finite value.
-Shorter vectors count as padded with zeros. Rows that share an id are one, with the least of their vectors. Equal
-scores rank by id. Other columns are ignored, and an empty table gives an empty one.
+Shorter vectors count as padded with zeros. Entries beyond the median length count in scores but are not projected, so
+one very long vector pads no other. Rows that share an id are one, with the least of their vectors. Equal scores rank by
+id. Other columns are ignored, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acuity.llm.arrays import Batches, matrix_from_binary, matrix_to_binary, numpy_columns, slices
-from acuity.llm.kd_tree import KdTree, PointIndex
+from acuity.functions.sql import exprs
+from acuity.llm.arrays import (
+    Batches,
+    bounds_of,
+    from_lists,
+    matrix_from_binary,
+    matrix_to_binary,
+    mix,
+    numpy_columns,
+    runs,
+    slices,
+)
+from acuity.llm.kd_tree import KdTree, PointIndex, gaps_to_boxes
 from acuity.llm.storage import Shelf
-from acuity.operators.frames import parallelism, settle
+from acuity.operators.frames import parallelism
 from acuity.operators.ordering import first_rows
 
 PROJECTIONS = 16
 CONFIDENCE = 0.95
 
 CELL_ROWS = 8192
-MIN_DEPTH, MAX_DEPTH = 2, 12
+MIN_CELLS = 4
+MAX_DEPTH = 12
 SAMPLES_PER_CELL = 64
-QUERIES_PER_BLOCK = 1024
+
+# Squares of norms are finite doubles, so there are at most 4,200 ranges. A query starts in the most populous ones.
+RANGES_PER_DOUBLING = 4
+HOME_RANGES = 16
 
 _ROUNDING = 1e-5
-_TILE = ["cell", "shard", "block"]
-_VISIT = "cell long, query_id long, embedding array<double>, floor double"
+_VISIT = "shard int, vec_id long, embedding array<double>, norm double, floor double"
 _FOUND = "query_id long, vec_id array<long>, score array<double>"
 
 
-@dataclass(frozen=True)
-class Projection:
-    """`matrix` has a row for each coordinate and one for the added one. `radius` is the largest norm in the index."""
+class Vectors(NamedTuple):
+    """`heads` is a matrix of the index's width, and `tails` has the rest of each longer vector."""
 
-    matrix: np.ndarray
-    radius: float
+    heads: np.ndarray
+    tails: dict[int, np.ndarray]
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, width: int) -> Vectors:
+        entries, bounds = from_lists(rows["embedding"])
+        entries, sizes = entries.to_numpy().astype(float, copy=False), np.diff(bounds)
+        heads = np.zeros((len(rows), width))
+        heads[np.arange(width) < sizes[:, None]] = entries[runs(bounds[:-1], np.minimum(sizes, width))]
+        tails = {row: entries[bounds[row] + width : bounds[row + 1]] for row in np.flatnonzero(sizes > width)}
+        return cls(heads, tails, rows["norm"].to_numpy())
 
-    def vectors(self, column: pa.Array) -> np.ndarray:
-        """A list column as a matrix of the index's width."""
-        sizes, width = pc.list_value_length(column).to_numpy(), len(self.matrix) - 1
-        vectors = np.zeros((len(column), max(width, sizes.max(initial=0))))
-        vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = pc.list_flatten(column).to_numpy()
-        return vectors[:, :width]
+    def projected(self, matrix: np.ndarray) -> np.ndarray:
+        """Leaving out the tails brings directions no further apart, so it loses no neighbour."""
+        # A matrix product's rounding depends on the batch, but both steps of a search must agree on a query's cells.
+        return np.einsum("ij,jk->ik", self.heads / self.norms[:, None], matrix)
 
-    def of_rows(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.radius
-        return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))]) @ self.matrix
 
-    def of_queries(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The projected queries, and the highest score that each could reach."""
-        norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
-        return (vectors / norms[:, None]) @ self.matrix[:-1], norms * self.radius
+class Cells(NamedTuple):
+    """For each cell that has rows: its box of projections, its least and greatest norm, and its run of shards."""
 
+    low: np.ndarray
+    high: np.ndarray
+    norms: np.ndarray
+    is_home: np.ndarray
+    shard_bounds: np.ndarray
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """`rows` has every usable `vec_id` and `embedding` with its `cell`, a leaf of `cells`."""
+    """`rows` has every usable `vec_id`, `embedding` and `norm`, with its `shard`. `matrix` projects directions."""
 
     rows: DataFrame
-    projection: Projection
-    cells: KdTree
-    shard_rows: int
+    matrix: np.ndarray
+    cells: Cells
 
 
 def build_index(vectors: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0) -> VectorIndex:
     """Index rows of `vec_id` and `embedding`."""
-    shelf = Shelf.lasting(vectors.sparkSession, "vector-index")
-    with Shelf.temporary(vectors.sparkSession, "vectors") as temporary:
-        rows, figures = temporary.put_measured(
-            "usable", _usable(vectors), n="count(*)", width="nvl(max(size(embedding)), 1)", radius="nvl(max(norm), 1D)"
-        )
-        matrix = np.random.default_rng(seed).standard_normal((figures["width"] + 1, PROJECTIONS))
-        projection = Projection(matrix, figures["radius"])
-
-        @F.arrow_udf("binary")
-        def projected(column: pa.Array) -> pa.Array:
-            return matrix_to_binary(projection.of_rows(projection.vectors(column)))
-
-        depth = min(max((figures["n"] // cell_rows).bit_length(), MIN_DEPTH), MAX_DEPTH)
-        n_samples, draw = SAMPLES_PER_CELL << depth, F.xxhash64("vec_id") / 2.0**64 + 0.5
-        shortlist = rows.where(draw * figures["n"] <= 2 * n_samples).select(draw.alias("draw"), projected("embedding"))
-        sample = shortlist.orderBy("draw").limit(n_samples).toArrow()[1].combine_chunks()
-        cells = KdTree(matrix_from_binary(sample, float) if len(sample) else np.zeros((0, PROJECTIONS)), depth)
-
-        @F.arrow_udf("long")
-        def cell_of(column: pa.Array) -> pa.Array:
-            return pa.array(cells.leaves_of(projection.of_rows(projection.vectors(column))))
-
-        stored = shelf.put("rows", rows.select(cell_of("embedding").alias("cell"), "vec_id", "embedding"))
-    return VectorIndex(stored, projection, cells, shard_rows=3 * min(cell_rows, figures["n"] >> depth) // 2 + 1)
+    with Shelf.temporary(vectors.sparkSession, "vectors") as shelf:
+        ranged = _usable(vectors).selectExpr("*", f"bigint(round({RANGES_PER_DOUBLING} * log2(norm))) AS range")
+        median_width = "nvl(percentile_approx(size(embedding), 0.5), 1)"
+        rows, figures = shelf.put_measured("usable", ranged, n="count(*)", width=median_width)
+        matrix = np.random.default_rng(seed).standard_normal((figures["width"], PROJECTIONS))
+        shard_rows = max(1, min(cell_rows, figures["n"] // MIN_CELLS))
+
+        # Each range goes as deep into the tree as its size calls for. Cells grow with the table, and are then sharded.
+        ranges, sizes = numpy_columns(rows.groupBy("range").count().toArrow().sort_by("range"), "range", "count")
+        depths = np.ceil(np.log2(sizes / max(shard_rows, figures["n"] >> MAX_DEPTH))).clip(0, MAX_DEPTH).astype(int)
+        tree = _fit_tree(rows, figures["n"], matrix, int(depths.max(initial=0)))
+        n_leaves, spans = len(tree.low), len(tree.low) >> depths
+
+        def place(batches: Batches) -> Batches:
+            """A cell is named by its range and its first leaf."""
+            for batch in slices(batches, "embedding"):
+                own = np.searchsorted(ranges, batch["range"])
+                leaves = tree.leaves_of(Vectors.of(batch, len(matrix)).projected(matrix))
+                yield batch.append_column("cell", pa.array(own * n_leaves + leaves - leaves % spans[own]))
+
+        placed = rows.mapInArrow(place, rows.selectExpr("*", "range AS cell").schema)
+        stored = Shelf.lasting(vectors.sparkSession, "vector-index").put("rows", placed)
+
+    # At most one cell per range, and twice two to the power of MAX_DEPTH more.
+    summary = stored.groupBy("cell").agg(*exprs("count(*) AS n", "min(norm) AS least", "max(norm) AS most"))
+    names, counts, *norms = numpy_columns(summary.toArrow().sort_by("cell"), "cell", "n", "least", "most")
+    own, first = np.divmod(names, n_leaves)
+    shard_bounds = bounds_of(-(-2 * counts // (3 * shard_rows)))
+    is_home = np.isin(own, np.argsort(-sizes, kind="stable")[:HOME_RANGES])
+    cells = Cells(tree.low[first], tree.high[first + spans[own] - 1], np.array(norms), is_home, shard_bounds)
+
+    @F.arrow_udf("int")
+    def shard_of(cell_names: pa.Array, ids: pa.Array) -> pa.Array:
+        cell, luck = np.searchsorted(names, cell_names), mix(ids.to_numpy().view(np.uint64)).view(np.int64)
+        return pa.array(shard_bounds[cell] + luck % np.diff(shard_bounds)[cell], pa.int32())
+
+    sharded = stored.select(shard_of("cell", "vec_id").alias("shard"), "vec_id", "embedding", "norm")
+    return VectorIndex(sharded, matrix, cells)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
     """For each `vec_id` and `embedding`: its best `k` other rows, as `query_id`, `rank`, `vec_id` and `score`.
 
-    At a `confidence` of 1 the search never stops early, and is exact.
+    At a `confidence` of 1 the search passes over only what the norms rule out, and is exact.
     """
     if k < 1 or not 0 < confidence <= 1:
         raise ValueError("k must be positive, and confidence above 0 and at most 1")
-    searcher = _Searcher(index.projection, index.cells, k, chi_square_quantile(confidence, PROJECTIONS))
+    searcher = Searcher(index.matrix, index.cells, k, chi_square_quantile(confidence, PROJECTIONS))
     shelf = Shelf.lasting(queries.sparkSession, "vector-search")
 
-    asked = _usable(queries).selectExpr("vec_id AS query_id", "CAST(embedding AS array<double>) AS embedding")
-    at_home = shelf.put("home_visits", asked.mapInArrow(searcher.home_visits, _VISIT))
+    asked = shelf.put("queries", _usable(queries).withColumn("embedding", F.col("embedding").cast("array<double>")))
+    at_home = asked.withColumn("floor", F.lit(-math.inf)).mapInArrow(searcher.home_visits, _VISIT)
     found_at_home = shelf.put("found_at_home", _best(_visit(index, at_home, searcher), k))
-    floors = found_at_home.where(F.col("rank") == k).select("query_id", "score")
-    bounded = at_home.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor"))
-    away = shelf.put("other_visits", bounded.mapInArrow(searcher.other_visits, _VISIT))
+    floors = found_at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    away = asked.join(floors, "vec_id", "left").fillna(-math.inf, "floor").mapInArrow(searcher.other_visits, _VISIT)
     return _best(found_at_home.drop("rank").unionByName(_visit(index, away, searcher)), k)
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float | None:
-    """The share of the queries' true neighbours that a search finds, against one that verifies every row."""
+    """The share of the queries' true neighbours that a search finds, against an exact one."""
     found = search(index, queries, k, confidence).selectExpr("query_id", "vec_id", "true AS found")
     compared = search(index, queries, k, confidence=1).join(found, ["query_id", "vec_id"], "left")
     return compared.selectExpr("try_divide(count(found), count(*))").first()[0]
@@ -147,99 +184,134 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-@dataclass(frozen=True)
-class _Searcher:
-    """A visit takes a query to a cell. Its `floor` is the k-th best score that the query has found elsewhere."""
+@dataclass(frozen=True, eq=False)
+class Searcher:
+    """A visit takes a query to a shard. Its `floor` is the k-th best score that the query has found elsewhere."""
 
-    projection: Projection
-    cells: KdTree
+    matrix: np.ndarray
+    cells: Cells
     k: int
     quantile: float
 
-    def stopping_radius(self, floor: float, ceiling: float) -> float:
-        """The squared projected distance beyond which the chi-square test holds."""
-        return self.quantile * (2 - 2 * floor / ceiling + _ROUNDING)
+    def stopping_radius(self, floor: float, norms: np.ndarray) -> np.ndarray:
+        """The squared projected distance beyond which the chi-square test holds, for a query of length 1.
+
+        `norms` are the least and the greatest of the rows in question. It is negative if none can reach the floor.
+        """
+        return self.quantile * (2 - 2 * floor / norms[int(floor > 0)] + _ROUNDING)
 
     def home_visits(self, batches: Batches) -> Batches:
-        for batch in slices(batches, "embedding"):
-            points, _ = self.projection.of_queries(self.projection.vectors(batch["embedding"]))
-            floors = pa.array(np.full(len(batch), -np.inf))
-            yield batch.add_column(0, "cell", pa.array(self.cells.leaves_of(points))).append_column("floor", floors)
+        return self._visits(batches, at_home=True)
 
     def other_visits(self, batches: Batches) -> Batches:
-        for batch in slices(batches, "embedding", (4 << 20) // len(self.cells.low)):
-            points, ceilings = self.projection.of_queries(self.projection.vectors(batch["embedding"]))
-            homes, floors = numpy_columns(batch, "cell", "floor")
-            reached = np.array([*map(self.cells.gaps, points)]) <= self.stopping_radius(floors, ceilings)[:, None]
-            reached[np.arange(len(batch)), homes] = False
-            queries, cells = np.nonzero(reached)
-            yield batch.select(["query_id", "embedding", "floor"]).take(queries).add_column(0, "cell", pa.array(cells))
-
-    def search_tile(self, rows: pa.Table, visits: pa.Table) -> pa.Table:
-        shard = _Shard(rows.sort_by("vec_id"), self)
-        queries = self.projection.vectors(visits["embedding"])
-        asked = zip(*numpy_columns(visits, "query_id", "floor"), queries, *self.projection.of_queries(queries))
-        found = [shard.search(*query) for query in asked]
-        best_ids = pa.array([best_ids for best_ids, _ in found], pa.list_(pa.int64()))
-        scores = pa.array([scores for _, scores in found], pa.list_(pa.float64()))
-        return pa.table({"query_id": visits["query_id"], "vec_id": best_ids, "score": scores})
+        return self._visits(batches, at_home=False)
+
+    def search_shards(self, batches: Batches) -> Batches:
+        """Each shard's rows come first, and have no floor. Its visits follow, and are never held together."""
+        for (_, is_visit), pieces in groupby(_by_shard_and_role(batches), _shard_and_role):
+            if not is_visit:
+                shard = _Shard(pa.concat_batches(list(pieces)), self)
+            else:
+                yield from map(shard.answer, slices(pieces, "embedding"))
+
+    def _visits(self, batches: Batches, at_home: bool) -> Batches:
+        low, high, norms, is_home, shard_bounds = self.cells
+        for batch in slices(batches, "embedding", (4 << 20) // (shard_bounds[-1] + 1) + 1):
+            queries, visited = Vectors.of(batch, len(self.matrix)), []
+            for point, floor in zip(queries.projected(self.matrix), batch["floor"].to_numpy() / queries.norms):
+                gaps = gaps_to_boxes(point, low, high)
+                homes = is_home & (gaps == 0)
+                cells = np.flatnonzero(homes if at_home else ~homes & (gaps <= self.stopping_radius(floor, norms)))
+                visited.append(runs(shard_bounds[cells], shard_bounds[cells + 1] - shard_bounds[cells]))
+            visits = batch.take(np.repeat(np.arange(len(batch)), [*map(len, visited)]))
+            yield visits.add_column(0, "shard", pa.array(np.concatenate(visited), pa.int32()))
 
 
 class _Shard:
     """Some rows of one cell, with the kd-tree of their projections."""
 
-    def __init__(self, rows: pa.Table, searcher: _Searcher):
-        self.searcher, projection = searcher, searcher.projection
-        self.ids, self.vectors = rows["vec_id"].to_numpy(), projection.vectors(rows["embedding"])
-        self.index = PointIndex(projection.of_rows(self.vectors))
+    def __init__(self, rows: pa.RecordBatch, searcher: Searcher):
+        self.searcher, self.ids = searcher, rows["vec_id"].to_numpy()
+        self.vectors = Vectors.of(rows, len(searcher.matrix))
+        self.norms = np.array([self.vectors.norms.min(), self.vectors.norms.max()])
+        self.index = PointIndex(self.vectors.projected(searcher.matrix))
         # Single precision is enough to turn down all rows but those within this much of the floor, or above it.
-        self.rough = (self.vectors / projection.radius).astype(np.float32)
-        self.rough_error = (self.vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
-
-    def search(
-        self, query_id: int, floor: float, query: np.ndarray, point: np.ndarray, ceiling: float
+        self.rough = (self.vectors.heads / self.norms[1]).astype(np.float32)
+        self.rough_error = (len(searcher.matrix) + 2) * float(np.finfo(np.float32).eps)
+
+    def answer(self, visits: pa.RecordBatch) -> pa.RecordBatch:
+        queries = Vectors.of(visits, len(self.searcher.matrix))
+        tails = (queries.tails.get(row) if self.vectors.tails else None for row in range(len(visits)))
+        points = queries.projected(self.searcher.matrix)
+        found = map(self._search, *numpy_columns(visits, "vec_id", "floor", "norm"), queries.heads, tails, points)
+        best_ids, scores = zip(*found)
+        columns = visits["vec_id"], pa.array(best_ids, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float64()))
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    def _search(
+        self, query_id: int, floor: float, norm: float, head: np.ndarray, tail: np.ndarray | None, point: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Verify projected neighbours until the stopping test holds, and return the best ids and their scores."""
-        k, direction = self.searcher.k, (query * self.searcher.projection.radius / ceiling).astype(np.float32)
+        k, direction = self.searcher.k, (head / norm).astype(np.float32)
+        slack = self.rough_error + (0 if tail is None else np.linalg.norm(tail) / norm)
         best_ids, best_scores = self.ids[:0], np.zeros(0)
-        for rows in self.index.nearest_first(point, lambda: self.searcher.stopping_radius(floor, ceiling)):
-            rows = rows[self.rough.take(rows, axis=0) @ direction >= floor / ceiling - self.rough_error]
+        for rows in self.index.nearest_first(point, lambda: self.searcher.stopping_radius(floor / norm, self.norms)):
+            rows = rows[self.rough.take(rows, axis=0) @ direction >= floor / norm / self.norms[1] - slack]
             if len(rows := rows[self.ids[rows] != query_id]):
                 ids = np.concatenate([best_ids, self.ids[rows]])
-                scores = np.concatenate([best_scores, (self.vectors[rows] * query).sum(axis=1)])
+                scores = np.concatenate([best_scores, self._scores(rows, head, tail)])
                 order = np.lexsort((ids, -scores))[:k]
                 best_ids, best_scores = ids[order], scores[order]
                 floor = max(floor, best_scores[-1]) if len(order) == k else floor
         return best_ids, best_scores
 
+    def _scores(self, rows: np.ndarray, head: np.ndarray, tail: np.ndarray | None) -> np.ndarray:
+        scores = (self.vectors.heads[rows] * head).sum(axis=1)
+        if tail is not None:
+            tails = (self.vectors.tails.get(row, tail[:0])[: len(tail)] for row in rows)
+            scores += [own @ tail[: len(own)] for own in tails]
+        return scores
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * double(x)))"
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"{norm} AS norm")
+    # As a generator, so that Spark does not compute the norm again for each condition on it.
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"explode(array({norm})) AS norm")
     # A null component makes the norm null, and Spark ranks NaN above infinity.
     rows = rows.where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')")
     return rows.groupBy("vec_id").agg(F.expr("min(struct(embedding, norm)) AS least")).select("vec_id", "least.*")
 
 
-def _visit(index: VectorIndex, visits: DataFrame, searcher: _Searcher) -> DataFrame:
-    """Search every shard of each cell with every block of the queries that visit it."""
-    shards = index.rows.groupBy("cell").agg(F.ceil(F.count("*") / index.shard_rows).alias("n_shard"))
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_block"))
-    # One row per cell, so at most two to the power of MAX_DEPTH.
-    layout = F.broadcast(settle(shards.join(blocks, "cell")))
+def _fit_tree(rows: DataFrame, n_rows: int, matrix: np.ndarray, depth: int) -> KdTree:
+    @F.arrow_udf("binary")
+    def projected(vectors: pa.Array) -> pa.Array:
+        return matrix_to_binary(Vectors.of(pa.RecordBatch.from_struct_array(vectors), len(matrix)).projected(matrix))
+
+    n_samples, draw = SAMPLES_PER_CELL << depth, F.xxhash64("vec_id") / 2.0**64 + 0.5
+    shortlist = rows.where(draw * n_rows <= 2 * n_samples)
+    points = shortlist.select(draw.alias("draw"), projected(F.struct("embedding", "norm")))
+    sample = points.orderBy("draw").limit(n_samples).toArrow()[1].combine_chunks()
+    return KdTree(matrix_from_binary(sample, float) if len(sample) else np.zeros((0, PROJECTIONS)), depth)
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        place, facing = f"pmod(xxhash64(1, {key}), n_{own})", f"explode(sequence(0L, n_{other} - 1))"
-        placed = rows.join(layout, "cell").selectExpr(*rows.columns, f"{place} AS {own}", f"{facing} AS {other}")
-        # Searching is costly for its bytes, so the number of tasks is not left to adaptive execution.
-        return placed.repartition(parallelism(rows.sparkSession), *_TILE)
 
-    rows, queries = tiled(index.rows, "vec_id", "shard", "block"), tiled(visits, "query_id", "block", "shard")
-    tiles = rows.groupBy(_TILE).cogroup(queries.groupBy(_TILE))
-    found = tiles.applyInArrow(lambda rows, visits: searcher.search_tile(rows, visits), _FOUND)
+def _visit(index: VectorIndex, visits: DataFrame, searcher: Searcher) -> DataFrame:
+    # Searching is costly for its bytes, so the number of tasks is not left to adaptive execution.
+    n_tasks = int(np.clip(index.cells.shard_bounds[-1], 1, parallelism(visits.sparkSession)))
+    dealt = index.rows.unionByName(visits, allowMissingColumns=True).repartitionById(n_tasks, "shard")
+    found = dealt.sortWithinPartitions("shard", "floor", "vec_id").mapInArrow(searcher.search_shards, _FOUND)
     return found.selectExpr("query_id", "inline(arrays_zip(vec_id, score))")
 
 
+def _by_shard_and_role(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["shard"]) | np.diff(batch["floor"].is_valid())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]))
+
+
+def _shard_and_role(piece: pa.RecordBatch) -> tuple[int, bool]:
+    return piece["shard"][0].as_py(), piece["floor"][0].is_valid
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     ranked = first_rows(found, ["-score", "vec_id"], k, by=["query_id"])
     return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")

@@ -7,7 +7,7 @@ import pytest
 
 from acuity.llm import queries
 from acuity.llm.kd_tree import PointIndex
-from acuity.llm.neighbours import build_index, chi_square_quantile, measure_recall, search
+from acuity.llm.neighbours import Searcher, build_index, chi_square_quantile, measure_recall, search
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, records
 
@@ -59,13 +59,34 @@ def test_recall_with_unequal_norms_and_a_vector_that_fills_a_third_of_the_table(
     assert [other for other, _ in found[0]] == list(range(3, 33, 3))
 
 
+def test_one_long_and_one_wide_vector_hardly_widen_the_search(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.standard_normal((100, 32)).repeat(40, axis=0) + 0.1 * rng.standard_normal((4000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    vectors[1] *= 10
+    wide = [(4001, [0.0] * 499_999 + [1.0])]
+    rows = frame(spark, VECTORS, [*enumerate(vectors.tolist()), *wide])
+    index = build_index(rows, cell_rows=250)
+    found = ranked(search(index, rows.where("vec_id % 100 = 0"), k=10))
+    assert len(index.matrix) == 32 and recall(found, range(4000), vectors, 10) >= 0.9
+
+    shards = dict(index.rows.select("vec_id", "shard").collect())
+    cells = np.searchsorted(index.cells.shard_bounds, [shards[i] for i in range(4000)], "right") - 1
+    searcher = Searcher(index.matrix, index.cells, 10, chi_square_quantile(0.95, 16))
+    points = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ index.matrix
+    for query, neighbours in found.items():
+        radii = searcher.stopping_radius(neighbours[-1][1], index.cells.norms)[cells]
+        assert (np.square(points - points[query]).sum(axis=1) <= radii).mean() < 0.03
+
+
 def test_odd_rows_and_an_empty_table(spark):
-    usable = [(1, [1, 0]), (2, [2, 5]), (2, [2, 5]), (3, [2]), (4, [-1, 0, 7]), (4, [9, 9])]
+    usable = [(1, [1, 0]), (2, [2, 5]), (2, [2, 5]), (3, [2]), (4, [-1, 0, 7]), (4, [9, 9]), (11, [0, 0, 3, 1])]
     unusable = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [math.nan, 1]), (9, [math.inf, 1])]
     unusable += [(10, []), (None, [1, 1])]
     rows = with_clashing_columns(frame(spark, VECTORS, usable + unusable))
     found = ranked(search(build_index(rows), rows, k=20))
-    assert found.keys() == {1, 2, 3, 4} and found[1] == [(2, 2.0), (3, 2.0), (4, -1.0)]
+    assert found.keys() == {1, 2, 3, 4, 11} and found[1] == [(2, 2.0), (3, 2.0), (11, 0.0), (4, -1.0)]
+    assert found[4] == [(11, 21.0), (1, -1.0), (2, -2.0), (3, -2.0)]
     nothing = frame(spark, VECTORS, [])
     assert not records(search(build_index(nothing), nothing, k=20))
 
