@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from acuity.llm import queries
+from acuity.llm import queries, site_quality
 from acuity.llm.site_quality import Sites, keep_good_documents, score_documents, site_priors
 from tests.llm.corpus import by_id, executed_plan, no_documents, odd_documents, prose
 from tests.support import frame, records
@@ -22,6 +22,35 @@ def test_the_variances_of_a_simulated_hierarchy_are_recovered(spark):
     assert found == pytest.approx((0.6, 0.15, 0.05, 0.2), rel=0.15)
 
 
+def test_every_prior_is_the_normal_posterior_given_all_other_votes_and_a_tie_is_kept(spark, monkeypatch):
+    rng, fitted = np.random.default_rng(1), []
+    hosts, paths = rng.integers(0, 8, 200), rng.integers(0, 3, 200)
+    is_good = rng.random(200) < 0.2 + 0.06 * hosts + 0.3 * (paths == hosts % 3)
+    # The bad texts are spoilt on purpose.
+    texts = [prose(i, 40).replace(" ", " " if good else "$$ ") for i, good in enumerate(is_good)]
+    docs = frame(spark, "doc_id bigint, text string, h int, p int", zip(range(200), texts, hosts, paths))
+    labels = frame(spark, LABELS, enumerate(is_good.astype(int)))
+    for name in ("fit_classifier", "site_priors"):
+        real = getattr(site_quality, name)
+        monkeypatch.setattr(site_quality, name, lambda *given, real=real: fitted.append(real(*given)) or fitted[-1])
+    scores = by_id(score_documents(docs, labels, Sites("h", "p")))
+
+    classifier, hierarchy = fitted
+    chances = np.array([scores[i]["text_probability"] for i in range(200)])
+    votes = (chances - classifier.on_bad) / (classifier.on_good - classifier.on_bad)
+    same_host = hosts[:, None] == hosts
+    covariance = same_host * (hierarchy.between_hosts + (paths[:, None] == paths) * hierarchy.between_paths)
+    precision = np.linalg.inv(covariance + hierarchy.within_paths * np.eye(200))
+    priors = votes - precision @ (votes - votes.mean()) / precision.diagonal()
+    assert min(hierarchy.between_hosts, hierarchy.between_paths) > 0
+    assert [scores[i]["site_prior"] for i in range(200)] == pytest.approx(priors.clip(0.01, 0.99), abs=1e-5)
+
+    threshold = sorted(row["probability"] for row in scores.values())[50]
+    monkeypatch.setattr(site_quality, "site_priors", lambda _: hierarchy)
+    kept = by_id(keep_good_documents(docs, labels, Sites("h", "p"), threshold))
+    assert kept.keys() == {doc_id for doc_id, row in scores.items() if row["probability"] >= threshold}
+
+
 def test_sites_decide_doubtful_texts_and_sparse_sites_shrink_to_their_parent(spark):
     # Junk is spoilt on purpose. The doubtful texts are labelled good and bad equally often.
     kinds = {"clean": str, "junk": lambda text: text.replace(" ", "$$$ "), "doubtful": str.upper}
