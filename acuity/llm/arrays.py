@@ -6,6 +6,7 @@ A ragged array is a flat array of values with `bounds`: item i is `values[bounds
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times as large as their text, so batches are worked off in slices of this size.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -106,7 +108,17 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Spark's own batches hold up to 64 MB of text, of which a task keeps several copies outside the executor's heap.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+    spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+@contextmanager
+def batch_size_restored(spark: SparkSession) -> Iterator[None]:
+    """Give the session its own batch size back when the block ends."""
+    own = spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, own)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:

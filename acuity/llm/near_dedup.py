@@ -43,16 +43,20 @@ _PROFILE_TYPES = {"digest": "binary", "buckets": "array<long>", "registers": "bi
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE, among: DataFrame | None = None
 ) -> DataFrame:
     """Per document: its identity, `n_rows`, `n_shingles`, the smallest id that it reaches (`component_id`), and `kept`.
 
-    `block_size` only shares out the work, and has no effect on the result.
+    `block_size` only shares out the work, and has no effect on the result. `among` has the identities of the documents
+    that take part, if not all do. It is joined with their sketches, so it costs no shuffle of the texts.
     """
     spark = docs.sparkSession
     texts = identified(docs).where("doc_id IS NOT NULL")
     with Shelf.temporary(spark, "near-dedup") as shelf:
-        by_id = _least_by("doc_id", _profiles(texts, similarity, "digest", "buckets"), count_as="n_rows")
+        sketches = _profiles(texts, similarity, "digest", "buckets")
+        if among is not None:
+            sketches = with_findings(sketches, among, "left_semi")
+        by_id = _least_by("doc_id", sketches, count_as="n_rows")
         sketched, figures = shelf.put_measured("sketched", by_id, has_repeats="bool_or(n_rows > 1)")
         classes = shelf.put("classes", _least_by("digest", sketched.where("n_shingles > 0"), count_as="n_documents"))
         members = _shared_buckets(classes, shelf)
@@ -73,9 +77,18 @@ def near_duplicate_groups(
         return Shelf.lasting(spark, "near-duplicates").put("groups", groups)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The same columns, with one row left of each group: the one with the smallest id. Rows with no id all stay."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The same columns, with one row left of each group: the one with the smallest id. Rows with no id all stay.
+
+    Removing shared lines takes from a near copy just what made it one. So after that step, pass the table from before
+    it as `originals`. A document then also goes if it was a near copy of an earlier one of `docs` as they both were.
+    """
     kept = near_duplicate_groups(docs, similarity).where("kept")
+    if originals is not None:
+        earlier = near_duplicate_groups(originals, similarity, among=_ancestors(docs, originals))
+        kept = kept.join(earlier.where("NOT kept").select("doc_id").hint("merge"), "doc_id", "left_anti")
     rows = boxed(docs.where("doc_id IS NOT NULL"))
     # Merging repeated rows sorts all texts, so it is left out where there are none.
     if not kept.where("n_rows > 1").isEmpty():
@@ -83,6 +96,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return with_findings(rows, kept.select(IDENTITY), "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _ancestors(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The identities of the originals that have the id of one of `docs`, and every one of its lines."""
+    lines = F.expr(r"array_distinct(transform(split(text, '\n'), line -> hash(line)))")
+    now = identified(docs).groupBy("doc_id").agg(F.min(lines).alias("lines_now"))
+    before = identified(originals).select(*IDENTITY, lines.alias("lines_before")).distinct()
+    matched = before.join(now.hint("merge"), "doc_id").where("size(array_except(lines_now, lines_before)) = 0")
+    return matched.select(IDENTITY)
+
+
 def _profiles(texts: DataFrame, similarity: Similarity, *wanted: str) -> DataFrame:
     """Replace each text by its `n_shingles` and the `wanted` ones of its other forms."""
     (n_bands, width), others = similarity.bands, dict(texts.drop("text").dtypes)

@@ -123,7 +123,7 @@ def test_the_leader_of_thousands_of_near_copies_fills_few_seats_in_any_task(spar
     base, most_seats = prose("base", 150), []
 
     def note_seats(seats, profiles, similarity):
-        most_seats.append(seats.groupBy("doc_id", "copy").count().agg({"count": "max"}).first()[0])
+        most_seats.append(seats.where("doc_id = 0").groupBy("copy").count().agg({"count": "max"}).first()[0])
         return links_in_tiles(seats, profiles, similarity)
 
     monkeypatch.setattr("acuity.llm.near_dedup.links_in_tiles", note_seats)

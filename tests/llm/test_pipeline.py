@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -6,17 +6,17 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from acuity.llm.arrays import SLICE_BYTES, use_small_batches
+from acuity.llm.arrays import BATCH_BYTES_SETTING, SLICE_BYTES, use_small_batches
 from acuity.llm.queries import BYTE_BPE
 from acuity.llm.tokens import vocabulary_path
-from tests.llm.corpus import ODD_SCHEMA, edited, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import ODD_SCHEMA, documents, edited, odd_documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, records
 
 
 @pytest.fixture(autouse=True)
 def default_batch_size_afterwards(spark):
     yield
-    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 @pytest.fixture
@@ -39,16 +39,42 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(run_on):
     clean = {100 + i: prose(i, 200) for i in range(40)}
     junk = {200 + i: prose(f"junk{i}", 200).replace(" ", "### ") for i in range(20)}
     copies = {300: f"{clean[100]}\n{prose('own', 90)}", 301: edited(clean[101], 0, 2)}
+    lines = [prose(f"line{i}", 25) for i in range(20)]
+    clean[150] = "\n".join(lines)
+    copies[303] = "\n".join(edited(line, i, 1) if i % 4 == 0 else line for i, line in enumerate(lines))
     texts = clean | junk | copies | {302: f"{prose('leak', 200)} password=Zk3vQ9xLm2Rt7WpY"}
     docs = [(doc_id, text, "en", f"source{doc_id % 3}", len(text)) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id in clean)) for doc_id in [*clean, *junk] if doc_id % 4]
 
+    spark.conf.set(BATCH_BYTES_SETTING, "32m")
     arrived = run_on(docs + odd_rows(), labels)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
     expected = clean | {300: prose("own", 90), 302: f"{prose('leak', 200)} password=[SECRET]"}
     assert {doc_id: text for doc_id, text in arrived.items() if doc_id in texts} == expected
     assert arrived[1] == odd_rows()[0][1] and arrived[7] == odd_rows()[9][1] and 4 not in arrived
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.filter_by_quality, [4, 5, 6, None]),
+        (corpus_pipeline.drop_shared_lines, [2, 2, 2**63 - 1]),
+        (corpus_pipeline.drop_near_duplicates, [2, 2, 2**63 - 1]),
+        (corpus_pipeline.redact_secrets, []),
+        (corpus_pipeline.pack_sequences, []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, stage, dropped):
+    # These stored texts are copies, but not what the rows with their ids were made from.
+    documents(spark, {1: prose(0, 50), 8: prose(0, 50)}).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id bigint, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = odd_documents(spark).where("doc_id IS DISTINCT FROM 3")
+    result = stage(spark, docs, str(tmp_path))
+    assert result.dtypes == docs.dtypes or stage is corpus_pipeline.pack_sequences
+    given, left = (Counter(row["doc_id"] for row in records(rows) if not row.get("piece")) for rows in (docs, result))
+    assert left + Counter(dropped) == given
+
+
 def test_small_batches_bring_every_row_to_python_a_slice_at_a_time(spark):
     use_small_batches(spark)
     texts = spark.range(0, 400, 1, 1).selectExpr("lpad(id, 20000, 'x') AS text")
