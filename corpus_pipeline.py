@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages of `acuity.llm`.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. Each stage's result
-is stored before the next reads it. How a stage treats nulls, repeated rows and the like is told by its operator.
-The stages that run Python lower the session's Arrow batch size, to bound the executors' memory.
+is stored before the next reads it. Every stage takes texts of any length, makes an empty table of an empty one and,
+but for the last, passes other columns through whatever their names. The stages that run Python lower the session's
+Arrow batch size to bound the executors' memory, and `run` puts it back.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from acuity.llm import line_dedup, near_dedup, packing, secret_scan, site_quality
-from acuity.llm.arrays import use_small_batches
+from acuity.llm.arrays import batch_size_restored, use_small_batches
 from acuity.llm.queries import BYTE_BPE, DOCUMENT_SITES
 from acuity.llm.storage import Shelf
 from acuity.llm.tokens import vocabulary_path
@@ -22,30 +23,43 @@ from acuity.sources.tables import read_as_stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably bad, going by their text and their site."""
+    """Drop the documents that are probably bad, going by their text and their site.
+
+    A null or blank text goes, and one exactly on the threshold stays. Repeated rows are judged alike.
+    """
     use_small_batches(spark)
     return site_quality.keep_good_documents(docs, read_as_stored(spark, sf_dir, "labels"), DOCUMENT_SITES)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in the first document that holds it. A document with nothing of its own left goes."""
+    """Leave each line only in the first document that holds it. A document with nothing of its own left goes.
+
+    Null and empty texts, and rows without an id, stay as they are. Rows that share an id are one document.
+    """
     return line_dedup.drop_shared_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    The documents are compared as they are, and as they were before they lost their shared lines. The smallest id stays,
+    in one row. Texts without words, and rows without an id, are copies of nothing.
+    """
     use_small_batches(spark)
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, originals=read_as_stored(spark, sf_dir, "documents"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder."""
+    """Replace every credential by a placeholder. Every row stays, and so does a null text."""
     use_small_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its place in sequences of 2,048 tokens."""
+    """The token ids of every piece of every document, with its place in sequences of 2,048 tokens.
+
+    A null or empty text is just its end token. Every row is packed, whatever its id.
+    """
     use_small_batches(spark)
     pieces = packing.cut_into_pieces(docs, vocabulary_path(BYTE_BPE))
     return packing.place_pieces(pieces).selectExpr("*", "crc32(ids) AS ids_crc32")
@@ -64,8 +78,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, and return the packed pieces."""
     shelf = Shelf.lasting(spark, "corpus-pipeline")
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = shelf.put(name, stage(spark, docs, sf_dir))
+    with batch_size_restored(spark):
+        for name, stage in STAGES:
+            docs = shelf.put(name, stage(spark, docs, sf_dir))
     return docs
 
 
