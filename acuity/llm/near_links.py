@@ -59,8 +59,8 @@ def links_in_tiles(seats: DataFrame, profiles: DataFrame, similarity: Similarity
 
     A seat is a tile with a `doc_id`, its `component` so far, and its `block`. A tile on the diagonal holds one block,
     which is compared with itself; any other holds two, which are compared with each other. `profiles` has each
-    document's `n_shingles`, `registers` and `shingles`. They are sent in `n_copies`, and a seat names the `copy` that it
-    joins, so that a document with many seats fills them in many tasks.
+    document's `n_shingles`, `registers` and `shingles`. They are sent in `n_copies`, and a seat names the `copy` that
+    it joins, so that a document with many seats fills them in many tasks.
     """
     seat_types = dict(seats.dtypes)
 

@@ -181,7 +181,7 @@ class _Reading:
         return list(filter(belongs, self.page.blocks))
 
     def _region(self, core: int, weights: Counter[int], headed: set[int]) -> set[int]:
-        """The boxes of the whole article. A main element may hold more, so there the least box with a headline counts."""
+        """The article's boxes. A main element may hold more, so there the least box with a headline counts."""
         part = None
         for box in sorted(self._around([core]), reverse=True):
             if box in self.articles or box in self.mains and part is None:
