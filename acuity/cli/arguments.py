@@ -122,7 +122,7 @@ def build_parser() -> ArgumentParser:
 
     inbox = "the folder in which Parquet files arrive"
     serve = command("serve", "answer a stream of requests", versioned, live, model=MODEL, input=inbox, output=FOLDER)
-    serve.add_argument("--keep-for", metavar="AGE", help='how long answers stay listed, such as "30d" (default: always)')
+    serve.add_argument("--keep-for", metavar="AGE", help='how long to list answers, such as "30d" (default: always)')
     label_stream = command(
         "label-stream", "label arriving texts", teacher, live, input=inbox, conditions=CONDITIONS, output=FOLDER
     )

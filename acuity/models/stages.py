@@ -175,7 +175,7 @@ class TermFeaturesModel(_Fitted, _FeatureStage, Model):
 
 
 class LevelClassifier(_ClassifierStage, Estimator):
-    """Fits the linear model on any vectors. It fails on absent columns, no rows, nulls, or other than all the levels."""
+    """Fits the linear model on any vectors. It fails on absent columns, no rows, nulls, or a wrong set of levels."""
 
     def _fit(self, dataset: DataFrame) -> LevelClassifierModel:
         settings, columns = self.getSettings(), [self.getFeaturesCol(), self.getLabelCol()]

@@ -35,7 +35,8 @@ class TermCache:
             for batch in batches:
                 n_rows, row, column, count = from_vectors(batch[FEATURES])
                 known = own_columns[column] >= 0
-                cells = vocabulary.weigh_counts(SparseRows(n_rows, row[known], own_columns[column[known]], count[known]))
+                counts = SparseRows(n_rows, row[known], own_columns[column[known]], count[known])
+                cells = vocabulary.weigh_counts(counts)
                 yield batch.drop_columns(FEATURES).append_column(FEATURES, to_vectors(cells, len(vocabulary)))
 
         return self.rows.mapInArrow(reweigh, self.rows.schema)

@@ -64,9 +64,8 @@ def divided_records(lines: DataFrame) -> DataFrame | None:
     heads = blocks.where("starts_inside").selectExpr("block", "turns_before AS seam", "0L AS line_no", "head AS part")
     tails = blocks.selectExpr("block", "turns_before + n_turns AS seam", "tail_line", "tail")
     ends = heads.union(tails.where("n_turns > 0 AND seam % 2 = 1"))
-    per_file = blocks.groupBy("block.file").agg(
-        *exprs("every(is_standard[int(starts_inside)]) AND sum(n_turns) % 2 = 0 AS is_standard", "max(header) AS header")
-    )
+    is_standard = "every(is_standard[int(starts_inside)]) AND sum(n_turns) % 2 = 0 AS is_standard"
+    per_file = blocks.groupBy("block.file").agg(*exprs(is_standard, "max(header) AS header"))
     is_uniform, header = per_file.selectExpr("every(is_standard) AND min(header) = max(header)", "min(header)").first()
     if not is_uniform or not _is_one_line(header) or not ends.where("part IS NULL").isEmpty():
         log.warning("these CSV files cannot be divided, so each is read by one task")

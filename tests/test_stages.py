@@ -13,7 +13,7 @@ from acuity.models.classifier import TextClassifier, probability_map
 from acuity.models.stages import LevelClassifier, TermFeatures, as_classifier, as_pipeline
 from acuity.plans.training import run_training
 from acuity.queries import training as queries
-from acuity.queries.common import stop_words
+from acuity.queries.common import split_rows, stop_words
 from acuity.settings import FeatureSettings, LinearSettings
 from tests.plain_model import plain_answers
 from tests.support import frame, records, rows_of, run_sql
@@ -78,7 +78,7 @@ def test_unfit_train_rows_are_refused(train, columns, condition, complaint):
 
 
 def test_the_composed_query_is_the_exact_minimiser_on_texts_without_digits(spark, small_tables):
-    train = rows_of(run_sql(small_tables, "SELECT * EXCLUDE (row_id, split) FROM split_abstracts WHERE split = 'train'"))
+    train = rows_of(split_rows(spark, small_tables, "train").select("medical_abstract", "triage_level"))
     raw = rows_of(run_sql(small_tables, "SELECT row_id, medical_abstract FROM raw_abstracts"))
     changed = {row_id: re.sub("[0-9]", " ", text) for row_id, text in raw if (text or "").strip()}
     train = [(re.sub("[0-9]", " ", text), level) for text, level in train]
