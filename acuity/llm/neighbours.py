@@ -37,7 +37,6 @@ from acuity.llm.arrays import (
     from_lists,
     matrix_from_binary,
     matrix_to_binary,
-    mix,
     numpy_columns,
     runs,
     slices,
@@ -120,14 +119,13 @@ def build_index(vectors: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0) -
         tree = _fit_tree(rows, figures["n"], matrix, int(depths.max(initial=0)))
         n_leaves, spans = len(tree.low), len(tree.low) >> depths
 
-        def place(batches: Batches) -> Batches:
+        @F.arrow_udf("long")
+        def cell_of(vectors: pa.Array, own_ranges: pa.Array) -> pa.Array:
             """A cell is named by its range and its first leaf."""
-            for batch in slices(batches, "embedding"):
-                own = np.searchsorted(ranges, batch["range"])
-                leaves = tree.leaves_of(Vectors.of(batch, len(matrix)).projected(matrix))
-                yield batch.append_column("cell", pa.array(own * n_leaves + leaves - leaves % spans[own]))
+            own, leaves = np.searchsorted(ranges, own_ranges), tree.leaves_of(_projected(vectors, matrix))
+            return pa.array(own * n_leaves + leaves - leaves % spans[own])
 
-        placed = rows.mapInArrow(place, rows.selectExpr("*", "range AS cell").schema)
+        placed = rows.withColumn("cell", cell_of(F.struct("embedding", "norm"), "range")).drop("range")
         stored = Shelf.lasting(vectors.sparkSession, "vector-index").put("rows", placed)
 
     # At most one cell per range, and twice two to the power of MAX_DEPTH more.
@@ -138,12 +136,10 @@ def build_index(vectors: DataFrame, cell_rows: int = CELL_ROWS, seed: int = 0) -
     is_home = np.isin(own, np.argsort(-sizes, kind="stable")[:HOME_RANGES])
     cells = Cells(tree.low[first], tree.high[first + spans[own] - 1], np.array(norms), is_home, shard_bounds)
 
-    @F.arrow_udf("int")
-    def shard_of(cell_names: pa.Array, ids: pa.Array) -> pa.Array:
-        cell, luck = np.searchsorted(names, cell_names), mix(ids.to_numpy().view(np.uint64)).view(np.int64)
-        return pa.array(shard_bounds[cell] + luck % np.diff(shard_bounds)[cell], pa.int32())
-
-    sharded = stored.select(shard_of("cell", "vec_id").alias("shard"), "vec_id", "embedding", "norm")
+    layout = pa.table({"cell": names, "first": shard_bounds[:-1], "n_shards": np.diff(shard_bounds)})
+    sharded = stored.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell").selectExpr(
+        "int(first + pmod(xxhash64(1, vec_id), n_shards)) AS shard", "vec_id", "embedding", "norm"
+    )
     return VectorIndex(sharded, matrix, cells)
 
 
@@ -282,10 +278,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.expr("min(struct(embedding, norm)) AS least")).select("vec_id", "least.*")
 
 
+def _projected(vectors: pa.StructArray, matrix: np.ndarray) -> np.ndarray:
+    return Vectors.of(pa.RecordBatch.from_struct_array(vectors), len(matrix)).projected(matrix)
+
+
 def _fit_tree(rows: DataFrame, n_rows: int, matrix: np.ndarray, depth: int) -> KdTree:
     @F.arrow_udf("binary")
     def projected(vectors: pa.Array) -> pa.Array:
-        return matrix_to_binary(Vectors.of(pa.RecordBatch.from_struct_array(vectors), len(matrix)).projected(matrix))
+        return matrix_to_binary(_projected(vectors, matrix))
 
     n_samples, draw = SAMPLES_PER_CELL << depth, F.xxhash64("vec_id") / 2.0**64 + 0.5
     shortlist = rows.where(draw * n_rows <= 2 * n_samples)
