@@ -28,7 +28,16 @@ from acuity.llm.arrays import Batches, slices
 from acuity.llm.dom import Block, Box, Page, read_page
 from acuity.llm.storage import Shelf
 from acuity.llm.tree_matching import Node
-from acuity.llm.wrappers import CONSTANT_PERCENT, Slot, article_text, layout_of, outline_of, slots_of, text_hash
+from acuity.llm.wrappers import (
+    CONSTANT_PAGES,
+    CONSTANT_PERCENT,
+    Slot,
+    article_text,
+    layout_of,
+    outline_of,
+    slots_of,
+    text_hash,
+)
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]{1,253})"
 _NUMBER, _NUMBERS = pa.int64(), pa.list_(pa.int64())
@@ -73,7 +82,7 @@ def _slot_figures(boxes: DataFrame, shelf: Shelf) -> DataFrame:
     # A slot's constant texts are each on most of its pages, so they are hardly more than one page's.
     lists = exprs("collect_list(text) AS constant", "collect_list(text) FILTER (WHERE is_of_one) AS of_one_article")
     constants = (
-        shelf.put("repeated", texts.where("n > 1"))
+        shelf.put("repeated", texts.where(f"n >= {CONSTANT_PAGES}"))
         .join(slots, "slot")
         .where(f"100 * n >= {CONSTANT_PERCENT} * n_pages")
         .groupBy("slot")

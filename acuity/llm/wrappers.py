@@ -18,7 +18,9 @@ from xxhash import xxh3_64_intdigest
 from acuity.llm.dom import NAMED, Block, Page
 from acuity.llm.tree_matching import Node, match_trees
 
-# A text is constant if two or more distinct pages show it in one slot, and at least this share of that slot's pages.
+# A text is constant if so many distinct pages show it in one slot, and this share of that slot's pages. Two articles
+# may well share a paragraph by chance.
+CONSTANT_PAGES = 3
 CONSTANT_PERCENT = 80
 
 # A box beside the body continues it if it varies by a paragraph's worth of text, or by this share of the body's.

@@ -72,7 +72,7 @@ def extracted(*markups):
 
     def slot(boxes):
         under = {text: [headings for texts, headings in boxes if text in texts] for own, _ in boxes for text in own}
-        constant = {text for text in under if len(under[text]) >= max(2, 0.8 * len(boxes))}
+        constant = {text for text in under if len(under[text]) >= max(3, 0.8 * len(boxes))}
         varying = sum(n for texts, _ in boxes for text, n in texts.items() if text not in constant)
         return Slot(len(boxes), varying / len(boxes), constant, {text for text in constant if len({*under[text]}) == 1})
 
@@ -170,7 +170,7 @@ def test_no_part_of_an_article_is_lost_on_a_host_of_any_size(layout, n_pages):
     assert extracted(*(layout.format(*own) for own in fillings)) == [*map("\n".join, fillings)]
 
 
-@pytest.mark.parametrize("n_pages", [2, 7, 8, 64])
+@pytest.mark.parametrize("n_pages", [3, 7, 8, 64])
 @pytest.mark.parametrize("n_notices", [7, 8, 100])
 def test_constant_text_goes_on_a_host_of_any_size_however_much_there_is(n_pages, n_notices):
     notices = "".join(f"<div>Notice {n}</div>" for n in range(n_notices))
@@ -223,6 +223,8 @@ def test_a_hot_host_odd_rows_and_an_empty_table(spark):
     cases += [(200 + n, f"http://Small.example:80/{n}", *page("table", n)) for n in range(3)]
     cases += [cases[0], (None, None, *page("semantic", 1)), (300, "no url", *page("classes", 2)), (301, None, None, "")]
     cases += [(302, "http://big.example", f"<p>{prose(0, 300_000)}", prose(0, 300_000))]
+    for n in (310, 311):
+        cases += [(n, "http://two.example", f"<article><h1>{n}</h1>Shared by chance", f"{n}\nShared by chance")]
     cases += [(303, "http://x.example", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [case[:3] for case in cases]).repartition(3))
     rows = records(extract_main_text(pages))
