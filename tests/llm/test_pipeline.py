@@ -34,7 +34,7 @@ def run_on(spark, tmp_path):
     return run
 
 
-def test_every_stage_takes_effect_and_clean_documents_arrive_whole(run_on):
+def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, run_on):
     # The junk is spoilt on purpose, and the password is made up.
     clean = {100 + i: prose(i, 200) for i in range(40)}
     junk = {200 + i: prose(f"junk{i}", 200).replace(" ", "### ") for i in range(20)}
