@@ -128,9 +128,11 @@ def compare_candidates(
     """
     spark, train = rows.sparkSession, in_splits(rows, ["train"])
     require_datasets(by_split(rows, ["validation"]))
+    started = time.perf_counter()
+    counts, vocabulary = _prepare(train, stop_words, settings)
     candidates, reports = [], {}
-    for name, (fitted, seconds) in _fit_both(train, stop_words, settings).items():
-        model = replace(fitted, version=version)
+    for name, (fitted, finished) in _fit_both(train, counts, vocabulary, settings).items():
+        model, seconds = replace(fitted, version=version), finished - started
         metrics = measure(model, rows, ["validation"]).first()
         candidate = Candidate(
             model=name,
@@ -159,11 +161,9 @@ def run_export(spark: SparkSession, model_path: str, output: str) -> ExportRepor
 
 
 def _fit_both(
-    train: DataFrame, stop_words: tuple[str, ...], settings: Settings
+    train: DataFrame, counts: LevelCounts, vocabulary: Vocabulary, settings: Settings
 ) -> dict[str, tuple[TextClassifier, float]]:
-    """Each kind of model, and the seconds after which it was ready."""
-    started = time.perf_counter()
-    counts, vocabulary = _prepare(train, stop_words, settings)
+    """Each kind of model, and the clock's reading when it was ready."""
     with cached_terms(with_unique_key(train), sum(counts.values()), [vocabulary]) as cache:
 
         def fit(name: str) -> tuple[TextClassifier, float]:
