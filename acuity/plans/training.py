@@ -172,7 +172,7 @@ def _fit_both(
                 model = fit_features(examples, counts, settings.linear).with_vocabulary(vocabulary)
             else:
                 model = fit_network(examples, counts, vocabulary, settings.network, has_features=True).model
-            return model, time.perf_counter() - started
+            return model, time.perf_counter()
 
         names = LINEAR_NAME, NETWORK_NAME
         return dict(zip(names, concurrently(train.sparkSession, fit, names), strict=True))
