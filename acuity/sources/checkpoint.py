@@ -1,8 +1,14 @@
-"""The progress of labelling: an append-only set of committed chunks of labelled rows."""
+"""The progress of labelling: committed chunks of labelled rows, of which small ones are folded into larger ones.
+
+So the folders that a restart lists and reads grow with the rows that were labelled, and not with the commits.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+from collections import deque
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +19,13 @@ from acuity.sources.tables import LABELED_SCHEMA, LABELED_TYPES, read_folders, w
 
 STAMP_FILE = "_stamp.json"
 
+# This many chunks that each hold equally many commits are folded into one, unless that would exceed so many rows.
+FOLD_WIDTH = 32
+MAX_FOLD_ROWS = 32_000_000
+
+# How long a chunk outlasts its folding, for readers that are still at work.
+RETENTION_SECONDS = 3600
+
 # Rows may come from a table that another tool wrote, so each column is given its declared type and NaN becomes null.
 STORED_COLUMNS = [
     f"nanvl(double({name}), NULL) AS {name}" if kind == "double" else f"CAST({name} AS {kind}) AS {name}"
@@ -21,18 +34,35 @@ STORED_COLUMNS = [
 
 
 class ChunkName(NamedTuple):
-    """`first_run` is the run that last started from nothing; chunks from before it are no longer read."""
+    """A chunk holds the `n_commits` commits of one run that end with number `chunk_no`.
+
+    `first_run` is the run that last started from nothing; chunks from before it are no longer read.
+    """
 
     first_run: int
     run_no: int
     chunk_no: int
+    n_commits: int = 1
 
     @classmethod
     def parse(cls, name: str) -> ChunkName:
         return cls(*map(int, name.removeprefix("chunk-").split("-")))
 
     def __str__(self) -> str:
-        return f"chunk-{self.first_run:05d}-{self.run_no:05d}-{self.chunk_no:05d}"
+        numbers = self if self.n_commits > 1 else self[:-1]
+        return "-".join(["chunk", *(f"{number:05d}" for number in numbers)])
+
+    def covers(self, other: ChunkName) -> bool:
+        return self.run_no == other.run_no and self.chunk_no - self.n_commits < other.chunk_no <= self.chunk_no
+
+
+def outermost(chunks: Iterable[ChunkName]) -> list[ChunkName]:
+    """The chunks that were not folded into another, oldest first. They hold every commit once."""
+    kept: list[ChunkName] = []
+    for chunk in sorted(chunks, reverse=True):
+        if not kept or not kept[-1].covers(chunk):
+            kept.append(chunk)
+    return kept[::-1]
 
 
 @dataclass
@@ -40,12 +70,17 @@ class Checkpoint:
     """One run's view of a checkpoint folder. Only one run may write to a folder at a time.
 
     Every chunk gets a new folder and counts only once it is committed. So a crash loses at most the chunk under
-    way, and nothing is ever rewritten or removed.
+    way, and a crash while folding loses nothing. A run folds, and later removes, only chunks that it wrote itself.
     """
 
     spark: SparkSession
     path: str
     next_chunk: ChunkName
+    fold_width: int = FOLD_WIDTH
+    max_fold_rows: int = MAX_FOLD_ROWS
+    retention_seconds: float = RETENTION_SECONDS
+    _own_rows: dict[ChunkName, int] = field(default_factory=dict, init=False)
+    _expiring: deque[tuple[float, ChunkName]] = field(default_factory=deque, init=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, resume: bool = True) -> Checkpoint:
@@ -53,17 +88,17 @@ class Checkpoint:
         begun = [ChunkName.parse(name) for name in files.children(spark, path) if name.startswith("chunk-")]
         run_no = max((chunk.run_no for chunk in begun), default=0) + 1
         complete = files.committed(spark, path) if resume and begun else []
-        first_run = ChunkName.parse(complete[-1]).first_run if complete else run_no
+        first_run = max(map(ChunkName.parse, complete)).first_run if complete else run_no
         return cls(spark, path, ChunkName(first_run, run_no, 1))
 
     def chunks(self) -> list[str]:
         """The folders of the committed chunks that this run builds on, its own included."""
-        names = files.committed(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if ChunkName.parse(name).first_run == self.next_chunk.first_run]
+        stored = outermost(map(ChunkName.parse, files.committed(self.spark, self.path)))
+        return [self._folder(chunk) for chunk in stored if chunk.first_run == self.next_chunk.first_run]
 
     def read(self) -> DataFrame:
         """The rows committed so far, each with the `run_no` of the run that committed it."""
-        return read_folders(self.spark, self.chunks(), f"{LABELED_SCHEMA}, run_no int")
+        return self._rows(self.chunks())
 
     def newest_stamp(self) -> dict[str, Scalar]:
         """The teacher and settings of the run that committed last. Imported rows have none."""
@@ -72,11 +107,38 @@ class Checkpoint:
 
     def commit(self, labeled: DataFrame, stamp: dict[str, Scalar] | None = None) -> int:
         """Store labelled rows as this run's next chunk, with the `stamp` of the run, and return their number."""
-        folder = f"{self.path}/{self.next_chunk}"
-        columns = [*STORED_COLUMNS, f"{self.next_chunk.run_no} AS run_no"]
+        n_rows = self._store(labeled, self.next_chunk, stamp)
+        self.next_chunk = self.next_chunk._replace(chunk_no=self.next_chunk.chunk_no + 1)
+        while parts := self._due_for_folding():
+            whole = parts[-1]._replace(n_commits=sum(part.n_commits for part in parts))
+            self._store(self._rows([*map(self._folder, parts)]), whole, stamp)
+            for part in parts:
+                del self._own_rows[part]
+                self._expiring.append((time.monotonic() + self.retention_seconds, part))
+        self._remove_expired()
+        return n_rows
+
+    def _folder(self, chunk: ChunkName) -> str:
+        return f"{self.path}/{chunk}"
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return read_folders(self.spark, folders, f"{LABELED_SCHEMA}, run_no int")
+
+    def _store(self, labeled: DataFrame, chunk: ChunkName, stamp: dict[str, Scalar] | None) -> int:
+        folder, columns = self._folder(chunk), [*STORED_COLUMNS, f"{chunk.run_no} AS run_no"]
         n_rows = write_measured(labeled, columns, folder, "count(*) AS n", replace=False)["n"]
         if stamp:
             files.write_json(self.spark, f"{folder}/{STAMP_FILE}", stamp)
         files.commit(self.spark, folder)
-        self.next_chunk = self.next_chunk._replace(chunk_no=self.next_chunk.chunk_no + 1)
+        self._own_rows[chunk] = n_rows
         return n_rows
+
+    def _due_for_folding(self) -> list[ChunkName]:
+        newest = list(self._own_rows)[-self.fold_width :]
+        is_full = len(newest) == self.fold_width > 1 and newest[0].n_commits == newest[-1].n_commits
+        return newest if is_full and sum(map(self._own_rows.get, newest)) <= self.max_fold_rows else []
+
+    def _remove_expired(self) -> None:
+        while self._expiring and self._expiring[0][0] <= time.monotonic():
+            file_system, location = files.hadoop_path(self.spark, self._folder(self._expiring.popleft()[1]))
+            file_system.delete(location, True)
