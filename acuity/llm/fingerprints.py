@@ -63,7 +63,8 @@ class Fingerprinter:
             roots[whole.text] = whole.name
             keys.append(_sort_keys(counted.text, counted.name))
         keys = np.sort(np.concatenate(keys))
-        n_earlier = (np.arange(len(keys)) - np.searchsorted(keys, keys)).astype(np.uint64)
+        places, is_new = np.arange(len(keys), dtype=np.uint64), np.append(True, keys[1:] != keys[:-1])
+        n_earlier = places - np.maximum.accumulate(places * is_new)
         keys = np.sort(_sort_keys(keys >> 32, mix(keys.astype(np.uint32) + GOLDEN * n_earlier)))
         keys = keys[np.append(True, keys[1:] != keys[:-1])]
         bounds = np.searchsorted(keys >> 32, np.arange(len(texts) + 1))

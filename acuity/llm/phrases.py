@@ -39,14 +39,15 @@ class Level(NamedTuple):
     def is_root(self) -> np.ndarray:
         """Which phrases are a whole text."""
         opens = self.start == 0
-        return opens & np.roll(opens, -1)
+        return opens & _after(opens)
 
     def where(self, chosen: np.ndarray) -> Level:
-        return Level(*(column[chosen] for column in self))
+        places = np.flatnonzero(chosen)
+        return Level(*(column.take(places) for column in self))
 
     def joined(self, firsts: np.ndarray, names: np.ndarray) -> Level:
         """Longer phrases, each from one of `firsts` up to the next."""
-        return Level(self.text[firsts], names, self.start[firsts], self.end[np.roll(firsts, -1) - 1])
+        return Level(self.text.take(firsts), names, self.start.take(firsts), self.end.take(_after(firsts) - 1))
 
 
 def parse(texts: list[str]) -> Iterator[Level]:
@@ -56,9 +57,10 @@ def parse(texts: list[str]) -> Iterator[Level]:
     starts = runs(0, sizes).astype(np.int32)
     level = Level(np.repeat(np.arange(len(texts), dtype=np.int32), sizes), points + np.uint64(1), starts, starts + 1)
     while len(level.name):
-        level = _next_level(_fold_runs(level))
+        level = _next_level(level)
         yield level
-        level = level.where(~level.is_root)
+        if (is_root := level.is_root).any():
+            level = level.where(~is_root)
 
 
 def toss_coins(names: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -67,26 +69,42 @@ def toss_coins(names: np.ndarray, opens: np.ndarray) -> np.ndarray:
     A symbol's new value tells the lowest bit in which it differs from the symbol before it, and its own bit there.
     """
     for _ in range(TOSSES):
-        difference = names ^ np.roll(names, 1)
+        difference = names ^ _before(names)
         difference[opens] = 1
         lowest = difference & -difference
         names = 2 * np.bitwise_count(lowest - 1) + (names & lowest != 0)
     return names
 
 
-def _fold_runs(level: Level) -> Level:
-    firsts = np.flatnonzero((level.name != np.roll(level.name, 1)) | (level.start == 0))
-    names, sizes = level.name[firsts], np.diff(firsts, append=len(level.name))
-    repeated = np.flatnonzero(sizes > 1)
-    names[repeated] = mix(mix(names[repeated]) + GOLDEN * sizes[repeated].astype(np.uint64))
-    return level.joined(firsts, names)
+def _fold_runs(names: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of one symbol begins, and its name. A run of one keeps the symbol's own."""
+    is_head = (names != _before(names)) | opens
+    heads, repeats = np.flatnonzero(is_head), np.flatnonzero(~is_head)
+    repeated, n_repeats = np.unique(repeats - np.arange(1, len(repeats) + 1), return_counts=True)
+    names = names.take(heads)
+    names[repeated] = mix(mix(names[repeated]) + GOLDEN * (n_repeats + 1).astype(np.uint64))
+    return heads, names
 
 
 def _next_level(level: Level) -> Level:
     opens = level.start == 0
-    colours = toss_coins(level.name, opens)
+    heads, names = _fold_runs(level.name, opens)
+    opens = opens.take(heads)
+    colours = toss_coins(names, opens)
     # A text's last symbol never begins a phrase, so every level is shorter than the one below.
-    is_peak = (colours > np.roll(colours, 1)) & (colours > np.roll(colours, -1)) & ~np.roll(opens, -1)
-    firsts = np.flatnonzero(opens | is_peak)
-    factors = _PLACE_FACTORS.take(runs(0, np.diff(firsts, append=len(opens))), mode="wrap")
-    return level.joined(firsts, mix(np.add.reduceat(level.name * factors, firsts)))
+    is_first = opens | (colours > _before(colours)) & (colours > _after(colours)) & ~_after(opens)
+    firsts, places = np.flatnonzero(is_first), np.arange(len(names))
+    places -= np.maximum.accumulate(places * is_first)
+    names *= _PLACE_FACTORS.take(places, mode="wrap")
+    totals = np.cumsum(names).take(_after(firsts) - 1)
+    totals[1:] -= totals[:-1]
+    return level.joined(heads.take(firsts), mix(totals))
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """Each value's left neighbour, and for the first value the last."""
+    return np.concatenate((values[-1:], values[:-1]))
+
+
+def _after(values: np.ndarray) -> np.ndarray:
+    return np.concatenate((values[1:], values[:1]))
