@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from acuity.errors import DataError
 from acuity.functions.terms import Analyzer, SparseRows, Vocabulary
 from acuity.functions.vectors import to_vectors
-from acuity.operators.frequent_terms import TEXT, Batches, Selection, most_frequent_terms
+from acuity.operators.frequent_terms import TEXT, Batches, Selection, in_slices, most_frequent_terms
 from acuity.settings import FeatureSettings
 
 FEATURES = "features"
@@ -39,7 +39,7 @@ def term_counts(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """One row per text and distinct term: the other input columns, `term` and `term_count`."""
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield _cells_as_rows(batch, *analyzer.count(batch[TEXT]), "term_count")
 
     return texts.mapInArrow(count, _in_place_of_text(texts, term=StringType(), term_count=LongType()))
@@ -49,7 +49,7 @@ def term_weights(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per text and known term: the other input columns, `term` and its TF-IDF `weight`."""
 
     def weigh(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield _cells_as_rows(batch, vocabulary.weigh(batch[TEXT]), vocabulary.terms, "weight")
 
     return texts.mapInArrow(weigh, _in_place_of_text(texts, term=StringType(), weight=DoubleType()))
@@ -64,7 +64,7 @@ def vectorize(texts: DataFrame, cells_of: Callable[[pa.Array], SparseRows], widt
     """Replace each text by `features`, a sparse vector of the cells that a function gives for a batch of texts."""
 
     def replace_texts(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.drop_columns(TEXT).append_column(FEATURES, to_vectors(cells_of(batch[TEXT]), width))
 
     return texts.mapInArrow(replace_texts, _in_place_of_text(texts, features=VectorUDT()))

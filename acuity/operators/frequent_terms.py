@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ TEXT = "medical_abstract"
 COUNTERS_PER_TERM = 25
 MIN_COUNTERS, MAX_COUNTERS = 1 << 18, 1 << 22
 
+# Counting terms takes some tens of times the memory of the texts, so a task works on this many bytes at a time.
+SLICE_BYTES = 2 * 1024**2
+
 _TOTALS = "term string, doc_count bigint, total_count bigint"
 _SUMS = "sum(doc_count) AS doc_count", "sum(total_count) AS total_count"
 
@@ -62,6 +66,15 @@ class Shortlist:
         return best if self.ceiling < needed else None
 
 
+def in_slices(batches: Batches) -> Batches:
+    """Cut batches so that each holds about `SLICE_BYTES` of text. No text is divided."""
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch[TEXT]).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def most_frequent_terms(texts: DataFrame, analyzer: Analyzer, selection: Selection) -> pa.Table:
     """Each selected `term` with `doc_count`, the rows that hold it, and `total_count`, its occurrences."""
     winners = shortlist(texts, analyzer, selection.shortlist_size).winners(selection)
@@ -74,9 +87,8 @@ def shortlist(texts: DataFrame, analyzer: Analyzer, size: int) -> Shortlist:
 
     def summarize(batches: Batches) -> Batches:
         summary, undercount = None, 0
-        for batch in batches:
-            totals = _totals(batch[TEXT], analyzer)
-            summary, cut = _pruned(totals if summary is None else add_up_terms(summary, totals), n_counters)
+        for pile in _piles_of_totals(batches, analyzer, n_counters):
+            summary, cut = _pruned(add_up_terms(*pile) if summary is None else add_up_terms(summary, *pile), n_counters)
             undercount += cut
         if summary is not None:
             yield from summary.to_batches()
@@ -97,7 +109,7 @@ def recount(texts: DataFrame, analyzer: Analyzer, terms: pa.Array, part: Column)
 
     def count(batches: Batches) -> Batches:
         sums = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             for number in batch["part"].unique().to_pylist():
                 totals = _totals(batch[TEXT].filter(pc.equal(batch["part"], number)), analyzer, terms)
                 sums[number] = sums.get(number, 0) + np.array([totals["doc_count"], totals["total_count"]])
@@ -113,8 +125,8 @@ def count_all_terms(texts: DataFrame, analyzer: Analyzer, selection: Selection)
     """The result of `most_frequent_terms`, by shuffling every term's totals in every batch."""
 
     def subtotal(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _totals(batch[TEXT], analyzer).to_batches()
+        for pile in _piles_of_totals(batches, analyzer, MIN_COUNTERS):
+            yield from add_up_terms(*pile).to_batches()
 
     totals = texts.select(TEXT).mapInArrow(subtotal, _TOTALS).groupBy("term").agg(*exprs(*_SUMS))
     eligible = totals.where(F.col("doc_count").between(selection.min_rows, selection.max_rows))
@@ -123,8 +135,11 @@ def count_all_terms(texts: DataFrame, analyzer: Analyzer, selection: Selection)
 
 def add_up_terms(*totals: pa.Table) -> pa.Table:
     """One row of totals for each term that has any."""
+    # Arrow's pool would keep the working memory of counting and of merging, which add up over a long task.
+    pa.default_memory_pool().release_unused()
     by_term = pa.concat_tables(totals).group_by("term", use_threads=False)
     sums = by_term.aggregate([("doc_count", "sum"), ("total_count", "sum")])
+    pa.default_memory_pool().release_unused()
     return sums.rename_columns({"doc_count_sum": "doc_count", "total_count_sum": "total_count"})
 
 
@@ -135,6 +150,18 @@ def _totals(texts: pa.Array, analyzer: Analyzer, among: pa.Array | None = None)
     return pa.table({"term": terms, "doc_count": doc_count, "total_count": total_count})
 
 
+def _piles_of_totals(batches: Batches, analyzer: Analyzer, n_terms: int) -> Iterator[list[pa.Table]]:
+    """The totals of each slice, gathered until they have `n_terms` rows, because a merge per slice would be slow."""
+    pile = []
+    for batch in in_slices(batches):
+        pile.append(_totals(batch[TEXT], analyzer))
+        if sum(map(len, pile)) >= n_terms:
+            yield pile
+            pile.clear()
+    if pile:
+        yield pile
+
+
 def _pruned(summary: pa.Table, n_counters: int) -> tuple[pa.Table, int]:
     """Take as much from every count as leaves at most `n_counters` above zero, and say how much that was."""
     if len(summary) <= n_counters:
