@@ -9,13 +9,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from acuity.functions.terms import SparseRows
 from acuity.models.classifier import Layer, softmax
+from acuity.models.mini_batches import mini_batches, product, transposed_product
 from acuity.settings import NetworkSettings
 
 MOMENTUM_DECAY = 0.9
 VARIANCE_DECAY = 0.999
 EPSILON = 1e-8
 
+# An update finishes this many weights at a time, so that they and their moments stay in the processor's cache.
+WEIGHTS_PER_BLOCK = 32 * 1024
+CACHE_LINE_BYTES = 64
+
 
 def layers_of(weights: np.ndarray, sizes: Sequence[int]) -> tuple[Layer, ...]:
     """The layers inside one flat vector of weights, as views of it."""
@@ -45,75 +51,105 @@ class Learner:
     def __init__(self, weights: np.ndarray, sizes: Sequence[int], settings: NetworkSettings) -> None:
         self.settings = settings
         self.sizes = sizes
-        self.weights = weights.copy()
+        self.weights, self.momentum, self.variance = (_aligned_zeros(weights.shape, weights.dtype) for _ in range(3))
+        self.weights[:] = weights
         self.layers = layers_of(self.weights, sizes)
-        self.momentum = np.zeros_like(weights)
-        self.variance = np.zeros_like(weights)
         self.n_steps = 0
 
+        n_terms, n_units = sizes[:2]
+        self._term_slopes = _aligned_zeros((1 + n_terms, n_units), weights.dtype)
+        self._block, self._penalty = _aligned_zeros((2, math.ceil(WEIGHTS_PER_BLOCK / n_units), n_units), weights.dtype)
+
     def count_right(self, examples: pa.RecordBatch) -> int:
         """How many of the examples the current weights classify correctly."""
         return sum(
-            int((self._forward(inputs, terms)[-1].argmax(axis=1) == labels).sum())
-            for inputs, terms, labels in self._mini_batches(examples)
+            int((self._forward(inputs, terms, rare)[-1].argmax(axis=1) == labels).sum())
+            for inputs, terms, labels, rare in mini_batches(examples, self.settings.batch_size, self.weights.dtype)
         )
 
     def learn(self, examples: pa.RecordBatch) -> float:
         """Take one step per mini-batch, and return the summed log loss met on the way."""
         log_loss = 0.0
-        for mini_batch in self._mini_batches(examples):
-            batch_loss, gradient = self.gradient(*mini_batch)
+        for mini_batch in mini_batches(examples, self.settings.batch_size, self.weights.dtype):
+            batch_loss, gradient = self._gradient_in_blocks(*mini_batch)
             self._step(gradient)
             log_loss += batch_loss
         return log_loss
 
-    def gradient(self, inputs: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    def gradient(
+        self, inputs: np.ndarray, terms: np.ndarray, labels: np.ndarray, rare: SparseRows | None = None
+    ) -> tuple[float, np.ndarray]:
         """A mini-batch's summed log loss, and the gradient of (that loss + half the L2 penalty) / its size."""
-        *activations, outputs = self._forward(inputs, terms)
+        log_loss, blocks = self._gradient_in_blocks(inputs, terms, labels, rare)
+        return log_loss, np.concatenate([block.copy() for block in blocks])
+
+    def _gradient_in_blocks(
+        self, inputs: np.ndarray, terms: np.ndarray, labels: np.ndarray, rare: SparseRows | None
+    ) -> tuple[float, Iterator[np.ndarray]]:
+        """The loss, and the gradient in consecutive blocks, each of which overwrites the one before."""
+        *activations, outputs = self._forward(inputs, terms, rare)
         error, truth = softmax(outputs), (np.arange(len(labels)), labels)
         log_loss = -float(np.log(np.maximum(error[truth], np.finfo(error.dtype).tiny)).sum())
         error[truth] -= 1
         error /= len(labels)
 
-        gradient = self.weights * (self.settings.l2_penalty / len(labels))
-        for depth, slope in reversed(list(enumerate(layers_of(gradient, self.sizes)))):
-            slope.weights[slice(None) if depth else terms] += activations[depth].T @ error
-            slope.bias[:] = error.sum(axis=0)
-            if depth:
-                error = (error @ self.layers[depth].weights.T) * (activations[depth] > 0)
-        return log_loss, gradient
-
-    def _mini_batches(self, examples: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Dense inputs over just the terms that occur in the mini-batch, those terms, and the labels."""
-        for start in range(0, len(examples), self.settings.batch_size):
-            batch = examples.slice(start, self.settings.batch_size)
-            indices, values = batch["features"].field("indices"), batch["features"].field("values")
-            terms = indices.flatten().dictionary_encode()
-            inputs = np.zeros((len(batch), len(terms.dictionary)), self.weights.dtype)
-            inputs[indices.value_parent_indices().to_numpy(), terms.indices.to_numpy()] = values.flatten().to_numpy()
-            yield inputs, terms.dictionary.to_numpy(), batch["label"].to_numpy()
-
-    def _forward(self, inputs: np.ndarray, terms: np.ndarray) -> list[np.ndarray]:
+        decay, later_slopes = self.settings.l2_penalty / len(labels), []
+        for layer, signal in zip(self.layers[:0:-1], activations[:0:-1], strict=True):
+            later_slopes[:0] = (signal.T @ error + layer.weights * decay).ravel(), error.sum(axis=0)
+            error = (error @ layer.weights.T) * (signal > 0)
+
+        # Only the terms of the mini-batch get a row of slopes. All others share row 0, which stays zero.
+        first, slopes = self.layers[0].weights, self._term_slopes
+        np.matmul(inputs.T, error, out=slopes[1 : 1 + len(terms)])
+        if rare is not None:
+            terms = np.concatenate([terms, transposed_product(rare, error, out=slopes[1 + len(terms) :])])
+        place = np.zeros(len(first), np.intp)
+        place[terms] = np.arange(1, 1 + len(terms))
+
+        def blocks() -> Iterator[np.ndarray]:
+            for start in range(0, len(first), len(self._block)):
+                n = min(len(self._block), len(first) - start)
+                block = slopes.take(place[start : start + n], axis=0, out=self._block[:n], mode="clip")
+                block += np.multiply(first[start : start + n], decay, out=self._penalty[:n])
+                yield block.ravel()
+            yield np.concatenate([error.sum(axis=0), *later_slopes])
+
+        return log_loss, blocks()
+
+    def _forward(self, inputs: np.ndarray, terms: np.ndarray, rare: SparseRows | None) -> list[np.ndarray]:
         """The input of every layer, followed by the last layer's outputs."""
         first, *later = self.layers
         signals, outputs = [inputs], inputs @ first.weights[terms] + first.bias
+        if rare is not None:
+            outputs += product(rare, first.weights)
         for layer in later:
             signals.append(np.maximum(outputs, 0))
             outputs = signals[-1] @ layer.weights + layer.bias
         return [*signals, outputs]
 
-    def _step(self, gradient: np.ndarray) -> None:
+    def _step(self, gradient: Iterator[np.ndarray]) -> None:
         """One Adam update, in place because it touches every weight. The moments are kept as decayed sums."""
         self.n_steps += 1
-        self.momentum *= MOMENTUM_DECAY
-        self.momentum += gradient
-        self.variance *= VARIANCE_DECAY
-        self.variance += np.square(gradient, out=gradient)
-
         momentum_mass = (1 - MOMENTUM_DECAY**self.n_steps) / (1 - MOMENTUM_DECAY)
         spread_mass = math.sqrt((1 - VARIANCE_DECAY**self.n_steps) / (1 - VARIANCE_DECAY))
-        step = np.sqrt(self.variance, out=gradient)
-        step += EPSILON * spread_mass
-        np.divide(self.momentum, step, out=step)
-        step *= self.settings.learning_rate * spread_mass / momentum_mass
-        self.weights -= step
+        block = slice(0, 0)
+        for slopes in gradient:
+            block = slice(block.stop, block.stop + len(slopes))
+            weights, momentum, variance = self.weights[block], self.momentum[block], self.variance[block]
+            momentum *= MOMENTUM_DECAY
+            momentum += slopes
+            variance *= VARIANCE_DECAY
+            variance += np.square(slopes, out=slopes)
+
+            step = np.sqrt(variance, out=slopes)
+            step += EPSILON * spread_mass
+            np.divide(momentum, step, out=step)
+            step *= self.settings.learning_rate * spread_mass / momentum_mass
+            weights -= step
+
+
+def _aligned_zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin with a cache line, so that no vector instruction straddles two."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    room = np.zeros(n_bytes + CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES :][:n_bytes].view(dtype).reshape(shape)
