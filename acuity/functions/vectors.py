@@ -1,4 +1,4 @@
-"""Between the cells of a sparse matrix and a column of MLlib vectors, as Arrow holds it."""
+"""Between the cells of a sparse matrix and a column of MLlib vectors, or of packed ones, as Arrow holds it."""
 
 from __future__ import annotations
 
@@ -38,6 +38,28 @@ def from_vectors(vectors: pa.Array) -> SparseRows:
     return SparseRows(len(vectors), row, column, values.flatten().to_numpy())
 
 
+def to_packed(cells: SparseRows, width: int) -> pa.Array:
+    """Each row's cells as one binary value, in single precision. Spark moves it whole, not entry by entry."""
+    packed = np.empty(len(cells.row), _packed_cell(width))
+    packed["indices"], packed["values"] = cells.column, cells.value
+    buffers = [None, pa.py_buffer(cells.offsets() * packed.itemsize), pa.py_buffer(packed.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), cells.n_rows, buffers)
+
+
+def from_packed(packed: pa.Array, width: int) -> pa.Array:
+    """The `indices` and `values` of each packed vector, as a struct."""
+    cell, packed = _packed_cell(width), packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[packed.offset :][: len(packed) + 1]
+    cells, bounds = np.frombuffer(data[offsets[0] : offsets[-1]], cell), (offsets - offsets[0]) // cell.itemsize
+    lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), cells[name].copy()) for name in cell.names]
+    return pa.StructArray.from_arrays(lists, cell.names)
+
+
 def n_entries(vectors: Column | str) -> Column:
     """How many entries a vector stores. For TF-IDF features, that is the text's distinct known terms."""
     return F.size(F.unwrap_udt(vectors)["values"])
+
+
+def _packed_cell(width: int) -> np.dtype:
+    return np.dtype([("indices", np.min_scalar_type(width)), ("values", np.float32)])

@@ -27,10 +27,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from acuity.functions.sql import exprs, level_index, literal
 from acuity.functions.terms import Vocabulary
 from acuity.functions.text import fingerprint
+from acuity.functions.vectors import from_packed
 from acuity.levels import LEVELS
 from acuity.models.classifier import TextClassifier
 from acuity.models.descent import Learner, initial_weights, layers_of
-from acuity.operators.features import FEATURES, feature_vectors
+from acuity.operators.features import FEATURES, feature_vectors, pack_features
 from acuity.operators.frames import cached, parallelism
 from acuity.operators.sampling import draw, shuffle
 from acuity.operators.splitting import LevelCounts, hold_out
@@ -42,6 +43,9 @@ MAX_WEIGHTS = 50_000_000
 # Shard results are summed in a tree, so that no step takes in more than this.
 MAX_MERGE_BYTES = 64 * 1024**2
 
+# The penalty drives unused weights towards zero, and arithmetic near underflow is slow. Below this they are zero.
+MIN_WEIGHT = 1e-10
+
 # In a table without ids, the copies of a text are numbered in blocks of this size, each by a task of its own.
 COPIES_PER_BLOCK = 1000
 
@@ -94,7 +98,8 @@ def fit_network(
 
         def run_pass(weights: np.ndarray, number: int | None) -> tuple[np.ndarray, float, int]:
             sums = _run_pass(shards, n_shards, weights, sizes, settings, number)
-            return np.frombuffer(sums["weights"], np.float32) / n_fit, sums["log_loss"] / n_fit, sums["n_right"]
+            mean = np.frombuffer(sums["weights"], np.float32) / n_fit
+            return np.where(abs(mean) < MIN_WEIGHT, 0, mean), sums["log_loss"] / n_fit, sums["n_right"]
 
         def goes_on(merits: list[float]) -> bool:
             return len(merits) < settings.max_passes and stalled_passes(merits, settings) <= settings.patience
@@ -132,6 +137,7 @@ def _shards(
     """One partition per shard, whose content and order depend only on the rows and the seed.
 
     Only the keys are ranked, to find the draw from which each level is held out. The texts then move just once.
+    Features are packed, because every pass hands them to Python again.
     """
     keyed = train if has_features else with_unique_key(train)
     ranked = shuffle(keyed.select("key", "triage_level"), "key", seed, ["triage_level"])
@@ -150,8 +156,9 @@ def _shards(
         .sortWithinPartitions("luck")
         .drop("luck")
     )
-    examples = examples if has_features else feature_vectors(examples, vocabulary)
-    return examples.withColumn(FEATURES, F.unwrap_udt(FEATURES))
+    if has_features:
+        return pack_features(examples, len(vocabulary))
+    return feature_vectors(examples, vocabulary, packed=True)
 
 
 def with_unique_key(train: DataFrame) -> DataFrame:
@@ -180,18 +187,22 @@ def _run_pass(
     """The `SHARD_SUMS` over all shards: right answers of the given weights, and the outcome of pass `number` if any."""
     start = shards.sparkSession.sparkContext.broadcast(weights)
 
+    def examples(batch: pa.RecordBatch, rows: pa.Array) -> pa.RecordBatch:
+        features = from_packed(batch[FEATURES].take(rows), sizes[0])
+        return pa.record_batch({FEATURES: features, "label": batch["label"].take(rows)})
+
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge, learner = Learner(start.value, sizes, settings), Learner(start.value, sizes, settings)
         shard, n_fit, log_loss, n_right = 0, 0, 0.0, 0
         for i, batch in enumerate(batches):
             shard = batch["shard"][0].as_py()
-            n_right += judge.count_right(batch.filter(batch["held_out"]))
+            n_right += judge.count_right(examples(batch, pc.indices_nonzero(batch["held_out"])))
             if number is None:
                 continue
-            examples = batch.filter(pc.invert(batch["held_out"]))
-            order = np.random.default_rng([settings.seed, number, shard, i]).permutation(len(examples))
-            log_loss += learner.learn(examples.take(order))
-            n_fit += len(examples)
+            fitted = pc.indices_nonzero(pc.invert(batch["held_out"]))
+            order = np.random.default_rng([settings.seed, number, shard, i]).permutation(len(fitted))
+            log_loss += learner.learn(examples(batch, fitted.take(order)))
+            n_fit += len(fitted)
         sums = [shard, log_loss, n_right, (learner.weights * n_fit).tobytes()]
         yield pa.record_batch([[value] for value in sums], schema=SHARD_SUMS)
 
@@ -200,7 +211,7 @@ def _run_pass(
 
     schema = from_arrow_schema(SHARD_SUMS)
     results = shards.mapInArrow(train_shard, schema)
-    fan_in = span = max(2, MAX_MERGE_BYTES // weights.nbytes)
+    fan_in = span = _fan_in(n_shards, weights.nbytes)
     while span < n_shards:
         results = results.groupBy(F.expr(f"shard div {span}")).applyInArrow(merge, schema)
         span *= fan_in
@@ -210,6 +221,14 @@ def _run_pass(
         start.destroy()
 
 
+def _fan_in(n_shards: int, n_bytes: int) -> int:
+    """How many results to sum in one step. A pass waits for the widest, so the fewest levels are made equally wide."""
+    most, n_levels = max(2, MAX_MERGE_BYTES // n_bytes), 1
+    while most**n_levels < n_shards:
+        n_levels += 1
+    return next(fan_in for fan_in in range(2, most + 1) if fan_in**n_levels >= n_shards)
+
+
 def _sum_shards(results: pa.Table) -> dict:
     """Sum in shard order, so that rounding is the same on every run."""
     columns = results.sort_by("shard").to_pydict()

@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from acuity.errors import DataError
 from acuity.functions.terms import Analyzer, SparseRows, Vocabulary
-from acuity.functions.vectors import to_vectors
+from acuity.functions.vectors import from_vectors, to_packed, to_vectors
 from acuity.operators.frequent_terms import TEXT, Batches, Selection, in_slices, most_frequent_terms
 from acuity.settings import FeatureSettings
 
@@ -55,19 +56,32 @@ def term_weights(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.mapInArrow(weigh, _in_place_of_text(texts, term=StringType(), weight=DoubleType()))
 
 
-def feature_vectors(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each text by `features`, its TF-IDF weights as a sparse MLlib vector."""
-    return vectorize(texts, vocabulary.weigh, len(vocabulary))
+def feature_vectors(texts: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """Replace each text by `features`, its TF-IDF weights as a sparse MLlib vector, or as a `packed` one."""
+    return vectorize(texts, vocabulary.weigh, len(vocabulary), packed)
 
 
-def vectorize(texts: DataFrame, cells_of: Callable[[pa.Array], SparseRows], width: int) -> DataFrame:
+def vectorize(
+    texts: DataFrame, cells_of: Callable[[pa.Array], SparseRows], width: int, packed: bool = False
+) -> DataFrame:
     """Replace each text by `features`, a sparse vector of the cells that a function gives for a batch of texts."""
+    encode, kind = (to_packed, BinaryType()) if packed else (to_vectors, VectorUDT())
 
     def replace_texts(batches: Batches) -> Batches:
         for batch in in_slices(batches):
-            yield batch.drop_columns(TEXT).append_column(FEATURES, to_vectors(cells_of(batch[TEXT]), width))
+            yield batch.drop_columns(TEXT).append_column(FEATURES, encode(cells_of(batch[TEXT]), width))
+
+    return texts.mapInArrow(replace_texts, _in_place_of_text(texts, features=kind))
+
+
+def pack_features(examples: DataFrame, width: int) -> DataFrame:
+    """Replace the MLlib vectors in `features` by packed ones."""
+
+    @F.arrow_udf(BinaryType())
+    def pack(vectors: pa.Array) -> pa.Array:
+        return to_packed(from_vectors(vectors), width)
 
-    return texts.mapInArrow(replace_texts, _in_place_of_text(texts, features=VectorUDT()))
+    return examples.withColumn(FEATURES, pack(F.unwrap_udt(FEATURES)))
 
 
 def in_even_parts(examples: DataFrame, n_rows: int, n_cells: int) -> DataFrame:
