@@ -8,11 +8,13 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from acuity.functions.terms import SparseRows, Vocabulary
 from acuity.functions.vectors import from_vectors, to_vectors
-from acuity.operators.features import FEATURES, Batches, in_even_parts, vectorize
+from acuity.operators.features import FEATURES, in_even_parts, vectorize
 from acuity.operators.frames import cached
 from acuity.settings import require
 
@@ -28,18 +30,20 @@ class TermCache:
         return replace(self, rows=self.rows.where(condition))
 
     def feature_vectors(self, vocabulary: Vocabulary) -> DataFrame:
-        """The rows with the TF-IDF `features` of one of the cached vocabularies. Nothing is shuffled."""
+        """The rows with the TF-IDF `features` of one of the cached vocabularies. Nothing is shuffled.
+
+        A job that reads only the other columns neither loads the counts nor weighs them.
+        """
         own_columns = pc.index_in(self.terms, vocabulary.terms).fill_null(-1).to_numpy()
 
-        def reweigh(batches: Batches) -> Batches:
-            for batch in batches:
-                n_rows, row, column, count = from_vectors(batch[FEATURES])
-                known = own_columns[column] >= 0
-                counts = SparseRows(n_rows, row[known], own_columns[column[known]], count[known])
-                cells = vocabulary.weigh_counts(counts)
-                yield batch.drop_columns(FEATURES).append_column(FEATURES, to_vectors(cells, len(vocabulary)))
+        @F.arrow_udf(VectorUDT())
+        def reweigh(vectors: pa.Array) -> pa.Array:
+            n_rows, row, column, count = from_vectors(vectors)
+            known = own_columns[column] >= 0
+            counts = SparseRows(n_rows, row[known], own_columns[column[known]], count[known])
+            return to_vectors(vocabulary.weigh_counts(counts), len(vocabulary))
 
-        return self.rows.mapInArrow(reweigh, self.rows.schema)
+        return self.rows.withColumn(FEATURES, reweigh(F.unwrap_udt(FEATURES)))
 
 
 @contextmanager

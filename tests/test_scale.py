@@ -11,6 +11,7 @@ from acuity.models.teacher import Teacher
 from acuity.operators import frames, ordering
 from acuity.operators.corpus import attach_names
 from acuity.operators.features import learn_vocabulary
+from acuity.operators.term_cache import cached_terms
 from acuity.plans.labeling import LabelingFolder, run_labeling
 from acuity.queries.catalog import all_queries
 from acuity.queries.common import default_teacher, raw_corpus
@@ -98,6 +99,14 @@ def test_a_network_too_large_to_broadcast_is_refused(spark):
         network.fit_network(train, dict.fromkeys(LEVELS, 1), vocabulary, NetworkSettings(hidden_units=(10**4, 10**4)))
 
 
+def test_ranking_the_keys_of_cached_features_does_not_weigh_them(spark, steps_of):
+    train = frame(spark, "key bigint, medical_abstract string", [(i, f"word{i % 3}") for i in range(9)])
+    vocabulary = learn_vocabulary(train, 9, (), FeatureSettings())
+    with cached_terms(train, 9, [vocabulary]) as cache:
+        plain, weighed = (steps_of(rows.select("key")) for rows in (cache.rows, cache.feature_vectors(vocabulary)))
+    assert [step.split()[0] for step in weighed] == [step.split()[0] for step in plain]
+
+
 def test_labelling_survives_the_failure_of_every_first_task_attempt(spark, awkward_tables, tmp_path):
     real = default_teacher(spark, awkward_tables)
 
