@@ -44,11 +44,13 @@ class PieceModel(NamedTuple):
     """The JSON `definition` of the tokenizer, and the kind of piece that each id stands for.
 
     If the normaliser does nothing but mark the spaces, `plain_prefix` is what it puts before a text, and else None.
+    `by_word` says that a text has the ids of its words, each encoded alone with the markers before it.
     """
 
     definition: str
     kinds: np.ndarray
     plain_prefix: str | None
+    by_word: bool
 
 
 def rebuild(source: bytes) -> PieceModel:
@@ -77,7 +79,20 @@ def rebuild(source: bytes) -> PieceModel:
     tokenizer.decoder = decoders.Sequence([*joined, *unprefix, decoders.Metaspace(MARKER, prepend_scheme="never")])
     has_rules = normalizer.get(CHARACTER_MAP) or normalizer.get(SQUEEZE_SPACES, True)
     prefix = MARKER if unprefix else ""
-    return PieceModel(tokenizer.to_str(), np.array(kinds, np.uint8), None if has_rules else prefix)
+    by_word = not has_rules and _merges_within_words(pieces, trainer)
+    return PieceModel(tokenizer.to_str(), np.array(kinds, np.uint8), None if has_rules else prefix, by_word)
+
+
+def _merges_within_words(pieces: list[Piece], trainer: dict) -> bool:
+    """Whether this is a BPE that can spell any text, with no symbols of its own and no piece that spans two words."""
+    kinds = [piece.kind for piece in pieces]
+    return (
+        trainer.get(TRAINER_ALGORITHM) == BPE
+        and bool(trainer.get(TRAINER_BYTE_FALLBACK))
+        and kinds.count(BYTE) == 256
+        and USER_DEFINED not in kinds
+        and not any(re.search(f" |[^{MARKER}]{MARKER}", piece.text) for piece in pieces)
+    )
 
 
 def _normalizer(settings: dict) -> normalizers.Normalizer:

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding on the `tokenizers` library.
 
 `piece_model` rebuilds a model file as a `tokenizers` definition, once. Tasks then encode and decode whole texts in
-multithreaded batches, and nothing is shuffled.
+multithreaded batches, and nothing is shuffled. Where no merge can cross from one word into the next, a task merges
+each distinct word once and reuses its ids.
 
 Odd rows: a null or empty text has no ids, and null or empty ids decode to an empty text. In decoding, a null id or
 one outside the vocabulary stands for the unknown piece. Every row is handled on its own, whatever its id or length.
@@ -11,15 +12,18 @@ Other columns are ignored, and an empty table gives an empty one.
 from __future__ import annotations
 
 from array import array
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from acuity.llm.arrays import Batches, bounds_of, from_lists, slices, sums, to_lists
+from acuity.llm.arrays import Batches, bounds_of, from_binary, from_lists, slices, sums, to_binary, to_lists
 from acuity.llm.documents import identified
 from acuity.llm.piece_model import CONTROL, MARKER, UNKNOWN, rebuild
 from acuity.llm.tokens import load_tokenizer, read_vocabulary
@@ -30,6 +34,12 @@ THREADS = 2
 # The library holds over a hundred bytes for each token of a batch.
 BATCH_SIZE = 256 << 10
 
+# The library spends more on taking an input than on merging one word, so words go to it in runs of about this size.
+RUN_BYTES = 512
+
+# A task forgets its words when they and their ids take more memory than this.
+KNOWN_WORDS_BYTES = 16 << 20
+
 
 def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, threads: int = THREADS) -> DataFrame:
     """Per row: `doc_id`, `n_tokens` and `ids`, with no begin or end token.
@@ -39,24 +49,23 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False, thr
     where it holds the space marker itself.
     """
     source = read_vocabulary(docs.sparkSession, model_path)
-    definition, _, plain_prefix = rebuild(source)
+    definition, _, plain_prefix, by_word = rebuild(source)
 
     def encode(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition, threads)
         if plain_prefix is not None:
             # The library's normaliser tracks every character's offset, which is slow for marking spaces alone.
             tokenizer.normalizer = None
+        ids_of = WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
         native = SentencePieceProcessor(model_proto=source) if verify else None
-        for batch in slices(batches, size=BATCH_SIZE):
+        for batch in slices(batches):
             marked = texts = batch["text"].to_pylist()
             if plain_prefix is not None:
                 marked = [text and plain_prefix + text.replace(" ", MARKER) for text in texts]
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
-            sizes, all_ids = [*map(len, ids)], np.concatenate([array("I", own) for own in ids]).view(np.int32)
-            columns = {"doc_id": batch["doc_id"], "n_tokens": sizes, "ids": to_lists(all_ids, bounds_of(sizes))}
+            ids = ids_of(pa.array(marked, pa.string()))
+            columns = {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()), "ids": ids}
             if verify:
-                columns["parity"] = _agreement(native.encode(texts, num_threads=1), ids)
-                columns["round_trip"] = _agreement(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)
+                columns["parity"], columns["round_trip"] = _verify(texts, ids, native, tokenizer)
             yield pa.record_batch(columns)
 
     flags = ", parity boolean, round_trip boolean" if verify else ""
@@ -68,7 +77,7 @@ def decode_documents(encoded: DataFrame, model_path: str, threads: int = THREADS
 
     Control pieces leave no text. A run of byte pieces that is not UTF-8 gives one U+FFFD per byte.
     """
-    definition, kinds, _ = rebuild(read_vocabulary(encoded.sparkSession, model_path))
+    definition, kinds, *_ = rebuild(read_vocabulary(encoded.sparkSession, model_path))
 
     def decode(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition, threads)
@@ -86,5 +95,80 @@ def decode_documents(encoded: DataFrame, model_path: str, threads: int = THREADS
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
-def _agreement(first: list, second: list) -> list[bool]:
-    return [one == other for one, other in zip(first, second, strict=True)]
+class WordEncoder:
+    """Gives the ids of texts whose spaces are marked, for a model that encodes `by_word`.
+
+    Only new words go to the tokenizer. The ids of the others are looked up, in a table of about `max_bytes`.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = KNOWN_WORDS_BYTES):
+        self.tokenizer, self.max_bytes = tokenizer, max_bytes
+        # Marked texts have no plain space and no piece merges with one, so its id shows where a word of a run ends.
+        self.space_id = tokenizer.model.tokenize(" ")[0].id
+        self._forget()
+
+    def __call__(self, marked: pa.Array) -> pa.ListArray:
+        words, bounds = _marked_words(marked)
+        coded = words.dictionary_encode()
+        places = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        ids, id_bounds = from_lists(self.ids.take(places))
+        if self.words.nbytes + self.ids.nbytes > self.max_bytes:
+            self._forget()
+        return to_lists(ids, id_bounds[bounds])
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is in the table, after the new ones are added."""
+        # Hashing the batch's words is cheaper than hashing the table's.
+        matches = pc.index_in(self.words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        if len(missing := np.flatnonzero(places < 0)):
+            places[missing] = len(self.words) + np.arange(len(missing))
+            new = distinct.take(missing)
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self._merge(new)])
+        return places
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        data, bounds = from_binary(words)
+        spaced, starts = np.insert(data, bounds[1:], ord(" ")), bounds[:-1] + np.arange(len(words))
+        run_bounds = np.append(starts[np.diff(starts // RUN_BYTES, prepend=-1) > 0], len(spaced))
+        ids = _encode_whole(self.tokenizer, to_binary(spaced, run_bounds).cast(pa.string())).flatten().to_numpy()
+        spaces = np.flatnonzero(ids == self.space_id)
+        return to_lists(np.delete(ids, spaces), np.append(0, spaces - np.arange(len(words))))
+
+
+def _marked_words(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each run of markers, as a ragged array of words."""
+    data, bounds = from_binary(marked)
+    first, second, third = marker = MARKER.encode()
+    markers = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[markers] = True
+    is_cut[markers + len(marker)] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = [
+        array("I", encoding.ids)
+        for batch in slices([pa.record_batch({"text": texts})], size=BATCH_SIZE)
+        for encoding in tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
+    ]
+    return to_lists(np.frombuffer(b"".join(ids), np.int32), bounds_of([*map(len, ids)]))
+
+
+def _verify(
+    texts: list[str], ids: pa.ListArray, native: SentencePieceProcessor, tokenizer: Tokenizer
+) -> tuple[list[bool], list[bool]]:
+    """For each whole text, whether `native` gives it the same ids, and whether these decode to it."""
+    parity, round_trip = [], []
+    for text, listed in zip(texts, ids, strict=True):
+        own = listed.values.to_numpy().tolist()
+        parity.append(native.encode(text) == own)
+        round_trip.append(tokenizer.decode(own, skip_special_tokens=False) == text)
+    return parity, round_trip

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,10 +9,10 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from acuity.errors import DataError
-from acuity.llm import queries
-from acuity.llm.piece_model import BYTE, NORMAL, USER_DEFINED, rebuild
+from acuity.llm import queries, sentence_pieces
+from acuity.llm.piece_model import BYTE, MARKER, NORMAL, USER_DEFINED, rebuild
 from acuity.llm.sentence_pieces import decode_documents, encode_documents
-from acuity.llm.tokens import vocabulary_path
+from acuity.llm.tokens import load_tokenizer, vocabulary_path
 from tests.llm.corpus import by_id, documents, no_documents, odd_documents, odd_rows, prose
 from tests.support import frame, records
 
@@ -94,6 +95,77 @@ def test_verification_notices_a_text_that_cannot_round_trip(spark, path):
     assert [(rows[i]["parity"], rows[i]["round_trip"]) for i in (0, 1)] == [(True, True), (True, False)]
 
 
+def test_a_task_merges_a_word_once_however_many_texts_hold_it(spark, path, pair, monkeypatch):
+    merged_chars = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def __init__(self, definition, threads):
+            self.tokenizer = load_tokenizer(definition, threads)
+            self.tokenizer.normalizer = None
+            self.model = self.tokenizer.model
+
+        def encode_batch_fast(self, texts, **options):
+            merged_chars.add(sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(sentence_pieces, "load_tokenizer", Counting)
+    texts = [prose(seed, 1000) for seed in range(300)]
+    rows = by_id(encode_documents(documents(spark, texts, partitions=1), path))
+    assert [rows[number]["ids"] for number in range(len(texts))] == pair[1].encode(texts)
+    assert 0 < merged_chars.value <= sum(len(f"{MARKER}{word} ") for word in set(" ".join(texts).split()))
+
+
+@pytest.fixture(scope="module")
+def unnormalised(path):
+    tokenizer, _ = both(Path(path).read_bytes())
+    tokenizer.normalizer = None
+    return tokenizer
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.sampled_from(TEXTS) | st.text() | st.text("an =-\n▁é"), min_size=1), max_size=4),
+    st.sampled_from([64, 1000, 10**6]),
+)
+def test_words_give_the_ids_of_whole_texts_in_bounded_memory(unnormalised, batches, max_bytes):
+    encoder = sentence_pieces.WordEncoder(unnormalised, max_bytes)
+    for texts in batches:
+        marked = [text.replace(" ", MARKER) for text in texts]
+        assert encoder(pa.array(marked)).to_pylist() == [unnormalised.encode(text).ids for text in marked]
+        assert encoder.words.nbytes + encoder.ids.nbytes <= max_bytes
+
+
+@pytest.mark.parametrize("change", ["none", "no-prefix", "phrase", "symbol", "no-bytes", "squeeze", "unigram"])
+def test_only_models_whose_words_stand_alone_are_encoded_by_word(spark, path, tmp_path, change):
+    model = ModelProto.FromString(Path(path).read_bytes())
+    model.normalizer_spec.add_dummy_prefix = change != "no-prefix"
+    model.normalizer_spec.remove_extra_whitespaces = change == "squeeze"
+    if change == "phrase":
+        model.pieces.add(piece="▁of▁the", type=NORMAL)
+    if change == "symbol":
+        model.pieces.add(piece="<sep>", type=USER_DEFINED)
+    if change == "no-bytes":
+        model.trainer_spec.byte_fallback = False
+    if change == "unigram":
+        model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    changed = tmp_path / "changed.model"
+    changed.write_bytes(model.SerializeToString())
+
+    rebuilt, texts = rebuild(changed.read_bytes()), [*TEXTS, "one of the two", "a▁ ▁b ", "語" * 1000]
+    assert rebuilt.by_word == (change in ("none", "no-prefix"))
+    rows, whole = by_id(encode_documents(documents(spark, texts), str(changed))), Tokenizer.from_str(rebuilt.definition)
+    assert [rows[number]["ids"] for number in range(len(texts))] == [whole.encode(text).ids for text in texts]
+
+
+def test_verification_notices_wrong_ids(spark, path, monkeypatch):
+    def always_unknown(tokenizer):
+        return lambda marked: pa.array([[0]] * len(marked), pa.list_(pa.int32()))
+
+    monkeypatch.setattr(sentence_pieces, "WordEncoder", always_unknown)
+    (row,) = records(encode_documents(documents(spark, ["word"]), path, verify=True))
+    assert (row["parity"], row["round_trip"]) == (False, False)
+
+
 def test_the_query_verifies_every_document(spark, small_tables):
     rows = records(queries.sentence_piece_ids(spark, small_tables))
     assert rows and all(row["parity"] and row["round_trip"] and row["n_tokens"] == len(row["ids"]) for row in rows)
